@@ -18,6 +18,11 @@ def present(*values: Column) -> Column:
     return F.array_compact(F.array(*values))
 
 
+def or_single(values: Column, fallback: Column) -> Column:
+    """The array, or just the fallback if it is empty."""
+    return bind(values, lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(fallback)))
+
+
 def last_wins_map(entries: Column) -> Column:
     """A map of ``struct<key, value>`` entries in which a repeated key keeps its last value."""
     newest_first = F.sort_array(

@@ -45,6 +45,12 @@ def ceil_to(ms: Column, period: int) -> Column:
     return floor_to(ms + (period - 1), period)
 
 
+def is_night(ms: Column) -> Column:
+    """From 22:00 until 05:00."""
+    time_of_day = F.pmod(ms, F.lit(DAY))
+    return (time_of_day >= 22 * HOUR) | (time_of_day < 5 * HOUR)
+
+
 def parse_day(text: Column) -> Column:
     """Midnight of a real ``yyyy-MM-dd`` day; null for any other text."""
     return F.when(text.rlike(rf"\A{_DAY_TEXT}\z"), F.unix_date(text.try_cast("date")).cast("long") * DAY)

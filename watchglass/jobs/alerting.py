@@ -13,6 +13,7 @@ from watchglass.operators.mentions import dated, mention_fault
 from watchglass.schemas import TABLES
 from watchglass.sinks.topics import Producer
 from watchglass.sources.tables import read_listed_names
+from watchglass.streaming.levels import with_previous_day
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 from watchglass.streaming.sliding import SlidingHistory
 
@@ -40,6 +41,20 @@ def watch_risk(
     return finished(bursts.read().unionByName(days.read()).drop("msg_id"), figures)
 
 
+def watch_risk_levels(
+    spark: SparkSession, mentions: str, entity_updates: str, out: str, settings: StreamSettings = LIVE
+) -> JobResult:
+    """Record, as each day closes, the entities whose risk level has risen or fallen."""
+    job, model = StreamJob(spark, out, settings), risk.RiskModel()
+    timed = job.in_event_time(dated(job.feed(mentions, "mentions")), model.window_ms)
+    scores = risk.score_tallies(risk.daily_tallies(timed, model), read_listed_names(spark, entity_updates), model)
+    changes = risk.changed_levels(with_previous_day(scores))
+    table = job.output("level_changes", changes.schema.toNullable().toDDL())
+    job.each_batch("level_changes", changes, lambda batch, number: {"level_changes": table.write(batch, number)})
+    figures = job.run()
+    return finished(table.read(), figures)
+
+
 def watch_sanctioned(
     spark: SparkSession, mentions: str, entity_updates: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:

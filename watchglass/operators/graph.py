@@ -19,31 +19,37 @@ from watchglass.scratch import materialize, materialize_with
 
 
 def components(members: DataFrame) -> DataFrame:
-    """``(node, root)`` for each linked node; two nodes are connected if their roots are equal.
+    """``(node, root)`` for each linked node, the root being one node of its component. Nodes are text."""
+    hubs = members.groupBy("group").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
+    stars = lookup_join(members, hubs.where(F.col("hub") != F.col("other")).drop("other"), ["group"])
+    return edge_components(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """The :func:`components` of a graph that is given by its edges ``(a, b)``.
 
     Each step merges nodes into leaders drawn by a fresh hash, which shrinks even a long chain by a
     constant factor, so the number of steps is logarithmic (randomised contraction; Bögeholz, Brand
-    and Todor, 2020). A root is itself a node of its component. Nodes are text.
+    and Todor, 2020).
     """
-    hubs = members.groupBy("group").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-    stars = lookup_join(members, hubs.where(F.col("hub") != F.col("other")).drop("other"), ["group"])
-    edges, remaining = _proper_edges(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    edges, remaining = _proper_edges(edges)
     steps = []
     while remaining:
-        leaders = materialize(_leaders(edges, seed=len(steps)))
-        steps.append(leaders)
-        for end in ("a", "b"):
-            moved = lookup_join(edges, leaders.withColumnRenamed("node", end), [end])
-            edges = moved.withColumn(end, F.col("root")).drop("root")
-        edges, remaining = _proper_edges(edges)
+        steps.append(materialize(_leaders(edges, seed=len(steps))))
+        edges, remaining = _proper_edges(relabel(relabel(edges, "a", steps[-1]), "b", steps[-1]))
 
     roots = steps.pop() if steps else edges.toDF("node", "root")
     for leaders in reversed(steps):
-        onward = lookup_join(leaders, roots.toDF("root", "final"), ["root"], "left")
-        roots = onward.select("node", F.coalesce("final", "root").alias("root"))
+        roots = materialize(relabel(leaders, "root", roots))
     return roots
 
 
+def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the node in ``column`` by its root, if ``roots`` gives it one."""
+    moves = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    return lookup_join(rows, moves, [column], "left").withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+
+
 def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize_with(ends.distinct(), F.count("*"))

@@ -41,6 +41,32 @@ def mentioned(mentions: DataFrame, listed_names: DataFrame) -> DataFrame:
     return flag_listed(dated(mentions).select("entity").distinct(), listed_names).withColumnRenamed("entity", "node")
 
 
+def entity_node(name: str) -> Column:
+    """An entity's node in :func:`links`."""
+    return F.concat(F.lit("entity:"), name)
+
+
+def links(mentions: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
+    """The network as edges ``(node, neighbour, hops, share)`` in both directions, linear in size.
+
+    A small document links its entities directly and divides a weight of 1 among each one's links. A
+    large document becomes a node of its own, free to enter and one hop to leave.
+    """
+
+    def edge(source: Column, target: Column, hops: int, share: Column) -> Column:
+        return F.struct(source.alias("node"), target.alias("neighbour"), F.lit(hops).alias("hops"), share.alias("share"))
+
+    members = materialize(shared_documents(mentions))
+    entity, document, whole = entity_node("node"), F.concat(F.lit("document:"), "group"), F.lit(1.0)
+    direct = F.array(edge(entity, entity_node("neighbour"), 1, 1 / (F.col("size") - 1)))
+    indirect = F.array(edge(entity, document, 0, whole), edge(document, entity, 1, whole))
+    return (
+        _listed_links(members.where(F.col("size") <= small))
+        .select(F.inline(direct))
+        .union(members.where(F.col("size") > small).select(F.inline(indirect)))
+    )
+
+
 def degrees(mentions: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
     """The exact number of other entities that each linked entity shares a document with."""
     members, largest = materialize_with(shared_documents(mentions), F.max("size"))
@@ -140,28 +166,12 @@ def describe_components(nodes: DataFrame, members: DataFrame, *aggregates: Colum
 
 def sanction_distances(mentions: DataFrame, listed_names: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
     """Each entity's number of links to the nearest listed entity, and the least such entity."""
-
-    def entity(name: str) -> Column:
-        return F.concat(F.lit("entity:"), name)
-
-    def edge(source: Column, target: Column, hops: int) -> Column:
-        return F.struct(source.alias("node"), target.alias("neighbour"), F.lit(hops).alias("hops"))
-
-    members = materialize(shared_documents(mentions))
-    direct = _listed_links(members.where(F.col("size") <= small)).select(
-        F.inline(F.array(edge(entity("node"), entity("neighbour"), 1)))
-    )
-    # A large document becomes a node of its own, free to enter and one hop to leave.
-    hub = F.concat(F.lit("document:"), "group")
-    via_hubs = members.where(F.col("size") > small).select(
-        F.inline(F.array(edge(entity("node"), hub, 0), edge(hub, entity("node"), 1)))
-    )
-    entities = mentioned(mentions, listed_names).withColumns({"entity": F.col("node"), "node": entity("node")})
+    entities = mentioned(mentions, listed_names).withColumns({"entity": F.col("node"), "node": entity_node("node")})
     seeds = entities.where("is_listed").select(
         "node", F.struct(F.lit(0).alias("hops"), F.col("entity").alias("nearest_listed")).alias("label")
     )
     onward = F.struct((F.col("label.hops") + F.col("hops")).alias("hops"), "label.nearest_listed")
-    reached = graph.least_labels(direct.unionByName(via_hubs), seeds, onward)
+    reached = graph.least_labels(links(mentions, small).drop("share"), seeds, onward)
     return entities.join(reached, "node", "left").select("entity", "label.hops", "label.nearest_listed")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.functions.arrays import bind, present
+from watchglass.functions.arrays import or_single, present
 from watchglass.functions.text import or_empty
 
 # The wordings that mark each topic, matched anywhere in the text and ignoring case.
@@ -28,8 +28,7 @@ def _detected(patterns: Mapping[str, str]) -> Column:
 
 def topics(patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Column:
     """A complaint's topics as an array; its own issue type if no wording fits."""
-    fallback = F.array(or_empty("issue_type"))
-    return bind(_detected(patterns), lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
+    return or_single(_detected(patterns), or_empty("issue_type"))
 
 
 def classify(complaints: DataFrame, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchglass.jobs import dimensions
-from watchglass.operators import network, relations
+from watchglass.operators import communities, network, relations
 from watchglass.plans.inputs import listed_names, replay, table
 
 
@@ -35,6 +35,11 @@ def entity_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.connected_groups(table(spark, data_dir, "mentions"), listed_names(spark, data_dir))
 
 
+def entity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The co-occurrence network divided into tightly knit rings, small enough to be reviewed."""
+    return communities.rings(table(spark, data_dir, "mentions"))
+
+
 def sanction_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many co-occurrence links lie between each entity and the nearest sanctioned one."""
     return network.sanction_distances(table(spark, data_dir, "mentions"), listed_names(spark, data_dir))

@@ -57,6 +57,11 @@ def risk_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.level_transitions(entity_risk_scores(spark, data_dir))
 
 
+def risk_transition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of risk level as the mention stream reports them, each when its day closes."""
+    return replay(alerting.watch_risk_levels, spark, data_dir, "mentions", "entity_updates").rows
+
+
 def risk_score_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily scores that late mentions changed, before and after their correction."""
     places = table_path(data_dir, "mentions"), table_path(data_dir, "entity_updates"), scratch_folder(spark)
