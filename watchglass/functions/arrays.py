@@ -13,6 +13,11 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def pinned(value: Column) -> Column:
+    """A new column that is computed once, in place. Spark would copy a plain one into later filters."""
+    return F.explode(F.array(value))
+
+
 def present(*values: Column) -> Column:
     """An array of the non-null values, in order."""
     return F.array_compact(F.array(*values))

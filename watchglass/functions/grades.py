@@ -15,7 +15,7 @@ SEVERITY_NAMES = ("VERY LOW", "LOW", "MEDIUM", "HIGH", "VERY HIGH")
 
 def settled(score: Column | str) -> Column:
     """A computed score at nine decimals, so that floating-point noise never decides a comparison."""
-    return F.round(score, 9)
+    return F.rint((F.col(score) if isinstance(score, str) else score) * 1e9) / 1e9
 
 
 def risk_level(score: Column, assigned: Column | None = None) -> Column:

@@ -60,12 +60,12 @@ def drop_resent_payments(spark: SparkSession, payments: str, out: str, settings:
     """Pass on only the first payment of each transaction id, however much later it is sent again."""
     job = StreamJob(spark, out, settings)
     unique = job.output("unique_payments", f"{TABLES['payments']}, event_ms bigint")
-    firsts = FirstArrivals(job.feed(payments, "payments", spread=True), "transaction_id")
+    firsts = FirstArrivals(job.feed(payments, "payments"), "transaction_id")
 
     def store(batch: DataFrame, number: int) -> dict[str, int]:
         return {"passed": unique.write(firsts.passed(batch).withColumn("event_ms", event_ms()), number)}
 
-    job.each_batch("unique_payments", firsts.stream, store, cache=True, mode="update")
+    job.each_batch("unique_payments", firsts.stream, store, mode="update")
     figures = job.run()
     return finished(unique.read(), figures)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import pinned
 from watchglass.functions.grades import settled
 from watchglass.operators.skew import lookup_join
 from watchglass.scratch import materialize
@@ -53,11 +54,10 @@ def propose_terms(texts: DataFrame, terms: DataFrame, min_strength: float = 0.3)
 
 def _names_in_context(texts: DataFrame) -> DataFrame:
     """Two rows per occurrence of a name, one for each side. Splitting at the names gives their gaps."""
-    gaps = F.split("text", _NAME)
     occurrences = F.arrays_zip(
-        gaps.alias("before"),
+        F.col("gaps").alias("before"),
         F.regexp_extract_all("text", F.lit(_NAME), 0).alias("name"),
-        F.slice(gaps, 2, F.size(gaps)).alias("after"),
+        F.slice("gaps", 2, F.size("gaps")).alias("after"),
     )
 
     def nearest_words(gap: str, count: int) -> Column:
@@ -66,7 +66,8 @@ def _names_in_context(texts: DataFrame) -> DataFrame:
 
     sides = F.array(F.concat(nearest_words("before", -2), F.lit(" _")), F.concat(F.lit("_ "), nearest_words("after", 2)))
     return (
-        texts.where(F.col("text").isNotNull())
+        texts.withColumn("gaps", pinned(F.split("text", _NAME)))
+        .where(F.size("gaps") > 1)
         .select(F.inline(occurrences))
         .where(F.col("name").isNotNull())
         .withColumn("term", F.regexp_replace("name", r"\s+", " "))

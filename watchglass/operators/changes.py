@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import pinned
 from watchglass.functions.json_fields import as_integer, as_string, as_text_records, is_given, json_object
 from watchglass.operators.ordering import last_per_key
 
@@ -27,7 +28,7 @@ def read_envelopes(messages: DataFrame, *, objects_only: bool = False) -> DataFr
     With ``objects_only``, one element of ``data`` that is no object spoils its whole envelope.
     """
     body = json_object("payload", ["database", "table", "type", "ts", "data", "old"])
-    envelopes = messages.withColumn("body", F.explode(F.array(body))).withColumns(
+    envelopes = messages.withColumn("body", pinned(body)).withColumns(
         {
             "table_name": as_string(F.col("body.table")),
             "op": as_string(F.col("body.type")),

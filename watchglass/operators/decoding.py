@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import pinned
 from watchglass.functions.delimited import comma_fields
 from watchglass.functions.json_fields import as_type, is_given, json_object
 from watchglass.messages import MessageFormat
@@ -34,8 +35,7 @@ def decode_json(messages: DataFrame, message_format: MessageFormat) -> DataFrame
     by_name = {name: value for spellings in readings.values() for name, value in spellings.items()}
     misfits = (F.when(is_given(F.col("body")[name]) & value.isNull(), f"bad {name}") for name, value in by_name.items())
     return (
-        # A generator pins the parse down; later filters would otherwise each get a copy of it.
-        messages.withColumn("body", F.explode(F.array(json_object("payload", by_name))))
+        messages.withColumn("body", pinned(json_object("payload", by_name)))
         .withColumns({column: F.coalesce(*spellings.values()) for column, spellings in readings.items()})
         .withColumn("reason", F.coalesce(F.when(F.col("body").isNull(), "not a JSON object"), *misfits))
         .drop("body")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import pinned
 from watchglass.functions.delimited import comma_fields, fields_by_name, named_field
 from watchglass.functions.names import normal_name
 from watchglass.functions.numbers import parse_decimal
@@ -30,7 +31,7 @@ def below_headers(lines: DataFrame) -> DataFrame:
 
 def csv_records(lines: DataFrame) -> DataFrame:
     """Lines below their headers, split into ``fields``."""
-    return below_headers(lines).withColumn("fields", comma_fields("line_text"))
+    return below_headers(lines).withColumn("fields", pinned(comma_fields("line_text")))
 
 
 def complaint_fields(lines: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def parse_card_payments(lines: DataFrame) -> DataFrame:
     masked = F.when(F.length(field["card"]) >= 4, F.concat(F.lit("XXXX-XXXX-XXXX-"), F.right(field["card"], F.lit(4))))
     found = (
         below_headers(lines)
-        .withColumn("fields", F.split(F.rtrim("line_text", F.lit("|")), r"\|"))
+        .withColumn("fields", pinned(F.split(F.rtrim("line_text", F.lit("|")), r"\|")))
         .select(
             "line_id",
             "file_name",

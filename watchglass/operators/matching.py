@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.functions.arrays import bind
+from watchglass.functions.arrays import bind, pinned
 from watchglass.functions.text import excerpt, or_empty, strip_punctuation, words
 from watchglass.operators.skew import fits_broadcast, lookup_join, measured
 
@@ -76,18 +78,19 @@ def match_phrases(texts: DataFrame, text: str, terms: DataFrame, max_words: int
     ``word_count``.
     """
     kept = [name for name in texts.columns if name != text]
-    runs = (
-        texts.select(*kept, words(text).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("word_no", "word"))
-        .select(*kept, F.posexplode(F.array(*(_run(size) for size in range(1, max_words + 1)))))
+    following = {f"word_{step}": F.get("words", F.col("word_no") + step) for step in range(1, max_words)}
+    places = (
+        texts.select(*kept, pinned(words(text)).alias("words"))
+        .select("*", F.posexplode("words").alias("word_no", "word"))
+        .withColumns(following)
+        .drop("words")
+    )
+    # Few words start a term, and only for those are the longer runs put together.
+    first_words = terms.select(F.substring_index("term_key", " ", 1).alias("word")).distinct()
+    runs = accumulate(following, lambda run, word: F.concat(run, F.lit(" "), word), initial=F.col("word"))
+    candidates = (
+        lookup_join(places, first_words, ["word"], "left_semi")
+        .select(*kept, F.posexplode(F.array(*runs)))
         .select(*kept, F.col("col").alias("term_key"), (F.col("pos") + 1).alias("word_count"))
     )
-    return lookup_join(runs, terms, ["term_key"]).distinct()
-
-
-def _run(size: int) -> Column:
-    """The run of ``size`` words from this one on; null where the text ends sooner."""
-    parts = [F.col("word")]
-    for step in range(1, size):
-        parts += [F.lit(" "), F.get("words", F.col("word_no") + step)]
-    return F.concat(*parts)
+    return lookup_join(candidates, terms, ["term_key"]).distinct()

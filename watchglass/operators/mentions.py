@@ -12,7 +12,7 @@ from watchglass.functions.numbers import plain_number
 from watchglass.functions.text import or_empty
 from watchglass.functions.times import event_ms
 from watchglass.operators.matching import match_words
-from watchglass.operators.topics import TOPIC_PATTERNS, topics
+from watchglass.operators.topics import TOPICS, Wording, topics
 
 # Characters of context kept on each side of a dictionary word.
 DESCRIPTION_MARGIN = 20
@@ -48,11 +48,11 @@ def from_payments(payments: DataFrame, terms: DataFrame) -> DataFrame:
     return receivers.unionByName(named.withColumn("category", F.lit("TRANSACTION_DESC")))
 
 
-def from_complaints(complaints: DataFrame, terms: DataFrame, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> DataFrame:
+def from_complaints(complaints: DataFrame, terms: DataFrame, wordings: Mapping[str, Wording] = TOPICS) -> DataFrame:
     """Under each topic of a complaint, a mention of its company and one per dictionary word."""
     shared = [
         "msg_id",
-        topics(patterns).alias("topics"),
+        topics(wordings).alias("topics"),
         F.col("complaint_id").alias("source_id"),
         event_ms().alias("timestamp_ms"),
     ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchglass.functions.entity_types import SANCTIONED
 from watchglass.functions.grades import settled
 from watchglass.functions.times import DAY, HOUR, event_ms
-from watchglass.operators.windows import Sliding, Trailing, by_key
+from watchglass.operators.windows import Sliding, Trailing
 
 WEEK = Sliding(7 * DAY, 12 * HOUR)
 HISTORY_WINDOWS = 30
@@ -31,17 +31,8 @@ def mention_tallies() -> list[Column]:
 
 
 def add_up_tallies(spans: DataFrame, window: Sliding = WEEK) -> DataFrame:
-    """Merge overlapping spans of tallies into spans of one window each."""
-    weeks = (
-        window.each_window(by_key(spans, "entity"))
-        .groupBy("entity", F.col("window_end_ms").alias("last_end_ms"))
-        .agg(
-            F.sum("mention_count").alias("mention_count"),
-            F.sum("sanctioned_count").alias("sanctioned_count"),
-            F.min("first").alias("first"),
-        )
-    )
-    return weeks.withColumn("first_end_ms", F.col("last_end_ms"))
+    """Merge overlapping spans of tallies into disjoint ones."""
+    return window.add_up(spans, "entity", ["mention_count", "sanctioned_count"], earliest=["first"])
 
 
 def risky_weeks(mentions: DataFrame, window: Sliding = WEEK, above: float = REPORT_ABOVE) -> DataFrame:
@@ -52,7 +43,7 @@ def risky_weeks(mentions: DataFrame, window: Sliding = WEEK, above: float = REPO
 
 def score_weeks(spans: DataFrame, window: Sliding = WEEK, above: float = REPORT_ABOVE) -> DataFrame:
     """Score added-up tallies; each risky window is represented by its first mention."""
-    weeks = spans.withColumnRenamed("last_end_ms", "window_end_ms")
+    weeks = window.each_window(spans)
     sanction_factor = F.least(F.lit(1.0), F.col("sanctioned_count") * PER_SANCTIONED_MENTION)
     risk = F.col("frequency_factor") * FREQUENCY_WEIGHT + sanction_factor * SANCTION_WEIGHT
     scored = _against_history(weeks, "entity", "mention_count").withColumn("risk_score", risk)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import pinned
 from watchglass.operators.skew import fits_broadcast
 from watchglass.scratch import materialize
 from watchglass.session import partition_count
@@ -13,6 +14,7 @@ MAX_EDITS = 2
 # The number of deletion variants grows with the square of a name's length; above this, segments
 # are long enough to be selective and take over.
 LONG_NAME = 64
+OPENING = 11
 
 
 def close_names(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
@@ -25,12 +27,22 @@ def close_names(probes: DataFrame, probe: str, targets: DataFrame, target: str)
     partitions = partition_count(probes.sparkSession)
     probes = probes.where(F.col(probe) != "").repartition(partitions, probe)
     targets = targets.where(F.col(target) != "").repartition(partitions, target)
-    index = materialize(_signatures(targets, target, slack=0))
-    signed = _signatures(probes, probe, slack=MAX_EDITS)
+    sieve = _opening_variants(targets, target).select("signature").distinct()
+    plausible = _by_signature(_opening_variants(probes, probe), sieve).select(probes.columns).distinct()
+    signed = _signatures(plausible.repartition(partitions, probe), probe, slack=MAX_EDITS)
+    pairs = _by_signature(signed, _signatures(targets, target, slack=0)).distinct()
+    return pairs.withColumn("distance", pinned(F.levenshtein(probe, target, MAX_EDITS))).where(F.col("distance") >= 0)
+
+
+def _by_signature(signed: DataFrame, index: DataFrame) -> DataFrame:
+    index = materialize(index)
     # Named outright, because Spark underestimates the exploded probes and might broadcast those.
-    candidates = signed.join(index.hint("broadcast" if fits_broadcast(index) else "merge"), "signature")
-    pairs = candidates.drop("signature").distinct()
-    return pairs.withColumn("distance", F.levenshtein(probe, target, MAX_EDITS)).where(F.col("distance") >= 0)
+    return signed.join(index.hint("broadcast" if fits_broadcast(index) else "merge"), "signature").drop("signature")
+
+
+def _opening_variants(rows: DataFrame, name: str) -> DataFrame:
+    """Close names also have close openings: a cheap test that rules out most probes and no true pair."""
+    return _deletion_variants(rows.withColumn("opening", F.left(name, F.lit(OPENING))), "opening")
 
 
 def _signatures(rows: DataFrame, name: str, slack: int) -> DataFrame:

@@ -3,36 +3,62 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.functions.arrays import or_single, present
+from watchglass.functions.arrays import bind, or_single, present
 from watchglass.functions.text import or_empty
 
-# The wordings that mark each topic, matched anywhere in the text and ignoring case.
-TOPIC_PATTERNS = {
-    "fees": r"(hidden|excessive|unexpected|undisclosed)\s+fee",
-    "interest_rates": r"(high|excessive|undisclosed)\s+interest\s+rate",
-    "customer_service": r"(poor|terrible|inadequate)\s+(service|support|response)",
-    "account_access": r"(unable|difficult|impossible)\s+to\s+access",
-    "fraud": r"fraud|scam|unauthorized|suspicious",
-    "data_privacy": r"data\s+breach|privacy\s+violation|personal\s+information",
+
+@dataclass(frozen=True)
+class Wording:
+    """A regular expression that is looked for anywhere in a text, ignoring case.
+
+    ``cues`` are lower-case words of which any match holds one. They are optional, and spare most
+    texts the much slower search for the pattern.
+    """
+
+    pattern: str
+    cues: tuple[str, ...] = ("",)
+
+
+# The wording that marks each topic.
+TOPICS = {
+    "fees": Wording(r"(hidden|excessive|unexpected|undisclosed)\s+fee", ("fee",)),
+    "interest_rates": Wording(r"(high|excessive|undisclosed)\s+interest\s+rate", ("interest",)),
+    "customer_service": Wording(
+        r"(poor|terrible|inadequate)\s+(service|support|response)", ("poor", "terrible", "inadequate")
+    ),
+    "account_access": Wording(r"(unable|difficult|impossible)\s+to\s+access", ("access",)),
+    "fraud": Wording(r"fraud|scam|unauthorized|suspicious", ("fraud", "scam", "unauthorized", "suspicious")),
+    "data_privacy": Wording(
+        r"data\s+breach|privacy\s+violation|personal\s+information", ("breach", "violation", "information")
+    ),
 }
 
 
-def _detected(patterns: Mapping[str, str]) -> Column:
-    text = or_empty("complaint_text")
-    return present(*(F.when(text.rlike(f"(?i){pattern}"), topic) for topic, pattern in patterns.items()))
+def _detected(wordings: Mapping[str, Wording]) -> Column:
+    text = F.col("complaint_text")
+
+    def fits(wording: Wording, lowered: Column) -> Column:
+        return reduce(or_, map(lowered.contains, wording.cues)) & text.rlike(f"(?i){wording.pattern}")
+
+    return bind(
+        F.lower(text), lambda lowered: present(*(F.when(fits(each, lowered), name) for name, each in wordings.items()))
+    )
 
 
-def topics(patterns: Mapping[str, str] = TOPIC_PATTERNS) -> Column:
+def topics(wordings: Mapping[str, Wording] = TOPICS) -> Column:
     """A complaint's topics as an array; its own issue type if no wording fits."""
-    return or_single(_detected(patterns), or_empty("issue_type"))
+    return or_single(_detected(wordings), or_empty("issue_type"))
 
 
-def classify(complaints: DataFrame, patterns: Mapping[str, str] = TOPIC_PATTERNS) -> DataFrame:
+def classify(complaints: DataFrame, wordings: Mapping[str, Wording] = TOPICS) -> DataFrame:
     """One row per complaint and ``topic``; ``is_fallback`` marks those that kept their issue type."""
-    return complaints.withColumn("topic", F.explode_outer(_detected(patterns))).withColumns(
+    return complaints.withColumn("topic", F.explode_outer(_detected(wordings))).withColumns(
         {"is_fallback": F.col("topic").isNull(), "topic": F.coalesce("topic", or_empty("issue_type"))}
     )

@@ -47,24 +47,29 @@ class Sliding:
         ends = F.sequence("first_end_ms", "last_end_ms", F.lit(self.slide_ms).cast("long"))
         return spans.withColumn("window_end_ms", F.explode(ends)).drop("first_end_ms", "last_end_ms")
 
-    def add_up(self, spans: DataFrame, key: str, counts: Sequence[str]) -> DataFrame:
+    def add_up(self, spans: DataFrame, key: str, counts: Sequence[str], earliest: Sequence[str] = ()) -> DataFrame:
         """Sum overlapping spans into disjoint ones, leaving out those where the first count is 0.
 
         A span adds its counts where it starts and takes them off after its end; a running sum over
-        these two steps replaces one row per window.
+        these two steps replaces one row per window. Columns in ``earliest`` sort by event time, so
+        their least value in a window is the least of all spans that have not ended before it.
         """
-        start = F.struct(F.col("first_end_ms").alias("at"), *counts)
-        stop = F.struct(
-            (F.col("last_end_ms") + self.slide_ms).alias("at"), *((-F.col(name)).alias(name) for name in counts)
+        sign = F.col("sign")
+        steps = (
+            # This one shuffle serves all later work per key. It keeps its width, as spans fan out.
+            spans.repartition(partition_count(spans.sparkSession), key)
+            .withColumn("sign", F.explode(F.lit([1, -1])))
+            .withColumn("at", F.when(sign > 0, F.col("first_end_ms")).otherwise(F.col("last_end_ms") + self.slide_ms))
         )
-        in_time = Window.partitionBy(key).orderBy("at")
-        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        steps = by_key(spans, key).select(key, F.inline(F.array(start, stop)))
+        forward = Window.partitionBy(key).orderBy("at")
+        so_far = forward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        still_to_come = Window.partitionBy(key).orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
         sums = steps.select(
             key,
             F.col("at").alias("first_end_ms"),
-            (F.lead("at").over(in_time) - self.slide_ms).alias("last_end_ms"),
-            *(F.sum(name).over(so_far).alias(name) for name in counts),
+            (F.lead("at").over(forward) - self.slide_ms).alias("last_end_ms"),
+            *(F.sum(sign * F.col(name)).over(so_far).alias(name) for name in counts),
+            *(F.min(name).over(still_to_come).alias(name) for name in earliest),
         )
         return sums.where((F.col("first_end_ms") <= F.col("last_end_ms")) & (F.col(counts[0]) > 0))
 
@@ -75,11 +80,6 @@ class Sliding:
         return spans.withColumn("later_ms", later).where(F.col("later_ms") < count * self.slide_ms).drop("later_ms")
 
 
-def by_key(spans: DataFrame, key: str) -> DataFrame:
-    """The one shuffle that serves all later steps per key, at full width as spans fan out after it."""
-    return spans.repartition(partition_count(spans.sparkSession), key)
-
-
 def tumbling(rows: DataFrame, keys: Sequence[str], *aggregates: Column, size_ms: int = DAY) -> DataFrame:
     """Aggregate per key and window, by a stream's watermarked time or a table's ``timestamp_ms``."""
     if rows.isStreaming:

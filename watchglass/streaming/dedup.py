@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.schemas import ARRIVAL_ORDER
@@ -33,7 +33,7 @@ class FirstArrivals:
     """The first row of each ``key`` in arrival order, for good. Rows without a key all pass.
 
     ``dropDuplicates`` would keep any one of a batch's rows. Here the state holds each key's first
-    ``msg_id``. Run ``stream`` in update mode and hand each cached batch to :meth:`passed`.
+    ``msg_id``. Run ``stream`` in update mode and hand each batch to :meth:`passed`.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -44,6 +44,6 @@ class FirstArrivals:
         self._key = key
 
     def passed(self, batch: DataFrame) -> DataFrame:
-        keyless = F.when(F.col(self._key).isNull(), F.col("msg_id"))
-        ids = batch.select(F.coalesce("winner", keyless).alias("msg_id"))
-        return batch.drop("winner").join(ids, "msg_id", "left_semi")
+        has_won = F.count("winner").over(Window.partitionBy(F.coalesce("winner", "msg_id"))) > 0
+        rows = batch.withColumn("has_won", has_won).where(F.col("winner").isNull())
+        return rows.where(F.col("has_won") | F.col(self._key).isNull()).drop("winner", "has_won")

@@ -17,8 +17,8 @@ from watchglass import files
 
 log = logging.getLogger(__name__)
 
-# A histogram is exact while it has a bin per value: here, per window end within one batch.
-_WINDOW_BINS = 100_000
+# The counts of rows per window end are exact for up to this many different ends in one batch.
+_WINDOW_ENDS = 1_000_000
 _LISTENER_WAIT_SECONDS = 60
 
 
@@ -27,7 +27,8 @@ def observe_arrivals(rows: DataFrame, name: str, window_end_ms: Column) -> DataF
 
     Spark's own figure counts dropped partial aggregates, which is fewer than the rows in them.
     """
-    return rows.observe(name, F.histogram_numeric(window_end_ms, F.lit(_WINDOW_BINS)).alias("window_ends"))
+    counts = F.call_function("approx_top_k", window_end_ms, F.lit(_WINDOW_ENDS), F.lit(_WINDOW_ENDS))
+    return rows.observe(name, F.to_json(counts).alias("window_ends"))
 
 
 class ProgressLog(StreamingQueryListener):
@@ -78,13 +79,13 @@ class ProgressLog(StreamingQueryListener):
     def _late_rows(self, query: str, progress) -> int:
         if not progress.observedMetrics:
             return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        bins = [point for metrics in progress.observedMetrics.values() for point in metrics.window_ends or ()]
+        ends = [end for metrics in progress.observedMetrics.values() for end in json.loads(metrics.window_ends)]
         previous = self._path(query, progress.batchId - 1)
-        if not bins or not files.exists(self._spark, previous):
+        if not ends or not files.exists(self._spark, previous):
             return 0
         # A batch drops rows for the windows that the batch before it closed.
         closed_ms = json.loads(files.read_text(self._spark, previous)).get("watermark_ms", 0)
-        return int(sum(point.y for point in bins if point.x <= closed_ms))
+        return sum(end["count"] for end in ends if end["item"] <= closed_ms)
 
     def _end_of(self, run_id) -> threading.Event:
         with self._lock:
