@@ -22,6 +22,5 @@ def parse_integer(text: Column) -> Column:
 def plain_number(number: Column) -> Column:
     """The shortest text of a double that has a fraction and no exponent: 12.0, 12.75, 25000000.0."""
     text = number.cast("string")
-    digits = F.format_string("%.17f", text.try_cast("decimal(38, 17)"))
-    needs_digits = text.contains("E") & F.abs(number).between(1e-9, 1e20)
-    return F.when(needs_digits, F.regexp_replace(digits, r"(\.\d+?)0*\z", "$1")).otherwise(text)
+    written_out = F.call_function("format_number", number, F.lit("0.0" + "#" * 40))
+    return F.when(text.contains("E"), written_out).otherwise(text)

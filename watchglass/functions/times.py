@@ -62,6 +62,11 @@ def parse_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY_TEXT} {_CLOCK_TEXT}\z"), seconds * SECOND)
 
 
+def parse_minute(text: Column) -> Column:
+    """Milliseconds of a real ``yyyy-MM-dd HH:mm`` time; null for any other text."""
+    return parse_time(F.concat(text, F.lit(":00")))
+
+
 def time_text(ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with the milliseconds cut off."""
     return (_epoch() + F.expr("INTERVAL '0.001' SECOND") * floor_to(ms, SECOND)).cast("string")

@@ -73,7 +73,7 @@ def update_entities(spark: SparkSession, entity_updates: str, out: str, settings
 
     job.each_batch("entity_dimensions", job.feed(entity_updates, "entity_updates"), upsert, cache=True)
     figures = job.run()
-    return finished(tables.read_dimensions(), figures)
+    return finished(tables.read_dimensions(), figures, quarantine.read())
 
 
 def update_sanctioned_names(

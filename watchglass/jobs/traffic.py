@@ -108,9 +108,9 @@ def join_recent_payments(
     joined, recent = job.output("complaint_payments", COMPLAINT_PAYMENTS), job.output("state/payments", RECENT_PAYMENTS)
 
     def match(batch: DataFrame, number: int) -> dict[str, int]:
-        complete_ms = batch.select(F.max("window_end_ms")).first()[0]
-        if complete_ms is None:
+        if not batch.count():
             return {}
+        complete_ms = job.watermarks("complaint_payments", number)[1] - MINUTE
         complained = batch.where(F.col("msg_id").isNotNull()).select("company_key", "event_ms", "msg_id", "complaint_id")
         paid = batch.where(F.col("payments") > 0).select(recent.columns).union(recent.latest(number))
         relevant = lookup_join(paid, complained.select("company_key").distinct(), ["company_key"], "left_semi")

@@ -30,11 +30,11 @@ def rings(
     links = _summed(network.links(mentions, small).select("node", "neighbour", weight))
     steps = []
     while True:
-        partners = materialize(_partners(links, min_affinity, min_dependence))
-        if partners.isEmpty():
+        roots = graph.edge_components(_partners(links, min_affinity, min_dependence).toDF("a", "b"))
+        if roots.isEmpty():
             break
-        steps.append(graph.edge_components(partners.toDF("a", "b")))
-        links = _summed(graph.relabel(graph.relabel(links, "node", steps[-1]), "neighbour", steps[-1]))
+        steps.append(roots)
+        links = _summed(graph.relabel(graph.relabel(links, "node", roots), "neighbour", roots))
 
     members = dated(mentions).select("entity").distinct().withColumn("node", network.entity_node("entity"))
     for roots in steps:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.operators.skew import lookup_join, salt_count, salted_join
+from watchglass.operators.skew import fits_broadcast, lookup_join, salt_count, salted_join
 from watchglass.scratch import materialize, materialize_with
 
 
@@ -87,20 +87,21 @@ def least_labels(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame
     """
     edges = materialize(edges)
     salts = salt_count(edges, ["node"])
-    best, improved = materialize_with(seeds.withColumn("is_new", F.lit(True)), F.count("*"))
-    while improved:
-        offers = (
-            salted_join(edges, best.where("is_new"), ["node"], salts)
-            .select(F.col("neighbour").alias("node"), offer.alias("label"), "is_new")
-            .where(F.col("label").isNotNull())
-        )
+    # With large edges, storing each step pays: Spark then sees when the changed nodes are few enough
+    # to broadcast. With small edges it is mostly overhead.
+    steps_per_store = 3 if fits_broadcast(edges) else 1
+
+    def step(best: DataFrame) -> DataFrame:
+        offers = salted_join(edges, best.where("is_new"), ["node"], salts).select("neighbour", offer, "is_new")
         # False sorts first, so an offer that only equals the known label is not new.
-        winners = (
-            offers.unionByName(best.withColumn("is_new", F.lit(False)))
-            .groupBy("node")
-            .agg(F.min(F.struct("label", "is_new")).alias("winner"))
-        )
-        best, improved = materialize_with(winners.select("node", "winner.*"), F.count_if("is_new"))
+        candidates = best.withColumn("is_new", F.lit(False)).union(offers).where("node IS NOT NULL AND label IS NOT NULL")
+        return candidates.groupBy("node").agg(F.min(F.struct("label", "is_new")).alias("least")).select("node", "least.*")
+
+    best, improved = materialize_with(seeds.select("node", "label", F.lit(True).alias("is_new")), F.count("*"))
+    while improved:
+        for _ in range(steps_per_store):
+            best = step(best)
+        best, improved = materialize_with(best, F.count_if("is_new"))
     return best.drop("is_new")
 
 
@@ -116,28 +117,28 @@ def blend_with_neighbours(members: DataFrame, bases: DataFrame, share: float, to
         raise ValueError("the neighbours' share must lie between 0 and 1")
     momentum = 2 / (1 + (1 - share**2) ** 0.5)
     node_salts, group_salts = salt_count(members, ["node"]), salt_count(members, ["group"])
-    state = bases.select("node", "base", F.col("base").alias("guess"), F.col("base").alias("previous"))
-    while True:
-        sums = (
-            salted_join(members, state.select("node", "guess"), ["node"], node_salts)
-            .groupBy("group")
-            .agg(F.sum("guess").alias("group_sum"))
-        )
+    # A node's groups include the node itself, once each.
+    mean = (F.col("sum") - F.col("own") * F.col("guess")) / (F.col("count") - F.col("own"))
+    value = (1 - share) * F.col("base") + share * mean
+    following = {
+        "value": value,
+        "guess": momentum * (value - F.col("previous")) + F.col("previous"),
+        "previous": F.col("guess"),
+    }
+
+    def step(state: DataFrame) -> DataFrame:
+        guesses = salted_join(members, state.select("node", "guess"), ["node"], node_salts)
+        sums = guesses.groupBy("group").agg(F.sum("guess").alias("group_sum"))
         around = (
             salted_join(members, sums, ["group"], group_salts)
             .groupBy("node")
             .agg(F.sum("group_sum").alias("sum"), F.sum("size").alias("count"), F.count("*").alias("own"))
         )
-        mean = (F.col("sum") - F.col("own") * F.col("guess")) / (F.col("count") - F.col("own"))
-        value = (1 - share) * F.col("base") + share * mean
-        stepped = state.join(around, "node").select(
-            "node",
-            "base",
-            value.alias("value"),
-            (momentum * (value - F.col("previous")) + F.col("previous")).alias("guess"),
-            F.col("guess").alias("previous"),
-        )
-        state, change = materialize_with(stepped, F.max(F.abs(F.col("value") - F.col("previous"))))
+        return state.join(around, "node").withColumns(following).select("node", "base", *following)
+
+    state = bases.select("node", "base", F.col("base").alias("guess"), F.col("base").alias("previous"))
+    while True:
+        state, change = materialize_with(step(state), F.max(F.abs(F.col("value") - F.col("previous"))))
         # The equation is a contraction by ``share``, which turns the last change into an error bound.
         if change is None or change * share / (1 - share) <= tolerance:
             return state.select("node", "value")

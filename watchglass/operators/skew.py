@@ -54,17 +54,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Over how many tasks to split each key of ``facts``; None if none needs it."""
+    """Into how many pieces to split each key of ``facts``; None if none needs it."""
     if facts.isStreaming:
         return F.lit(STREAM_SALTS)
     hot = hot_keys(facts, keys)
-    return None if hot is None else F.when(hot, partition_count(facts.sparkSession)).otherwise(1)
+    return None if hot is None else F.when(hot, _piece_count(facts)).otherwise(1)
 
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: Column | None, how: str = "inner"
 ) -> DataFrame:
-    """Deal the facts of each key over ``salts`` tasks and give each task the key's lookup rows."""
+    """Deal the facts of each key into ``salts`` pieces and give each piece the key's lookup rows."""
     if salts is None:
         return facts.join(lookup, list(keys), how)
     dealt = facts.withColumn("_salt", _lane(facts, salts))
@@ -90,7 +90,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str)
     into a grid of cells that go to different tasks; a small key is a single cell.
     """
     partitions = partition_count(left.sparkSession)
-    lanes = F.least(F.ceil(F.col(size) / GRID_CELL_ROWS), F.lit(math.isqrt(16 * partitions))).cast("int")
+    lanes = F.least(F.ceil(F.col(size) / GRID_CELL_ROWS), F.lit(math.isqrt(_piece_count(left)))).cast("int")
     cell = [*keys, size, "_across", "_down"]
     left = left.withColumn("_across", _lane(left, lanes)).withColumn("_down", _every_lane(lanes))
     right = right.withColumn("_down", _lane(right, lanes)).withColumn("_across", _every_lane(lanes))
@@ -98,6 +98,11 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str)
     return joined.drop("_across", "_down")
 
 
+def _piece_count(rows: DataFrame) -> int:
+    # Pieces are hashed to partitions, so a handful of them would pile up unevenly.
+    return max(partition_count(rows.sparkSession), 128)
+
+
 def _lane(rows: DataFrame, lanes: Column) -> Column:
     # Taken from the row's values, so that a retried task sends each row where it went before.
     hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]

@@ -34,7 +34,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Store ``rows`` and read them back, which cuts their lineage and shows Spark their real size."""
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").options(**files.NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

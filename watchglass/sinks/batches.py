@@ -24,10 +24,21 @@ def batch_path(path: str, number: int) -> str:
     return f"{path}/{_PREFIX}{number:08d}"
 
 
+def current_version(spark: SparkSession, path: str) -> str:
+    """The newest batch under ``path``, or ``path`` itself if it is not made of batches."""
+    numbers = batch_numbers(spark, path)
+    return batch_path(path, numbers[-1]) if numbers else path
+
+
 def next_batch(spark: SparkSession, path: str) -> int:
     return max(batch_numbers(spark, path), default=-1) + 1
 
 
+def consume(rows: DataFrame) -> None:
+    """Compute a batch that is not needed: a stream commits its state only as the rows pass."""
+    rows.write.format("noop").mode("append").save()
+
+
 class BatchOutput:
     """A folder of ``batch=<n>`` folders.
 
@@ -54,12 +65,11 @@ class BatchOutput:
         observation = Observation()
         counted = rows.select(self.columns).observe(observation, F.count("*").alias("rows"))
         if number < following:
-            # The rows are still computed, because a stream commits its state only as they pass.
-            counted.write.format("noop").mode("append").save()
+            consume(counted)
         else:
             target = batch_path(self.path, number)
             staged = files.staging_path(target)
-            counted.write.format(self.file_format).option("ignoreNullFields", True).save(staged)
+            counted.write.format(self.file_format).options(ignoreNullFields=True, **files.NO_SUCCESS_MARKER).save(staged)
             files.commit(self.spark, staged, target)
             self._own.add(number)
         return observation.get["rows"]

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from watchglass.operators.ordering import ordered, total
 from watchglass.operators.skew import lookup_join
 from watchglass.scratch import materialize
+from watchglass.sinks.batches import current_version
 
 
 def read_lines(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
     """The lines of the UTF-8 files at ``path``, numbered in reading order, files sorted by name.
 
     A large file is read in parallel splits. Lines are numbered within their split and then shifted
-    by the length of all earlier splits, so the text itself is never sorted.
+    by the length of all earlier splits, so the text itself is never sorted. Of a folder that a job
+    keeps in versions, only the newest is read.
     """
     split = ["file_name", "split_start"]
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(current_version(spark, path)).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("tick"),

@@ -9,7 +9,7 @@ from watchglass.operators.dictionary import terms_in_force
 from watchglass.operators.screening import listed_names
 from watchglass.operators.skew import estimated_bytes
 from watchglass.schemas import TABLES
-from watchglass.sinks.batches import batch_numbers, batch_path
+from watchglass.sinks.batches import current_version
 
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
 SMALL_INPUT_PER_CORE = 64 * 2**20
@@ -42,8 +42,7 @@ def read_dictionary_entries(spark: SparkSession, path: str) -> DataFrame:
     """The entries at ``path``: a table of watch terms, or the newest one that a dictionary job wrote."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no dictionary at {path}")
-    versions = batch_numbers(spark, path)
-    entries = read_table(spark, batch_path(path, versions[-1]) if versions else path, "watch_terms")
+    entries = read_table(spark, current_version(spark, path), "watch_terms")
     if not entries.inputFiles():
         raise FileNotFoundError(f"no dictionary at {path}")
     return entries

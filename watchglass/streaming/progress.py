@@ -7,13 +7,13 @@ import logging
 import threading
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from watchglass import files
+from watchglass.streaming.watermarks import batch_watermark_ms
 
 log = logging.getLogger(__name__)
 
@@ -34,10 +34,11 @@ def observe_arrivals(rows: DataFrame, name: str, window_end_ms: Column) -> DataF
 class ProgressLog(StreamingQueryListener):
     """Logs the figures of every batch, keeps them as JSON under ``folder`` and adds them up."""
 
-    def __init__(self, spark: SparkSession, folder: str, query_prefix: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, checkpoints: str, query_prefix: str) -> None:
         self.totals: Counter[str] = Counter()
         self._spark = spark
         self._folder = folder
+        self._checkpoints = checkpoints
         self._prefix = query_prefix
         self._pending: dict[tuple[str, int], Mapping[str, int]] = {}
         self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
@@ -66,12 +67,12 @@ class ProgressLog(StreamingQueryListener):
         entry = {"query": query, "batch": progress.batchId}
         figures = {"rows_read": progress.numInputRows, **figures}
         if "watermark" in progress.eventTime:
-            entry["watermark_ms"] = round(datetime.fromisoformat(progress.eventTime["watermark"]).timestamp() * 1000)
+            entry["watermark"] = progress.eventTime["watermark"]
             figures["late_rows"] = self._late_rows(query, progress)
         self.totals.update(figures)
         text = json.dumps({**entry, **figures})
         log.info("%s", text)
-        files.write_text(self._spark, self._path(query, progress.batchId), text)
+        files.write_text(self._spark, f"{self._folder}/{query}/{progress.batchId:08d}.json", text)
 
     def onQueryTerminated(self, event) -> None:
         self._end_of(event.runId).set()
@@ -80,16 +81,10 @@ class ProgressLog(StreamingQueryListener):
         if not progress.observedMetrics:
             return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
         ends = [end for metrics in progress.observedMetrics.values() for end in json.loads(metrics.window_ends)]
-        previous = self._path(query, progress.batchId - 1)
-        if not ends or not files.exists(self._spark, previous):
-            return 0
         # A batch drops rows for the windows that the batch before it closed.
-        closed_ms = json.loads(files.read_text(self._spark, previous)).get("watermark_ms", 0)
+        closed_ms = batch_watermark_ms(self._spark, f"{self._checkpoints}/{query}", progress.batchId - 1)
         return sum(end["count"] for end in ends if end["item"] <= closed_ms)
 
     def _end_of(self, run_id) -> threading.Event:
         with self._lock:
             return self._ended[str(run_id)]
-
-    def _path(self, query: str, batch: int) -> str:
-        return f"{self._folder}/{query}/{batch:08d}.json"

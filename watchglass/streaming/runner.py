@@ -24,6 +24,7 @@ from watchglass.sinks.batches import BatchOutput
 from watchglass.sources.feeds import Feed, Start
 from watchglass.sources.tables import is_small, over_all_cores
 from watchglass.streaming.progress import ProgressLog, observe_arrivals
+from watchglass.streaming.watermarks import batch_watermark_ms
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,7 @@ class StreamJob:
         self.settings = settings
         self._checkpoints = f"{out}/checkpoints"
         self._prefix = f"watchglass_{uuid.uuid4().hex[:8]}_"
-        self._progress = ProgressLog(spark, f"{out}/progress", self._prefix)
+        self._progress = ProgressLog(spark, f"{out}/progress", self._checkpoints, self._prefix)
         self._writers: list[DataStreamWriter] = []
         self._clocks = 0
 
@@ -94,20 +95,16 @@ class StreamJob:
         self.set_aside(f"undecodable_{table}", decoded, REJECTED_MESSAGES)
         return decoded.where(F.col("reason").isNull()).drop("topic", "msg_key", "payload", "reason")
 
-    def in_event_time(
-        self, rows: DataFrame, period_ms: int, time_ms: str = "timestamp_ms", *, signal_end: bool = False
-    ) -> DataFrame:
+    def in_event_time(self, rows: DataFrame, period_ms: int, time_ms: str = "timestamp_ms") -> DataFrame:
         """Watermark ``rows`` for windows that end every ``period_ms``, and count the late ones.
 
         Spark closes a window only when a later row arrives. To drain a feed, the job therefore sends
-        a mark from beyond ``END_OF_TIME`` after it, whose own window never closes. With
-        ``signal_end``, a second mark at ``END_OF_TIME`` does come out, after all real rows.
+        a mark after it that moves the watermark to ``END_OF_TIME``; the mark's own window stays open.
         """
         self._clocks += 1
         files.make_folder(self.spark, f"{self._checkpoints}/marks")
-        beyond = END_OF_TIME + 100 * DAY + self.settings.disorder_ms
         marks = self.spark.readStream.text(f"{self._checkpoints}/marks").select(
-            F.explode(F.lit([END_OF_TIME, beyond] if signal_end else [beyond])).alias(time_ms),
+            F.lit(END_OF_TIME + self.settings.disorder_ms).alias(time_ms),
             *(F.lit(0).cast(field.dataType).alias(field.name) for field in rows.schema if field.name != time_ms),
         )
         return (
@@ -117,6 +114,11 @@ class StreamJob:
             .withWatermark(EVENT_TIME, f"{self.settings.disorder_ms} milliseconds")
         )
 
+    def watermarks(self, query: str, batch: int) -> tuple[int, int]:
+        """A query's watermark before and in a batch. The batch closes the windows that end between."""
+        checkpoint = f"{self._checkpoints}/{query}"
+        return batch_watermark_ms(self.spark, checkpoint, batch - 1), batch_watermark_ms(self.spark, checkpoint, batch)
+
     def output(self, name: str, schema: str) -> BatchOutput:
         return BatchOutput(self.spark, f"{self.out}/{name}", schema)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from watchglass.functions.times import ingest_ms
 from watchglass.operators.ordering import last_per_key
 from watchglass.operators.windows import EVENT_TIME, Sliding
+from watchglass.sinks.batches import consume
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.runner import END_OF_TIME, StreamJob
 
@@ -34,8 +35,8 @@ class Closed:
 class SlidingHistory:
     """Tallies of ``mentions`` per entity and sliding window, with the last ``keep`` windows stored.
 
-    ``stream`` releases spans as they close; hand each of its batches to :meth:`advance`. ``add_up``
-    merges overlapping spans of tallies into disjoint ones.
+    ``stream`` releases spans as they close. Run it as the job's query ``name`` and hand each of its
+    batches to :meth:`advance`. ``add_up`` merges overlapping spans of tallies into disjoint ones.
     """
 
     def __init__(
@@ -49,6 +50,8 @@ class SlidingHistory:
         keep: int,
     ) -> None:
         self.stream = _closing_spans(job, mentions, window, tallies)
+        self._job = job
+        self._name = name
         self._window = window
         self._add_up = add_up
         self._keep = keep
@@ -60,16 +63,15 @@ class SlidingHistory:
             lambda rows: last_per_key(rows, ["entity"], ["closed_ms"]),
         )
 
-    def advance(self, released: DataFrame, batch: int) -> Closed | None:
+    def advance(self, spans: DataFrame, batch: int) -> Closed | None:
         """Add a cached batch to the history. None if it closes no window."""
-        until_ms = released.select(F.max("first_end_ms")).first()[0]
-        if until_ms is None:
+        after_ms, until_ms = self._job.watermarks(self._name, batch)
+        if after_ms // self._window.slide_ms == until_ms // self._window.slide_ms:
+            consume(spans)
             return None
-        spans, after_ms = released.where(F.col("first_end_ms") < END_OF_TIME), 0
         if self._table.changes.numbers(batch):
             # An entity with open windows is rewritten at every close, so the last upsert names them all.
             last = self._table.changes.latest(batch)
-            after_ms = last.select("closed_ms").first()[0]
             active = spans.select("entity").union(last.where("has_open_windows").select("entity")).distinct()
             spans = spans.unionByName(self._table.read(before=batch, keys=active).select("entity", F.inline("spans")))
         spans = self._add_up(spans)
@@ -96,7 +98,7 @@ def _closing_spans(job: StreamJob, mentions: DataFrame, window: Sliding, tallies
     overdue = ingest_ms() >= first_end + job.settings.disorder_ms
     end = F.unix_millis("window.end")
     return (
-        job.in_event_time(mentions, window.slide_ms, signal_end=True)
+        job.in_event_time(mentions, window.slide_ms)
         .select("*", F.window(EVENT_TIME, f"{window.size_ms} milliseconds", f"{window.slide_ms} milliseconds"))
         .where(overdue | (end == first_end))
         .groupBy("entity", "window", F.when(overdue, 0).otherwise(window.size_ms - window.slide_ms).alias("reach_ms"))

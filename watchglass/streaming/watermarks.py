@@ -1,0 +1,20 @@
+"""The watermark that a batch ran with."""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import SparkSession
+
+from watchglass import files
+
+
+def batch_watermark_ms(spark: SparkSession, checkpoint: str, batch: int) -> int:
+    """Windows that end by this time are closed once the batch has run.
+
+    Spark does not tell a batch handler its watermark. It does record it in the checkpoint before the
+    batch starts, on the second line of the batch's offsets, and keeps to it when the batch is retried.
+    """
+    if batch < 0:
+        return 0
+    return json.loads(files.read_text(spark, f"{checkpoint}/offsets/{batch}").splitlines()[1])["batchWatermarkMs"]
