@@ -17,7 +17,9 @@ from watchglass.sources.tables import read_terms, table_path
 
 
 def lines(spark, table: str, files: dict[str, list[str]], **label):
-    return frame(spark, table, [{"file_name": name, "line_text": text, **label} for name in files for text in files[name]])
+    return frame(
+        spark, table, [{"file_name": name, "line_text": text, **label} for name in files for text in files[name]]
+    )
 
 
 def text_under(folder, pattern: str) -> list[str]:
@@ -58,18 +60,28 @@ def test_card_files_are_masked_ordered_and_published_once(spark, tmp_path):
 
 def test_complaint_files_are_read_by_their_own_headers(spark, tmp_path):
     files = {
-        "a": ["date,kind,issue_type,company,complaint_id,company", '2025-03-01,Loan,Fee,"A, Inc",1,other', "", "2025-3-1,,,A,2"],
+        "a": [
+            "date,kind,issue_type,company,complaint_id,company",
+            '2025-03-01,Loan,Fee,"A, Inc",1,other',
+            "",
+            "2025-3-1,,,A,2",
+        ],
         "b": ['issue_type, "complaint_id",company,date', "Fee,,,2025-03-02", "Fee,3"],
     }
     checked = loaders.ingest_complaint_files(spark, lines(spark, "complaint_lines", files), str(tmp_path))
-    assert_same_rows(checked.rows.select("complaint_id", "company", "issue_category"), [("1", "A, INCORPORATED", "Loan"), ("", "", "")])
+    assert_same_rows(
+        checked.rows.select("complaint_id", "company", "issue_category"),
+        [("1", "A, INCORPORATED", "Loan"), ("", "", "")],
+    )
     assert_same_rows(checked.rejected, [("a", 3, "no company"), ("a", 4, "bad date"), ("b", 7, "no date")])
 
     for new in (5, 0):
         unchecked = loaders.publish_complaint_files(spark, lines(spark, "complaint_lines", files), str(tmp_path))
         assert unchecked.figures == {"published": new}
     messages = {row.msg_id: row for row in unchecked.rows.collect()}
-    assert (len(messages), messages[2].value["company"], messages[3].key, messages[3].value) == (5, "OTHER", None, {"date": ""})
+    assert (len(messages), messages[2].value["company"], messages[3].key, messages[3].value) == (
+        5, "OTHER", None, {"date": ""}
+    )
 
 
 def test_sanctions_files_become_a_usable_dictionary_from_the_command_line(spark, tmp_path):
@@ -123,7 +135,9 @@ def test_restated_scores_equal_scores_over_all_mentions(spark, tmp_path):
     scored = backfill.score_days(spark, *places).figures["scored_days"]
     first, second = (backfill.restate_scores(spark, *places) for _ in range(2))
     assert 0 < first.figures["restated_days"] < scored / 10 and second.figures["restated_days"] == 0
-    assert_matches_sql(second.rows.drop("late_count", "first_score", "first_level"), risk_sql.ENTITY_RISK_SCORES, folder)
+    assert_matches_sql(
+        second.rows.drop("late_count", "first_score", "first_level"), risk_sql.ENTITY_RISK_SCORES, folder
+    )
 
 
 def test_backfill_resumes_after_a_stop_between_its_stages(spark, tmp_path, monkeypatch):
@@ -145,9 +159,12 @@ def test_command_line_runs_streaming_jobs_and_reports(spark, tmp_path):
     feed = ["--messages", table_path(folder, "bus_messages")]
     start = ["--mode", "timestamp", "--timestamp", "2025-03-10 00:00:00"]
     assert 0 < cli.main(["receive-messages", *feed, *out, *start, "--until", "caught-up"]).figures["received"] < 120
-    assert cli.main(["report", "--query", "dictionary.dictionary_type_totals", "--data-dir", folder, *out]).figures == {"rows": 14}
+    report = cli.main(["report", "--query", "dictionary.dictionary_type_totals", "--data-dir", folder, *out])
+    assert report.figures == {"rows": 14}
     with pytest.raises(SystemExit):
         cli.main(["receive-messages", *feed, *out, "--mode", "timestamp"])
 
     defaults = cli.build_parser().parse_args(["receive-messages", *feed, *out])
-    assert (defaults.mode, defaults.trigger_seconds, defaults.retries, defaults.retry_seconds) == ("committed", 120, 3, 20)
+    assert (defaults.mode, defaults.trigger_seconds, defaults.retries, defaults.retry_seconds) == (
+        "committed", 120, 3, 20
+    )

@@ -55,7 +55,9 @@ def test_summary_stays_small_and_within_its_error(spark, configure):
     for favourite in ("a", "b", ""):
         names = [draw.choice([favourite, None, str(draw.random()), str(draw.random())]) for _ in range(1500)]
         truth.update(name for name in names if name is not None)
-        summary = heavy_hitters.summarise(frame(spark, "mentions", [{"entity": name} for name in names]), summary, capacity)
+        summary = heavy_hitters.summarise(
+            frame(spark, "mentions", [{"entity": name} for name in names]), summary, capacity
+        )
     weights = dict(rows_of(summary))
     assert weights.pop(None) == truth.total() and len(weights) <= capacity
     assert all(0 <= count - weights.get(name, 0) <= truth.total() / (capacity + 1) for name, count in truth.items())

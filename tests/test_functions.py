@@ -33,7 +33,9 @@ def test_normal_name(check):
 
 
 def test_list_name_key_keeps_the_spaces_that_dropped_signs_leave(check):
-    check(names.list_name_key, {"A & B Plc": "A  B PUBLIC LIMITED COMPANY", "L.t.d": "LIMITED", "Иван Ким": " ", "": ""})
+    check(
+        names.list_name_key, {"A & B Plc": "A  B PUBLIC LIMITED COMPANY", "L.t.d": "LIMITED", "Иван Ким": " ", "": ""}
+    )
 
 
 def test_words(check):
@@ -47,7 +49,9 @@ def test_key_values(check):
 
 def test_short_context_at_any_position(check):
     long_text = "".join(map(chr, range(0x1F600, 0x1F600 + 120)))
-    cases = {0: long_text[:50], 60: long_text[10:110], 160: long_text[110:], -20: long_text[:30], -50: "", 2**31 - 1: ""}
+    cases = {
+        0: long_text[:50], 60: long_text[10:110], 160: long_text[110:], -20: long_text[:30], -50: "", 2**31 - 1: ""
+    }
     check(lambda at: text.short_context(F.lit(long_text), at), {at: f"...{cut}..." for at, cut in cases.items()}, "int")
     check(lambda context: text.short_context(context, F.lit(7)), {"x" * 100: "x" * 100, None: ""})
 
@@ -71,7 +75,9 @@ def test_parse_decimal(check):
 
 
 def test_plain_number_never_uses_an_exponent_for_money(check):
-    cases = {12.0: "12.0", 12.75: "12.75", 2.5e7: "25000000.0", -12345678.9: "-12345678.9", 0.0005: "0.0005", None: None}
+    cases = {
+        12.0: "12.0", 12.75: "12.75", 2.5e7: "25000000.0", -12345678.9: "-12345678.9", 0.0005: "0.0005", None: None
+    }
     check(numbers.plain_number, cases, "double")
 
 
@@ -89,7 +95,9 @@ def test_times_do_not_depend_on_the_session_time_zone(check, configure, zone):
 
 def test_event_time_falls_back_to_record_time_then_arrival(spark):
     stamps = [(5, 6), (0, 6), (None, 6), (-1, 0), (None, None)]
-    payments = frame(spark, "payments", [{"timestamp_ms": a, "ts_ms": b, "ingest_time": instant(T0)} for a, b in stamps])
+    payments = frame(
+        spark, "payments", [{"timestamp_ms": a, "ts_ms": b, "ingest_time": instant(T0)} for a, b in stamps]
+    )
     assert rows_of(payments.orderBy("msg_id").select(times.event_ms(), times.event_time_source())) == [
         (5, "timestamp_ms"),
         (6, "ts_ms"),
@@ -102,23 +110,33 @@ def test_event_time_falls_back_to_record_time_then_arrival(spark):
 def test_grades_at_their_boundaries(check):
     check(grades.risk_level, {0.39: "LOW", 0.4: "MEDIUM", 0.7: "HIGH"}, "double")
     check(lambda given: grades.risk_level(F.lit(0.9), given), {"LOW": "LOW", "": "HIGH", None: "HIGH"})
-    check(lambda score: grades.severity(grades.settled(score)), {0.6: 1, 0.61: 2, 0.7 + 1e-12: 2, 0.9: 4, 1.0: 5}, "double")
-    check(grades.severity_text, {1: "VERY LOW", 5: "VERY HIGH", 0: None, 6: None}, "int")
+    check(
+        lambda score: grades.severity(grades.settled(score)),
+        {0.6: 1, 0.61: 2, 0.7 + 1e-12: 2, 0.9: 4, 1.0: 5},
+        "double",
+    )
+    check(grades.severity_text, {1: "VERY LOW", 5: "VERY HIGH", 0: "UNKNOWN", 6: "UNKNOWN"}, "int")
 
 
 def test_entity_types(check):
     check(entity_types.type_code, {"GENERIC": 0, "RISK_INDICATOR": 12, "COMPANY": 0, None: 0})
     check(entity_types.type_name, {9: "SANCTIONED_ENTITY", 13: "UNKNOWN", -1: "UNKNOWN"}, "int")
     check(entity_types.type_description, {"PEP": "Politically exposed person", "COMPANY": "COMPANY"})
-    wordings = {"politically exposed person": "INDIVIDUAL", "Partnership": "VESSEL", "": "SANCTIONED_ENTITY", None: "GENERIC"}
+    wordings = {
+        "politically exposed person": "INDIVIDUAL", "Partnership": "VESSEL", "": "SANCTIONED_ENTITY", None: "GENERIC"
+    }
     check(entity_types.type_from_wording, wordings)
 
 
 def test_location_fields_survive_any_text(spark):
     nothing = (0.0, 0.0, 0, None, None)
-    not_objects = [None, "", "null", "[{}]", '{"lat":1', '{"lat":1} x', '{"lat":1},{}', "{'lat':1}", '{"lat":1,}', "{}]"]
+    not_objects = [
+        None, "", "null", "[{}]", '{"lat":1', '{"lat":1} x', '{"lat":1},{}', "{'lat':1}", '{"lat":1,}', "{}]"
+    ]
     cases = {
-        '{"lat":1.5,"long":"-2","accuracy":"7","town":"Å","extra":"{\\"terminal\\":\\"T\\"}"}': (True, 1.5, -2.0, 7, "Å", "T"),
+        '{"lat":1.5,"long":"-2","accuracy":"7","town":"Å","extra":"{\\"terminal\\":\\"T\\"}"}': (
+            True, 1.5, -2.0, 7, "Å", "T"
+        ),
         ' {"lat":true,"long":1e2,"accuracy":5.0,"town":3,"extra":{"terminal":"T"}} ': (True, 0.0, 100.0, 0, None, None),
         '{"lat":"NaN","Long":3,"accuracy":99999999999999999999,"extra":"{broken"}': (True, *nothing),
         **dict.fromkeys(not_objects, (False, *nothing)),

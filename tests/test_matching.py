@@ -21,7 +21,9 @@ def texts() -> list[tuple[int, str | None]]:
     pieces = ["(Acme),", "ACME", "O'Neil", "CAFÉ", "cafe", "a-b", "bank", "of", "...", "🙂🙂", "acme\xa0x", "y" * 450]
     gaps = [" ", " ", "  ", "\n", "\t\x0b", "\r\n", " " * 60]
     made = ["".join(draw.choice(pieces) + draw.choice(gaps) for _ in range(length)) for length in (1, 2, 5, 40, 3000)]
-    return list(enumerate([*made, None, "", "   ", "  acme", " " * 900 + "ab", "one two three four", "acme bank. acme bank"]))
+    return list(
+        enumerate([*made, None, "", "   ", "  acme", " " * 900 + "ab", "one two three four", "acme bank. acme bank"])
+    )
 
 
 @pytest.fixture
@@ -52,7 +54,9 @@ def test_phrases(spark, texts, terms, either_size):
 
 def test_topics_and_their_fallback(spark):
     narratives = ["HIDDEN\n\tfees and being deFRAUDed", "hidden\xa0fee", "", None]
-    complaints = frame(spark, "complaints", [{"complaint_text": text, "issue_type": text and "own"} for text in narratives])
+    complaints = frame(
+        spark, "complaints", [{"complaint_text": text, "issue_type": text and "own"} for text in narratives]
+    )
     assert_same_rows(
         classify(complaints).select("msg_id", "topic", "is_fallback"),
         [(1, "fees", False), (1, "fraud", False), (2, "own", True), (3, "", True), (4, "", True)],
@@ -72,5 +76,7 @@ def test_completions(spark):
     def answers(complete) -> list[tuple]:
         return rows_of(complete(lookups, terms, limit=2).orderBy("lookup_id", "rank_no").select("lookup_id", "term"))
 
-    assert answers(dictionary.complete_prefixes) == [(1, "AB"), (1, "Abc"), (2, "a%"), (5, "AB"), (5, "a%"), (6, "AB"), (6, "a%")]
+    assert answers(dictionary.complete_prefixes) == [
+        (1, "AB"), (1, "Abc"), (2, "a%"), (5, "AB"), (5, "a%"), (6, "AB"), (6, "a%")
+    ]
     assert answers(dictionary.complete_typed_prefixes) == [(2, "a%"), (3, "Abc"), (3, "Abd"), (5, "Abc"), (5, "Abd")]

@@ -88,8 +88,12 @@ def test_outliers_rank_planted_oddities_first(spark):
         for merchant in [*oddities, *map(str, range(30))]
         for _ in range(draw.randrange(35, 45))
     ]
-    rows += [{"receiver_id": "bare", "merchant_category": "rare"}, {"receiver_id": "person"}, {"merchant_category": "shop"}]
+    rows += [
+        {"receiver_id": "bare", "merchant_category": "rare"}, {"receiver_id": "person"}, {"merchant_category": "shop"}
+    ]
     ranked = rank_outliers(frame(spark, "payments", rows)).orderBy("rank_no").collect()
     assert [row.rank_no for row in ranked] == list(range(1, 36))
-    assert {row.receiver_id: row.main_trait for row in ranked[:5]} == {"bare": "volume"} | {name: name for name in oddities}
+    assert {row.receiver_id: row.main_trait for row in ranked[:5]} == {"bare": "volume"} | {
+        name: name for name in oddities
+    }
     assert [row.is_outlier for row in ranked] == [True] * 5 + [False] * 30

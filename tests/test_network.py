@@ -87,7 +87,9 @@ def test_components(mentions, listed, links):
 
 def test_components_of_long_chains_cut_into_small_batches(spark, as_if_large, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    edges = spark.createDataFrame([(f"{c}{n:03}", f"{c}{n + 1:03}") for c in "ab" for n in range(60)], "a string, b string")
+    edges = spark.createDataFrame(
+        [(f"{c}{n:03}", f"{c}{n + 1:03}") for c in "ab" for n in range(60)], "a string, b string"
+    )
     roots = rows_of(graph.edge_components(edges))
     assert len(roots) == 122
     assert len({root for _, root in roots}) == 2 and all(node[0] == root[0] for node, root in roots)

@@ -14,7 +14,12 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize(
     "query",
-    [extraction.complaint_mentions, dictionary.term_frequency, dictionary.prefix_completions, screening.payment_screening_as_of],
+    [
+        extraction.complaint_mentions,
+        dictionary.term_frequency,
+        dictionary.prefix_completions,
+        screening.payment_screening_as_of,
+    ],
 )
 def test_no_nested_loops_and_no_python_per_row(spark, query):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", physical_plan(query(spark, data_dir("sf0.001"))))
@@ -33,4 +38,6 @@ def test_frequencies_read_two_columns_and_push_their_filters_down(spark):
 
 
 def test_daily_top_ten_are_trimmed_before_the_shuffle(spark):
-    assert re.search(r"row_number\(\), 10, Partial", physical_plan(risk.daily_top_risk_entities(spark, data_dir("sf0.001"))))
+    assert re.search(
+        r"row_number\(\), 10, Partial", physical_plan(risk.daily_top_risk_entities(spark, data_dir("sf0.001")))
+    )

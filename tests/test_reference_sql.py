@@ -67,6 +67,7 @@ REFERENCE_SQL = {
     entities.sanctioned_lookup_expiry: entities_sql.SANCTIONED_LOOKUP,
     entities.entity_version_history: entities_sql.VERSION_HISTORY,
     entities.mention_entity_resolution: entities_sql.RESOLVED_MENTIONS,
+    entities.unregistered_entities: entities_sql.UNREGISTERED_ENTITIES,
     entities.change_log_ingest_job: entities_sql.CHANGED_ROWS,
     entities.change_log_current_state: entities_sql.ENTITY_REPLICA,
     entities.change_log_field_audit: entities_sql.FIELD_AUDIT,
@@ -83,6 +84,7 @@ REFERENCE_SQL = {
     dictionary.dictionary_file_load: dictionary_sql.LOADED_DICTIONARY,
     dictionary.dictionary_append_terms: dictionary_sql.EXTENDED_DICTIONARY,
     dictionary.dictionary_type_totals: dictionary_sql.DICTIONARY_TYPE_TOTALS,
+    dictionary.dictionary_term_usage: dictionary_sql.DICTIONARY_TERM_USAGE,
     dictionary.term_frequency: dictionary_sql.TERM_FREQUENCY,
     dictionary.prefix_completions: dictionary_sql.PREFIX_COMPLETIONS,
     dictionary.typed_prefix_completions: dictionary_sql.TYPED_PREFIX_COMPLETIONS,

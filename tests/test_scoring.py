@@ -32,7 +32,9 @@ def test_anomalies(spark, rule):
         z = (count - statistics.mean(recent)) / max(statistics.stdev(recent), 1)
         if round(z, 9) > rule.threshold:
             expected.append((end - 1, 3 + (z > 1.5 * rule.threshold) + (z > 2 * rule.threshold), z))
-    odd = [{"entity": None, "timestamp_ms": T0}, {"entity": "a", "timestamp_ms": 0}, {"entity": "A", "timestamp_ms": T0}]
+    odd = [
+        {"entity": None, "timestamp_ms": T0}, {"entity": "a", "timestamp_ms": 0}, {"entity": "A", "timestamp_ms": T0}
+    ]
     mentions = frame(spark, "mentions", [{"entity": "a", "timestamp_ms": ms} for ms in times] + odd)
     assert {severity for _, severity, _ in expected} == {3, 4, 5}
     assert_same_rows(frequency.anomalies(mentions, rule).select("timestamp_ms", "severity", "z_score"), expected)
@@ -74,14 +76,21 @@ def test_risky_weeks(spark):
 
 
 def test_summary_reaches_full_risk_at_99_and_breaks_ties_by_message(spark):
-    rows = [{"entity": "a", "timestamp_ms": T0 + (n > 96), "context": f"c{n}", "entity_type": f"t{n}"} for n in range(99)]
+    rows = [
+        {"entity": "a", "timestamp_ms": T0 + (n > 96), "context": f"c{n}", "entity_type": f"t{n}"} for n in range(99)
+    ]
     summary = daily_summaries(frame(spark, "mentions", rows)).first()
     assert (summary.risk_score, summary.entity_type) == (1.0, "t98")
     assert summary.context == "Entity mentioned in 99 complaints. Latest: c97"
 
 
 def test_daily_score(spark):
-    rows = [("COMPLAINT", "Money LAUNDERING"), ("COMPLAINT", None), ("complaint", "money-laundering"), (None, "unsanctioned")]
+    rows = [
+        ("COMPLAINT", "Money LAUNDERING"),
+        ("COMPLAINT", None),
+        ("complaint", "money-laundering"),
+        (None, "unsanctioned"),
+    ]
     mentions = frame(
         spark, "mentions", [{"entity": "ACME", "timestamp_ms": T0, "category": a, "context": b} for a, b in rows]
     )
@@ -102,8 +111,13 @@ def test_screening_as_of_includes_the_listing_moment_and_the_ninetieth_day(spark
 
 
 def test_payments_before_a_complaint_include_both_ends_of_the_day(spark, either_size):
-    payments = [{"receiver_name": " ACME", "timestamp_ms": T0 + at, "is_suspicious": at == 0 or None} for at in (-1, 0, 0, DAY, DAY + 1)]
-    complaints = [{"company": name, "timestamp_ms": T0 + at} for name, at in (("acme\t", DAY), ("acme", 3 * DAY), (" ", DAY))]
+    payments = [
+        {"receiver_name": " ACME", "timestamp_ms": T0 + at, "is_suspicious": at == 0 or None}
+        for at in (-1, 0, 0, DAY, DAY + 1)
+    ]
+    complaints = [
+        {"company": name, "timestamp_ms": T0 + at} for name, at in (("acme\t", DAY), ("acme", 3 * DAY), (" ", DAY))
+    ]
     found = companies.payments_before(
         companies.complaint_events(frame(spark, "complaints", complaints)),
         companies.payment_events(frame(spark, "payments", payments)),

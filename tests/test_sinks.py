@@ -18,8 +18,8 @@ def test_a_batch_is_written_once(spark, tmp_path):
     assert output.read().count() == 0
     assert [output.write(spark.range(size), number) for size, number in ((2, 0), (3, 1), (3, 1))] == [2, 3, 3]
     assert (output.read().count(), output.latest().count(), output.latest(before=1).count()) == (5, 3, 2)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        output.write(spark.range(1), 0)
+    assert (output.append(spark.range(0)), output.numbers()) == (0, [0, 1])
+    assert (output.replace(spark.range(0)), output.latest().count()) == (0, 0)
 
 
 def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
@@ -34,7 +34,7 @@ def test_only_batches_of_the_same_run_are_discarded(spark, tmp_path):
     BatchOutput(spark, str(tmp_path), "id bigint").write(spark.range(1), 0)
     output = BatchOutput(spark, str(tmp_path), "id bigint")
     for number in (1, 2, 5):
-        output.supersede(spark.range(1), number)
+        output.replace(spark.range(1), number)
     assert output.numbers() == [0, 2, 5]
 
 
@@ -43,7 +43,9 @@ def test_keyed_table_through_snapshots_and_retries(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), schema, lambda rows: last_per_key(rows, ["key"], ["version"]), 2)
     state = {}
     for batch in range(5):
-        rows = spark.range(batch, batch + 2, numPartitions=1).select(F.col("id").alias("key"), F.lit(batch).alias("version"))
+        rows = spark.range(batch, batch + 2, numPartitions=1).select(
+            F.col("id").alias("key"), F.lit(batch).alias("version")
+        )
         assert table.upsert(rows, batch) == table.upsert(rows, batch) == 2
         assert_same_rows(table.read(before=batch), list(state.items()))
         state |= {batch: batch, batch + 1: batch}
@@ -54,7 +56,9 @@ def test_keyed_table_through_snapshots_and_retries(spark, tmp_path):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert scratch.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

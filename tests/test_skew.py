@@ -34,7 +34,9 @@ def test_ordered_scan_equals_a_window(facts, either_size, keys):
     value = F.col("value")
     scan = ordered(facts, keys, ["time", "id"]).before(n=row_count(), sum=total(value), high=highest(value))
     in_order = Window.partitionBy(*keys).orderBy("time", "id")
-    earlier, later = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(1, Window.unboundedFollowing)
+    earlier, later = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(
+        1, Window.unboundedFollowing
+    )
     expected = facts.select(
         "*", F.count("*").over(earlier), F.zeroifnull(F.sum(value).over(earlier)), F.max(value).over(earlier)
     ).select("*", F.min("id").over(later))
@@ -66,5 +68,7 @@ def test_grid_join_spreads_one_large_key(spark):
     # Stored, because Spark would take a literal key out of the join altogether.
     side = materialize(spark.range(1100).select(F.lit("key").alias("key"), F.lit(1100).alias("size"), "id"))
     pairs = grid_join(side, side.withColumnRenamed("id", "other"), ["key"], "size")
-    assert pairs.select(F.count("*"), F.count_distinct(F.col("id") * 1100 + F.col("other"))).first() == (1100**2, 1100**2)
+    assert pairs.select(F.count("*"), F.count_distinct(F.col("id") * 1100 + F.col("other"))).first() == (
+        1100**2, 1100**2
+    )
     assert busiest_share(pairs) < 0.35

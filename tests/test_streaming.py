@@ -2,6 +2,7 @@
 
 import json
 import logging
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
@@ -77,7 +78,9 @@ def mention(entity: str | None, at: int, **more) -> dict:
     return {"entity": entity, "timestamp_ms": T0 + at, **more}
 
 
-@pytest.mark.parametrize(("job", "streamed", "order", "static", "sql"), RESUMABLE, ids=[case[0].__name__ for case in RESUMABLE])
+@pytest.mark.parametrize(
+    ("job", "streamed", "order", "static", "sql"), RESUMABLE, ids=[case[0].__name__ for case in RESUMABLE]
+)
 def test_stops_and_restarts_change_nothing(spark, tmp_path, out, job, streamed, order, static, sql):
     folder = data_dir("sf0.01")
     tables = duck(folder)
@@ -126,6 +129,21 @@ def test_draining_waits_for_rows_held_back_by_the_batch_limit(spark, deliver, ou
     assert_same_rows(result.rows, [("a", T0 + day * DAY, 1) for day in range(3)])
 
 
+def test_a_drain_that_stopped_before_its_last_batch_is_finished_by_the_next_run(spark, deliver, out, configure):
+    configure({"spark.sql.streaming.noDataMicroBatches.enabled": False})
+    feed = deliver("mentions", mention("a", 0))
+    assert [traffic.count_daily_mentions(spark, feed, out, DRAIN).rows.count() for _ in range(3)] == [0, 1, 1]
+
+
+def test_a_job_refuses_the_folder_of_another_job_and_one_without_checkpoints(spark, deliver, tmp_path, out):
+    feed = deliver("mentions", mention("a", 0))
+    bus.publish_mentions(spark, feed, out, CATCH_UP)
+    orphan = shutil.copytree(out, tmp_path / "orphan", ignore=shutil.ignore_patterns("checkpoints"))
+    for job, folder in ((traffic.count_daily_mentions, out), (bus.publish_mentions, str(orphan))):
+        with pytest.raises(ValueError, match="use a new folder"):
+            job(spark, feed, folder, CATCH_UP)
+
+
 def fail_after(monkeypatch, owner: type, method: str, times: int) -> None:
     """Lets a write succeed and then raises, as if the job had died before its checkpoint."""
     original, failures = getattr(owner, method), iter(range(times))
@@ -147,7 +165,9 @@ def test_retries_count_no_row_twice_and_then_give_up(spark, deliver, out, monkey
     fail_after(monkeypatch, KeyedTable, "upsert", times=3)
     with pytest.raises(StreamingQueryException):
         traffic.profile_companies(spark, feed, out, patient)
-    assert_same_rows(traffic.profile_companies(spark, feed, out, patient).rows, [(1, "a", 1, 1.0, T0), (2, "a", 2, 0.5, T0)])
+    assert_same_rows(
+        traffic.profile_companies(spark, feed, out, patient).rows, [(1, "a", 1, 1.0, T0), (2, "a", 2, 0.5, T0)]
+    )
 
 
 def test_a_failure_after_publishing_repeats_no_window(spark, deliver, out, monkeypatch):
@@ -218,7 +238,13 @@ def test_a_live_job_reloads_its_dictionary_and_outlasts_its_absence(spark, deliv
 
 
 @pytest.mark.parametrize(
-    "job", [extraction.score_merchants, extraction.summarise_complaints, extraction.match_descriptions, bus.screen_text_messages]
+    "job",
+    [
+        extraction.score_merchants,
+        extraction.summarise_complaints,
+        extraction.match_descriptions,
+        bus.screen_text_messages,
+    ],
 )
 def test_a_job_does_not_start_without_its_dictionary(spark, tmp_path, out, job):
     with pytest.raises(FileNotFoundError, match="no dictionary"):
@@ -233,9 +259,12 @@ def test_a_redelivered_message_counts_once_across_runs(spark, deliver, out):
     bus.decode_transactions(spark, feed, out, replace(CATCH_UP, remember_ids="1 day"))
     deliver("bus_messages", good, cut, misfit)
     result = bus.decode_transactions(spark, feed, out, replace(CATCH_UP, remember_ids="1 day"))
-    assert rows_of(result.rows.select("msg_id", "amount", "ts_ms", "is_suspicious", "currency")) == [(1, 1.5, 0, False, None)]
+    assert rows_of(result.rows.select("msg_id", "amount", "ts_ms", "is_suspicious", "currency")) == [
+        (1, 1.5, 0, False, None)
+    ]
     assert_same_rows(
-        result.rejected.select("payload", "reason"), [(cut["payload"], "not a JSON object"), (misfit["payload"], "bad currency")]
+        result.rejected.select("payload", "reason"),
+        [(cut["payload"], "not a JSON object"), (misfit["payload"], "bad currency")],
     )
 
 
@@ -246,7 +275,9 @@ def test_the_first_payment_to_arrive_passes_and_stays_the_only_one(spark, delive
     feed = deliver("payments", payment("t", 9), payment("t", 5), payment("t", 5), payment(None, 1), payment(None, 1))
     traffic.drop_resent_payments(spark, feed, out, CATCH_UP)
     deliver("payments", payment("t", 0), payment("t", 400 * DAY), payment("T", 0))
-    assert sorted(row.msg_id for row in traffic.drop_resent_payments(spark, feed, out, CATCH_UP).rows.collect()) == [2, 4, 5, 8]
+    assert sorted(row.msg_id for row in traffic.drop_resent_payments(spark, feed, out, CATCH_UP).rows.collect()) == [
+        2, 4, 5, 8
+    ]
 
 
 def test_a_late_change_revives_no_deleted_row(spark, deliver, out):
@@ -256,10 +287,14 @@ def test_a_late_change_revives_no_deleted_row(spark, deliver, out):
 
     feed = deliver("change_log", change("DELETE", 5, [{"id": "a"}]), change("ALTER", 6, None), {"payload": "{"})
     change_log.replicate_table(spark, feed, out, CATCH_UP)
-    deliver("change_log", change("UPDATE", 4, [{"id": "a"}, {"id": "b"}, 7, {"id": "b", "entity_name": "B"}, {"id": None}]))
+    deliver(
+        "change_log", change("UPDATE", 4, [{"id": "a"}, {"id": "b"}, 7, {"id": "b", "entity_name": "B"}, {"id": None}])
+    )
     result = change_log.replicate_table(spark, feed, out, CATCH_UP)
     assert rows_of(result.rows) == [("b", "B", None, None, None, 4)]
-    assert_same_rows(result.rejected.select("msg_id", "reason"), [(3, "not a JSON object"), (4, "no key"), (4, "no key")])
+    assert_same_rows(
+        result.rejected.select("msg_id", "reason"), [(3, "not a JSON object"), (4, "no key"), (4, "no key")]
+    )
 
 
 def test_entity_job_keeps_its_quarantine_lookup_and_name_set(spark, deliver, out):
@@ -287,7 +322,9 @@ def test_one_job_reads_the_topic_that_another_publishes(spark, deliver, tmp_path
 def test_kafka_options_and_records(spark):
     location = "kafka://one.example:9092,two.example:9092/payments"
     assert kafka_options(location, Start())["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
-    assert [kafka_options(location, Start(mode))["startingOffsets"] for mode in ("committed", "latest")] == ["earliest", "latest"]
+    assert [kafka_options(location, Start(mode))["startingOffsets"] for mode in ("committed", "latest")] == [
+        "earliest", "latest"
+    ]
     assert kafka_options(location, Start("timestamp", "2025-03-01 00:00:00"))["startingTimestamp"] == str(T0)
 
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"

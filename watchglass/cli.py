@@ -109,7 +109,9 @@ def main(argv: Sequence[str] | None = None) -> JobResult:
             start = Start(arguments.pop("mode"), arguments.pop("timestamp"))
         except ValueError as error:
             parser.error(str(error))
-        arguments["settings"] = StreamSettings(start, **{name: arguments.pop(name) for name in ("until", *_STREAM_OPTIONS)})
+        arguments["settings"] = StreamSettings(
+            start, **{name: arguments.pop(name) for name in ("until", *_STREAM_OPTIONS)}
+        )
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("watchglass").setLevel(logging.INFO)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,9 +56,14 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def staging_path(path: str) -> str:
-    """A fresh sibling of ``path`` that Spark's readers ignore."""
-    return posixpath.join(posixpath.dirname(path), f"_staging-{uuid.uuid4().hex}")
+@contextmanager
+def staging(spark: SparkSession, path: str) -> Iterator[str]:
+    """A fresh sibling of ``path`` that Spark's readers ignore. It is removed unless it gets committed."""
+    staged = posixpath.join(posixpath.dirname(path), f"_staging-{uuid.uuid4().hex}")
+    try:
+        yield staged
+    finally:
+        remove_folder(spark, staged)
 
 
 def commit(spark: SparkSession, staged: str, path: str) -> None:
@@ -70,20 +77,14 @@ def commit(spark: SparkSession, staged: str, path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see whole or not at all."""
-    staged = staging_path(path)
-    system, location = _locate(spark, staged)
-    stream = system.create(location, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    commit(spark, staged, path)
+    with staging(spark, path) as staged:
+        system, location = _locate(spark, staged)
+        with closing(system.create(location, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        commit(spark, staged, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

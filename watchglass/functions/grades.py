@@ -30,4 +30,4 @@ def severity(score: Column, steps: tuple[float, ...] = SEVERITY_STEPS) -> Column
 
 
 def severity_text(level: Column) -> Column:
-    return F.get(F.lit(list(SEVERITY_NAMES)), level - 1)
+    return F.coalesce(F.get(F.lit(list(SEVERITY_NAMES)), level - 1), F.lit("UNKNOWN"))

@@ -11,11 +11,12 @@ from watchglass.operators import alerts, risk
 from watchglass.operators.frequency import AnomalyRule, anomalies_in_spans
 from watchglass.operators.mentions import dated, mention_fault
 from watchglass.schemas import TABLES
+from watchglass.scratch import materialize
 from watchglass.sinks.topics import Producer
 from watchglass.sources.tables import read_listed_names
 from watchglass.streaming.levels import with_previous_day
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
-from watchglass.streaming.sliding import SlidingHistory
+from watchglass.streaming.sliding import Closed, SlidingTallies
 
 
 def risk_alert_producer(spark: SparkSession, out: str, name: str) -> Producer:
@@ -34,7 +35,8 @@ def watch_risk(
     """Publish alerts for bursts of mentions and for days of high risk, both to one topic."""
     job = StreamJob(spark, out, settings)
     feed = job.feed(mentions, "mentions", spread=True)
-    job.set_aside("unusable_mentions", feed.withColumn("reason", mention_fault()), f"{TABLES['mentions']}, reason string")
+    checked = feed.withColumn("reason", mention_fault())
+    job.set_aside("unusable_mentions", checked, f"{TABLES['mentions']}, reason string")
     bursts = _add_frequency_alerts(job, dated(feed), AnomalyRule(threshold=z_threshold))
     days = _add_high_risk_alerts(job, dated(feed), entity_updates, risk.RiskModel(is_complaint=is_complaint))
     figures = job.run()
@@ -47,9 +49,10 @@ def watch_risk_levels(
     """Record, as each day closes, the entities whose risk level has risen or fallen."""
     job, model = StreamJob(spark, out, settings), risk.RiskModel()
     timed = job.in_event_time(dated(job.feed(mentions, "mentions")), model.window_ms)
-    scores = risk.score_tallies(risk.daily_tallies(timed, model), read_listed_names(spark, entity_updates), model)
+    names = materialize(read_listed_names(spark, entity_updates))
+    scores = risk.score_tallies(risk.daily_tallies(timed, model), names, model)
     changes = risk.changed_levels(with_previous_day(scores))
-    table = job.output("level_changes", changes.schema.toNullable().toDDL())
+    table = job.output("level_changes", changes.schema)
     job.each_batch("level_changes", changes, lambda batch, number: {"level_changes": table.write(batch, number)})
     figures = job.run()
     return finished(table.read(), figures)
@@ -59,8 +62,8 @@ def watch_sanctioned(
     spark: SparkSession, mentions: str, entity_updates: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
     """Publish an alert with evidence for every mention of a sanctioned name."""
-    job = StreamJob(spark, out, settings)
-    hits = alerts.for_listed_mentions(job.feed(mentions, "mentions"), read_listed_names(spark, entity_updates))
+    names, job = materialize(read_listed_names(spark, entity_updates)), StreamJob(spark, out, settings)
+    hits = alerts.for_listed_mentions(job.feed(mentions, "mentions"), names)
     return _publish_all(job, "sanctioned_entities", hits, SANCTION_ALERT)
 
 
@@ -80,24 +83,16 @@ def _publish_all(job: StreamJob, name: str, stream: DataFrame, message_format: M
 
 def _add_frequency_alerts(job: StreamJob, mentions: DataFrame, rule: AnomalyRule) -> Producer:
     producer = risk_alert_producer(job.spark, job.out, "frequency_anomalies")
-    history = SlidingHistory(
-        job,
-        producer.name,
-        mentions.select("entity", "timestamp_ms", "ingest_time"),
-        rule.window,
-        [F.count("*").alias("mention_count")],
-        lambda spans: rule.window.add_up(spans, "entity", ["mention_count"]),
-        rule.history,
-    )
 
-    def publish(batch: DataFrame, number: int) -> dict[str, int]:
-        closed = history.advance(batch, number)
-        if closed is None:
-            return {}
+    def add_up(spans: DataFrame) -> DataFrame:
+        return rule.window.add_up(spans, "entity", ["mention_count"])
+
+    def publish(closed: Closed, number: int) -> dict[str, int]:
         found = anomalies_in_spans(closed.spans, rule).where(closed.includes(F.col("timestamp_ms") + 1))
         return {"frequency_alerts": producer.publish(alerts.from_anomalies(found), number)}
 
-    job.each_batch(producer.name, history.stream, publish, cache=True)
+    counts = SlidingTallies(rule.window, [F.count("*").alias("mention_count")], add_up, keep=rule.history)
+    counts.each_close(job, producer.name, mentions.select("entity", "timestamp_ms", "ingest_time"), publish)
     return producer
 
 
@@ -105,10 +100,11 @@ def _add_high_risk_alerts(job: StreamJob, mentions: DataFrame, entity_updates: s
     producer = risk_alert_producer(job.spark, job.out, "high_risk_entities")
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
-        # Read per batch, so that a day is scored against the listings known when it closes.
+        # Read anew, so that a day is scored against the listings known when it closes.
         names = read_listed_names(job.spark, entity_updates)
         scores = risk.score_tallies(batch, names, model)
         return {"high_risk_alerts": producer.publish(alerts.from_scores(scores), number)}
 
-    job.each_batch(producer.name, risk.daily_tallies(job.in_event_time(mentions, model.window_ms), model), publish)
+    days = risk.daily_tallies(job.in_event_time(mentions, model.window_ms), model)
+    job.each_close(producer.name, days, model.window_ms, publish)
     return producer

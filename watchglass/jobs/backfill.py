@@ -43,7 +43,8 @@ def backfill_alerts(
     if not alerted.output.numbers():
         published = extracted.read()
         scores = risk.daily_scores(published, read_listed_names(spark, entity_updates), risk.EXTRACTED_MENTIONS)
-        figures["alerts"] = alerted.publish(alerts.from_anomalies(anomalies(published)).union(alerts.from_scores(scores)), 0)
+        raised = alerts.from_anomalies(anomalies(published)).union(alerts.from_scores(scores))
+        figures["alerts"] = alerted.publish(raised, 0)
     return finished(alerted.read().drop("msg_id"), figures)
 
 
@@ -78,7 +79,7 @@ def restate_scores(spark: SparkSession, mentions: str, entity_updates: str, out:
 def build_entity_history(spark: SparkSession, entity_updates: str, out: str) -> JobResult:
     """Write the history dimension: every version of every entity with its period of validity."""
     history = BatchOutput(spark, f"{out}/entity_history", VERSION_HISTORY)
-    versions = history.append(version_history(read_table(spark, entity_updates, "entity_updates")))
+    versions = history.replace(version_history(read_table(spark, entity_updates, "entity_updates")))
     return finished(history.latest(), {"versions": versions})
 
 

@@ -11,7 +11,7 @@ from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import changes
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.dedup import drop_redeliveries
-from watchglass.streaming.runner import LIVE, REJECTED_MESSAGES, StreamJob, StreamSettings
+from watchglass.streaming.runner import LIVE, REJECTED_MESSAGES, StreamJob, StreamSettings, cached
 
 _CHANGE = "msg_id bigint, row_index int, table_name string, op string, ts_ms bigint, record_key string"
 _VALUES = "array<struct<field_name: string, field_value: string>>"
@@ -26,6 +26,7 @@ def ingest_changes(spark: SparkSession, change_log: str, out: str, settings: Str
         for name in changes.SOURCE_TABLES
     }
 
+    @cached
     def route(batch: DataFrame, number: int) -> dict[str, int]:
         rows = changes.changed_rows(batch)
         return {
@@ -33,7 +34,7 @@ def ingest_changes(spark: SparkSession, change_log: str, out: str, settings: Str
             **{name: table.write(changes.table_changes(rows, name), number) for name, table in tables.items()},
         }
 
-    job.each_batch("changes", changes.read_envelopes(_each_once(job, change_log), objects_only=True), route, cache=True)
+    job.each_batch("changes", changes.read_envelopes(_each_once(job, change_log), objects_only=True), route)
     figures = job.run()
     stored = (table.read().drop(*changes.SOURCE_TABLES[name]) for name, table in tables.items())
     return finished(reduce(DataFrame.union, stored), figures, quarantine.read())
@@ -49,6 +50,7 @@ def replicate_table(
     replica = KeyedTable(spark, f"{out}/{table}", f"{_CHANGE}, {_fields(table)}", changes.merge_changes)
     quarantine = job.output(f"rejected_{table}", "msg_id bigint, payload string, reason string")
 
+    @cached
     def merge(batch: DataFrame, number: int) -> dict[str, int]:
         rows = changes.changed_rows(batch.where(F.col("table_name") == table))
         unreadable = batch.where(~F.col("reason").isin(changes.SCHEMA_CHANGE, changes.FOREIGN))
@@ -59,7 +61,7 @@ def replicate_table(
             "merged": replica.upsert(keyed.drop("new_values", "old_values"), number),
         }
 
-    job.each_batch(f"{table}_replica", changes.read_envelopes(_each_once(job, change_log)), merge, cache=True)
+    job.each_batch(f"{table}_replica", changes.read_envelopes(_each_once(job, change_log)), merge)
     figures = job.run()
     alive = replica.read().where(F.col("op") != "DELETE")
     return finished(alive.select("record_key", *changes.SOURCE_TABLES[table][1:], "ts_ms"), figures, quarantine.read())

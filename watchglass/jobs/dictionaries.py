@@ -26,7 +26,7 @@ def load_sanction_lists(spark: SparkSession, sanction_lines: DataFrame, out: str
     is_good = F.col("reason").isNull()
     parsed, count = materialize_with(sanction_lists.parse_lists(sanction_lines), F.count_if(is_good))
     quarantine = BatchOutput(spark, f"{out}/rejected_list_lines", REJECTED_LINES)
-    rejected = quarantine.append(parsed.where(~is_good))
+    rejected = quarantine.replace(parsed.where(~is_good))
     return finished(sanction_lists.entries(parsed), {"entries": count, "rejected": rejected}, quarantine.latest())
 
 
@@ -34,8 +34,8 @@ def build_sanctions_dictionary(spark: SparkSession, sanction_lines: DataFrame, o
     """Merge the sanctions lists by normalised name and write them as a name|type|id dictionary."""
     lists = load_sanction_lists(spark, sanction_lines, out)
     merged = BatchOutput(spark, f"{out}/sanctioned_entities", _MERGED_LISTS)
-    unique = merged.append(sanction_lists.merge_by_name(lists.rows))
-    BatchOutput(spark, f"{out}/sanctions_dictionary", "dictionary_line string", "text").append(merged.latest())
+    unique = merged.replace(sanction_lists.merge_by_name(lists.rows))
+    BatchOutput(spark, f"{out}/sanctions_dictionary", "dictionary_line string", "text").replace(merged.latest())
     return finished(merged.latest(), {**lists.figures, "unique_entries": unique}, lists.rejected)
 
 
@@ -46,7 +46,7 @@ def load_dictionary(spark: SparkSession, dictionary_lines: DataFrame, out: str)
         tally, F.count_if(reason.isNull()).alias("loaded_lines"), F.count(reason).alias("skipped_lines")
     )
     table = BatchOutput(spark, f"{out}/dictionary", f"{_TERMS}, list_ref string, line_count bigint")
-    terms = table.append(merge_dictionary_lines(parsed))
+    terms = table.replace(merge_dictionary_lines(parsed))
     return finished(table.latest(), {**tally.get, "terms": terms})
 
 
@@ -54,10 +54,11 @@ def extend_dictionary(spark: SparkSession, dictionary: str, entity_updates: str,
     """Store a copy of the dictionary with all sanctioned names, and log the added terms as text."""
     table = BatchOutput(spark, f"{out}/dictionary", f"{_TERMS}, outcome string")
     updates = read_table(spark, entity_updates, "entity_updates")
-    terms = table.append(add_sanctioned_names(read_terms(spark, dictionary), updates))
+    terms = table.replace(add_sanctioned_names(read_terms(spark, dictionary), updates))
 
     learned = BatchOutput(spark, f"{out}/added_terms", "line string", "text")
     line = F.concat_ws("\t", F.regexp_replace("term", r"[\t-\r]", " "), "entity_type")
-    added = table.latest().where(F.col("outcome") == "added").select(line.alias("line"), F.lower(line).alias("line_key"))
-    appended = learned.append(added.join(learned.read().select(F.lower("line").alias("line_key")), "line_key", "left_anti"))
+    added = table.latest().where(F.col("outcome") == "added").select(line.alias("line"))
+    logged = learned.read().toDF("logged")
+    appended = learned.append(added.join(logged, F.lower("line") == F.lower("logged"), "left_anti"))
     return finished(table.latest(), {"terms": terms, "appended": appended})

@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchglass import files
 from watchglass.functions.times import DAY, SECOND, epoch_ms, ingest_ms
 from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import entities, relations
 from watchglass.schemas import TABLES
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sources.tables import read_table
-from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
+from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
 
 DIMENSION = """entity_id string, dimension string, entity_name string, jurisdiction string, first_seen_date string,
     risk_level string, is_sanctioned boolean, detail struct<updated_ms: bigint, msg_id: bigint, text: string>,
@@ -39,7 +40,7 @@ class EntityTables:
 
     def read_dimensions(self) -> DataFrame:
         return reduce(DataFrame.union, (table.read() for table in self.dimensions.values())).select(
-            *"dimension entity_id entity_name jurisdiction first_seen_date risk_level is_sanctioned".split(),
+            "dimension", "entity_id", "entity_name", "jurisdiction", "first_seen_date", "risk_level", "is_sanctioned",
             F.col("detail.text").alias("sanctions_detail"),
             "source_name",
             "updated_ms",
@@ -58,6 +59,7 @@ def update_entities(spark: SparkSession, entity_updates: str, out: str, settings
     job, tables = StreamJob(spark, out, settings), EntityTables(spark, out)
     quarantine = job.output("rejected_entities", f"{TABLES['entity_updates']}, dimension string, reason string")
 
+    @cached
     def upsert(batch: DataFrame, number: int) -> dict[str, int]:
         routed = entities.route(batch)
         accepted = entities.dimension_rows(routed)
@@ -71,7 +73,7 @@ def update_entities(spark: SparkSession, entity_updates: str, out: str, settings
             "sanctioned_names": tables.names.upsert(entities.name_rows(batch), number),
         }
 
-    job.each_batch("entity_dimensions", job.feed(entity_updates, "entity_updates"), upsert, cache=True)
+    job.each_batch("entity_dimensions", job.feed(entity_updates, "entity_updates"), upsert)
     figures = job.run()
     return finished(tables.read_dimensions(), figures, quarantine.read())
 
@@ -89,6 +91,8 @@ def update_sanctioned_names(
 
 def update_sanctioned_lookup(spark: SparkSession, entity_updates: str, out: str, now: str | None = None) -> JobResult:
     """Bring the expiring lookup of sanctioned entities up to a UTC time, by default the present."""
+    if files.exists(spark, f"{out}/checkpoints"):
+        raise ValueError(f"the tables in {out} are kept by a streaming job")
     now_ms = epoch_ms(now) if now else int(time.time() * SECOND)
     tables = EntityTables(spark, out)
     known = read_table(spark, entity_updates, "entity_updates").where(ingest_ms() <= now_ms)
@@ -101,10 +105,11 @@ def update_relations(spark: SparkSession, mentions: str, out: str, settings: Str
     job = StreamJob(spark, out, settings)
     table = KeyedTable(spark, f"{out}/relations", RELATIONS, relations.merge_relations)
 
+    @cached
     def upsert(extents: DataFrame, number: int) -> dict[str, int]:
-        return {"relations": table.upsert(relations.daily_relations(extents), number) if extents.count() else 0}
+        return {"relations": table.upsert(relations.daily_relations(extents), number)}
 
     placed = job.in_event_time(relations.in_documents(job.feed(mentions, "mentions", spread=True)), DAY)
-    job.each_batch("relations", relations.entity_extents(placed), upsert, cache=True)
+    job.each_close("relations", relations.entity_extents(placed), DAY, upsert)
     figures = job.run()
     return finished(table.read(), figures)

@@ -11,10 +11,10 @@ from watchglass.messages import MENTION_TOPIC, SCORED_MENTION
 from watchglass.operators import mentions, merchants
 from watchglass.operators.summaries import daily_summaries
 from watchglass.sinks.topics import Producer
-from watchglass.sources.tables import read_terms
+from watchglass.sources.tables import copy_terms
 from watchglass.streaming.refresh import RefreshedDictionary
-from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
-from watchglass.streaming.sliding import SlidingHistory
+from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
+from watchglass.streaming.sliding import Closed, SlidingTallies
 
 WORD_MATCHES = "msg_id bigint, start_pos int, entity string, entry_id bigint, entity_type string"
 
@@ -27,7 +27,7 @@ def extract_mentions(
     spark: SparkSession, payments: str, complaints: str, dictionary: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
     """Run the merchant and the complaint job together, feeding one mentions topic."""
-    terms, job = read_terms(spark, dictionary), StreamJob(spark, out, settings)
+    terms, job = copy_terms(spark, dictionary), StreamJob(spark, out, settings)
     weeks = _add_merchant_risk(job, payments, terms)
     days = add_summaries(job, job.feed(complaints, "complaints", spread=True), terms, per_topic=True)
     figures = job.run()
@@ -38,7 +38,7 @@ def score_merchants(
     spark: SparkSession, payments: str, dictionary: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
     """Score the sliding week of each entity named in payments, and publish the risky weeks."""
-    terms, job = read_terms(spark, dictionary), StreamJob(spark, out, settings)
+    terms, job = copy_terms(spark, dictionary), StreamJob(spark, out, settings)
     producer = _add_merchant_risk(job, payments, terms)
     figures = job.run()
     return finished(producer.read(), figures)
@@ -53,7 +53,7 @@ def summarise_complaints(
     per_topic: bool = True,
 ) -> JobResult:
     """Publish a daily summary of each entity named in complaints, per topic or across topics."""
-    terms, job = read_terms(spark, dictionary), StreamJob(spark, out, settings)
+    terms, job = copy_terms(spark, dictionary), StreamJob(spark, out, settings)
     producer = add_summaries(job, job.feed(complaints, "complaints", spread=True), terms, per_topic)
     figures = job.run()
     return finished(producer.read(), figures)
@@ -72,11 +72,12 @@ def match_descriptions(
     current = RefreshedDictionary(job, dictionary, reload_minutes * MINUTE)
     matches = job.output("matches", WORD_MATCHES)
 
+    @cached
     def match(batch: DataFrame, number: int) -> dict[str, int]:
         return {"matches": matches.write(current.match(batch, "description", number), number)}
 
     texts = job.feed(payments, "payments", spread=True).select("msg_id", "ingest_time", "description")
-    job.each_batch("matches", texts, match, cache=True)
+    job.each_batch("matches", texts, match)
     figures = job.run()
     return finished(matches.read(), figures)
 
@@ -89,28 +90,20 @@ def add_summaries(job: StreamJob, complaints: DataFrame, terms: DataFrame, per_t
         return {"summaries": producer.publish(batch, number)}
 
     found = job.in_event_time(mentions.from_complaints(complaints, terms), DAY)
-    job.each_batch(producer.name, daily_summaries(found, per_topic=per_topic), publish)
+    job.each_close(producer.name, daily_summaries(found, per_topic=per_topic), DAY, publish)
     return producer
 
 
 def _add_merchant_risk(job: StreamJob, payments: str, terms: DataFrame) -> Producer:
     producer = mention_producer(job.spark, job.out, "merchant_risk")
-    history = SlidingHistory(
-        job,
-        producer.name,
-        mentions.from_payments(job.feed(payments, "payments", spread=True), terms),
-        merchants.WEEK,
-        merchants.mention_tallies(),
-        merchants.add_up_tallies,
-        merchants.HISTORY_WINDOWS,
-    )
 
-    def publish(batch: DataFrame, number: int) -> dict[str, int]:
-        closed = history.advance(batch, number)
-        if closed is None:
-            return {}
+    def publish(closed: Closed, number: int) -> dict[str, int]:
         risky = merchants.score_weeks(closed.spans).where(closed.includes(F.col("window_end_ms")))
         return {"risky_weeks": producer.publish(risky, number)}
 
-    job.each_batch(producer.name, history.stream, publish, cache=True)
+    found = mentions.from_payments(job.feed(payments, "payments", spread=True), terms)
+    weeks = SlidingTallies(
+        merchants.WEEK, merchants.mention_tallies(), merchants.add_up_tallies, keep=merchants.HISTORY_WINDOWS
+    )
+    weeks.each_close(job, producer.name, found, publish)
     return producer

@@ -33,14 +33,18 @@ def publish_sanctions_files(spark: SparkSession, sanction_lines: DataFrame, out:
     """Publish each line of sanctions files, of any layout, as a record with a stable id."""
     output = _raw_output(spark, f"{out}/{messages.SANCTIONS_TOPIC}", f"struct<id: string, data: {_ANY_FIELDS}>")
     records = exports.sanction_fields(_new_files(sanction_lines, output))
-    published = output.append(records.select("line_id", "id", "file_name", F.struct("id", "data")).toDF(*output.columns))
+    published = output.append(
+        records.select("line_id", "id", "file_name", F.struct("id", "data")).toDF(*output.columns)
+    )
     return finished(output.read(), {"published": published})
 
 
 def ingest_complaint_files(spark: SparkSession, complaint_lines: DataFrame, out: str) -> JobResult:
     """Check complaint files and publish their good lines as typed complaints, in date order."""
     producer = Producer(spark, f"{out}/{messages.COMPLAINT_TOPIC}", "complaint_files", messages.COMPLAINT)
-    return _publish_checked(spark, exports.parse_complaints(_new_files(complaint_lines, producer.output)), producer, out)
+    return _publish_checked(
+        spark, exports.parse_complaints(_new_files(complaint_lines, producer.output)), producer, out
+    )
 
 
 def ingest_card_files(spark: SparkSession, card_lines: DataFrame, out: str) -> JobResult:

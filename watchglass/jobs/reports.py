@@ -18,6 +18,6 @@ def write_report(spark: SparkSession, query: str, data_dir: str, out: str) -> Jo
     except (ModuleNotFoundError, AttributeError) as error:
         raise ValueError(f"there is no query {query} in watchglass.plans") from error
     rows = plan(spark, data_dir)
-    table = BatchOutput(spark, f"{out}/{name}", rows.schema.toNullable().toDDL())
-    count = table.append(rows)
+    table = BatchOutput(spark, f"{out}/{name}", rows.schema)
+    count = table.replace(rows)
     return finished(table.latest(), {"rows": count})

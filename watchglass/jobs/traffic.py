@@ -15,7 +15,7 @@ from watchglass.operators.windows import tumbling
 from watchglass.schemas import TABLES
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.dedup import FirstArrivals
-from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
+from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
 
 PROFILES = """msg_id bigint, company string, complaint_count bigint, average_severity double, first_seen_ms bigint,
     severity_sum double"""
@@ -35,7 +35,7 @@ def count_daily_mentions(spark: SparkSession, mentions: str, out: str, settings:
         return {"entity_days": counts.write(batch, number)}
 
     timed = job.in_event_time(dated(job.feed(mentions, "mentions")), DAY)
-    job.each_batch("daily_counts", tumbling(timed, ["entity"], F.count("*").alias("mention_count")), store)
+    job.each_close("daily_counts", tumbling(timed, ["entity"], F.count("*").alias("mention_count")), DAY, store)
     figures = job.run()
     return finished(counts.read(), figures)
 
@@ -48,7 +48,7 @@ def track_heavy_hitters(
     summaries = job.output("heavy_hitters", heavy_hitters.SUMMARY)
 
     def update(batch: DataFrame, number: int) -> dict[str, int]:
-        summaries.supersede(heavy_hitters.summarise(batch, summaries.latest(number)), number)
+        summaries.replace(heavy_hitters.summarise(batch, summaries.latest(number)), number)
         return {}
 
     job.each_batch("heavy_hitters", job.feed(mentions, "mentions").select("entity"), update)
@@ -78,14 +78,16 @@ def profile_companies(spark: SparkSession, complaints: str, out: str, settings:
         spark, f"{out}/company_profiles", PROFILES, lambda rows: last_per_key(rows, ["company"], ["complaint_count"])
     )
 
+    @cached
     def update(batch: DataFrame, number: int) -> dict[str, int]:
         known = profiles.read(before=number, keys=batch.select("company").distinct())
         logged = updates.write(companies.running_profiles(batch, known), number)
-        profiles.upsert(updates.read([number]), number)
+        if logged:
+            profiles.upsert(updates.read([number]), number)
         return {"profile_updates": logged}
 
     feed = job.feed(complaints, "complaints").select("msg_id", "ingest_time", "company", "severity_score")
-    job.each_batch("company_profiles", feed, update, cache=True)
+    job.each_batch("company_profiles", feed, update)
     figures = job.run()
     return finished(updates.read().drop("severity_sum"), figures)
 
@@ -107,15 +109,16 @@ def join_recent_payments(
     job, lookback_ms = StreamJob(spark, out, settings), lookback_hours * HOUR
     joined, recent = job.output("complaint_payments", COMPLAINT_PAYMENTS), job.output("state/payments", RECENT_PAYMENTS)
 
+    @cached
     def match(batch: DataFrame, number: int) -> dict[str, int]:
-        if not batch.count():
-            return {}
         complete_ms = job.watermarks("complaint_payments", number)[1] - MINUTE
-        complained = batch.where(F.col("msg_id").isNotNull()).select("company_key", "event_ms", "msg_id", "complaint_id")
+        complained = batch.where(F.col("msg_id").isNotNull()).select(
+            "company_key", "event_ms", "msg_id", "complaint_id"
+        )
         paid = batch.where(F.col("payments") > 0).select(recent.columns).union(recent.latest(number))
         relevant = lookup_join(paid, complained.select("company_key").distinct(), ["company_key"], "left_semi")
         matched = joined.write(companies.payments_before(complained, relevant, lookback_ms), number)
-        recent.supersede(paid.where(F.col("event_ms") >= complete_ms - lookback_ms), number)
+        recent.replace(paid.where(F.col("event_ms") >= complete_ms - lookback_ms), number)
         return {"complaints": matched}
 
     sides = (
@@ -130,7 +133,7 @@ def join_recent_payments(
         F.sum("suspicious").alias("suspicious"),
         size_ms=MINUTE,
     )
-    job.each_batch("complaint_payments", waiting, match, cache=True)
+    job.each_close("complaint_payments", waiting, MINUTE, match)
     figures = job.run()
     return finished(joined.read(), figures)
 
@@ -141,13 +144,18 @@ def log_feed_progress(
     """Keep an hourly log of the rows that the complaint and entity feeds deliver."""
     job = StreamJob(spark, out, settings)
     hours = KeyedTable(
-        spark, f"{out}/feed_hours", FEED_HOURS, lambda rows: last_per_key(rows, ["feed", "hour_start_ms"], ["row_count"])
+        spark,
+        f"{out}/feed_hours",
+        FEED_HOURS,
+        lambda rows: last_per_key(rows, ["feed", "hour_start_ms"], ["row_count"]),
     )
 
     def arrivals(location: str, table: str, record_id: str) -> DataFrame:
         row = F.struct(ingest_ms().alias("last_ingest_ms"), "msg_id", F.col(record_id).alias("last_record_id"))
         hour = floor_to(ingest_ms(), HOUR)
-        return job.feed(location, table).select(F.lit(table).alias("feed"), hour.alias("hour_start_ms"), row.alias("row"))
+        return job.feed(location, table).select(
+            F.lit(table).alias("feed"), hour.alias("hour_start_ms"), row.alias("row")
+        )
 
     tallies = (
         arrivals(complaints, "complaints", "complaint_id")

@@ -51,11 +51,11 @@ def _train_and_score(
     model = None
     if training_rows:
         path = batch_path(f"{out}/model", next_batch(spark, f"{out}/model"))
-        staged = files.staging_path(path)
-        learner.fit(examples.where(is_training)).save(staged)
-        files.commit(spark, staged, path)
+        with files.staging(spark, path) as staged:
+            learner.fit(examples.where(is_training)).save(staged)
+            files.commit(spark, staged, path)
         model = PipelineModel.load(path)
     scored = learner.predict(model, examples.where(is_later)).select(*ids, "label", "estimate")
-    scores = BatchOutput(spark, f"{out}/scores", scored.schema.toNullable().toDDL())
-    figures = {"training_rows": training_rows, "scored_rows": scores.append(scored)}
+    scores = BatchOutput(spark, f"{out}/scores", scored.schema)
+    figures = {"training_rows": training_rows, "scored_rows": scores.replace(scored)}
     return finished(scores.latest(), {**figures, **learner.quality(scores.latest())})

@@ -100,5 +100,7 @@ def _z_score(trait: str) -> Column:
     low, median, high = (F.col("norm")[trait][place] for place in range(3))
     z = (F.col(trait) - median) / F.greatest((high - low) / _NORMAL_IQR, F.lit(TRAITS[trait]))
     # A count is exact however small; the other traits are noisy when they rest on few payments.
-    trust = 1.0 if trait == "volume" else F.sqrt(F.col("payment_count") / (F.col("payment_count") + HALF_TRUST_PAYMENTS))
+    trust = 1.0 if trait == "volume" else F.sqrt(
+        F.col("payment_count") / (F.col("payment_count") + HALF_TRUST_PAYMENTS)
+    )
     return settled(F.coalesce(z * trust, F.lit(0.0)))

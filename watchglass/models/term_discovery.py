@@ -64,7 +64,9 @@ def _names_in_context(texts: DataFrame) -> DataFrame:
         plain = F.regexp_replace(F.regexp_replace(F.lower(gap), r"\d+", "0"), r"(?:\A's\b|[^\p{L}0])++", " ")
         return F.substring_index(F.trim(plain), " ", count)
 
-    sides = F.array(F.concat(nearest_words("before", -2), F.lit(" _")), F.concat(F.lit("_ "), nearest_words("after", 2)))
+    sides = F.array(
+        F.concat(nearest_words("before", -2), F.lit(" _")), F.concat(F.lit("_ "), nearest_words("after", 2))
+    )
     return (
         texts.withColumn("gaps", pinned(F.split("text", _NAME)))
         .where(F.size("gaps") > 1)

@@ -66,7 +66,7 @@ def table_changes(changes: DataFrame, table: str) -> DataFrame:
         return F.sort_array(F.map_entries(fields).cast("array<struct<field_name: string, field_value: string>>"))
 
     return changes.where(F.col("table_name") == table).select(
-        *"msg_id row_index table_name op ts_ms record_key".split(),
+        "msg_id", "row_index", "table_name", "op", "ts_ms", "record_key",
         listed("new").alias("new_values"),
         listed("old").alias("old_values"),
         *(F.col("new")[name].alias(name) for name in SOURCE_TABLES[table]),
@@ -80,7 +80,7 @@ def field_audit(changes: DataFrame) -> DataFrame:
         .select("*", F.explode("old").alias("field_name", "old_value"))
         .withColumn("new_value", F.try_element_at("new", "field_name"))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select(*"msg_id row_index field_name table_name record_key old_value new_value ts_ms".split())
+        .select("msg_id", "row_index", "field_name", "table_name", "record_key", "old_value", "new_value", "ts_ms")
     )
 
 

@@ -85,7 +85,9 @@ def running_profiles(complaints: DataFrame, known: DataFrame | None = None) -> D
         carried = known.select("company", "complaint_count", "severity_sum", "first_seen_ms")
         steps = steps.unionByName(carried, allowMissingColumns=True)
     so_far = ordered(steps, ["company"], ARRIVAL_ORDER).before(
-        count=total(F.col("complaint_count")), severity=total(F.col("severity_sum")), seen=lowest(F.col("first_seen_ms"))
+        count=total(F.col("complaint_count")),
+        severity=total(F.col("severity_sum")),
+        seen=lowest(F.col("first_seen_ms")),
     )
     count, severity = F.col("count") + 1, F.col("severity") + F.col("severity_sum")
     return (

@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.functions.delimited import comma_fields
-from watchglass.functions.entity_types import GENERIC, SANCTIONED, type_code, type_name
+from watchglass.functions.entity_types import GENERIC, SANCTIONED, type_code, type_description, type_name
 from watchglass.functions.names import names_and_aliases
 from watchglass.functions.text import trim, words
 from watchglass.functions.times import ceil_to
+from watchglass.operators.matching import MAX_PHRASE_WORDS, match_phrases
 from watchglass.operators.ordering import last_per_key, top_per_key
 from watchglass.operators.skew import lookup_join
 from watchglass.scratch import materialize
 
-LAYOUTS = ("csv", "pipe", "tab", "words")
 COMPLETIONS = 5
 
 
@@ -121,7 +121,32 @@ def type_totals(terms: DataFrame) -> DataFrame:
         F.count("*").alias("term_count"),
         F.sum("frequency").alias("total_frequency"),
         F.max("frequency").alias("max_frequency"),
-        F.min_by("term", F.struct(-F.col("frequency"), "term")).alias("top_term"),
+        F.min_by("term", F.struct(-F.col("frequency").cast("long"), "term")).alias("top_term"),
+    )
+
+
+def term_usage(terms: DataFrame, complaints: DataFrame, payments: DataFrame) -> DataFrame:
+    """In how many narratives and descriptions each term occurs, and whether it can occur at all.
+
+    A term with punctuation, odd spacing or too many words equals no run of cleaned words.
+    """
+    texts = complaints.select(F.lit(True).alias("is_complaint"), "msg_id", F.col("complaint_text").alias("text")).union(
+        payments.select(F.lit(False), "msg_id", "description")
+    )
+    hits = (
+        match_phrases(texts, "text", terms.select("term_key"))
+        .groupBy("term_key")
+        .agg(F.count_if("is_complaint").alias("complaints"), F.count_if(~F.col("is_complaint")).alias("payments"))
+    )
+    parts = words("term")
+    can_match = (F.array_join(parts, " ") == F.col("term_key")) & F.size(parts).between(1, MAX_PHRASE_WORDS)
+    return terms.join(hits, "term_key", "left").select(
+        "term",
+        "entity_type",
+        type_description(F.col("entity_type")).alias("type_description"),
+        can_match.alias("can_match"),
+        F.zeroifnull("complaints").alias("complaint_count"),
+        F.zeroifnull("payments").alias("payment_count"),
     )
 
 

@@ -6,12 +6,13 @@ may be merged in any order, in any batches and more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.functions.entity_types import SANCTIONED
+from watchglass.functions.entity_types import GENERIC, SANCTIONED
 from watchglass.functions.names import names_and_aliases, normal_name
-from watchglass.functions.times import DAY, ingest_ms
+from watchglass.functions.times import DAY, ingest_ms, time_text
+from watchglass.operators.mentions import dated
 from watchglass.operators.ordering import highest, last_per_key, lowest, ordered, row_count
 from watchglass.operators.skew import lookup_join
 from watchglass.schemas import ARRIVAL_ORDER
@@ -59,7 +60,7 @@ def dimension_rows(routed: DataFrame) -> DataFrame:
     updated = ingest_ms().alias("updated_ms")
     detail = F.struct(updated, "msg_id", F.col("sanctions_detail").alias("text"))
     return routed.where(F.col("reason").isNull()).select(
-        *"dimension entity_id entity_name jurisdiction first_seen_date".split(),
+        "dimension", "entity_id", "entity_name", "jurisdiction", "first_seen_date",
         F.when(~is_listing, F.col("risk_level")).alias("risk_level"),
         F.when(~is_listing, F.coalesce("is_sanctioned", F.lit(False))).alias("is_sanctioned"),
         F.when(F.col("sanctions_detail").isNotNull(), detail).alias("detail"),
@@ -81,7 +82,7 @@ def merge_dimension(rows: DataFrame) -> DataFrame:
 def lookup_rows(updates: DataFrame, lifetime_ms: int = LOOKUP_LIFETIME_MS) -> DataFrame:
     """Listings as records of the quick lookup; every listing renews its entity's record."""
     return listings(updates).select(
-        *"entity_id entity_name entity_type source_name".split(),
+        "entity_id", "entity_name", "entity_type", "source_name",
         ingest_ms().alias("updated_ms"),
         (ingest_ms() + lifetime_ms).alias("expires_ms"),
         "msg_id",
@@ -128,24 +129,57 @@ def version_history(updates: DataFrame) -> DataFrame:
 
 def resolve_mentions(mentions: DataFrame, updates: DataFrame) -> DataFrame:
     """Match each mention to current entity names, failing that to aliases; an id only if unique."""
-    records = updates.where(F.col("entity_id").isNotNull()).select("entity_id", "entity_name", "aliases", *ARRIVAL_ORDER)
-    spellings = F.array_distinct(F.transform(names_and_aliases(), lambda name: normal_name(name)))
-    known_as = (
-        last_per_key(records, ["entity_id"], ARRIVAL_ORDER)
-        .select("entity_id", F.posexplode(spellings).alias("place", "name"))
-        .where(F.col("name") != "")
-    )
 
-    def candidates(kind: str, fits):
+    def candidates(kind: str, fits: Column) -> Column:
         count = F.count_if(fits)
         only = F.when(count == 1, F.min(F.when(fits, F.col("entity_id"))))
         return F.when(count > 0, F.struct(F.lit(kind).alias("kind"), count.alias("count"), only.alias("entity_id")))
 
     best = F.coalesce(candidates("NAME", F.col("place") == 0), candidates("ALIAS", F.col("place") > 0))
-    index = materialize(known_as.groupBy("name").agg(best.alias("best")))
+    index = materialize(_current_names(updates).groupBy("name").agg(best.alias("best")))
     return lookup_join(mentions.select("msg_id", normal_name("entity").alias("name")), index, ["name"], "left").select(
         "msg_id",
         F.coalesce("best.kind", F.lit("NONE")).alias("match_kind"),
         F.coalesce("best.count", F.lit(0)).alias("candidate_count"),
         "best.entity_id",
     )
+
+
+def draft_entities(mentions: DataFrame, updates: DataFrame) -> DataFrame:
+    """An entity record, as yet unassessed, for each mentioned name that no current entity goes by.
+
+    Name and type are those of the first mention. The id is derived from the normalised name, so a
+    rerun drafts the same record.
+    """
+    spellings = (
+        dated(mentions)
+        .groupBy("entity")
+        .agg(F.min(F.struct("timestamp_ms", "msg_id", "entity", "entity_type")).alias("first"), F.count("*").alias("n"))
+    )
+    names = spellings.groupBy(normal_name("entity").alias("name")).agg(
+        F.min("first").alias("first"), F.sum("n").alias("mention_count")
+    )
+    unknown = names.where(F.col("name") != "").join(
+        _current_names(updates).select("name").distinct(), "name", "left_anti"
+    )
+    return unknown.select(
+        F.sha2("name", 256).alias("entity_id"),
+        F.col("first.entity").alias("entity_name"),
+        F.coalesce("first.entity_type", F.lit(GENERIC)).alias("entity_type"),
+        F.lit("MEDIUM").alias("risk_level"),
+        F.lit("").alias("jurisdiction"),
+        F.left(time_text(F.col("first.timestamp_ms")), F.lit(10)).alias("first_seen_date"),
+        F.lit(False).alias("is_sanctioned"),
+        "mention_count",
+    )
+
+
+def _current_names(updates: DataFrame) -> DataFrame:
+    """The distinct normalised names of each entity's last record; ``place`` 0 is its main name."""
+    records = updates.select("entity_id", "entity_name", "aliases", *ARRIVAL_ORDER).dropna(subset="entity_id")
+    spellings = F.array_distinct(F.transform(names_and_aliases(), normal_name))
+    return (
+        last_per_key(records, ["entity_id"], ARRIVAL_ORDER)
+        .select("entity_id", F.posexplode(spellings).alias("place", "name"))
+        .where(F.col("name") != "")
+    )

@@ -49,7 +49,9 @@ def sanction_fields(lines: DataFrame) -> DataFrame:
     return (
         csv_records(lines)
         .withColumn("data", fields_by_name())
-        .select("line_id", "file_name", F.when(given != "", given).otherwise(F.sha2("line_text", 256)).alias("id"), "data")
+        .select(
+            "line_id", "file_name", F.when(given != "", given).otherwise(F.sha2("line_text", 256)).alias("id"), "data"
+        )
     )
 
 

@@ -47,7 +47,11 @@ def edge_components(edges: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the node in ``column`` by its root, if ``roots`` gives it one."""
     moves = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    return lookup_join(rows, moves, [column], "left").withColumn(column, F.coalesce("_root", column)).select(rows.columns)
+    return (
+        lookup_join(rows, moves, [column], "left")
+        .withColumn(column, F.coalesce("_root", column))
+        .select(rows.columns)
+    )
 
 
 def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -94,8 +98,16 @@ def least_labels(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame
     def step(best: DataFrame) -> DataFrame:
         offers = salted_join(edges, best.where("is_new"), ["node"], salts).select("neighbour", offer, "is_new")
         # False sorts first, so an offer that only equals the known label is not new.
-        candidates = best.withColumn("is_new", F.lit(False)).union(offers).where("node IS NOT NULL AND label IS NOT NULL")
-        return candidates.groupBy("node").agg(F.min(F.struct("label", "is_new")).alias("least")).select("node", "least.*")
+        candidates = (
+            best.withColumn("is_new", F.lit(False))
+            .union(offers)
+            .where("node IS NOT NULL AND label IS NOT NULL")
+        )
+        return (
+            candidates.groupBy("node")
+            .agg(F.min(F.struct("label", "is_new")).alias("least"))
+            .select("node", "least.*")
+        )
 
     best, improved = materialize_with(seeds.select("node", "label", F.lit(True).alias("is_new")), F.count("*"))
     while improved:

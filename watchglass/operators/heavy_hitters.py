@@ -56,5 +56,7 @@ def summarise(mentions: DataFrame, earlier: DataFrame | None = None, capacity: i
 def dominant(summary: DataFrame, share: float = 0.005, capacity: int = CAPACITY) -> DataFrame:
     """Every entity that may hold ``share`` of all mentions, given the summary's error."""
     total = summary.where(F.col("entity").isNull()).select(F.sum("weight")).scalar()
-    estimates = summary.dropna().select("entity", F.col("weight").alias("mention_estimate"), total.alias("total_mentions"))
+    estimates = summary.dropna().select(
+        "entity", F.col("weight").alias("mention_estimate"), total.alias("total_mentions")
+    )
     return estimates.where(F.col("mention_estimate") >= F.col("total_mentions") * (share - 1 / (capacity + 1)))

@@ -68,7 +68,7 @@ def from_complaints(complaints: DataFrame, terms: DataFrame, wordings: Mapping[s
     return companies.unionByName(named.withColumn("source_type", F.lit("COMPLAINT_TEXT"))).select(
         "msg_id",
         F.explode_outer("topics").alias("category"),
-        *"source_type char_pos entity entity_type context source_id timestamp_ms".split(),
+        "source_type", "char_pos", "entity", "entity_type", "context", "source_id", "timestamp_ms",
     )
 
 

@@ -64,7 +64,8 @@ def volume_baseline(payments: DataFrame, window: Sliding = WEEK) -> DataFrame:
     """Each receiver's payments per sliding week, with its trailing baseline and frequency factor."""
     spans = _received(payments, window).groupBy("receiver_id", "first_end_ms", "last_end_ms").agg(_payment_count())
     weeks = window.each_window(window.add_up(spans, "receiver_id", ["payment_count"]))
-    return _against_history(weeks.select("receiver_id", "window_end_ms", "payment_count"), "receiver_id", "payment_count")
+    counts = weeks.select("receiver_id", "window_end_ms", "payment_count")
+    return _against_history(counts, "receiver_id", "payment_count")
 
 
 def distinct_senders(payments: DataFrame, window: Sliding = WEEK) -> DataFrame:

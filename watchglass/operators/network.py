@@ -54,7 +54,9 @@ def links(mentions: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
     """
 
     def edge(source: Column, target: Column, hops: int, share: Column) -> Column:
-        return F.struct(source.alias("node"), target.alias("neighbour"), F.lit(hops).alias("hops"), share.alias("share"))
+        return F.struct(
+            source.alias("node"), target.alias("neighbour"), F.lit(hops).alias("hops"), share.alias("share")
+        )
 
     members = materialize(shared_documents(mentions))
     entity, document, whole = entity_node("node"), F.concat(F.lit("document:"), "group"), F.lit(1.0)
@@ -102,10 +104,16 @@ def _degrees_by_bitmap(members: DataFrame) -> DataFrame:
         F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")
     )
     visits = placed.where(F.col("group") != F.col("home")).select("group", "size", "node", "home")
-    reached = grid_join(visits, words, ["group"], "size").groupBy("node", "home", "word").agg(F.bit_or("bits").alias("bits"))
+    reached = (
+        grid_join(visits, words, ["group"], "size")
+        .groupBy("node", "home", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+    )
     at_home = words.select(F.col("group").alias("home"), "word", F.col("bits").alias("home_bits"))
     outside = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("home_bits", F.lit(0))))
-    further = lookup_join(reached, at_home, ["home", "word"], "left").select("node", F.bit_count(outside).alias("count"))
+    further = lookup_join(reached, at_home, ["home", "word"], "left").select(
+        "node", F.bit_count(outside).alias("count")
+    )
     housemates = homes.select("node", (F.col("home_size") - 1).alias("count"))
     return housemates.unionByName(further).groupBy("node").agg(F.sum("count"))
 

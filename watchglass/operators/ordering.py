@@ -102,7 +102,7 @@ class OrderedScan:
         frame = _preceding(self.keys, [direction("_block")])
         place = F.struct(*self.keys, "_block").alias("_place")
         carry = F.struct(*(run.aggregate(F.col(name)).over(frame).alias(name) for name, run in running.items()))
-        # Hot keys and blocks are each at most one per shuffle partition, which bounds the broadcast.
+        # One row per block and hot key in it: at most three per shuffle partition, at any data size.
         carries = F.broadcast(blocks.select(place, carry.alias("_carry")))
         return self.data.select("*", place).join(carries, "_place", "left").drop("_place")
 

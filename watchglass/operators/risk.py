@@ -113,7 +113,7 @@ def top_factors(scores: DataFrame, limit: int = 3) -> DataFrame:
 def riskiest_per_day(scores: DataFrame, limit: int = 10) -> DataFrame:
     level = severity(settled("score"))
     return top_per_key(scores, ["window_end_ms"], [settled("score").desc(), "entity"], limit).select(
-        *"window_end_ms rank_no entity score risk_level".split(),
+        "window_end_ms", "rank_no", "entity", "score", "risk_level",
         level.alias("severity"),
         severity_text(level).alias("severity_text"),
     )
@@ -124,7 +124,7 @@ def level_transitions(scores: DataFrame) -> DataFrame:
     days = Window.partitionBy("entity").orderBy("window_end_ms")
     return changed_levels(
         scores.select(
-            *"entity window_end_ms risk_level score".split(),
+            "entity", "window_end_ms", "risk_level", "score",
             F.lag("risk_level").over(days).alias("previous_level"),
             F.lag("score").over(days).alias("previous_score"),
             F.lag("window_end_ms").over(days).alias("previous_end_ms"),

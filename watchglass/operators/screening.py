@@ -70,7 +70,7 @@ def screen_as_of(payments: DataFrame, entity_updates: DataFrame, lifetime_ms: in
     screened = sequence.before(known=highest(F.col("listing"))).rows()
     active = F.col("event_ms") <= F.col("known.listed_ms") + lifetime_ms
     return screened.where(F.col("party_role").isNotNull() & F.col("known").isNotNull()).select(
-        *"msg_id party_role party_id event_ms known.entity_name known.listed_ms".split(),
+        "msg_id", "party_role", "party_id", "event_ms", "known.entity_name", "known.listed_ms",
         F.when(active, "ACTIVE").otherwise("EXPIRED").alias("lookup_status"),
     )
 
@@ -83,7 +83,12 @@ def dealings_before_listing(payments: DataFrame, entity_updates: DataFrame) -> D
         .agg(F.min(ingest_ms()).alias("listed_ms"))
     )
     sides = _payment_sides(payments.where(F.col("sender_id") != F.col("receiver_id"))).select(
-        *"party_id party_role counterparty_id event_ms amount".split(), F.upper(or_empty("currency")).alias("currency")
+        "party_id",
+        "party_role",
+        "counterparty_id",
+        "event_ms",
+        "amount",
+        F.upper(or_empty("currency")).alias("currency"),
     )
 
     def amount_as(role: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import MapType
 from watchglass.scratch import materialize
 from watchglass.session import partition_count
 
-# Session setting: the number of rows above which a key is split over several tasks.
+# Session setting: a key with no more rows than this is never split, whatever its share.
 HOT_KEY_ROWS = "spark.watchglass.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5000
 # A stream's hot keys are not known in advance, so each of its keys is split this many ways.
@@ -36,21 +36,17 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the heaviest keys, or None if no key is heavy.
+    """A condition that holds for the keys with over half a partition's share of the rows, or None.
 
-    At most one key per shuffle partition is named. Any other key has fewer rows than an average
-    partition, so it cannot hold up a stage.
+    There are fewer than two such keys per shuffle partition, so they can safely be collected.
     """
     spark = rows.sparkSession
     fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") > int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))))
-        .orderBy(F.desc("count"))
-        .take(partition_count(spark))
-    )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    counts = rows.groupBy(fingerprint.alias("fingerprint")).count()
+    fair_share = counts.select(F.sum("count") / partition_count(spark)).scalar()
+    floor = F.lit(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))))
+    hot = counts.where(F.col("count") > F.greatest(fair_share / 2, floor)).collect()
+    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
 
 
 def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -42,6 +42,12 @@ def dictionary_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.type_totals(terms(spark, data_dir))
 
 
+def dictionary_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each deployed term is found, and which terms are spelled so that they never can be."""
+    complaints, payments = (table(spark, data_dir, name, spread=True) for name in ("complaints", "payments"))
+    return dictionary.term_usage(terms(spark, data_dir), complaints, payments)
+
+
 def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """A frequency dictionary of all words in the complaint narratives."""
     return dictionary.word_frequencies(table(spark, data_dir, "complaints", spread=True), "complaint_text")

@@ -8,9 +8,11 @@ from watchglass.plans.inputs_sql import (
     comma_fields,
     csv_records,
     field,
+    phrase_matches,
     spelled_out,
     tidied,
     trimmed,
+    unpunctuated,
     words,
 )
 
@@ -86,6 +88,16 @@ DICTIONARY_TYPE_TOTALS = f"""
            max(frequency) AS max_frequency, first(term ORDER BY frequency DESC, term) AS top_term
     FROM ({TERMS}) GROUP BY entity_type"""
 
+DICTIONARY_TERM_USAGE = f"""
+    SELECT term, entity_type, coalesce(MAP {ENTITY_TYPES}[entity_type], entity_type) AS type_description,
+           {unpunctuated("term")} = term AND regexp_full_match(term, '{PIECE}( {PIECE}){{0,2}}') AS can_match,
+           coalesce(c, 0) AS complaint_count, coalesce(p, 0) AS payment_count
+    FROM ({TERMS})
+    LEFT JOIN (SELECT term_key, count(*) AS c FROM ({phrase_matches("complaints", "complaint_text")}) GROUP BY 1)
+        USING (term_key)
+    LEFT JOIN (SELECT term_key, count(*) AS p FROM ({phrase_matches("payments", "description")}) GROUP BY 1)
+        USING (term_key)"""
+
 TERM_FREQUENCY = f"""
     SELECT term, count(*) AS frequency, (sum(count(*)) OVER ())::BIGINT AS total_words,
            max(count(*)) OVER () AS max_frequency

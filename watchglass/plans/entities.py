@@ -35,6 +35,11 @@ def mention_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.resolve_mentions(mentions, updates)
 
 
+def unregistered_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A draft entity record for each mentioned name that is no current entity's name or alias."""
+    return entities.draft_entities(table(spark, data_dir, "mentions"), table(spark, data_dir, "entity_updates"))
+
+
 def change_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row changes that are unpacked from the change stream into a table per source table."""
     return replay(change_log.ingest_changes, spark, data_dir, "change_log").rows

@@ -1,12 +1,13 @@
 """Reference SQL, for DuckDB, of the queries in :mod:`watchglass.plans.entities`."""
 
-from watchglass.plans.inputs_sql import DAY, SANCTIONED, json_object, normal_name
+from watchglass.plans.inputs_sql import DATED, DAY, SANCTIONED, json_object, normal_name
 
 ENTITY_DIMENSIONS = """
     SELECT dimension, entity_id, entity_name, jurisdiction, first_seen_date,
            if(is_listing, NULL, risk_level) AS risk_level,
            if(is_listing, NULL, coalesce(is_sanctioned, false)) AS is_sanctioned,
-           arg_max(sanctions_detail, (ingest_time, msg_id)) OVER (PARTITION BY dimension, entity_id) AS sanctions_detail,
+           arg_max(sanctions_detail, (ingest_time, msg_id)) OVER (PARTITION BY dimension, entity_id)
+               AS sanctions_detail,
            if(is_listing, source_name, NULL) AS source_name, epoch_ms(ingest_time) AS updated_ms
     FROM entity_updates JOIN (VALUES
         ('FINANCIAL_INSTITUTION', 'financial_institutions', false),
@@ -53,6 +54,15 @@ RESOLVED_MENTIONS = f"""
     FROM (SELECT msg_id, nullif({normal_name("entity")}, '') AS name FROM mentions)
     LEFT JOIN by_name USING (name) LEFT JOIN by_alias USING (name)"""
 
+UNREGISTERED_ENTITIES = f"""
+    SELECT sha256(name) AS entity_id, entity AS entity_name, coalesce(entity_type, 'GENERIC') AS entity_type,
+           'MEDIUM' AS risk_level, '' AS jurisdiction,
+           strftime(make_timestamp_ms(timestamp_ms), '%Y-%m-%d') AS first_seen_date, false AS is_sanctioned,
+           count(*) OVER (PARTITION BY name) AS mention_count
+    FROM (SELECT *, {normal_name("entity")} AS name FROM ({DATED})) JOIN ({RESOLVED_MENTIONS}) USING (msg_id)
+    WHERE match_kind = 'NONE' AND name <> ''
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY timestamp_ms, msg_id) = 1"""
+
 _CHANGES = f"""
     SELECT msg_id, place::INT AS row_index, table_name, op, ts_ms, new ->> key_field AS record_key, new,
            if(json_type(body -> 'old' -> place) = 'OBJECT', body -> 'old' -> place, NULL) AS old

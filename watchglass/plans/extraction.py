@@ -63,14 +63,30 @@ def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risky weeks that the merchant job publishes from the payment stream."""
     return replay(extraction.score_merchants, spark, data_dir, "payments", "watch_terms").rows.select(
-        *"entity window_end_ms mention_count risk_score entity_type category char_pos context timestamp_ms".split()
+        "entity",
+        "window_end_ms",
+        "mention_count",
+        "risk_score",
+        "entity_type",
+        "category",
+        "char_pos",
+        "context",
+        "timestamp_ms",
     )
 
 
 def complaint_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summaries per entity and topic that are published from the complaint stream."""
     return replay(extraction.summarise_complaints, spark, data_dir, "complaints", "watch_terms").rows.select(
-        *"entity category window_start_ms mention_count entity_type context timestamp_ms source_type risk_score".split()
+        "entity",
+        "category",
+        "window_start_ms",
+        "mention_count",
+        "entity_type",
+        "context",
+        "timestamp_ms",
+        "source_type",
+        "risk_score",
     )
 
 
@@ -78,7 +94,15 @@ def complaint_entity_summary_job(spark: SparkSession, data_dir: str) -> DataFram
     """The daily summaries per entity, across topics, that are published from the complaint stream."""
     result = replay(extraction.summarise_complaints, spark, data_dir, "complaints", "watch_terms", per_topic=False)
     return result.rows.select(
-        *"entity window_start_ms mention_count entity_type category context timestamp_ms source_type risk_score".split()
+        "entity",
+        "window_start_ms",
+        "mention_count",
+        "entity_type",
+        "category",
+        "context",
+        "timestamp_ms",
+        "source_type",
+        "risk_score",
     )
 
 

@@ -28,7 +28,7 @@ def complaint_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed complaints that are published from the valid lines of complaint files."""
     lines = table(spark, data_dir, "complaint_lines", spread=True)
     return loaders.ingest_complaint_files(spark, lines, scratch_folder(spark)).rows.select(
-        *"line_id complaint_id complaint_date timestamp_ms company issue_category issue_type".split(),
+        "line_id", "complaint_id", "complaint_date", "timestamp_ms", "company", "issue_category", "issue_type",
         "complaint_text",
         "state_code",
     )
@@ -38,8 +38,15 @@ def card_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The masked standard transactions that are published from the valid lines of card files."""
     lines = table(spark, data_dir, "card_lines", spread=True)
     return loaders.ingest_card_files(spark, lines, scratch_folder(spark)).rows.select(
-        *"line_id transaction_id timestamp_ms receiver_id receiver_name amount currency transaction_type".split(),
-        *"merchant_category card_number_hash latitude longitude location_data is_fraud".split(),
+        "line_id",
+        "transaction_id",
+        "timestamp_ms",
+        "receiver_id",
+        "receiver_name",
+        "amount",
+        "currency",
+        "transaction_type",
+        "merchant_category", "card_number_hash", "latitude", "longitude", "location_data", "is_fraud",
     )
 
 

@@ -60,7 +60,8 @@ CARD_PAYMENTS = rf"""
 def _decoded(topic: str, strings: list[str], more_misfits: str = "false") -> str:
     """Each message of a topic once, as JSON ``body`` with its two times; the body is null if corrupt."""
     misfits = [f"json_type(body, '{name}') NOT IN ('NULL', 'VARCHAR')" for name in strings]
-    misfits += [f"({text}) IS NOT NULL AND {integer(text)} IS NULL" for text in ("body ->> 'timestamp'", "body ->> 'ts'")]
+    times = ("body ->> 'timestamp'", "body ->> 'ts'")
+    misfits += [f"({text}) IS NOT NULL AND {integer(text)} IS NULL" for text in times]
     return f"""
         SELECT msg_id, ingest_time, if({" OR ".join(misfits)} OR {more_misfits}, NULL, body) AS body,
                {integer("body ->> 'timestamp'")} AS timestamp_ms, {integer("body ->> 'ts'")} AS ts_ms

@@ -20,7 +20,8 @@ RELATION_DIMENSION = f"""
     SELECT source_entity, target_entity, source_entity || ':' || target_entity AS row_key, relation_type, strength,
            1::BIGINT AS occurrence_count, first_seen_ms, last_seen_ms, contexts
     FROM ({CO_OCCURRENCE_PAIRS})
-    QUALIFY row_number() OVER (PARTITION BY source_entity, target_entity ORDER BY first_seen_ms DESC, contexts DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY source_entity, target_entity ORDER BY first_seen_ms DESC, contexts DESC) = 1"""
 
 _LINKS = f"""
     SELECT DISTINCT * FROM (
@@ -85,6 +86,7 @@ FUNDS_TRACE = f"""
         chains(party_id, reached_ms, is_direct) AS (
             SELECT receiver_id, sent_ms, true FROM transfers WHERE sender_id IN (FROM origins)
             UNION
-            SELECT receiver_id, sent_ms, false FROM chains JOIN transfers ON sender_id = party_id AND sent_ms > reached_ms)
+            SELECT receiver_id, sent_ms, false
+            FROM chains JOIN transfers ON sender_id = party_id AND sent_ms > reached_ms)
     SELECT party_id, min(reached_ms) AS reached_ms, bool_or(is_direct) AS is_direct
     FROM chains WHERE party_id NOT IN (FROM origins) GROUP BY party_id"""

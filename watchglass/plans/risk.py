@@ -68,7 +68,7 @@ def risk_score_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.score_days(spark, *places)
     restated = backfill.restate_scores(spark, *places).rows.where(F.col("late_count") > 0)
     return restated.select(
-        *"entity window_end_ms late_count first_score first_level".split(),
+        "entity", "window_end_ms", "late_count", "first_score", "first_level",
         F.col("score").alias("final_score"),
         F.col("risk_level").alias("final_level"),
     )
@@ -81,4 +81,5 @@ def risk_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a backfill that goes from payments and complaints through published mentions."""
-    return run(backfill.backfill_alerts, spark, data_dir, "payments", "complaints", "watch_terms", "entity_updates").rows
+    inputs = ("payments", "complaints", "watch_terms", "entity_updates")
+    return run(backfill.backfill_alerts, spark, data_dir, *inputs).rows

@@ -29,7 +29,8 @@ def _first_sent(source: str, record_id: str) -> str:
 
 
 COMPANY_SCORECARD = f"""
-    SELECT * EXCLUDE (paid), coalesce(paid, 0) AS payment_count, 1000 * complaint_count / paid AS complaints_per_thousand
+    SELECT * EXCLUDE (paid), coalesce(paid, 0) AS payment_count,
+           1000 * complaint_count / paid AS complaints_per_thousand
     FROM (SELECT {normal_name("company")} AS company, count(*) AS complaint_count,
                  avg(CASE timely_response WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END) AS timely_rate,
                  avg(CASE consumer_disputed WHEN 'Yes' THEN 1 WHEN 'No' THEN 0 END) AS dispute_rate,

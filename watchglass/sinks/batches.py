@@ -42,61 +42,68 @@ def consume(rows: DataFrame) -> None:
 class BatchOutput:
     """A folder of ``batch=<n>`` folders.
 
-    Use it as a log, whose content is all its batches, or as a table that each batch replaces. A
-    batch is written under a hidden name and then renamed, so readers never see half of one.
+    Use it either as a log (``write`` or ``append``, then ``read``) or as a table in versions
+    (``replace``, then ``latest``). A batch is written under a hidden name and then renamed, so readers
+    never see half of one, and writing the same number again changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
-        self.file_format = file_format
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.columns = self.schema.names
+        self._format = file_format
         self._own: set[int] = set()
 
+    def has(self, number: int) -> bool:
+        return files.exists(self.spark, batch_path(self.path, number))
+
     def numbers(self, before: int | None = None) -> list[int]:
         return batch_numbers(self.spark, self.path, before)
 
     def write(self, rows: DataFrame, number: int) -> int:
-        """Write batch ``number`` and return its row count. A repeat of the last batch is dropped."""
-        following = next_batch(self.spark, self.path)
-        if number < following - 1:
-            raise ValueError(f"{self.path} holds batches beyond {number}; it belongs to another checkpoint")
-        observation = Observation()
-        counted = rows.select(self.columns).observe(observation, F.count("*").alias("rows"))
-        if number < following:
-            consume(counted)
-        else:
-            target = batch_path(self.path, number)
-            staged = files.staging_path(target)
-            counted.write.format(self.file_format).options(ignoreNullFields=True, **files.NO_SUCCESS_MARKER).save(staged)
-            files.commit(self.spark, staged, target)
-            self._own.add(number)
-        return observation.get["rows"]
+        """Add batch ``number`` to the log, unless it is empty, and return its row count."""
+        return self._store(rows, number, keep_empty=False)
 
     def append(self, rows: DataFrame) -> int:
-        """Write the next batch and return its row count."""
+        """Add the next batch to the log, unless it is empty, and return its row count."""
         return self.write(rows, next_batch(self.spark, self.path))
 
+    def replace(self, rows: DataFrame, number: int | None = None) -> int:
+        """Write a new version and return its row count. The previous one stays, for a retry."""
+        if number is None:
+            number = next_batch(self.spark, self.path)
+        count = self._store(rows, number, keep_empty=True)
+        self.discard_own(max(self.numbers(number), default=0))
+        return count
+
     def discard_own(self, before: int) -> None:
         """Remove superseded batches that this very object wrote. Those of earlier runs stay."""
         for number in [number for number in self._own if number < before]:
             files.remove_folder(self.spark, batch_path(self.path, number))
             self._own.remove(number)
 
-    def supersede(self, rows: DataFrame, number: int) -> int:
-        """Write a stream's state after batch ``number``, keeping the previous one for a retry."""
-        count = self.write(rows, number)
-        self.discard_own(max(self.numbers(number), default=0))
-        return count
-
     def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches; by default, of all."""
         paths = [batch_path(self.path, number) for number in (self.numbers() if numbers is None else numbers)]
         if not paths:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.format(self.file_format).schema(self.schema).load(paths)
+        return self.spark.read.format(self._format).schema(self.schema).load(paths)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, or of the newest one ``before`` a number."""
         return self.read(self.numbers(before)[-1:])
+
+    def _store(self, rows: DataFrame, number: int, keep_empty: bool) -> int:
+        observation = Observation()
+        counted = rows.select(self.columns).observe(observation, F.count("*").alias("rows"))
+        if self.has(number):
+            consume(counted)
+            return observation.get["rows"]
+        target = batch_path(self.path, number)
+        with files.staging(self.spark, target) as staged:
+            counted.write.format(self._format).options(ignoreNullFields=True, **files.NO_SUCCESS_MARKER).save(staged)
+            if keep_empty or observation.get["rows"]:
+                files.commit(self.spark, staged, target)
+                self._own.add(number)
+        return observation.get["rows"]

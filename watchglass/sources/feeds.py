@@ -76,7 +76,9 @@ class Feed:
         last = None if self.is_kafka else self.present().select(F.max(_position())).first()[0]
         return last and list(last)
 
-    def stream(self, start: Start = Start(), after: list[int] | None = None, batch_limit: int | None = None) -> DataFrame:
+    def stream(
+        self, start: Start = Start(), after: list[int] | None = None, batch_limit: int | None = None
+    ) -> DataFrame:
         """The rows from ``start`` on, in batches of at most ``batch_limit`` files or Kafka offsets."""
         if self.is_kafka:
             options = kafka_options(self.location, start, batch_limit)
@@ -84,8 +86,11 @@ class Feed:
         reader = self.spark.readStream
         rows = self._load(reader.option("maxFilesPerTrigger", batch_limit) if batch_limit else reader)
         if start.mode == "timestamp":
-            rows = rows.where(F.col("ingest_time") >= F.timestamp_millis(F.lit(epoch_ms(start.time))))
-        return rows.where(_position() > F.lit(after).cast("array<bigint>")) if after else rows
+            return rows.where(_arrived_from(epoch_ms(start.time)))
+        if after:
+            # The first condition is implied by the second, but lets the reader skip old row groups.
+            return rows.where(_arrived_from(after[0]) & (_position() > F.lit(after).cast("array<bigint>")))
+        return rows
 
     def _load(self, reader) -> DataFrame:
         path = self.location.removeprefix(_TOPIC)
@@ -107,6 +112,10 @@ class Feed:
         return reader.schema(TABLES[self.table]).parquet(path)
 
 
+def _arrived_from(ms: int) -> Column:
+    return F.col("ingest_time") >= F.timestamp_millis(F.lit(ms))
+
+
 def _position() -> Column:
     return F.array(ingest_ms(), "msg_id")
 

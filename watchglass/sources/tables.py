@@ -9,6 +9,7 @@ from watchglass.operators.dictionary import terms_in_force
 from watchglass.operators.screening import listed_names
 from watchglass.operators.skew import estimated_bytes
 from watchglass.schemas import TABLES
+from watchglass.scratch import materialize
 from watchglass.sinks.batches import current_version
 
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
@@ -53,6 +54,11 @@ def read_terms(spark: SparkSession, path: str) -> DataFrame:
     return terms_in_force(read_dictionary_entries(spark, path))
 
 
+def copy_terms(spark: SparkSession, path: str) -> DataFrame:
+    """The terms in force as a private copy, for a job that outlives the dictionary's files."""
+    return materialize(read_terms(spark, path))
+
+
 def read_listed_names(spark: SparkSession, path: str) -> DataFrame:
     """The sanctioned names in the table of entity updates at ``path``."""
     return listed_names(read_table(spark, path, "entity_updates"))

@@ -65,7 +65,7 @@ class ProgressLog(StreamingQueryListener):
         if figures is None:
             return
         entry = {"query": query, "batch": progress.batchId}
-        figures = {"rows_read": progress.numInputRows, **figures}
+        figures = {"rows_scanned": progress.numInputRows, **figures}
         if "watermark" in progress.eventTime:
             entry["watermark"] = progress.eventTime["watermark"]
             figures["late_rows"] = self._late_rows(query, progress)

@@ -51,4 +51,4 @@ class RefreshedDictionary:
                 raise
             log.warning("no dictionary at %s; keeping the one last loaded", self._path)
         else:
-            self._copies.supersede(term_versions(entries, self._reload_ms), batch)
+            self._copies.replace(term_versions(entries, self._reload_ms), batch)

@@ -13,14 +13,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from watchglass import files
-from watchglass.functions.times import DAY, MINUTE, epoch_ms, floor_to
+from watchglass.functions.times import MINUTE, epoch_ms, floor_to
 from watchglass.operators.decoding import decode_json
 from watchglass.operators.windows import EVENT_TIME
 from watchglass.schemas import ARRIVAL
 from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count
-from watchglass.sinks.batches import BatchOutput
+from watchglass.sinks.batches import BatchOutput, consume
 from watchglass.sources.feeds import Feed, Start
 from watchglass.sources.tables import is_small, over_all_cores
 from watchglass.streaming.progress import ProgressLog, observe_arrivals
@@ -50,6 +51,8 @@ class StreamSettings:
 
     It goes on ``until`` it is *stopped*; or has *caught-up* with its feeds, leaving windows open for
     its next run; or has *drained* them, which declares the feeds ended and closes every window.
+    ``batch_limit`` is the most files or Kafka offsets per batch, and ``remember_ids`` how long a
+    redelivered message is recognised, such as "7 days"; without them there is no limit.
     """
 
     start: Start = Start()
@@ -70,6 +73,21 @@ LIVE = StreamSettings()
 REPLAY = StreamSettings(start=Start("earliest"), until="drained")
 
 
+def cached(handler: Handler) -> Handler:
+    """Decorates a handler that reads its batch more than once."""
+
+    def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
+        # Coalescing moves nothing here. It drops the batch's claim to be sorted, which can name
+        # columns that are gone and then breaks Spark's cache.
+        batch = batch.coalesce(_NO_FEWER_PARTITIONS).persist()
+        try:
+            return handler(batch, number)
+        finally:
+            batch.unpersist()
+
+    return handle
+
+
 class StreamJob:
     """Streaming queries that run, fail and restart together, and keep everything under ``out``."""
 
@@ -78,9 +96,10 @@ class StreamJob:
         self.out = out
         self.settings = settings
         self._checkpoints = f"{out}/checkpoints"
+        self._marks = f"{out}/state/end_marks"
         self._prefix = f"watchglass_{uuid.uuid4().hex[:8]}_"
         self._progress = ProgressLog(spark, f"{out}/progress", self._checkpoints, self._prefix)
-        self._writers: list[DataStreamWriter] = []
+        self._writers: dict[str, DataStreamWriter] = {}
         self._clocks = 0
 
     def feed(self, location: str, table: str, *, spread: bool = False) -> DataFrame:
@@ -102,8 +121,8 @@ class StreamJob:
         a mark after it that moves the watermark to ``END_OF_TIME``; the mark's own window stays open.
         """
         self._clocks += 1
-        files.make_folder(self.spark, f"{self._checkpoints}/marks")
-        marks = self.spark.readStream.text(f"{self._checkpoints}/marks").select(
+        files.make_folder(self.spark, self._marks)
+        marks = self.spark.readStream.text(self._marks).select(
             F.lit(END_OF_TIME + self.settings.disorder_ms).alias(time_ms),
             *(F.lit(0).cast(field.dataType).alias(field.name) for field in rows.schema if field.name != time_ms),
         )
@@ -119,30 +138,33 @@ class StreamJob:
         checkpoint = f"{self._checkpoints}/{query}"
         return batch_watermark_ms(self.spark, checkpoint, batch - 1), batch_watermark_ms(self.spark, checkpoint, batch)
 
-    def output(self, name: str, schema: str) -> BatchOutput:
+    def output(self, name: str, schema: str | StructType) -> BatchOutput:
         return BatchOutput(self.spark, f"{self.out}/{name}", schema)
 
-    def each_batch(
-        self, name: str, stream: DataFrame, handler: Handler, *, cache: bool = False, mode: str = "append"
-    ) -> None:
-        """Add a query. Ask for ``cache`` if the handler reads its batch more than once."""
+    def each_batch(self, name: str, stream: DataFrame, handler: Handler, mode: str = "append") -> None:
+        """Add a query."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            if cache:
-                # Coalescing moves nothing here. It drops the batch's claim to be sorted, which can
-                # name columns that are gone and then breaks Spark's cache.
-                batch = batch.coalesce(_NO_FEWER_PARTITIONS).persist()
-            try:
-                self._progress.note(name, number, handler(batch, number))
-            finally:
-                batch.unpersist()
+            self._progress.note(name, number, handler(batch, number))
 
         writer = stream.writeStream.queryName(self._prefix + name).outputMode(mode).foreachBatch(handle)
         if self.settings.until == "stopped":
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        self._writers.append(writer.option("checkpointLocation", f"{self._checkpoints}/{name}"))
+        self._writers[name] = writer.option("checkpointLocation", f"{self._checkpoints}/{name}")
+
+    def each_close(self, name: str, windows: DataFrame, period_ms: int, handler: Handler) -> None:
+        """Add a query on windows that end every ``period_ms``; the handler runs only when some close."""
+
+        def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
+            before, now = self.watermarks(name, number)
+            if before // period_ms < now // period_ms:
+                return handler(batch, number)
+            consume(batch)
+            return {}
+
+        self.each_batch(name, windows, handle)
 
     def set_aside(self, name: str, stream: DataFrame, schema: str) -> None:
         """Add a query that stores and counts, under ``name``, the rows that have a ``reason``."""
@@ -152,20 +174,30 @@ class StreamJob:
 
     def run(self) -> dict[str, int]:
         """Run all queries as long as the settings say, and return this run's totals."""
+        self._check_folder()
+        drain = self.settings.until == "drained" and self._clocks > 0
         self.spark.streams.addListener(self._progress)
         try:
-            if self.settings.until == "drained" and self._clocks:
-                if self.settings.batch_limit:
-                    # The marks must not overtake rows that wait for a later batch.
-                    self._run_with_retries()
-                self._mark_end()
-            self._run_with_retries()
+            if drain and self.settings.batch_limit:
+                # The end mark must not overtake rows that wait for a later batch.
+                self._run_with_retries(drain=False)
+            self._run_with_retries(drain)
         finally:
             self.spark.streams.removeListener(self._progress)
         return dict(self._progress.totals)
 
-    def _run_with_retries(self) -> None:
+    def _check_folder(self) -> None:
+        """Outputs are numbered by batch, so they only make sense with the checkpoints that made them."""
+        stored = set(files.child_names(self.spark, self._checkpoints))
+        logged = set(files.child_names(self.spark, f"{self.out}/progress"))
+        if not logged <= stored <= self._writers.keys():
+            raise ValueError(f"{self.out} belongs to another job or has lost its checkpoints; use a new folder")
+
+    def _run_with_retries(self, drain: bool) -> None:
         for retries_left in range(self.settings.retries, -1, -1):
+            if drain:
+                # One mark per attempt: a restarted query closes nothing until it gets a new row.
+                files.write_text(self.spark, f"{self._marks}/{uuid.uuid4().hex}.txt", "end\n")
             try:
                 return self._run_once()
             except StreamingQueryException as failure:
@@ -178,7 +210,7 @@ class StreamJob:
         queries: list[StreamingQuery] = []
         try:
             with default_settings(self.spark, {**STATE_STORE, SHUFFLE_PARTITIONS: partition_count(self.spark)}):
-                for writer in self._writers:
+                for writer in self._writers.values():
                     queries.append(writer.start())
             running = queries
             while running:
@@ -188,14 +220,9 @@ class StreamJob:
                 query.stop()
             self._progress.catch_up(queries)
 
-    def _mark_end(self) -> None:
-        path = f"{self._checkpoints}/marks/end.txt"
-        if not files.exists(self.spark, path):
-            files.write_text(self.spark, path, "end\n")
-
     def _start_of(self, feed: Feed) -> tuple[Start, list[int] | None]:
         """The start position, fixed and stored when the job first reads the feed."""
-        path, wanted = f"{self._checkpoints}/start_{feed.table}.json", self.settings.start
+        path, wanted = f"{self.out}/state/start_{feed.table}.json", self.settings.start
         if files.exists(self.spark, path):
             stored = json.loads(files.read_text(self.spark, path))
         else:

@@ -6,7 +6,7 @@ history, on which the same operators run as in a backfill.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from watchglass.functions.times import ingest_ms
 from watchglass.operators.ordering import last_per_key
 from watchglass.operators.windows import EVENT_TIME, Sliding
-from watchglass.sinks.batches import consume
 from watchglass.sinks.keyed import KeyedTable
-from watchglass.streaming.runner import END_OF_TIME, StreamJob
+from watchglass.streaming.runner import END_OF_TIME, StreamJob, cached
 
 
 @dataclass(frozen=True)
@@ -32,77 +31,73 @@ class Closed:
         return (window_end_ms > self.after_ms) & (window_end_ms <= self.until_ms)
 
 
-class SlidingHistory:
-    """Tallies of ``mentions`` per entity and sliding window, with the last ``keep`` windows stored.
+@dataclass(frozen=True)
+class SlidingTallies:
+    """What to tally per entity and window, and how many past windows to ``keep``.
 
-    ``stream`` releases spans as they close. Run it as the job's query ``name`` and hand each of its
-    batches to :meth:`advance`. ``add_up`` merges overlapping spans of tallies into disjoint ones.
+    ``add_up`` merges overlapping spans of tallies into disjoint ones.
     """
 
-    def __init__(
-        self,
-        job: StreamJob,
-        name: str,
-        mentions: DataFrame,
-        window: Sliding,
-        tallies: list[Column],
-        add_up: Callable[[DataFrame], DataFrame],
-        keep: int,
+    window: Sliding
+    tallies: list[Column]
+    add_up: Callable[[DataFrame], DataFrame]
+    keep: int
+
+    def each_close(
+        self, job: StreamJob, name: str, mentions: DataFrame, handler: Callable[[Closed, int], Mapping[str, int]]
     ) -> None:
-        self.stream = _closing_spans(job, mentions, window, tallies)
-        self._job = job
-        self._name = name
-        self._window = window
-        self._add_up = add_up
-        self._keep = keep
-        self._span = self.stream.drop("entity").schema
-        self._table = KeyedTable(
+        """Add a query to the job that tallies ``mentions`` and calls the handler as windows close."""
+        released = self._closing_spans(job, mentions)
+        span = released.drop("entity").schema.simpleString()
+        history = KeyedTable(
             job.spark,
             f"{job.out}/state/{name}",
-            f"entity string, closed_ms bigint, has_open_windows boolean, spans array<{self._span.simpleString()}>",
+            f"entity string, closed_ms bigint, has_open_windows boolean, spans array<{span}>",
             lambda rows: last_per_key(rows, ["entity"], ["closed_ms"]),
         )
 
-    def advance(self, spans: DataFrame, batch: int) -> Closed | None:
-        """Add a cached batch to the history. None if it closes no window."""
-        after_ms, until_ms = self._job.watermarks(self._name, batch)
-        if after_ms // self._window.slide_ms == until_ms // self._window.slide_ms:
-            consume(spans)
-            return None
-        if self._table.changes.numbers(batch):
-            # An entity with open windows is rewritten at every close, so the last upsert names them all.
-            last = self._table.changes.latest(batch)
-            active = spans.select("entity").union(last.where("has_open_windows").select("entity")).distinct()
-            spans = spans.unionByName(self._table.read(before=batch, keys=active).select("entity", F.inline("spans")))
-        spans = self._add_up(spans)
-        if until_ms < END_OF_TIME:
-            self._table.upsert(self._history(spans, until_ms), batch)
-        return Closed(spans, after_ms, until_ms)
-
-    def _history(self, spans: DataFrame, closed_ms: int) -> DataFrame:
-        recent = self._window.latest(spans, "entity", self._keep + self._window.overlap)
-        return recent.groupBy("entity").agg(
-            F.lit(closed_ms).cast("long").alias("closed_ms"),
-            (F.max("last_end_ms") > closed_ms).alias("has_open_windows"),
-            F.collect_list(F.struct(*self._span.names)).alias("spans"),
+        @cached
+        def advance(spans: DataFrame, number: int) -> Mapping[str, int]:
+            closed = Closed(self.add_up(_with_history(spans, history, number)), *job.watermarks(name, number))
+            if closed.until_ms < END_OF_TIME:
+                history.upsert(self._to_keep(closed), number)
+            return handler(closed, number)
+
+        job.each_close(name, released, self.window.slide_ms, advance)
+
+    def _closing_spans(self, job: StreamJob, mentions: DataFrame) -> DataFrame:
+        """Tally mentions into spans, each released when its first window closes.
+
+        A punctual mention is tallied once, for all its windows. One that arrives after its first
+        window was due is tallied per window, so that the watermark drops it from the closed ones only.
+        """
+        size, slide = self.window.size_ms, self.window.slide_ms
+        first_end, end = self.window.first_end(F.col("timestamp_ms")), F.unix_millis("window.end")
+        overdue = ingest_ms() >= first_end + job.settings.disorder_ms
+        return (
+            job.in_event_time(mentions, slide)
+            .select("*", F.window(EVENT_TIME, f"{size} milliseconds", f"{slide} milliseconds"))
+            .where(overdue | (end == first_end))
+            .groupBy("entity", "window", F.when(overdue, 0).otherwise(size - slide).alias("reach_ms"))
+            .agg(*self.tallies)
+            .withColumns({"first_end_ms": end, "last_end_ms": end + F.col("reach_ms")})
+            .drop("window", "reach_ms")
         )
 
+    def _to_keep(self, closed: Closed) -> DataFrame:
+        recent = self.window.latest(closed.spans, "entity", self.keep + self.window.overlap)
+        return recent.groupBy("entity").agg(
+            F.lit(closed.until_ms).cast("long").alias("closed_ms"),
+            (F.max("last_end_ms") > closed.until_ms).alias("has_open_windows"),
+            F.collect_list(F.struct(*recent.drop("entity").columns)).alias("spans"),
+        )
 
-def _closing_spans(job: StreamJob, mentions: DataFrame, window: Sliding, tallies: list[Column]) -> DataFrame:
-    """Tally mentions into spans, each released when its first window closes.
 
-    A punctual mention is tallied once, for all its windows. One that arrives after its first window
-    was due is tallied per window, so that the watermark drops it from the closed ones only.
-    """
-    first_end = window.first_end(F.col("timestamp_ms"))
-    overdue = ingest_ms() >= first_end + job.settings.disorder_ms
-    end = F.unix_millis("window.end")
-    return (
-        job.in_event_time(mentions, window.slide_ms)
-        .select("*", F.window(EVENT_TIME, f"{window.size_ms} milliseconds", f"{window.slide_ms} milliseconds"))
-        .where(overdue | (end == first_end))
-        .groupBy("entity", "window", F.when(overdue, 0).otherwise(window.size_ms - window.slide_ms).alias("reach_ms"))
-        .agg(*tallies)
-        .withColumns({"first_end_ms": end, "last_end_ms": end + F.col("reach_ms")})
-        .drop("window", "reach_ms")
-    )
+def _with_history(spans: DataFrame, history: KeyedTable, batch: int) -> DataFrame:
+    """Add the stored spans of the entities that have new mentions or open windows."""
+    if not history.changes.numbers(batch):
+        return spans
+    # An entity with open windows is rewritten at every close, so the last upsert names them all.
+    still_open = history.changes.latest(batch).where("has_open_windows")
+    active = spans.select("entity").union(still_open.select("entity")).distinct()
+    return spans.unionByName(history.read(before=batch, keys=active).select("entity", F.inline("spans")))
