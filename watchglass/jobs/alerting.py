@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchglass.jobs.result import JobResult, finished
-from watchglass.messages import ALERT_TOPIC, RISK_ALERT, SANCTION_ALERT, TRANSACTION_ALERT, MessageFormat
+from watchglass.messages import ALERT_TOPIC, RISK_ALERT, SANCTION_ALERT, TRANSACTION_ALERT
 from watchglass.operators import alerts, risk
 from watchglass.operators.frequency import AnomalyRule, anomalies_in_spans
 from watchglass.operators.mentions import dated, mention_fault
@@ -63,20 +63,22 @@ def watch_sanctioned(
 ) -> JobResult:
     """Publish an alert with evidence for every mention of a sanctioned name."""
     names, job = materialize(read_listed_names(spark, entity_updates)), StreamJob(spark, out, settings)
-    hits = alerts.for_listed_mentions(job.feed(mentions, "mentions"), names)
-    return _publish_all(job, "sanctioned_entities", hits, SANCTION_ALERT)
+    producer = Producer(spark, f"{out}/{ALERT_TOPIC}", "sanctioned_entities", SANCTION_ALERT)
+
+    def publish(batch: DataFrame, number: int) -> dict[str, int]:
+        return {"alerts": producer.publish(alerts.for_listed_mentions(batch, names), number)}
+
+    job.each_batch(producer.name, job.feed(mentions, "mentions"), publish)
+    figures = job.run()
+    return finished(producer.read(), figures)
 
 
 def watch_payments(spark: SparkSession, payments: str, out: str, settings: StreamSettings = LIVE) -> JobResult:
     """Publish an alert for every payment that is flagged as suspicious or scored high."""
     job = StreamJob(spark, out, settings)
     suspicious = alerts.for_suspicious_payments(job.feed(payments, "payments"))
-    return _publish_all(job, "suspicious_transactions", suspicious, TRANSACTION_ALERT)
-
-
-def _publish_all(job: StreamJob, name: str, stream: DataFrame, message_format: MessageFormat) -> JobResult:
-    producer = Producer(job.spark, f"{job.out}/{ALERT_TOPIC}", name, message_format)
-    job.each_batch(name, stream, lambda batch, number: {"alerts": producer.publish(batch, number)})
+    producer = Producer(spark, f"{out}/{ALERT_TOPIC}", "suspicious_transactions", TRANSACTION_ALERT)
+    job.each_batch(producer.name, suspicious, lambda batch, number: {"alerts": producer.publish(batch, number)})
     figures = job.run()
     return finished(producer.read(), figures)
 

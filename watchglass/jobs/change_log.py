@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import changes
+from watchglass.session import side_by_side
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.dedup import drop_redeliveries
 from watchglass.streaming.runner import LIVE, REJECTED_MESSAGES, StreamJob, StreamSettings, cached
@@ -28,11 +29,10 @@ def ingest_changes(spark: SparkSession, change_log: str, out: str, settings: Str
 
     @cached
     def route(batch: DataFrame, number: int) -> dict[str, int]:
+        rejected = quarantine.write(batch.where(F.col("reason") != changes.SCHEMA_CHANGE), number)
         rows = changes.changed_rows(batch)
-        return {
-            "rejected": quarantine.write(batch.where(F.col("reason") != changes.SCHEMA_CHANGE), number),
-            **{name: table.write(changes.table_changes(rows, name), number) for name, table in tables.items()},
-        }
+        writes = {name: partial(tables[name].write, changes.table_changes(rows, name), number) for name in tables}
+        return {"rejected": rejected, **side_by_side(spark, writes)}
 
     job.each_batch("changes", changes.read_envelopes(_each_once(job, change_log), objects_only=True), route)
     figures = job.run()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from watchglass.functions.times import DAY, SECOND, epoch_ms, ingest_ms
 from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import entities, relations
 from watchglass.schemas import TABLES
+from watchglass.session import side_by_side
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sources.tables import read_table
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
@@ -63,15 +64,14 @@ def update_entities(spark: SparkSession, entity_updates: str, out: str, settings
     def upsert(batch: DataFrame, number: int) -> dict[str, int]:
         routed = entities.route(batch)
         accepted = entities.dimension_rows(routed)
-        return {
-            "rejected": quarantine.write(routed.where(F.col("reason").isNotNull()), number),
-            **{
-                name: table.upsert(accepted.where(F.col("dimension") == name), number)
-                for name, table in tables.dimensions.items()
-            },
-            "sanctioned_lookup": tables.lookup.upsert(entities.lookup_rows(batch), number),
-            "sanctioned_names": tables.names.upsert(entities.name_rows(batch), number),
+        writes = {
+            "rejected": partial(quarantine.write, routed.where(F.col("reason").isNotNull()), number),
+            "sanctioned_lookup": partial(tables.lookup.upsert, entities.lookup_rows(batch), number),
+            "sanctioned_names": partial(tables.names.upsert, entities.name_rows(batch), number),
         }
+        for name, table in tables.dimensions.items():
+            writes[name] = partial(table.upsert, accepted.where(F.col("dimension") == name), number)
+        return side_by_side(spark, writes)
 
     job.each_batch("entity_dimensions", job.feed(entity_updates, "entity_updates"), upsert)
     figures = job.run()

@@ -9,7 +9,7 @@ from watchglass.functions.arrays import present
 from watchglass.functions.grades import HIGH_RISK, risk_level, settled, severity
 from watchglass.functions.text import short_context
 from watchglass.functions.times import event_ms
-from watchglass.operators.screening import flag_listed
+from watchglass.operators.skew import lookup_join
 
 _STATISTICS = ("z_score", "observed_value", "expected_value")
 
@@ -43,7 +43,7 @@ def from_scores(scores: DataFrame, above: float = HIGH_RISK) -> DataFrame:
 def for_listed_mentions(mentions: DataFrame, listed_names: DataFrame) -> DataFrame:
     """An alert for each mention of a sanctioned name, with the words around it as evidence."""
     needed = mentions.select("msg_id", "entity", "source_id", "timestamp_ms", "context", "char_pos")
-    hits = flag_listed(needed, listed_names).where("is_listed")
+    hits = lookup_join(needed.withColumn("name_lc", F.lower("entity")), listed_names, ["name_lc"])
     return hits.select(
         "msg_id",
         "entity",

@@ -22,9 +22,9 @@ def listed_names(entity_updates: DataFrame) -> DataFrame:
 
 
 def flag_listed(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``is_listed``: whether ``entity`` is one of the distinct ``names``. Works on streams."""
+    """Add ``is_listed`` to rows that are already few per ``entity``. Works on streams."""
     marks = names.select("name_lc", F.lit(True).alias("is_listed"))
-    joined = lookup_join(rows.withColumn("name_lc", F.lower("entity")), marks, ["name_lc"], "left")
+    joined = rows.withColumn("name_lc", F.lower("entity")).join(marks, "name_lc", "left")
     return joined.withColumn("is_listed", F.col("is_listed").isNotNull()).drop("name_lc")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -43,6 +45,13 @@ def partition_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
 
 
+def side_by_side(spark: SparkSession, writes: Mapping[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent writes at the same time, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        started = {name: pool.submit(inheritable_thread_target(spark)(write)) for name, write in writes.items()}
+    return {name: write.result() for name, write in started.items()}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the user has not chosen."""
