@@ -132,10 +132,13 @@ def test_communities_recover_rings_that_a_common_entity_connects(spark):
     draw = random.Random(6)
     planted = [[f"ring{ring}-{member}" for member in range(9)] for ring in range(6)]
     documents = [draw.sample(ring, 3) for ring in planted for _ in range(30)]
-    documents += [["bank", member] for ring in planted for member in ring[:2]] + [["loner"]]
+    documents += [["bank", member] for ring in planted for member in ring[:2]]
+    documents += [[f"path{step}", f"path{step + 1}"] for step in range(8)] + [["loner"]]
     made = [{"entity": e, "source_id": str(n), "timestamp_ms": T0} for n, named in enumerate(documents) for e in named]
     found = {row.entity: row for row in communities.rings(frame(spark, "mentions", made)).collect()}
     assert [len({found[member].community for member in ring}) for ring in planted] == [1] * 6
     assert len({found[ring[0]].community for ring in planted}) == 6
     assert min(found[ring[0]].cohesion for ring in planted) > 0.85
-    assert found["loner"] == ("loner", "loner", 1, None)
+    assert (found["ring0-0"].component, found["ring0-0"].component_size) == ("bank", 55)
+    assert found["path3"] == ("path3", "path0", 9, "path0", 9, 1.0)
+    assert found["loner"] == ("loner", "loner", 1, "loner", 1, None)

@@ -20,6 +20,7 @@ from watchglass.operators.mentions import from_payments
 from watchglass.operators.merchants import risky_weeks
 from watchglass.plans import entities_sql, extraction_sql, intake_sql, network_sql, risk_sql, traffic_sql
 from watchglass.plans.inputs_sql import EVENT_MS
+from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sinks.topics import Producer, kafka_records
 from watchglass.sources.feeds import Start, from_kafka, kafka_options
@@ -91,7 +92,7 @@ def test_stops_and_restarts_change_nothing(spark, tmp_path, out, job, streamed,
             rows = tables.sql(f"FROM {name} WHERE len([cut FOR cut IN {CUTS} IF cut <= {order}]) = {part}")
             pq.write_table(rows.to_arrow_table(), tmp_path / name / f"{part}.parquet")
         result = job(spark, *inputs, out, DRAIN if part == len(CUTS) else CATCH_UP)
-        assert not result.figures.get("late_rows")
+        assert not any(count for name, count in result.figures.items() if name.endswith("late_rows"))
     assert_matches_sql(result.rows.select(tables.sql(sql).columns), sql, folder)
 
 
@@ -106,7 +107,7 @@ def test_days_close_once_and_late_rows_are_counted(spark, deliver, out):
     result = traffic.count_daily_mentions(spark, feed, out, DRAIN)
     assert_same_rows(result.rows, [("a", T0, 2), ("b", T0 + DAY, 3)])
     logged = [json.loads(path.read_text()) for path in Path(out).glob("progress/daily_counts/*.json")]
-    assert result.figures["late_rows"] == sum(entry["late_rows"] for entry in logged) == 3
+    assert result.figures["daily_counts.late_rows"] == sum(entry["late_rows"] for entry in logged) == 3
 
 
 def test_a_late_row_still_counts_in_the_sliding_windows_that_are_open(spark, deliver, out):
@@ -119,7 +120,7 @@ def test_a_late_row_still_counts_in_the_sliding_windows_that_are_open(spark, del
     result = extraction.score_merchants(spark, feed, dictionary, out, DRAIN)
     weeks = rows_of(result.rows.orderBy("window_end_ms").select("mention_count", F.col("timestamp_ms") - T0))
     assert weeks == [(1, 5)] * 2 + [(2, 1)] * 12
-    assert result.figures["late_rows"] == 1
+    assert result.figures["merchant_risk.late_rows"] == 1
 
 
 def test_draining_waits_for_rows_held_back_by_the_batch_limit(spark, deliver, out):
@@ -301,12 +302,16 @@ def test_entity_job_keeps_its_quarantine_lookup_and_name_set(spark, deliver, out
     listing = {"entity_id": "x", "entity_name": "Old Name", "entity_type": "SANCTIONED_ENTITY"}
     feed = deliver("entity_updates", listing, {**listing, "entity_name": "New Name"}, {"entity_type": "VESSEL"})
     result = dimensions.update_entities(spark, feed, out, DRAIN)
-    tables = dimensions.EntityTables(spark, out)
+    tables = EntityTables(spark, out)
     assert rows_of(result.rejected.select("reason")) == [("no jurisdiction",)] * 2
     assert_same_rows(tables.read_names(), [("old name", T0, 1), ("new name", T0, 1)])
     assert rows_of(tables.read_lookup(T0 + 90 * DAY).select("entity_name")) == [("New Name",)]
     assert tables.read_lookup(T0 + 90 * DAY + 1).count() == 0
 
+    mentions = deliver("mentions", mention("OLD NAME", 0), mention("Other", 0))
+    alerts = alerting.watch_sanctioned(spark, mentions, out, f"{out}-alerts", DRAIN)
+    assert rows_of(alerts.rows.select("entity")) == [("OLD NAME",)]
+
 
 def test_one_job_reads_the_topic_that_another_publishes(spark, deliver, tmp_path, out):
     awkward = 'a "b"\n\\ 🙂'

@@ -63,6 +63,7 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "publish-sanctions-files": loaders.publish_sanctions_files,
     "ingest-complaint-files": loaders.ingest_complaint_files,
     "ingest-card-files": loaders.ingest_card_files,
+    "load-sanction-lists": dictionaries.load_sanction_lists,
     "build-sanctions-dictionary": dictionaries.build_sanctions_dictionary,
     "load-dictionary": dictionaries.load_dictionary,
     "extend-dictionary": dictionaries.extend_dictionary,
@@ -79,6 +80,15 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
 
 # Line tables that need a label for each delivery of files, and the column that holds it.
 _LINE_LABELS = {"sanction_lines": "list_code", "dictionary_lines": "layout"}
+_FEED = "Parquet table; for a streaming job also topic:<folder> or kafka://<servers>/<topic>"
+_HELP = {
+    **dict.fromkeys(("payments", "complaints", "mentions", "entity_updates", "messages", "change_log"), _FEED),
+    "out": "this job's own folder for outputs, state and checkpoints",
+    "dictionary": "Parquet table of watch terms, or the dictionary that a dictionary job wrote",
+    "listings": "Parquet table of entity updates, or the folder of the job that keeps the entity dimensions",
+    "cut_off": "first UTC time to score, as 'yyyy-MM-dd HH:mm:ss'; earlier rows are for training",
+    "data_dir": "folder of <table>.parquet inputs",
+}
 _STREAM_OPTIONS = {
     "trigger_seconds": (int, "seconds between batches, and so between checkpoints"),
     "batch_limit": (int, "most files, or Kafka offsets, per batch"),
@@ -131,7 +141,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         help_text = "text files in reading order, or one .parquet table of lines"
         command.add_argument(flag, required=True, nargs="+", metavar=f"{label}PATH", help=help_text)
     elif default is parameter.empty:
-        command.add_argument(flag, required=True)
+        command.add_argument(flag, required=True, help=_HELP.get(parameter.name))
     elif isinstance(default, bool):
         command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
     else:

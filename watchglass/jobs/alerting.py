@@ -26,7 +26,7 @@ def risk_alert_producer(spark: SparkSession, out: str, name: str) -> Producer:
 def watch_risk(
     spark: SparkSession,
     mentions: str,
-    entity_updates: str,
+    listings: str,
     out: str,
     settings: StreamSettings = LIVE,
     z_threshold: float = AnomalyRule.threshold,
@@ -38,18 +38,18 @@ def watch_risk(
     checked = feed.withColumn("reason", mention_fault())
     job.set_aside("unusable_mentions", checked, f"{TABLES['mentions']}, reason string")
     bursts = _add_frequency_alerts(job, dated(feed), AnomalyRule(threshold=z_threshold))
-    days = _add_high_risk_alerts(job, dated(feed), entity_updates, risk.RiskModel(is_complaint=is_complaint))
+    days = _add_high_risk_alerts(job, dated(feed), listings, risk.RiskModel(is_complaint=is_complaint))
     figures = job.run()
     return finished(bursts.read().unionByName(days.read()).drop("msg_id"), figures)
 
 
 def watch_risk_levels(
-    spark: SparkSession, mentions: str, entity_updates: str, out: str, settings: StreamSettings = LIVE
+    spark: SparkSession, mentions: str, listings: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
     """Record, as each day closes, the entities whose risk level has risen or fallen."""
     job, model = StreamJob(spark, out, settings), risk.RiskModel()
     timed = job.in_event_time(dated(job.feed(mentions, "mentions")), model.window_ms)
-    names = materialize(read_listed_names(spark, entity_updates))
+    names = materialize(read_listed_names(spark, listings))
     scores = risk.score_tallies(risk.daily_tallies(timed, model), names, model)
     changes = risk.changed_levels(with_previous_day(scores))
     table = job.output("level_changes", changes.schema)
@@ -59,10 +59,10 @@ def watch_risk_levels(
 
 
 def watch_sanctioned(
-    spark: SparkSession, mentions: str, entity_updates: str, out: str, settings: StreamSettings = LIVE
+    spark: SparkSession, mentions: str, listings: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
     """Publish an alert with evidence for every mention of a sanctioned name."""
-    names, job = materialize(read_listed_names(spark, entity_updates)), StreamJob(spark, out, settings)
+    names, job = materialize(read_listed_names(spark, listings)), StreamJob(spark, out, settings)
     producer = Producer(spark, f"{out}/{ALERT_TOPIC}", "sanctioned_entities", SANCTION_ALERT)
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
@@ -98,12 +98,12 @@ def _add_frequency_alerts(job: StreamJob, mentions: DataFrame, rule: AnomalyRule
     return producer
 
 
-def _add_high_risk_alerts(job: StreamJob, mentions: DataFrame, entity_updates: str, model: risk.RiskModel) -> Producer:
+def _add_high_risk_alerts(job: StreamJob, mentions: DataFrame, listings: str, model: risk.RiskModel) -> Producer:
     producer = risk_alert_producer(job.spark, job.out, "high_risk_entities")
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
         # Read anew, so that a day is scored against the listings known when it closes.
-        names = read_listed_names(job.spark, entity_updates)
+        names = read_listed_names(job.spark, listings)
         scores = risk.score_tallies(batch, names, model)
         return {"high_risk_alerts": producer.publish(alerts.from_scores(scores), number)}
 

@@ -30,7 +30,7 @@ VERSION_HISTORY = """entity_id string, version_no int, entity_name string, entit
 
 
 def backfill_alerts(
-    spark: SparkSession, payments: str, complaints: str, dictionary: str, entity_updates: str, out: str
+    spark: SparkSession, payments: str, complaints: str, dictionary: str, listings: str, out: str
 ) -> JobResult:
     """Publish the mentions of whole tables, then their alerts. A rerun skips a finished stage."""
     extracted, alerted = mention_producer(spark, out, "backfill"), risk_alert_producer(spark, out, "backfill")
@@ -42,7 +42,7 @@ def backfill_alerts(
         figures["mentions"] = extracted.publish(weeks.unionByName(days), 0)
     if not alerted.output.numbers():
         published = extracted.read()
-        scores = risk.daily_scores(published, read_listed_names(spark, entity_updates), risk.EXTRACTED_MENTIONS)
+        scores = risk.daily_scores(published, read_listed_names(spark, listings), risk.EXTRACTED_MENTIONS)
         raised = alerts.from_anomalies(anomalies(published)).union(alerts.from_scores(scores))
         figures["alerts"] = alerted.publish(raised, 0)
     return finished(alerted.read().drop("msg_id"), figures)
@@ -55,21 +55,21 @@ def daily_score_table(spark: SparkSession, out: str) -> KeyedTable:
     )
 
 
-def score_days(spark: SparkSession, mentions: str, entity_updates: str, out: str) -> JobResult:
+def score_days(spark: SparkSession, mentions: str, listings: str, out: str) -> JobResult:
     """Store the risk scores of days not yet scored, from the mentions that arrived in time."""
     table = daily_score_table(spark, out)
     in_time = dated(read_table(spark, mentions, "mentions")).where(risk.arrived_in_time())
-    first = risk.daily_scores(in_time, read_listed_names(spark, entity_updates)).withColumns(
+    first = risk.daily_scores(in_time, read_listed_names(spark, listings)).withColumns(
         {"late_count": F.lit(0).cast("long"), "first_score": F.col("score"), "first_level": F.col("risk_level")}
     )
     scored = table.upsert(first.join(table.read(), DAY_KEY, "left_anti"))
     return finished(table.read(), {"scored_days": scored})
 
 
-def restate_scores(spark: SparkSession, mentions: str, entity_updates: str, out: str) -> JobResult:
+def restate_scores(spark: SparkSession, mentions: str, listings: str, out: str) -> JobResult:
     """Correct the stored scores of the entity days that late mentions touch."""
     table = daily_score_table(spark, out)
-    final = risk.rescore_late_days(read_table(spark, mentions, "mentions"), read_listed_names(spark, entity_updates))
+    final = risk.rescore_late_days(read_table(spark, mentions, "mentions"), read_listed_names(spark, listings))
     stored = table.read().select(*DAY_KEY, "first_score", "first_level", F.col("mention_count").alias("stored_count"))
     changed = final.join(stored, DAY_KEY, "left").where(~F.col("mention_count").eqNullSafe(F.col("stored_count")))
     restated = table.upsert(changed)

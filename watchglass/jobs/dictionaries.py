@@ -12,22 +12,29 @@ from watchglass.jobs.loaders import REJECTED_LINES
 from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import sanction_lists
 from watchglass.operators.dictionary import add_sanctioned_names, merge_dictionary_lines, parse_dictionary_lines
-from watchglass.scratch import materialize_with
+from watchglass.scratch import materialize
+from watchglass.session import side_by_side
 from watchglass.sinks.batches import BatchOutput
 from watchglass.sources.tables import read_table, read_terms
 
 _TERMS = "term_key string, term string, entity_type string, frequency int"
+_LIST_ENTRIES = """line_id bigint, list_code string, entity_id string, entity_name string, entity_type string,
+    jurisdiction string, is_sanctioned boolean, risk_level string"""
 _MERGED_LISTS = """name_key string, entity_id string, entity_name string, entity_type string, list_code string,
     entry_count bigint, dictionary_line string"""
 
 
 def load_sanction_lists(spark: SparkSession, sanction_lines: DataFrame, out: str) -> JobResult:
     """Read the three sanctions list formats as typed entities, setting incomplete lines aside."""
-    is_good = F.col("reason").isNull()
-    parsed, count = materialize_with(sanction_lists.parse_lists(sanction_lines), F.count_if(is_good))
+    parsed = materialize(sanction_lists.parse_lists(sanction_lines))
+    entries = BatchOutput(spark, f"{out}/list_entries", _LIST_ENTRIES)
     quarantine = BatchOutput(spark, f"{out}/rejected_list_lines", REJECTED_LINES)
-    rejected = quarantine.replace(parsed.where(~is_good))
-    return finished(sanction_lists.entries(parsed), {"entries": count, "rejected": rejected}, quarantine.latest())
+    writes = {
+        "entries": lambda: entries.replace(sanction_lists.entries(parsed)),
+        "rejected": lambda: quarantine.replace(parsed.where(F.col("reason").isNotNull())),
+    }
+    figures = side_by_side(spark, writes)
+    return finished(entries.latest(), figures, quarantine.latest())
 
 
 def build_sanctions_dictionary(spark: SparkSession, sanction_lines: DataFrame, out: str) -> JobResult:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,47 +14,15 @@ from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import entities, relations
 from watchglass.schemas import TABLES
 from watchglass.session import side_by_side
+from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sources.tables import read_table
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
 
-DIMENSION = """entity_id string, dimension string, entity_name string, jurisdiction string, first_seen_date string,
-    risk_level string, is_sanctioned boolean, detail struct<updated_ms: bigint, msg_id: bigint, text: string>,
-    source_name string, updated_ms bigint, msg_id bigint"""
-LOOKUP = """entity_id string, entity_name string, entity_type string, source_name string, updated_ms bigint,
-    expires_ms bigint, msg_id bigint"""
-NAMES = "name_lc string, entity_id string, first_listed_ms bigint"
 RELATIONS = """source_entity string, target_entity string, row_key string, relation_type string, strength double,
     occurrence_count bigint, first_seen_ms bigint, last_seen_ms bigint, contexts string"""
 
 
-class EntityTables:
-    """The stored entity dimensions, sanctioned lookup and sanctioned name set under ``out``."""
-
-    def __init__(self, spark: SparkSession, out: str) -> None:
-        self.dimensions = {
-            name: KeyedTable(spark, f"{out}/{name}", DIMENSION, entities.merge_dimension)
-            for name in entities.DIMENSIONS.values()
-        }
-        self.lookup = KeyedTable(spark, f"{out}/sanctioned_lookup", LOOKUP, entities.merge_lookup)
-        self.names = KeyedTable(spark, f"{out}/sanctioned_names", NAMES, entities.merge_names)
-
-    def read_dimensions(self) -> DataFrame:
-        return reduce(DataFrame.union, (table.read() for table in self.dimensions.values())).select(
-            "dimension", "entity_id", "entity_name", "jurisdiction", "first_seen_date", "risk_level", "is_sanctioned",
-            F.col("detail.text").alias("sanctions_detail"),
-            "source_name",
-            "updated_ms",
-        )
-
-    def read_lookup(self, now_ms: int) -> DataFrame:
-        """The lookup's records that have not expired by ``now_ms``."""
-        return self.lookup.read().where(F.col("expires_ms") >= now_ms).drop("msg_id")
-
-    def read_names(self) -> DataFrame:
-        return entities.name_set(self.names.read())
-
-
 def update_entities(spark: SparkSession, entity_updates: str, out: str, settings: StreamSettings = LIVE) -> JobResult:
     """Route entity updates by type into three dimensions, the sanctioned lookup and the name set."""
     job, tables = StreamJob(spark, out, settings), EntityTables(spark, out)

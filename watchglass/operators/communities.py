@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,46 +16,84 @@ from watchglass.scratch import materialize
 _WEIGHT_UNIT = 10_000
 
 
-def rings(
-    mentions: DataFrame, min_affinity: float = 0.05, min_dependence: float = 0.3, small: int = network.SMALL_DOCUMENT
-) -> DataFrame:
-    """Every mentioned entity's ``community``, named after its least member, with size and cohesion.
+@dataclass(frozen=True)
+class RingRule:
+    """Which components are divided, and when two groups within one belong together.
+
+    The affinity of two groups is the weight between them over the geometric mean of their total
+    weights; the division keeps an entity that is named with everyone from pulling rings together. A
+    group joins another if their link is heavier than chance would make it, and has ``min_affinity`` or
+    is ``min_dependence`` of the group's weight.
+    """
+
+    reviewable_size: int = 30
+    min_affinity: float = 0.05
+    min_dependence: float = 0.3
+
 
-    In each step every group joins the neighbouring group to which it has the highest affinity: the
-    weight between them over the geometric mean of their total weights (affinity clustering; Bateni
-    and others, 2017). The division keeps an entity that is named with everyone from pulling rings
-    together. A group stays as it is once no neighbour has ``min_affinity`` or takes
-    ``min_dependence`` of its weight. ``cohesion`` is the share of a community's weight that stays
-    inside it, and null for an entity without links.
+def rings(mentions: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
+    """Every mentioned entity's connected ``component`` and, within it, its ``community``.
+
+    Both are named after their least member. A component of reviewable size is one community. In a
+    larger one, step by step every group joins the neighbour to which it has the highest affinity
+    (affinity clustering; Bateni and others, 2017). ``cohesion`` is the share of a community's link
+    weight that stays inside it, and null for an entity without links.
     """
-    weight = F.round(F.col("share") * _WEIGHT_UNIT).cast("long").alias("weight")
-    links = _summed(network.links(mentions, small).select("node", "neighbour", weight))
-    steps = []
+    weight = F.sum(F.rint(F.col("share") * _WEIGHT_UNIT).cast("long")).alias("weight")
+    links = materialize(network.links(mentions).groupBy("node", "neighbour").agg(weight))
+    roots = graph.edge_components(links.select(F.col("node").alias("a"), F.col("neighbour").alias("b")))
+    nodes = _volumes(links).join(roots, "node")
+    components = nodes.groupBy("root").agg(F.count("*").alias("size"), F.sum("volume").alias("component_volume"))
+    placed = materialize(lookup_join(roots, components, ["root"]))
+
+    links = lookup_join(links, placed.select("node", "component_volume"), ["node"])
+    steps = [placed.where(F.col("size") <= rule.reviewable_size)]
     while True:
-        roots = graph.edge_components(_partners(links, min_affinity, min_dependence).toDF("a", "b"))
-        if roots.isEmpty():
-            break
-        steps.append(roots)
-        links = _summed(graph.relabel(graph.relabel(links, "node", roots), "neighbour", roots))
-
-    members = dated(mentions).select("entity").distinct().withColumn("node", network.entity_node("entity"))
-    for roots in steps:
-        members = graph.relabel(members, "node", roots)
-    members = materialize(members)
-    inside = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0))
-    cohesion = links.groupBy("node").agg((inside / F.sum("weight")).alias("cohesion"))
-    described = members.groupBy("node").agg(F.min("entity").alias("community"), F.count("*").alias("community_size"))
-    return lookup_join(members, described.join(cohesion, "node", "left"), ["node"]).drop("node")
+        links = _contract(links, steps[-1])
+        merges = graph.edge_components(_partners(links, rule))
+        if merges.isEmpty():
+            return _describe(mentions, roots, steps, links)
+        steps.append(merges)
 
 
-def _summed(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+def _volumes(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("weight").alias("volume"))
 
 
-def _partners(links: DataFrame, min_affinity: float, min_dependence: float) -> DataFrame:
-    volumes = links.groupBy("node").agg(F.sum("weight").cast("double").alias("volume"))
+def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = graph.relabel(graph.relabel(links, "node", merges), "neighbour", merges)
+    return materialize(merged.groupBy("node", "neighbour", "component_volume").agg(F.sum("weight").alias("weight")))
+
+
+def _partners(links: DataFrame, rule: RingRule) -> DataFrame:
+    """Edges ``(a, b)`` from each group to the one that it joins."""
+    volumes, weight = _volumes(links), F.col("weight")
     between = lookup_join(links.where(F.col("node") != F.col("neighbour")), volumes, ["node"])
     between = lookup_join(between, volumes.toDF("neighbour", "neighbour_volume"), ["neighbour"])
-    affinity = F.col("weight") / F.sqrt(F.col("volume") * F.col("neighbour_volume"))
-    close = between.where((affinity >= min_affinity) | (F.col("weight") / F.col("volume") >= min_dependence))
-    return close.groupBy("node").agg(F.max_by("neighbour", F.struct(affinity, "neighbour")).alias("partner"))
+    product = F.col("volume").cast("double") * F.col("neighbour_volume")
+    affinity = weight / F.sqrt(product)
+    is_close = (affinity >= rule.min_affinity) | (weight / F.col("volume") >= rule.min_dependence)
+    return (
+        between.where(is_close & (weight > product / F.col("component_volume")))
+        .groupBy(F.col("node").alias("a"))
+        .agg(F.max_by("neighbour", F.struct(affinity, "neighbour")).alias("b"))
+    )
+
+
+def _describe(mentions: DataFrame, roots: DataFrame, steps: list[DataFrame], links: DataFrame) -> DataFrame:
+    node = network.entity_node("entity")
+    members = graph.relabel(
+        dated(mentions).select("entity", node.alias("node"), node.alias("root")).distinct(), "root", roots
+    )
+    for merges in steps:
+        members = graph.relabel(members, "node", merges)
+    members = materialize(members)
+
+    def named(key: str, name: str) -> DataFrame:
+        return members.groupBy(key).agg(F.min("entity").alias(name), F.count("*").alias(f"{name}_size"))
+
+    inside = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0))
+    cohesion = links.groupBy("node").agg((inside / F.sum("weight")).alias("cohesion"))
+    described = lookup_join(members, named("root", "component"), ["root"])
+    described = lookup_join(described, named("node", "community"), ["node"])
+    return lookup_join(described, cohesion, ["node"], "left").drop("node", "root")

@@ -12,19 +12,19 @@ from watchglass.scratch import scratch_folder
 
 def sanction_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the three sanctions list formats as one table of typed, sanctioned entities."""
-    lines = table(spark, data_dir, "sanction_lines")
+    lines = table(spark, data_dir, "sanction_lines", spread=True)
     return dictionaries.load_sanction_lists(spark, lines, scratch_folder(spark)).rows
 
 
 def sanctions_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sanctioned entity per normalised name, with the line written for it to the dictionary."""
-    lines = table(spark, data_dir, "sanction_lines")
+    lines = table(spark, data_dir, "sanction_lines", spread=True)
     return dictionaries.build_sanctions_dictionary(spark, lines, scratch_folder(spark)).rows
 
 
 def sanction_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names on several sanctions lists, and whether the lists disagree on their type."""
-    return sanction_lists.overlap(sanction_lists.parse_lists(table(spark, data_dir, "sanction_lines")))
+    return sanction_lists.overlap(sanction_lists.parse_lists(table(spark, data_dir, "sanction_lines", spread=True)))
 
 
 def dictionary_file_load(spark: SparkSession, data_dir: str) -> DataFrame:

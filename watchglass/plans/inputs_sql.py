@@ -50,7 +50,8 @@ def real_day(text: str) -> str:
 
 
 def decimal(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN ({text})::DOUBLE END"
+    number, pattern = f"try_cast({text} AS DOUBLE)", r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({number}) THEN {number} END"
 
 
 def integer(text: str) -> str:

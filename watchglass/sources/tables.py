@@ -11,9 +11,10 @@ from watchglass.operators.skew import estimated_bytes
 from watchglass.schemas import TABLES
 from watchglass.scratch import materialize
 from watchglass.sinks.batches import current_version
+from watchglass.sinks.entity_tables import EntityTables
 
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
-SMALL_INPUT_PER_CORE = 64 * 2**20
+SMALL_INPUT_PER_CORE = 16 * 2**20
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -60,5 +61,7 @@ def copy_terms(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_listed_names(spark: SparkSession, path: str) -> DataFrame:
-    """The sanctioned names in the table of entity updates at ``path``."""
+    """The sanctioned names at ``path``: a table of entity updates, or the dimension job's folder."""
+    if files.exists(spark, f"{path}/checkpoints"):
+        return EntityTables(spark, path).read_names().select("name_lc")
     return listed_names(read_table(spark, path, "entity_updates"))

@@ -64,13 +64,13 @@ class ProgressLog(StreamingQueryListener):
         figures = self._pending.pop((query, progress.batchId), None)
         if figures is None:
             return
-        entry = {"query": query, "batch": progress.batchId}
-        figures = {"rows_scanned": progress.numInputRows, **figures}
+        entry, intake = {"query": query, "batch": progress.batchId}, {"rows_scanned": progress.numInputRows}
         if "watermark" in progress.eventTime:
             entry["watermark"] = progress.eventTime["watermark"]
-            figures["late_rows"] = self._late_rows(query, progress)
-        self.totals.update(figures)
-        text = json.dumps({**entry, **figures})
+            intake["late_rows"] = self._late_rows(query, progress)
+        # Queries of one job may read the same rows, so what they take in is not added up across them.
+        self.totals.update({**figures, **{f"{query}.{name}": count for name, count in intake.items()}})
+        text = json.dumps({**entry, **intake, **figures})
         log.info("%s", text)
         files.write_text(self._spark, f"{self._folder}/{query}/{progress.batchId:08d}.json", text)
 
