@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from watchglass.functions.times import epoch_ms
@@ -46,7 +47,7 @@ def frame(spark: SparkSession, table: str, rows: list[dict], first_id: int = 1)
         {schema.names[0]: number, "ingest_time": instant(max(row.get("timestamp_ms") or 0, T0)), "char_pos": 0, **row}
         for number, row in enumerate(rows, first_id)
     ]
-    return spark.createDataFrame([tuple(row.get(name) for name in schema.names) for row in filled], schema).coalesce(2)
+    return spark.createDataFrame(pa.Table.from_pylist(filled, to_arrow_schema(schema)), schema).coalesce(2)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -1,5 +1,8 @@
 """Every query that SQL can state, against that SQL run by DuckDB."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, data_dir
@@ -115,13 +118,24 @@ SIZE_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("query", REFERENCE_SQL)
-def test_query_matches_its_sql(spark, query):
+def compare(spark, query) -> None:
     folder = data_dir("sf0.01")
     assert_matches_sql(query(spark, folder), REFERENCE_SQL[query], folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[Callable, Future]:
+    """The selected comparisons, run a few at a time: on small tables one query leaves most cores idle."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(compare, spark, query) for query in (i.callspec.params["query"] for i in selected)}
+
+
+@pytest.mark.parametrize("query", REFERENCE_SQL)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
+
+
 @pytest.mark.parametrize("query", SIZE_DEPENDENT)
 def test_query_matches_its_sql_on_the_paths_for_large_data(spark, as_if_large, query):
-    folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), REFERENCE_SQL[query], folder)
+    compare(spark, query)

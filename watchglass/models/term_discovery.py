@@ -11,7 +11,7 @@ from watchglass.operators.skew import lookup_join
 from watchglass.scratch import materialize
 
 _WORD = r"\p{Lu}(?:[\p{L}\p{M}]++|'(?!s\b)(?=\p{L}))++"
-_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}]){_WORD}(?:\s++(?:of )?{_WORD})*+"
+_NAME = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}]){_WORD}(?:[\s\h]++(?:of )?{_WORD})*+"
 # Occurrences of unknown names that every context is assumed to have, so that rare ones count less.
 _PRIOR_OCCURRENCES = 2
 
@@ -72,7 +72,7 @@ def _names_in_context(texts: DataFrame) -> DataFrame:
         .where(F.size("gaps") > 1)
         .select(F.inline(occurrences))
         .where(F.col("name").isNotNull())
-        .withColumn("term", F.regexp_replace("name", r"\s+", " "))
+        .withColumn("term", F.regexp_replace("name", r"[\s\h]+", " "))
         .select("term", F.lower("term").alias("term_key"), F.posexplode(sides).alias("side", "context"))
     )
 
