@@ -108,6 +108,15 @@ def test_a_rerun_replaces_the_sanctions_dictionary(spark, tmp_path):
     assert rows_of(current.select("line_text")) == [("Listed|GENERIC|FCDO-0",)]
 
 
+def test_a_csv_dictionary_may_have_its_columns_anywhere(spark, tmp_path):
+    delivery = lines(spark, "dictionary_lines", {"a": ["type,n,name", 'PEP,7,"Roe, Jo"', "PEP,7"]}, layout="csv")
+    result = dictionaries.load_dictionary(
+        spark, delivery, str(tmp_path), term_column=2, type_column=0, frequency_column=1
+    )
+    assert rows_of(result.rows.select("term", "entity_type", "frequency")) == [("Roe, Jo", "PEP", 7)]
+    assert result.figures == {"loaded_lines": 1, "skipped_lines": 2, "terms": 1}
+
+
 def test_added_terms_are_appended_once(spark, tmp_path):
     dictionary, updates, out = (str(tmp_path / name) for name in ("terms", "updates", "out"))
     frame(spark, "watch_terms", [{"term": "Known", "entity_type": "PEP", "frequency": 5}]).write.parquet(dictionary)

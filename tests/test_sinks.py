@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from watchglass import scratch
+from watchglass import files, scratch
 from watchglass.operators.ordering import last_per_key
+from watchglass.session import side_by_side
 from watchglass.sinks.batches import BatchOutput
 from watchglass.sinks.keyed import KeyedTable
 
@@ -54,6 +55,16 @@ def test_keyed_table_through_snapshots_and_retries(spark, tmp_path):
     assert (table.snapshots.numbers(), table.changes.numbers()) == ([1, 3], [2, 3, 4])
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = scratch.scratch_folder(spark)
+    with scratch.scope(spark):
+        inside = [
+            scratch.scratch_folder(spark), *side_by_side(spark, {"a": lambda: scratch.scratch_folder(spark)}).values()
+        ]
+        assert all(files.exists(spark, path) for path in inside)
+    assert files.exists(spark, outside) and not any(files.exists(spark, path) for path in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings: dict) -> SimpleNamespace:
         return SimpleNamespace(

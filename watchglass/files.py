@@ -41,13 +41,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder that goes away when the application ends."""
-    path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Only for a folder that the caller has itself made during this run."""
     system, location = _locate(spark, path)
-    system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:

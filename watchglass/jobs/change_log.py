@@ -12,7 +12,7 @@ from watchglass.operators import changes
 from watchglass.session import side_by_side
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.dedup import drop_redeliveries
-from watchglass.streaming.runner import LIVE, REJECTED_MESSAGES, StreamJob, StreamSettings, cached
+from watchglass.streaming.runner import LIVE, REJECTED_MESSAGES, StreamJob, StreamSettings
 
 _CHANGE = "msg_id bigint, row_index int, table_name string, op string, ts_ms bigint, record_key string"
 _VALUES = "array<struct<field_name: string, field_value: string>>"
@@ -27,12 +27,12 @@ def ingest_changes(spark: SparkSession, change_log: str, out: str, settings: Str
         for name in changes.SOURCE_TABLES
     }
 
-    @cached
+    @job.rereading
     def route(batch: DataFrame, number: int) -> dict[str, int]:
-        rejected = quarantine.write(batch.where(F.col("reason") != changes.SCHEMA_CHANGE), number)
         rows = changes.changed_rows(batch)
         writes = {name: partial(tables[name].write, changes.table_changes(rows, name), number) for name in tables}
-        return {"rejected": rejected, **side_by_side(spark, writes)}
+        writes["rejected"] = partial(quarantine.write, batch.where(F.col("reason") != changes.SCHEMA_CHANGE), number)
+        return side_by_side(spark, writes)
 
     job.each_batch("changes", changes.read_envelopes(_each_once(job, change_log), objects_only=True), route)
     figures = job.run()
@@ -50,7 +50,7 @@ def replicate_table(
     replica = KeyedTable(spark, f"{out}/{table}", f"{_CHANGE}, {_fields(table)}", changes.merge_changes)
     quarantine = job.output(f"rejected_{table}", "msg_id bigint, payload string, reason string")
 
-    @cached
+    @job.rereading
     def merge(batch: DataFrame, number: int) -> dict[str, int]:
         rows = changes.changed_rows(batch.where(F.col("table_name") == table))
         unreadable = batch.where(~F.col("reason").isin(changes.SCHEMA_CHANGE, changes.FOREIGN))

@@ -46,10 +46,17 @@ def build_sanctions_dictionary(spark: SparkSession, sanction_lines: DataFrame, o
     return finished(merged.latest(), {**lists.figures, "unique_entries": unique}, lists.rejected)
 
 
-def load_dictionary(spark: SparkSession, dictionary_lines: DataFrame, out: str) -> JobResult:
+def load_dictionary(
+    spark: SparkSession,
+    dictionary_lines: DataFrame,
+    out: str,
+    term_column: int = 0,
+    type_column: int = 1,
+    frequency_column: int = 2,
+) -> JobResult:
     """Load dictionary files into one table of terms, later lines overwriting earlier ones."""
     tally, reason = Observation(), F.col("reason")
-    parsed = parse_dictionary_lines(dictionary_lines).observe(
+    parsed = parse_dictionary_lines(dictionary_lines, (term_column, type_column, frequency_column)).observe(
         tally, F.count_if(reason.isNull()).alias("loaded_lines"), F.count(reason).alias("skipped_lines")
     )
     table = BatchOutput(spark, f"{out}/dictionary", f"{_TERMS}, list_ref string, line_count bigint")

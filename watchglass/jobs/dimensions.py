@@ -17,7 +17,7 @@ from watchglass.session import side_by_side
 from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sources.tables import read_table
-from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
+from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 
 RELATIONS = """source_entity string, target_entity string, row_key string, relation_type string, strength double,
     occurrence_count bigint, first_seen_ms bigint, last_seen_ms bigint, contexts string"""
@@ -28,7 +28,7 @@ def update_entities(spark: SparkSession, entity_updates: str, out: str, settings
     job, tables = StreamJob(spark, out, settings), EntityTables(spark, out)
     quarantine = job.output("rejected_entities", f"{TABLES['entity_updates']}, dimension string, reason string")
 
-    @cached
+    @job.rereading
     def upsert(batch: DataFrame, number: int) -> dict[str, int]:
         routed = entities.route(batch)
         accepted = entities.dimension_rows(routed)
@@ -73,7 +73,7 @@ def update_relations(spark: SparkSession, mentions: str, out: str, settings: Str
     job = StreamJob(spark, out, settings)
     table = KeyedTable(spark, f"{out}/relations", RELATIONS, relations.merge_relations)
 
-    @cached
+    @job.rereading
     def upsert(extents: DataFrame, number: int) -> dict[str, int]:
         return {"relations": table.upsert(relations.daily_relations(extents), number)}
 

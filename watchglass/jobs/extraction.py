@@ -13,7 +13,7 @@ from watchglass.operators.summaries import daily_summaries
 from watchglass.sinks.topics import Producer
 from watchglass.sources.tables import copy_terms
 from watchglass.streaming.refresh import RefreshedDictionary
-from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
+from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 from watchglass.streaming.sliding import Closed, SlidingTallies
 
 WORD_MATCHES = "msg_id bigint, start_pos int, entity string, entry_id bigint, entity_type string"
@@ -72,7 +72,7 @@ def match_descriptions(
     current = RefreshedDictionary(job, dictionary, reload_minutes * MINUTE)
     matches = job.output("matches", WORD_MATCHES)
 
-    @cached
+    @job.rereading
     def match(batch: DataFrame, number: int) -> dict[str, int]:
         return {"matches": matches.write(current.match(batch, "description", number), number)}
 

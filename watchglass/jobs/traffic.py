@@ -15,7 +15,7 @@ from watchglass.operators.windows import tumbling
 from watchglass.schemas import TABLES
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.dedup import FirstArrivals
-from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings, cached
+from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 
 PROFILES = """msg_id bigint, company string, complaint_count bigint, average_severity double, first_seen_ms bigint,
     severity_sum double"""
@@ -78,7 +78,7 @@ def profile_companies(spark: SparkSession, complaints: str, out: str, settings:
         spark, f"{out}/company_profiles", PROFILES, lambda rows: last_per_key(rows, ["company"], ["complaint_count"])
     )
 
-    @cached
+    @job.rereading
     def update(batch: DataFrame, number: int) -> dict[str, int]:
         known = profiles.read(before=number, keys=batch.select("company").distinct())
         logged = updates.write(companies.running_profiles(batch, known), number)
@@ -109,7 +109,7 @@ def join_recent_payments(
     job, lookback_ms = StreamJob(spark, out, settings), lookback_hours * HOUR
     joined, recent = job.output("complaint_payments", COMPLAINT_PAYMENTS), job.output("state/payments", RECENT_PAYMENTS)
 
-    @cached
+    @job.rereading
     def match(batch: DataFrame, number: int) -> dict[str, int]:
         complete_ms = job.watermarks("complaint_payments", number)[1] - MINUTE
         complained = batch.where(F.col("msg_id").isNotNull()).select(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import bind
 from watchglass.functions.delimited import comma_fields
 from watchglass.functions.entity_types import GENERIC, SANCTIONED, type_code, type_description, type_name
 from watchglass.functions.names import names_and_aliases
-from watchglass.functions.text import trim, words
+from watchglass.functions.text import or_empty, trim, words
 from watchglass.functions.times import ceil_to
 from watchglass.operators.matching import MAX_PHRASE_WORDS, match_phrases
 from watchglass.operators.ordering import last_per_key, top_per_key
@@ -46,16 +49,18 @@ def term_versions(entries: DataFrame, reload_ms: int) -> DataFrame:
     return versions.select("term_key", "valid_from_ms", "valid_to_ms", "entry.*")
 
 
-def parse_dictionary_lines(lines: DataFrame) -> DataFrame:
+def parse_dictionary_lines(lines: DataFrame, csv_columns: Sequence[int] = (0, 1, 2)) -> DataFrame:
     """Read each line by its layout; ``reason`` says why a line gives no term.
 
     The layouts are ``term,type,frequency`` under a header, ``term|type|list_ref``, term and type
-    with a tab between them, and a word list whose lines start with the term.
+    with a tab between them, and a word list whose lines start with the term. ``csv_columns`` are
+    the places, from 0, of term, type and frequency in a CSV line.
     """
     layout, line = F.col("layout"), F.col("line_text")
     starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_line_id"))
+    chosen = bind(comma_fields(line), lambda found: F.array(*(F.get(found, place) for place in csv_columns)))
     fields = (
-        F.when(layout == "csv", comma_fields(line))
+        F.when(layout == "csv", chosen)
         .when(layout == "pipe", F.split(line, r"\|"))
         .when(layout == "tab", F.split(line, "\t"))
         .when(layout == "words", F.array(F.regexp_extract(line, r"\S+", 0), F.lit(GENERIC)))
@@ -64,8 +69,8 @@ def parse_dictionary_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("fields").isNull(), "unknown layout")
         .when((layout == "csv") & (F.col("line_id") == F.col("first_line_id")), "header")
-        .when(term == "", "no term")
-        .when(entity_type.isNull() | (entity_type == ""), "no type")
+        .when(or_empty(term) == "", "no term")
+        .when(or_empty(entity_type) == "", "no type")
     )
     return (
         lookup_join(lines, starts, ["file_name"])

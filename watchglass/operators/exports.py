@@ -19,6 +19,7 @@ from watchglass.operators.skew import lookup_join
 
 # The fields of a card export, by position.
 CARD_FIELDS = ("id", "card", "time", "category", "amount", "merchant", "lat", "long", "flag")
+_TRAILING_PIPES = r"\|(?<!\|\|)\|*+\z"
 
 
 def below_headers(lines: DataFrame) -> DataFrame:
@@ -86,7 +87,7 @@ def parse_card_payments(lines: DataFrame) -> DataFrame:
     masked = F.when(F.length(field["card"]) >= 4, F.concat(F.lit("XXXX-XXXX-XXXX-"), F.right(field["card"], F.lit(4))))
     found = (
         below_headers(lines)
-        .withColumn("fields", pinned(F.split(F.rtrim("line_text", F.lit("|")), r"\|")))
+        .withColumn("fields", pinned(F.split(F.regexp_replace("line_text", _TRAILING_PIPES, ""), r"\|")))
         .select(
             "line_id",
             "file_name",

@@ -43,16 +43,24 @@ def _passages(text: Column, margin: int) -> Column:
     def describe(parts: Column, lengths: Column) -> Column:
         return F.transform(
             parts,
-            lambda part, i: F.struct(
-                F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, b: a + b).alias("passage_pos"),
-                F.right(or_empty(F.get(parts, i - 1)), F.lit(margin)).alias("lead_in"),
-                part.alias("passage"),
-                F.left(or_empty(F.get(parts, i + 1)), F.lit(margin)).alias("lead_out"),
+            lambda part, i: _passage(
+                F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, b: a + b),
+                F.right(or_empty(F.get(parts, i - 1)), F.lit(margin)),
+                part,
+                F.left(or_empty(F.get(parts, i + 1)), F.lit(margin)),
             ),
         )
 
     cut = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{max(PASSAGE_LENGTH, margin)}}}\S*\s?"), 0)
-    return bind(cut, lambda parts: bind(F.transform(parts, F.char_length), lambda lengths: describe(parts, lengths)))
+    several = bind(cut, lambda parts: bind(F.transform(parts, F.char_length), lambda lengths: describe(parts, lengths)))
+    just_one = F.array(_passage(F.lit(0), F.lit(""), text, F.lit("")))
+    return F.when(F.octet_length(text) <= PASSAGE_LENGTH, just_one).otherwise(several)
+
+
+def _passage(position: Column, lead_in: Column, passage: Column, lead_out: Column) -> Column:
+    return F.struct(
+        position.alias("passage_pos"), lead_in.alias("lead_in"), passage.alias("passage"), lead_out.alias("lead_out")
+    )
 
 
 def _locate(found: DataFrame, margin: int) -> DataFrame:

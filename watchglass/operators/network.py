@@ -179,7 +179,7 @@ def sanction_distances(mentions: DataFrame, listed_names: DataFrame, small: int
         "node", F.struct(F.lit(0).alias("hops"), F.col("entity").alias("nearest_listed")).alias("label")
     )
     onward = F.struct((F.col("label.hops") + F.col("hops")).alias("hops"), "label.nearest_listed")
-    reached = graph.least_labels(links(mentions, small).drop("share"), seeds, onward)
+    reached = graph.least_labels(links(mentions, small).drop("share").distinct(), seeds, onward)
     return entities.join(reached, "node", "left").select("entity", "label.hops", "label.nearest_listed")
 
 

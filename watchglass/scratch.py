@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +17,8 @@ from watchglass.session import is_local
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -26,13 +33,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under the shared one, which lasts as long as the application."""
-    return files.make_temporary_folder(spark, shared_folder(spark), "watchglass")
+    """A new folder under the shared one. It lasts as long as its :func:`scope`, or the application."""
+    path = posixpath.join(shared_folder(spark), f"watchglass-{uuid.uuid4().hex}")
+    files.make_folder(spark, path)
+    made = _made_in_scope.get()
+    if made is None:
+        files.remove_at_exit(spark, path)
+    else:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that were made within the block when it ends."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            files.remove_folder(spark, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Store ``rows`` and read them back, which cuts their lineage and shows Spark their real size."""
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.mode("append").options(**files.NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -48,7 +49,10 @@ def partition_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, writes: Mapping[str, Callable[[], int]]) -> dict[str, int]:
     """Run independent writes at the same time, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(writes)) as pool:
-        started = {name: pool.submit(inheritable_thread_target(spark)(write)) for name, write in writes.items()}
+        started = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(write))
+            for name, write in writes.items()
+        }
     return {name: write.result() for name, write in started.items()}
 
 

@@ -35,7 +35,7 @@ class RefreshedDictionary:
             read_dictionary_entries(self._spark, path)
 
     def match(self, texts: DataFrame, text: str, batch: int) -> DataFrame:
-        """Word matches in a cached batch, each against the entry in force at its ``ingest_time``."""
+        """Word matches in a stored batch, each against the entry in force at its ``ingest_time``."""
         period = (texts.select(F.max(ingest_ms())).first()[0] or 0) // self._reload_ms
         if self._period is None or period > self._period:
             self._reload(batch)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from watchglass import files
+from watchglass import files, scratch
 from watchglass.functions.times import MINUTE, epoch_ms, floor_to
 from watchglass.operators.decoding import decode_json
 from watchglass.operators.windows import EVENT_TIME
@@ -42,7 +42,6 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_NO_FEWER_PARTITIONS = 2**24
 
 
 @dataclass(frozen=True)
@@ -73,21 +72,6 @@ LIVE = StreamSettings()
 REPLAY = StreamSettings(start=Start("earliest"), until="drained")
 
 
-def cached(handler: Handler) -> Handler:
-    """Decorates a handler that reads its batch more than once."""
-
-    def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
-        # Coalescing moves nothing here. It drops the batch's claim to be sorted, which can name
-        # columns that are gone and then breaks Spark's cache.
-        batch = batch.coalesce(_NO_FEWER_PARTITIONS).persist()
-        try:
-            return handler(batch, number)
-        finally:
-            batch.unpersist()
-
-    return handle
-
-
 class StreamJob:
     """Streaming queries that run, fail and restart together, and keep everything under ``out``."""
 
@@ -145,7 +129,8 @@ class StreamJob:
         """Add a query."""
 
         def handle(batch: DataFrame, number: int) -> None:
-            self._progress.note(name, number, handler(batch, number))
+            with scratch.scope(self.spark):
+                self._progress.note(name, number, handler(batch, number))
 
         writer = stream.writeStream.queryName(self._prefix + name).outputMode(mode).foreachBatch(handle)
         if self.settings.until == "stopped":
@@ -166,6 +151,14 @@ class StreamJob:
 
         self.each_batch(name, windows, handle)
 
+    def rereading(self, handler: Handler) -> Handler:
+        """Decorates a handler that reads its batch more than once.
+
+        The batch is stored first, so the stream's stateful operators run just once. Unlike a cached
+        batch it can then be joined to itself, has a known size and is planned adaptively.
+        """
+        return lambda batch, number: handler(scratch.materialize(batch, self.spark), number)
+
     def set_aside(self, name: str, stream: DataFrame, schema: str) -> None:
         """Add a query that stores and counts, under ``name``, the rows that have a ``reason``."""
         output = self.output(name, schema)

@@ -16,7 +16,7 @@ from watchglass.functions.times import ingest_ms
 from watchglass.operators.ordering import last_per_key
 from watchglass.operators.windows import EVENT_TIME, Sliding
 from watchglass.sinks.keyed import KeyedTable
-from watchglass.streaming.runner import END_OF_TIME, StreamJob, cached
+from watchglass.streaming.runner import END_OF_TIME, StreamJob
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class SlidingTallies:
             lambda rows: last_per_key(rows, ["entity"], ["closed_ms"]),
         )
 
-        @cached
+        @job.rereading
         def advance(spans: DataFrame, number: int) -> Mapping[str, int]:
             closed = Closed(self.add_up(_with_history(spans, history, number)), *job.watermarks(name, number))
             if closed.until_ms < END_OF_TIME:
