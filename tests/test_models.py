@@ -1,4 +1,4 @@
-"""The learned models, judged on data that they were not trained on."""
+"""The learned models, measured on data that they were not trained on."""
 
 import random
 

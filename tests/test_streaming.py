@@ -252,6 +252,12 @@ def test_a_job_does_not_start_without_its_dictionary(spark, tmp_path, out, job):
         job(spark, str(tmp_path), str(tmp_path / "absent"), out, DRAIN)
 
 
+@pytest.mark.parametrize("job", [alerting.watch_risk, alerting.watch_sanctioned])
+def test_a_job_does_not_start_without_its_listings(spark, deliver, tmp_path, out, job):
+    with pytest.raises(FileNotFoundError, match="no listings"):
+        job(spark, deliver("mentions"), str(tmp_path / "absent"), out, DRAIN)
+
+
 def test_a_redelivered_message_counts_once_across_runs(spark, deliver, out):
     # Payloads are made up, and the second is cut off on purpose.
     good = {"msg_id": 1, "topic": "financial-transactions", "payload": '{"amount": "1.5", "unknown": [1]}'}

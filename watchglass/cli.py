@@ -145,7 +145,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, bool):
         command.add_argument(flag, default=default, action=argparse.BooleanOptionalAction)
     else:
-        command.add_argument(flag, default=default, type=str if default is None else type(default), help="%(default)s")
+        kind = str if default is None else type(default)
+        command.add_argument(flag, default=default, type=kind, help="default: %(default)s")
 
 
 def _add_stream_options(group) -> None:

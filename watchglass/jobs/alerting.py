@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchglass import files
 from watchglass.jobs.result import JobResult, finished
 from watchglass.messages import ALERT_TOPIC, RISK_ALERT, SANCTION_ALERT, TRANSACTION_ALERT
 from watchglass.operators import alerts, risk
@@ -46,7 +49,10 @@ def watch_risk(
 def watch_risk_levels(
     spark: SparkSession, mentions: str, listings: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
-    """Record, as each day closes, the entities whose risk level has risen or fallen."""
+    """Record, as each day closes, the entities whose risk level has risen or fallen.
+
+    The sanctioned names are those listed when the run starts.
+    """
     job, model = StreamJob(spark, out, settings), risk.RiskModel()
     timed = job.in_event_time(dated(job.feed(mentions, "mentions")), model.window_ms)
     names = materialize(read_listed_names(spark, listings))
@@ -61,12 +67,12 @@ def watch_risk_levels(
 def watch_sanctioned(
     spark: SparkSession, mentions: str, listings: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
-    """Publish an alert with evidence for every mention of a sanctioned name."""
-    names, job = materialize(read_listed_names(spark, listings)), StreamJob(spark, out, settings)
+    """Publish an alert with evidence for every mention of a name that is sanctioned by then."""
+    current_names, job = _name_reader(spark, listings), StreamJob(spark, out, settings)
     producer = Producer(spark, f"{out}/{ALERT_TOPIC}", "sanctioned_entities", SANCTION_ALERT)
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
-        return {"alerts": producer.publish(alerts.for_listed_mentions(batch, names), number)}
+        return {"alerts": producer.publish(alerts.for_listed_mentions(batch, current_names()), number)}
 
     job.each_batch(producer.name, job.feed(mentions, "mentions"), publish)
     figures = job.run()
@@ -83,6 +89,13 @@ def watch_payments(spark: SparkSession, payments: str, out: str, settings: Strea
     return finished(producer.read(), figures)
 
 
+def _name_reader(spark: SparkSession, listings: str) -> Callable[[], DataFrame]:
+    """Reads the sanctioned names anew on every call, so that a running job sees new listings."""
+    if not files.exists(spark, listings):
+        raise FileNotFoundError(f"no listings at {listings}")
+    return lambda: read_listed_names(spark, listings)
+
+
 def _add_frequency_alerts(job: StreamJob, mentions: DataFrame, rule: AnomalyRule) -> Producer:
     producer = risk_alert_producer(job.spark, job.out, "frequency_anomalies")
 
@@ -100,11 +113,10 @@ def _add_frequency_alerts(job: StreamJob, mentions: DataFrame, rule: AnomalyRule
 
 def _add_high_risk_alerts(job: StreamJob, mentions: DataFrame, listings: str, model: risk.RiskModel) -> Producer:
     producer = risk_alert_producer(job.spark, job.out, "high_risk_entities")
+    current_names = _name_reader(job.spark, listings)
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
-        # Read anew, so that a day is scored against the listings known when it closes.
-        names = read_listed_names(job.spark, listings)
-        scores = risk.score_tallies(batch, names, model)
+        scores = risk.score_tallies(batch, current_names(), model)
         return {"high_risk_alerts": producer.publish(alerts.from_scores(scores), number)}
 
     days = risk.daily_tallies(job.in_event_time(mentions, model.window_ms), model)

@@ -37,10 +37,10 @@ class RiskRanker:
         return model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("estimate"))
 
     def quality(self, scored: DataFrame) -> dict[str, float | None]:
-        judged = scored.select(F.col("label").cast("double"), "estimate").dropna()
-        if judged.select("label").distinct().count() < 2:
+        labelled = scored.select(F.col("label").cast("double"), "estimate").dropna()
+        if labelled.select("label").distinct().count() < 2:
             return {"area_under_roc": None}
-        return {"area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="estimate").evaluate(judged)}
+        return {"area_under_roc": BinaryClassificationEvaluator(rawPredictionCol="estimate").evaluate(labelled)}
 
 
 @dataclass(frozen=True)

@@ -49,7 +49,7 @@ def rings(mentions: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
     links = lookup_join(links, placed.select("node", "component_volume"), ["node"])
     steps = [placed.where(F.col("size") <= rule.reviewable_size)]
     while True:
-        links = _contract(links, steps[-1])
+        links = _merge_links(links, steps[-1])
         merges = graph.edge_components(_partners(links, rule))
         if merges.isEmpty():
             return _describe(mentions, roots, steps, links)
@@ -60,7 +60,7 @@ def _volumes(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.sum("weight").alias("volume"))
 
 
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _merge_links(links: DataFrame, merges: DataFrame) -> DataFrame:
     merged = graph.relabel(graph.relabel(links, "node", merges), "neighbour", merges)
     return materialize(merged.groupBy("node", "neighbour", "component_volume").agg(F.sum("weight").alias("weight")))
 

@@ -14,6 +14,7 @@ MAX_EDITS = 2
 # The number of deletion variants grows with the square of a name's length; above this, segments
 # are long enough to be selective and take over.
 LONG_NAME = 64
+# Length of the openings by which probes are sieved before their whole names are compared.
 OPENING = 11
 
 

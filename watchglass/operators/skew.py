@@ -17,6 +17,7 @@ HOT_KEY_ROWS = "spark.watchglass.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5000
 # A stream's hot keys are not known in advance, so each of its keys is split this many ways.
 STREAM_SALTS = 32
+# Rows per side that a cell of a grid join aims at.
 GRID_CELL_ROWS = 256
 
 
