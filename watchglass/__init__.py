@@ -1,3 +1,10 @@
 """Financial-entity monitoring on Spark: mentions, risk scores, alerts and entity dimensions."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with its job, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

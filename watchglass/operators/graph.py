@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.operators.skew import fits_broadcast, lookup_join, salt_count, salted_join
-from watchglass.scratch import materialize, materialize_with
+from watchglass.operators.skew import fits_broadcast, lookup_join, salt_count, salted_join, stored_lookup_join
+from watchglass.scratch import materialize, materialize_with, release
 
 
 def components(members: DataFrame) -> DataFrame:
-    """``(node, root)`` for each linked node, the root being one node of its component. Nodes are text."""
+    """``(node, root)`` for each linked node, the root being one node of its component."""
+    members = members.select("node", "group").distinct()
     hubs = members.groupBy("group").agg(F.min("node").alias("hub"), F.max("node").alias("other"))
     stars = lookup_join(members, hubs.where(F.col("hub") != F.col("other")).drop("other"), ["group"])
     return edge_components(stars.select(F.col("node").alias("a"), F.col("hub").alias("b")))
@@ -36,24 +37,38 @@ def edge_components(edges: DataFrame) -> DataFrame:
     steps = []
     while remaining:
         steps.append(materialize(_leaders(edges, seed=len(steps))))
-        edges, remaining = _proper_edges(relabel(relabel(edges, "a", steps[-1]), "b", steps[-1]))
+        merged, remaining = _proper_edges(relabel(relabel(edges, "a", steps[-1]), "b", steps[-1]))
+        release(edges)
+        edges = merged
 
     roots = steps.pop() if steps else edges.toDF("node", "root")
     for leaders in reversed(steps):
-        roots = materialize(relabel(leaders, "root", roots))
+        resolved = materialize(relabel(leaders, "root", roots))
+        release(leaders, roots)
+        roots = resolved
     return roots
 
 
 def relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the node in ``column`` by its root, if ``roots`` gives it one."""
+    """Replace the node in ``column`` by its root, if the stored table ``roots`` gives it one."""
     moves = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     return (
-        lookup_join(rows, moves, [column], "left")
+        stored_lookup_join(rows, moves, [column], "left")
         .withColumn(column, F.coalesce("_root", column))
         .select(rows.columns)
     )
 
 
+def least_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size`` - 1, the least one that a task's edges ``a[i]``-``b[i]`` lead to."""
+    leader = np.arange(size)
+    while (leader[a] != leader[b]).any():
+        np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
+        while (leader[leader] != leader).any():
+            leader = leader[leader]
+    return leader
+
+
 def _proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return materialize_with(ends.distinct(), F.count("*"))
@@ -69,16 +84,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             draws[ends.indices] = np.concatenate([batch["a_draw"], batch["b_draw"]])
             by_draw = np.argsort(draws)
             a, b = np.split(np.argsort(by_draw)[ends.indices], 2)
-            leader = np.arange(len(draws))
-            while (leader[a] != leader[b]).any():
-                np.minimum.at(leader, np.maximum(leader[a], leader[b]), np.minimum(leader[a], leader[b]))
-                while (leader[leader] != leader).any():
-                    leader = leader[leader]
+            leader = least_reachable(a, b, len(draws))
             nodes = ends.dictionary.take(by_draw)
             yield pa.record_batch({"node": nodes, "root": nodes.take(leader), "draw": draws[by_draw][leader]})
 
     drawn = edges.withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
-    offers = drawn.mapInArrow(within_batches, "node string, root string, draw bigint")
+    node_type = edges.schema["a"].dataType.simpleString()
+    offers = drawn.mapInArrow(within_batches, f"node {node_type}, root {node_type}, draw bigint")
     return offers.groupBy("node").agg(F.min_by("root", "draw").alias("root"))
 
 

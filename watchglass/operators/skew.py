@@ -74,7 +74,11 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     The table is broadcast if its size allows; otherwise the facts' hot keys are salted.
     """
-    lookup = measured(lookup)
+    return stored_lookup_join(facts, measured(lookup), keys, how)
+
+
+def stored_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` with a table that is read straight from files, so that its size is known."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, salt_count(facts, keys), how)

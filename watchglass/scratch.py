@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +19,7 @@ from watchglass.session import is_local
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +64,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.mode("append").options(**files.NO_SUCCESS_MARKER).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the folders that :func:`materialize` made for these results, once nothing will read them."""
+    for rows in stored:
+        files.remove_folder(rows.sparkSession, _folder_of.pop(rows))
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
