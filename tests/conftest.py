@@ -2,11 +2,10 @@ from __future__ import annotations
 
 import pytest
 
+from tests.support import frame
 from watchglass.operators.skew import HOT_KEY_ROWS
 from watchglass.session import build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -50,3 +49,22 @@ def as_if_large(configure):
 def either_size(request):
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds one file of rows to a table's feed, with ids that keep rising, and returns the feed's path."""
+    delivered = []
+
+    def add(table: str, *rows: dict) -> str:
+        path = str(tmp_path / f"{table}.parquet")
+        frame(spark, table, list(rows), len(delivered) + 1).coalesce(1).write.mode("append").parquet(path)
+        delivered.extend(rows)
+        return path
+
+    return add
