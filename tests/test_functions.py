@@ -133,7 +133,12 @@ def test_location_fields_survive_any_text(spark):
     not_objects = [
         None, "", "null", "[{}]", '{"lat":1', '{"lat":1} x', '{"lat":1},{}', "{'lat':1}", '{"lat":1,}', "{}]"
     ]
+    # Made up to close the brackets that a parser might put around them.
+    not_objects += ['{"lat":1.5}],"x":[1', '{"lat":1}],"found":[{"lat":999}', '{"lat":1},{}],"x":[1', '{"lat":1}]}']
     cases = {
+        '{"lat":1.5,"town":"a","extra":{"k":1,"k":2},"long":2}': (True, 1.5, 2.0, 0, "a", None),
+        '{"lat":1.5,"other":{"k":1,"k":2},"damage":"x"}': (True, 1.5, 0.0, 0, None, None),
+        '{"lat":1.5,"extra":{"k":1,"k":2},}': (False, *nothing),
         '{"lat":1.5,"long":"-2","accuracy":"7","town":"Å","extra":"{\\"terminal\\":\\"T\\"}"}': (
             True, 1.5, -2.0, 7, "Å", "T"
         ),

@@ -6,6 +6,7 @@ else. Each ``as_*`` function gives null for a value of the wrong kind and never
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -14,20 +15,42 @@ from pyspark.sql import functions as F
 from watchglass.functions.arrays import bind
 from watchglass.functions.numbers import parse_decimal, parse_integer
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+# Field names that no sender can know, and so cannot forge.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_DAMAGE = f"damage_{secrets.token_hex(8)}"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 
 def json_object(text: Column | str, names: Iterable[str]) -> Column:
-    """A struct of the named top-level fields; null unless ``text`` is exactly one JSON object."""
-    fields = ", ".join(f"`{name}`: variant" for name in names)
-    # from_json stops after the first value; the wrapper makes it notice whatever follows.
-    wrapped = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"found array<struct<{fields}>>, closed boolean, damage string", _STRICT)
-    return bind(parsed, lambda p: F.when(p.closed & p.damage.isNull() & (F.size(p.found) == 1), F.get(p.found, 0)))
+    """A struct of the named top-level fields; null unless ``text`` is exactly one JSON object.
+
+    A value that no variant can hold, such as an object with a repeated key, reads as an empty object
+    and leaves the other fields alone.
+    """
+    names = list(names)
+
+    def alone(name: str) -> Column:
+        parsed = F.from_json(text, f"`{name}` variant, {_DAMAGE} string", _STRICT)
+        return bind(parsed, lambda p: F.when(p[_DAMAGE].isNull(), p[name]).otherwise(F.parse_json(F.lit("{}"))))
+
+    one_by_one = F.when(_whole_object(text, []).isNotNull(), F.struct(*(alone(name).alias(name) for name in names)))
+    return F.coalesce(bind(_whole_object(text, names), lambda whole: whole.dropFields(_SEAL)), one_by_one)
+
+
+def _whole_object(text: Column | str, names: list[str]) -> Column:
+    """from_json ignores what follows the first value, so the text is parsed as the first of a list of two.
+
+    The seal comes out as that list's second element only if the text is exactly one complete value.
+    """
+    fields = ", ".join([*(f"`{name}`: variant" for name in names), f"{_SEAL}: boolean"])
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(wrapped, f"{_SEAL} array<struct<{fields}>>, {_DAMAGE} string", _STRICT)
+
+    def first_of_two(p: Column) -> Column:
+        is_sealed = p[_DAMAGE].isNull() & F.get(p[_SEAL], 1)[_SEAL]
+        return F.when(is_sealed, F.get(p[_SEAL], 0))
+
+    return bind(parsed, first_of_two)
 
 
 def is_given(value: Column) -> Column:
