@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import T0, data_dir, frame, rows_of
 from watchglass.functions.times import DAY, HOUR
 from watchglass.jobs import training
+from watchglass.models.classifiers import CATEGORY
 from watchglass.models.outliers import rank_outliers
 from watchglass.models.term_discovery import propose_terms
 from watchglass.operators.matching import match_phrases
@@ -57,6 +58,15 @@ def test_models_score_every_row_when_training_lacks_classes(spark, tmp_path, pas
         assert rows_of(result.rows.select("estimate")) == [(expected,)]
 
 
+def test_a_rare_word_among_very_many_still_decides_the_category(spark):
+    common = spark.range(700).selectExpr("transform(sequence(0, 99), n -> concat('w', id * 100 + n)) AS words")
+    examples = common.withColumn("label", F.explode(F.lit(["a", "b"]))).union(
+        spark.createDataFrame([(["decisive"], "b"), (["other"], "a")], "words array<string>, label string")
+    )
+    unseen = spark.createDataFrame([(["decisive"],)], "words array<string>")
+    assert CATEGORY.predict(CATEGORY.fit(examples.coalesce(2)), unseen).first().estimate == "b"
+
+
 def test_discovery_finds_terms_that_were_hidden_from_it(spark):
     folder = data_dir("sf0.01")
     narratives = inputs.table(spark, folder, "complaints").select("complaint_text")

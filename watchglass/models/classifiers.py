@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, StringIndexer
+from pyspark.ml.feature import FeatureHasher, HashingTF, StringIndexer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,18 +45,23 @@ class RiskRanker:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Multinomial naive Bayes from an array of ``words`` to a text ``label``."""
+    """Multinomial naive Bayes from an array of ``words`` to a text ``label``.
 
-    vocabulary_size: int = 2**16
+    Words are hashed, so every one of them counts and no vocabulary is collected.
+    """
+
+    hashed_width: int = 2**18
     smoothing: float = 1.0
 
     def fit(self, examples: DataFrame) -> PipelineModel:
-        stages = [
-            StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=self.vocabulary_size),
-            NaiveBayes(labelCol="target", smoothing=self.smoothing),
-        ]
-        return Pipeline(stages=stages).fit(examples)
+        indexer = StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc")
+        hasher = HashingTF(inputCol="words", outputCol="hashed", numFeatures=self.hashed_width)
+        # Smoothing the slots that no word uses would favour the labels with the most text. Beside one
+        # empty text, those are exactly the slots that do not vary.
+        texts = examples.select("words").union(examples.sparkSession.sql("SELECT array()"))
+        used = VarianceThresholdSelector(featuresCol="hashed", outputCol="features").fit(hasher.transform(texts))
+        bayes = NaiveBayes(labelCol="target", smoothing=self.smoothing)
+        return Pipeline(stages=[indexer, hasher, used, bayes]).fit(examples)
 
     def predict(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
         """Add ``estimate``, the likeliest label; null without a model."""
@@ -103,7 +108,7 @@ def dispute_examples(complaints: DataFrame) -> DataFrame:
 def category_examples(complaints: DataFrame) -> DataFrame:
     """The complaints that have a narrative as examples, described by its words."""
     told = complaints.where(F.col("complaint_text").rlike(r"\S"))
-    # All numbers are one word; so is nothing at all, which keeps the vocabulary from being empty.
+    # All numbers are one word; so is nothing at all, which leaves every text a feature.
     found = words(F.regexp_replace("complaint_text", r"\d+", "0"))
     return told.select(*_identified(F.col("issue_category")), or_single(found, F.lit("")).alias("words"))
 
