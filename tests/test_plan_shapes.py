@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import data_dir, physical_plan
+from watchglass.operators.matching import match_phrases, match_words
 from watchglass.plans import dictionary, extraction, risk, screening
 
 
@@ -41,3 +42,14 @@ def test_daily_top_ten_are_trimmed_before_the_shuffle(spark):
     assert re.search(
         r"row_number\(\), 10, Partial", physical_plan(risk.daily_top_risk_entities(spark, data_dir("sf0.001")))
     )
+
+
+@pytest.mark.parametrize("match", [match_words, match_phrases])
+def test_with_a_large_dictionary_only_candidate_words_cross_a_shuffle(spark, as_if_large, match):
+    texts = spark.range(2000).selectExpr("id", "concat('plain', id, ' word', id % 100, ' filler') AS text")
+    terms = spark.range(0, 50_000, 50).selectExpr("concat('word', id) AS term_key")
+    found = match(texts, "text", terms)
+    # The shuffled join reads nothing but the stored terms and the stored candidates.
+    assert "Range" not in physical_plan(found)
+    assert spark.read.schema("term_key string").parquet(*found.inputFiles()).count() == 1000 + 40
+    assert found.count() == 40

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from watchglass.functions.arrays import bind, pinned
 from watchglass.functions.text import excerpt, or_empty, strip_punctuation, words
-from watchglass.operators.skew import fits_broadcast, lookup_join, measured
+from watchglass.operators.skew import bloom_filtered, fits_broadcast, lookup_join, measured, stored_lookup_join
+from watchglass.scratch import materialize
 
 PASSAGE_LENGTH = 400
 MAX_PHRASE_WORDS = 3
@@ -33,8 +34,12 @@ def match_words(texts: DataFrame, text: str, terms: DataFrame, margin: int = 0)
     terms = measured(terms)
     if fits_broadcast(terms):
         return _locate(lookup_join(found, terms, ["term_key"]), margin).drop("term_key")
-    # Words have to be shuffled, so each sheds its passage first.
-    return lookup_join(_locate(found, margin), terms, ["term_key"]).drop("term_key")
+    return _join_candidates(_locate(bloom_filtered(found, terms, "term_key"), margin), terms).drop("term_key")
+
+
+def _join_candidates(candidates: DataFrame, terms: DataFrame) -> DataFrame:
+    """Shuffle what has passed a Bloom filter. It is stored, so that looking for hot terms reads no text again."""
+    return stored_lookup_join(candidates if candidates.isStreaming else materialize(candidates), terms, ["term_key"])
 
 
 def _passages(text: Column, margin: int) -> Column:
@@ -93,12 +98,17 @@ def match_phrases(texts: DataFrame, text: str, terms: DataFrame, max_words: int
         .withColumns(following)
         .drop("words")
     )
-    # Few words start a term, and only for those are the longer runs put together.
-    first_words = terms.select(F.substring_index("term_key", " ", 1).alias("word")).distinct()
     runs = accumulate(following, lambda run, word: F.concat(run, F.lit(" "), word), initial=F.col("word"))
-    candidates = (
-        lookup_join(places, first_words, ["word"], "left_semi")
-        .select(*kept, F.posexplode(F.array(*runs)))
-        .select(*kept, F.col("col").alias("term_key"), (F.col("pos") + 1).alias("word_count"))
-    )
-    return lookup_join(candidates, terms, ["term_key"]).distinct()
+
+    def phrases(starts: DataFrame) -> DataFrame:
+        listed = starts.select(*kept, F.posexplode(F.array(*runs)))
+        return listed.select(*kept, F.col("col").alias("term_key"), (F.col("pos") + 1).alias("word_count"))
+
+    # Few words start a term, and only for those are the longer runs put together.
+    terms = measured(terms)
+    first_words = terms.select(F.substring_index("term_key", " ", 1).alias("word"))
+    if fits_broadcast(terms):
+        candidates = phrases(places.join(F.broadcast(first_words), "word", "left_semi"))
+        return lookup_join(candidates, terms, ["term_key"]).distinct()
+    candidates = bloom_filtered(phrases(bloom_filtered(places, first_words, "word")), terms, "term_key")
+    return _join_candidates(candidates, terms).distinct()

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from watchglass.functions.times import DAY, floor_to
 from watchglass.operators.mentions import dated
 from watchglass.operators.ordering import last_per_key, ordered, row_count
-from watchglass.operators.skew import grid_join, lookup_join
+from watchglass.operators.skew import grid_join, lookup_join, shuffle_width
 from watchglass.operators.windows import tumbling
 from watchglass.scratch import materialize, materialize_with
-from watchglass.session import partition_count
 
 RELATION_TYPE = "CO_OCCURRENCE"
 DOCUMENT = ["source_id", "window_start_ms"]
@@ -128,7 +127,7 @@ def _side(rows: DataFrame, role: str, keys: list[str], columns: list[str]) -> Da
 def _within_tiles(tiled: DataFrame, columns: list[str]) -> DataFrame:
     tile = [*DOCUMENT, "tile"]
     # The width is fixed, as Spark would choose it by the join's input and not by its far larger output.
-    tiled = tiled.repartition(partition_count(tiled.sparkSession), *tile)
+    tiled = tiled.repartition(shuffle_width(tiled), *tile)
     sources, targets = (_side(tiled, role, tile, [*columns, "place"]) for role in ("source", "target"))
     pairs = sources.join(targets.hint("merge"), tile)
     return pairs.where(F.col("source_place") < F.col("target_place")).drop("tile", "source_place", "target_place")

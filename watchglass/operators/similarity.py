@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.functions.arrays import pinned
-from watchglass.operators.skew import fits_broadcast
+from watchglass.operators.skew import fits_broadcast, salt_count, salted_join
 from watchglass.scratch import materialize
 from watchglass.session import partition_count
 
@@ -38,7 +38,10 @@ def close_names(probes: DataFrame, probe: str, targets: DataFrame, target: str)
 def _by_signature(signed: DataFrame, index: DataFrame) -> DataFrame:
     index = materialize(index)
     # Named outright, because Spark underestimates the exploded probes and might broadcast those.
-    return signed.join(index.hint("broadcast" if fits_broadcast(index) else "merge"), "signature").drop("signature")
+    if fits_broadcast(index):
+        return signed.join(F.broadcast(index), "signature").drop("signature")
+    # Names with a common opening share their signatures, so the hot ones are split.
+    return salted_join(signed.hint("merge"), index, ["signature"], salt_count(signed, ["signature"])).drop("signature")
 
 
 def _opening_variants(rows: DataFrame, name: str) -> DataFrame:

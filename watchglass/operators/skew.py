@@ -19,6 +19,9 @@ DEFAULT_HOT_KEY_ROWS = 5000
 STREAM_SALTS = 32
 # Rows per side that a cell of a grid join aims at.
 GRID_CELL_ROWS = 256
+# A Bloom filter has at most this many 64-bit blocks. With ten million keys it passes one stranger in 20.
+BLOOM_BLOCKS = 2**20
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,6 +34,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or more if the files behind ``rows`` call for it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    relations = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    input_bytes = sum(leaf.relation().sizeInBytes() for leaf in relations)
+    return max(partition_count(rows.sparkSession), input_bytes // INPUT_BYTES_PER_PARTITION)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Rows that may be too large to broadcast are stored, so that their real size decides."""
     return rows if fits_broadcast(rows) else materialize(rows)
@@ -84,6 +95,19 @@ def stored_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str],
     return salted_join(facts, lookup, keys, salt_count(facts, keys), how)
 
 
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, drop most rows whose ``key`` is not in ``wanted``, and none whose key is.
+
+    The Bloom filter is a table of blocks in which each key sets three bits. It is broadcast, as its size
+    is bounded however large ``wanted`` is. Works on streams.
+    """
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{key}`) >> {shift} & 63))" for shift in (40, 46, 52)))
+    block = F.xxhash64(key).bitwiseAND(BLOOM_BLOCKS - 1)
+    blocks = materialize(wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
+    is_set = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(blocks), is_set, "left_semi")
+
+
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Inner join of sides that can both be large for one key.
 

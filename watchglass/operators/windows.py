@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.functions.times import DAY, floor_to
-from watchglass.session import partition_count
+from watchglass.operators.skew import shuffle_width
 
 # The column that carries a stream's watermark.
 EVENT_TIME = "event_time"
@@ -57,7 +57,7 @@ class Sliding:
         sign = F.col("sign")
         steps = (
             # This one shuffle serves all later work per key. It keeps its width, as spans fan out.
-            spans.repartition(partition_count(spans.sparkSession), key)
+            spans.repartition(shuffle_width(spans), key)
             .withColumn("sign", F.explode(F.lit([1, -1])))
             .withColumn("at", F.when(sign > 0, F.col("first_end_ms")).otherwise(F.col("last_end_ms") + self.slide_ms))
         )
