@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import T0, assert_same_rows, frame, rows_of
+from watchglass import files, scratch
 from watchglass.functions.times import DAY
 from watchglass.operators import communities, graph, network, relations
 
@@ -142,3 +144,35 @@ def test_communities_recover_rings_that_a_common_entity_connects(spark):
     assert (found["ring0-0"].component, found["ring0-0"].component_size) == ("bank", 55)
     assert found["path3"] == ("path3", "path0", 9, "path0", 9, 1.0)
     assert found["loner"] == ("loner", "loner", 1, "loner", 1, None)
+
+
+def named_together(spark, documents: list[list[str]]):
+    made = [{"entity": e, "source_id": str(n), "timestamp_ms": T0} for n, named in enumerate(documents) for e in named]
+    return frame(spark, "mentions", made)
+
+
+def test_documents_of_every_size_give_each_entity_one_unit_of_weight(spark):
+    sizes = (2, 7, 32, 33, 200)
+    mentions = named_together(spark, [[f"{size}-{member}" for member in range(size)] for size in sizes])
+    totals = communities.weighted_links(mentions, reach=30).groupBy("node").agg(F.count("*"), F.sum("weight"))
+    found = Counter((int(node.split("-")[0]), others, round(weight, -3)) for node, others, weight in rows_of(totals))
+    assert found == {(size, min(size - 1, 60), 100_000): size for size in sizes}
+
+
+def test_no_ring_outgrows_the_reviewable_size(spark):
+    documents = [["hub", f"spoke{number}"] for number in range(12)] + [[f"crowd{number}" for number in range(14)]]
+    found = communities.rings(named_together(spark, documents), communities.RingRule(reviewable_size=8)).collect()
+    sizes = Counter(row.community for row in found)
+    assert len(found) == 27 and all(row.community_size == sizes[row.community] <= 8 for row in found)
+    assert sizes["hub"] == 8 and sum(name.startswith("crowd") for name in sizes) <= 3
+
+
+def test_a_long_chain_is_followed_to_its_end_and_leaves_few_folders(spark, as_if_large):
+    def folders() -> int:
+        return len(files.child_names(spark, scratch.shared_folder(spark)))
+
+    before, length = folders(), 2 * graph.STEPS_PER_MERGE + 2
+    edges = spark.range(length, numPartitions=1).selectExpr("id AS node", "id + 1 AS neighbour")
+    labels = graph.least_labels(edges, spark.range(1).selectExpr("id AS node", "0 AS label"), F.col("label") + 1)
+    assert_same_rows(labels, [(node, node) for node in range(length + 1)])
+    assert folders() - before <= graph.STEPS_PER_MERGE

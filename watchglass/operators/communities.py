@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.operators import graph, network
 from watchglass.operators.mentions import dated
+from watchglass.operators.ordering import ordered, row_count, top_per_key
 from watchglass.operators.skew import lookup_join
-from watchglass.scratch import materialize
+from watchglass.scratch import materialize, materialize_with, release
 
 # Link weights are whole multiples of one part in this many, so their sums do not depend on order.
-_WEIGHT_UNIT = 10_000
+_WEIGHT_UNIT = 100_000
 
 
 @dataclass(frozen=True)
 class RingRule:
-    """Which components are divided, and when two groups within one belong together.
+    """How many entities a ring may have, and when two groups belong together.
 
     The affinity of two groups is the weight between them over the geometric mean of their total
     weights; the division keeps an entity that is named with everyone from pulling rings together. A
@@ -34,57 +35,104 @@ class RingRule:
 def rings(mentions: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
     """Every mentioned entity's connected ``component`` and, within it, its ``community``.
 
-    Both are named after their least member. A component of reviewable size is one community. In a
-    larger one, step by step every group joins the neighbour to which it has the highest affinity
-    (affinity clustering; Bateni and others, 2017). ``cohesion`` is the share of a community's link
-    weight that stays inside it, and null for an entity without links.
+    Both are named after their least member, and no community exceeds the reviewable size. A component
+    within that size is one community. In a larger one, step by step every group joins the neighbour
+    with room for it to which it has the highest affinity (affinity clustering; Bateni and others, 2017).
+    ``cohesion`` is the share of a community's link weight that stays inside it, null without links.
     """
-    weight = F.sum(F.rint(F.col("share") * _WEIGHT_UNIT).cast("long")).alias("weight")
-    links = materialize(network.links(mentions).groupBy("node", "neighbour").agg(weight))
-    roots = graph.edge_components(links.select(F.col("node").alias("a"), F.col("neighbour").alias("b")))
-    nodes = _volumes(links).join(roots, "node")
+    pairs = materialize(weighted_links(mentions, rule.reviewable_size))
+    roots = graph.edge_components(pairs.select(F.col("node").alias("a"), F.col("neighbour").alias("b")))
+    nodes = pairs.groupBy("node").agg(F.sum("weight").alias("volume")).join(roots, "node")
     components = nodes.groupBy("root").agg(F.count("*").alias("size"), F.sum("volume").alias("component_volume"))
     placed = materialize(lookup_join(roots, components, ["root"]))
 
-    links = lookup_join(links, placed.select("node", "component_volume"), ["node"])
+    # A group's link to itself carries its number of entities.
+    selves = placed.selectExpr("node", "node AS neighbour", "component_volume", "0L AS weight", "1L AS size")
+    between = lookup_join(pairs, placed.select("node", "component_volume"), ["node"]).withColumn("size", F.lit(0))
     steps = [placed.where(F.col("size") <= rule.reviewable_size)]
+    links = _merge_links(between.unionByName(selves), steps[-1])
+    release(pairs)
     while True:
-        links = _merge_links(links, steps[-1])
-        merges = graph.edge_components(_partners(links, rule))
-        if merges.isEmpty():
+        partners, wishes = materialize_with(_partners(links, rule), F.count("*"))
+        if not wishes:
             return _describe(mentions, roots, steps, links)
-        steps.append(merges)
+        steps.append(_merges(partners, rule.reviewable_size))
+        merged = _merge_links(links, steps[-1])
+        release(partners, links)
+        links = merged
 
 
-def _volumes(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.sum("weight").alias("volume"))
+def weighted_links(mentions: DataFrame, reach: int) -> DataFrame:
+    """``(node, neighbour, weight)`` in both directions; a document gives each of its entities one unit.
+
+    One rule serves documents of every size: the entities stand in a circle, in the same order in all
+    documents, and each shares its unit evenly among up to ``reach`` on either side. That links all
+    pairs of a document of up to ``2 * reach + 1`` entities, and keeps any larger one connected at a
+    cost in proportion to its size.
+    """
+    members = materialize(network.shared_documents(mentions).withColumn("draw", F.xxhash64("node")))
+    seated = materialize(ordered(members, ["group"], ["draw", "node"]).before(seat=row_count()).rows())
+    release(members)
+    steps = F.least(F.col("size") - 1, F.lit(reach))
+    onward = seated.withColumn("step", F.explode(F.sequence(F.lit(1), steps))).select(
+        "group",
+        ((F.col("seat") + F.col("step")) % F.col("size")).alias("seat"),
+        F.col("node").alias("neighbour"),
+        F.rint(_WEIGHT_UNIT / (2 * steps)).cast("long").alias("weight"),
+    )
+    both_ways = F.expr("array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour))")
+    # Named outright, because Spark underestimates the exploded side and might broadcast it.
+    linked = onward.hint("merge").join(seated.select("group", "seat", "node"), ["group", "seat"])
+    directed = linked.select(F.inline(both_ways), "weight")
+    return directed.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
 
 
 def _merge_links(links: DataFrame, merges: DataFrame) -> DataFrame:
     merged = graph.relabel(graph.relabel(links, "node", merges), "neighbour", merges)
-    return materialize(merged.groupBy("node", "neighbour", "component_volume").agg(F.sum("weight").alias("weight")))
+    sums = (F.sum(name).alias(name) for name in ("weight", "size"))
+    return materialize(merged.groupBy("node", "neighbour", "component_volume").agg(*sums))
 
 
 def _partners(links: DataFrame, rule: RingRule) -> DataFrame:
-    """Edges ``(a, b)`` from each group to the one that it joins."""
-    volumes, weight = _volumes(links), F.col("weight")
-    between = lookup_join(links.where(F.col("node") != F.col("neighbour")), volumes, ["node"])
-    between = lookup_join(between, volumes.toDF("neighbour", "neighbour_volume"), ["neighbour"])
-    product = F.col("volume").cast("double") * F.col("neighbour_volume")
+    """Edges ``(a, b, affinity, size, neighbour_size)`` from each group to the one that it wishes to join."""
+    groups = links.groupBy("node").agg(F.sum("weight").alias("volume"), F.sum("size").alias("size"))
+    between = lookup_join(links.where(F.col("node") != F.col("neighbour")).drop("size"), groups, ["node"])
+    between = lookup_join(between, groups.toDF("neighbour", "neighbour_volume", "neighbour_size"), ["neighbour"])
+    weight, product = F.col("weight"), F.col("volume").cast("double") * F.col("neighbour_volume")
     affinity = weight / F.sqrt(product)
     is_close = (affinity >= rule.min_affinity) | (weight / F.col("volume") >= rule.min_dependence)
+    has_room = F.col("size") + F.col("neighbour_size") <= rule.reviewable_size
+    wish = F.struct(affinity.alias("affinity"), F.col("neighbour").alias("b"), "size", "neighbour_size")
     return (
-        between.where(is_close & (weight > product / F.col("component_volume")))
+        between.where(is_close & has_room & (weight > product / F.col("component_volume")))
         .groupBy(F.col("node").alias("a"))
-        .agg(F.max_by("neighbour", F.struct(affinity, "neighbour")).alias("b"))
+        .agg(F.max(wish).alias("wish"))
+        .select("a", "wish.*")
     )
 
 
+def _merges(partners: DataFrame, limit: int) -> DataFrame:
+    """Grant all wishes that together stay within ``limit``, as stored ``(node, root)``.
+
+    Where they would exceed it, only the groups that nobody wishes to join move, the closest first
+    and for as long as there is room. The others choose again in the next step.
+    """
+    trees = graph.edge_components(partners)
+    wishes = graph.relabel(partners.withColumn("root", F.col("a")), "root", trees)
+    wishes = lookup_join(wishes, wishes.groupBy("root").agg(F.sum("size").alias("total")), ["root"])
+    crowded = wishes.where(F.col("total") > limit)
+    leaves = crowded.join(partners.select(F.col("b").alias("a")).distinct(), "a", "left_anti")
+    queued = top_per_key(leaves, ["b"], [F.desc("affinity"), "a"], limit)
+    filled = F.col("neighbour_size") + F.sum("size").over(Window.partitionBy("b").orderBy("rank_no"))
+    admitted = queued.withColumn("filled", filled).where(F.col("filled") <= limit).select("a", "b")
+    merges = materialize(wishes.where(F.col("total") <= limit).select("a", "root").union(admitted).toDF("node", "root"))
+    release(trees)
+    return merges
+
+
 def _describe(mentions: DataFrame, roots: DataFrame, steps: list[DataFrame], links: DataFrame) -> DataFrame:
-    node = network.entity_node("entity")
-    members = graph.relabel(
-        dated(mentions).select("entity", node.alias("node"), node.alias("root")).distinct(), "root", roots
-    )
+    entities = dated(mentions).selectExpr("entity", "entity AS node", "entity AS root").distinct()
+    members = graph.relabel(entities, "root", roots)
     for merges in steps:
         members = graph.relabel(members, "node", merges)
     members = materialize(members)

@@ -2,12 +2,13 @@
 
 Graphs arrive as memberships, rows of ``(node, group)`` in which all nodes of a group are linked, so
 a group of any size costs one row per member. Every loop runs until it has converged and stores each
-step's result in the shared folder.
+step's result in the shared folder until no later step reads it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 from watchglass.operators.skew import fits_broadcast, lookup_join, salt_count, salted_join, stored_lookup_join
 from watchglass.scratch import materialize, materialize_with, release
 
+# The labels of this many steps are merged, so that a long search reads few folders.
+STEPS_PER_MERGE = 8
+
 
 def components(members: DataFrame) -> DataFrame:
     """``(node, root)`` for each linked node, the root being one node of its component."""
@@ -99,34 +103,39 @@ def least_labels(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame
 
     ``seeds`` are the starting labels. Along an edge ``(node, neighbour, ...)`` a node passes on
     ``offer``, an expression of its ``label`` and the edge's columns; null passes nothing. Only nodes
-    whose label has just improved make offers.
+    whose label has just improved make offers, and a step stores only those.
     """
     edges = materialize(edges)
     salts = salt_count(edges, ["node"])
-    # With large edges, storing each step pays: Spark then sees when the changed nodes are few enough
-    # to broadcast. With small edges it is mostly overhead.
-    steps_per_store = 3 if fits_broadcast(edges) else 1
-
-    def step(best: DataFrame) -> DataFrame:
-        offers = salted_join(edges, best.where("is_new"), ["node"], salts).select("neighbour", offer, "is_new")
-        # False sorts first, so an offer that only equals the known label is not new.
-        candidates = (
-            best.withColumn("is_new", F.lit(False))
-            .union(offers)
-            .where("node IS NOT NULL AND label IS NOT NULL")
-        )
-        return (
-            candidates.groupBy("node")
-            .agg(F.min(F.struct("label", "is_new")).alias("least"))
-            .select("node", "least.*")
-        )
 
-    best, improved = materialize_with(seeds.select("node", "label", F.lit(True).alias("is_new")), F.count("*"))
+    def least(labels: DataFrame) -> DataFrame:
+        return labels.toDF("node", "label").dropna().groupBy("node").agg(F.min("label").alias("label"))
+
+    newest, improved = materialize_with(seeds.select("node", "label"), F.count("*"))
+    steps = [newest]
     while improved:
-        for _ in range(steps_per_store):
-            best = step(best)
-        best, improved = materialize_with(best, F.count_if("is_new"))
-    return best.drop("is_new")
+        offers = least(salted_join(edges, newest, ["node"], salts).select("neighbour", offer))
+        newest, improved = _improvements(offers, reduce(DataFrame.union, steps))
+        if len(steps) == STEPS_PER_MERGE:
+            merged = materialize(least(reduce(DataFrame.union, steps)))
+            release(*steps)
+            steps = [merged]
+        steps.append(newest)
+    release(edges)
+    return least(reduce(DataFrame.union, steps))
+
+
+def _improvements(offers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count the offers that beat every known label of their node."""
+    temporary = []
+    if not fits_broadcast(known):
+        # Stored offers show their size. If they are few, the known labels are scanned but not shuffled.
+        offers = materialize(offers)
+        known, temporary = known.join(offers.select("node"), "node", "left_semi"), [offers]
+    is_no_worse = (F.col("node") == F.col("known_node")) & (F.col("known_label") <= F.col("label"))
+    stored = materialize_with(offers.join(known.toDF("known_node", "known_label"), is_no_worse, "anti"), F.count("*"))
+    release(*temporary)
+    return stored
 
 
 def blend_with_neighbours(members: DataFrame, bases: DataFrame, share: float, tolerance: float) -> DataFrame:
@@ -161,8 +170,11 @@ def blend_with_neighbours(members: DataFrame, bases: DataFrame, share: float, to
         return state.join(around, "node").withColumns(following).select("node", "base", *following)
 
     state = bases.select("node", "base", F.col("base").alias("guess"), F.col("base").alias("previous"))
+    stored = []
     while True:
         state, change = materialize_with(step(state), F.max(F.abs(F.col("value") - F.col("previous"))))
+        release(*stored)
+        stored = [state]
         # The equation is a contraction by ``share``, which turns the last change into an error bound.
         if change is None or change * share / (1 - share) <= tolerance:
             return state.select("node", "value")

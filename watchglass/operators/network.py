@@ -31,9 +31,9 @@ def memberships(mentions: DataFrame) -> DataFrame:
 
 def shared_documents(mentions: DataFrame) -> DataFrame:
     """Distinct memberships of the documents that name several entities, with that number as ``size``."""
-    members = memberships(mentions)
-    sizes = members.groupBy("group").agg(F.count_distinct("node").alias("size"))
-    return lookup_join(members, sizes.where(F.col("size") > 1), ["group"]).distinct()
+    members = memberships(mentions).distinct()
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    return lookup_join(members, sizes.where(F.col("size") > 1), ["group"])
 
 
 def mentioned(mentions: DataFrame, listed_names: DataFrame) -> DataFrame:
@@ -47,21 +47,19 @@ def entity_node(name: str) -> Column:
 
 
 def links(mentions: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
-    """The network as edges ``(node, neighbour, hops, share)`` in both directions, linear in size.
+    """The network as edges ``(node, neighbour, hops)`` in both directions, linear in size.
 
-    A small document links its entities directly and divides a weight of 1 among each one's links. A
-    large document becomes a node of its own, free to enter and one hop to leave.
+    A small document links its entities directly. A large one becomes a node of its own, free to enter
+    and one hop to leave, which gives the same distances.
     """
 
-    def edge(source: Column, target: Column, hops: int, share: Column) -> Column:
-        return F.struct(
-            source.alias("node"), target.alias("neighbour"), F.lit(hops).alias("hops"), share.alias("share")
-        )
+    def edge(source: Column, target: Column, hops: int) -> Column:
+        return F.struct(source.alias("node"), target.alias("neighbour"), F.lit(hops).alias("hops"))
 
     members = materialize(shared_documents(mentions))
-    entity, document, whole = entity_node("node"), F.concat(F.lit("document:"), "group"), F.lit(1.0)
-    direct = F.array(edge(entity, entity_node("neighbour"), 1, 1 / (F.col("size") - 1)))
-    indirect = F.array(edge(entity, document, 0, whole), edge(document, entity, 1, whole))
+    entity, document = entity_node("node"), F.concat(F.lit("document:"), "group")
+    direct = F.array(edge(entity, entity_node("neighbour"), 1))
+    indirect = F.array(edge(entity, document, 0), edge(document, entity, 1))
     return (
         _listed_links(members.where(F.col("size") <= small))
         .select(F.inline(direct))
@@ -70,13 +68,37 @@ def links(mentions: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
 
 
 def degrees(mentions: DataFrame, small: int = SMALL_DOCUMENT) -> DataFrame:
-    """The exact number of other entities that each linked entity shares a document with."""
+    """The exact number of other entities that each linked entity shares a document with.
+
+    Neighbours in small documents are listed. Those in large ones are counted once for each distinct
+    set of large documents, however many entities are in just that set.
+    """
     members, largest = materialize_with(shared_documents(mentions), F.max("size"))
+    pairs = _listed_links(members.where(F.col("size") <= small)).select("node", "neighbour").distinct()
     if largest is None or largest <= small:
-        counts = _listed_links(members).groupBy("node").agg(F.count_distinct("neighbour"))
-    else:
-        counts = _degrees_by_bitmap(members)
-    return counts.toDF("entity", "network_degree")
+        return pairs.groupBy("node").count().toDF("entity", "network_degree")
+
+    large = members.where(F.col("size") > small)
+    documents = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in ("low", "high")))
+    sets = materialize(large.groupBy("node").agg(documents.alias("documents"), F.count("*").alias("document_count")))
+    delegates = materialize(sets.groupBy("documents").agg(F.min("node").alias("node")))
+    reach = _degrees_by_bitmap(large, delegates.select("node")).join(delegates, "node").drop("node")
+    in_large = lookup_join(sets, reach, ["documents"]).select("node", "count")
+    elsewhere = _sharing_no_document(materialize(pairs), large, sets).groupBy("node").count()
+    return in_large.union(elsewhere).groupBy("node").agg(F.sum("count")).toDF("entity", "network_degree")
+
+
+def _sharing_no_document(pairs: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that have no group of ``members`` in common; those of the end with fewer are tried."""
+    counted = pairs
+    for end in pairs.columns:
+        counts = sets.select(F.col("node").alias(end), F.struct("document_count", "node").alias(f"{end}_rank"))
+        counted = lookup_join(counted, counts, [end])
+    fewer, more = (pick("node_rank", "neighbour_rank")["node"] for pick in (F.least, F.greatest))
+    ends = counted.select("node", "neighbour", fewer.alias("fewer"), more.alias("more"))
+    tried = lookup_join(ends, members.select(F.col("node").alias("fewer"), "group"), ["fewer"])
+    met = lookup_join(tried, members.select(F.col("node").alias("more"), "group"), ["more", "group"], "left_semi")
+    return pairs.subtract(met.select("node", "neighbour"))
 
 
 def _listed_links(members: DataFrame) -> DataFrame:
@@ -84,8 +106,8 @@ def _listed_links(members: DataFrame) -> DataFrame:
     return members.join(others, "group").where(F.col("node") != F.col("neighbour"))
 
 
-def _degrees_by_bitmap(members: DataFrame) -> DataFrame:
-    """Count neighbours without listing a large document's pairs.
+def _degrees_by_bitmap(members: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``count`` the neighbours of the ``wanted`` nodes without listing a large document's pairs.
 
     A node's largest document, its home, contributes just its size. Its other documents are united as
     bitmaps of 64 nodes per word, and the bits outside the home are counted. Nodes are numbered home
@@ -103,7 +125,8 @@ def _degrees_by_bitmap(members: DataFrame) -> DataFrame:
     words = placed.groupBy("group", "size", F.shiftright("slot", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")
     )
-    visits = placed.where(F.col("group") != F.col("home")).select("group", "size", "node", "home")
+    away = placed.where(F.col("group") != F.col("home"))
+    visits = away.join(wanted, "node", "left_semi").select("group", "size", "node", "home")
     reached = (
         grid_join(visits, words, ["group"], "size")
         .groupBy("node", "home", "word")
@@ -114,8 +137,8 @@ def _degrees_by_bitmap(members: DataFrame) -> DataFrame:
     further = lookup_join(reached, at_home, ["home", "word"], "left").select(
         "node", F.bit_count(outside).alias("count")
     )
-    housemates = homes.select("node", (F.col("home_size") - 1).alias("count"))
-    return housemates.unionByName(further).groupBy("node").agg(F.sum("count"))
+    housemates = homes.join(wanted, "node", "left_semi").select("node", (F.col("home_size") - 1).alias("count"))
+    return housemates.unionByName(further).groupBy("node").agg(F.sum("count").alias("count"))
 
 
 def profiles(mentions: DataFrame, complaints: DataFrame, listed_names: DataFrame) -> DataFrame:
@@ -179,7 +202,7 @@ def sanction_distances(mentions: DataFrame, listed_names: DataFrame, small: int
         "node", F.struct(F.lit(0).alias("hops"), F.col("entity").alias("nearest_listed")).alias("label")
     )
     onward = F.struct((F.col("label.hops") + F.col("hops")).alias("hops"), "label.nearest_listed")
-    reached = graph.least_labels(links(mentions, small).drop("share").distinct(), seeds, onward)
+    reached = graph.least_labels(links(mentions, small).distinct(), seeds, onward)
     return entities.join(reached, "node", "left").select("entity", "label.hops", "label.nearest_listed")
 
 

@@ -75,8 +75,8 @@ def release(*stored: DataFrame) -> None:
         files.remove_folder(rows.sparkSession, _folder_of.pop(rows))
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+def materialize_with(rows: DataFrame, aggregate: Column, spark: SparkSession | None = None) -> tuple[DataFrame, Any]:
     """Materialize ``rows`` and compute one aggregate of them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    stored = materialize(rows.observe(observation, aggregate.alias("value")), spark)
     return stored, observation.get["value"]
