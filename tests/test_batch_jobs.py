@@ -58,6 +58,26 @@ def test_card_files_are_masked_ordered_and_published_once(spark, tmp_path):
     assert "1111" not in "".join(published)
 
 
+def test_every_delivery_reaches_the_decoder_whatever_its_name_and_line_numbers(spark, tmp_path):
+    def deliver(name: str, *ids: str) -> int:
+        rows = [f"{one}|0000111122223333|2025-03-01 00:00:00|fuel|1|m|1|2|0" for one in ids]
+        (tmp_path / name).write_text("\n".join(["header", *rows]))
+        arguments = ["--card-lines", str(tmp_path / name), "--out", str(tmp_path / "intake")]
+        return cli.main(["ingest-card-files", *arguments]).figures["published"]
+
+    assert [deliver("a", "t1", "t2"), deliver("b", "t3", "t4"), deliver("a", "t5"), deliver("a", "t5")] == [2, 2, 1, 0]
+    feed = ["--messages", f"topic:{tmp_path}/intake/financial-transactions", "--until", "caught-up"]
+    decoded = cli.main(["decode-transactions", *feed, "--out", str(tmp_path / "decoded")]).rows
+    assert sorted(row.transaction_id for row in decoded.collect()) == ["t1", "t2", "t3", "t4", "t5"]
+
+
+def test_a_changed_file_is_published_under_its_old_name(spark, tmp_path):
+    for content, new in ((["id", "1"], 1), (["id", "2", "2"], 2), (["id", "1"], 0)):
+        result = loaders.publish_sanctions_files(spark, lines(spark, "sanction_lines", {"a": content}), str(tmp_path))
+        assert result.figures == {"published": new}
+    assert result.rows.select("msg_id").distinct().count() == 3
+
+
 def test_complaint_files_are_read_by_their_own_headers(spark, tmp_path):
     files = {
         "a": [
@@ -78,7 +98,7 @@ def test_complaint_files_are_read_by_their_own_headers(spark, tmp_path):
     for new in (5, 0):
         unchecked = loaders.publish_complaint_files(spark, lines(spark, "complaint_lines", files), str(tmp_path))
         assert unchecked.figures == {"published": new}
-    messages = {row.msg_id: row for row in unchecked.rows.collect()}
+    messages = {row.line_id: row for row in unchecked.rows.collect()}
     assert (len(messages), messages[2].value["company"], messages[3].key, messages[3].value) == (
         5, "OTHER", None, {"date": ""}
     )
@@ -161,6 +181,8 @@ def test_backfill_resumes_after_a_stop_between_its_stages(spark, tmp_path, monke
     resumed, repeated = (backfill.backfill_alerts(spark, *places, str(tmp_path)) for _ in range(2))
     assert (list(resumed.figures), repeated.figures) == (["alerts"], {})
     assert_matches_sql(repeated.rows, risk_sql.BACKFILLED_ALERTS, folder)
+    with pytest.raises(ValueError, match="other input"):
+        backfill.backfill_alerts(spark, table_path(data_dir("sf0.01"), "payments"), *places[1:], str(tmp_path))
 
 
 def test_command_line_runs_streaming_jobs_and_reports(spark, tmp_path):

@@ -17,6 +17,7 @@ from watchglass.operators.merchants import risky_weeks
 from watchglass.operators.ordering import last_per_key
 from watchglass.operators.payments import with_event_time
 from watchglass.operators.summaries import daily_summaries
+from watchglass.scratch import materialize
 from watchglass.sinks.batches import BatchOutput
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sources.tables import read_listed_names, read_table, read_terms
@@ -32,7 +33,12 @@ VERSION_HISTORY = """entity_id string, version_no int, entity_name string, entit
 def backfill_alerts(
     spark: SparkSession, payments: str, complaints: str, dictionary: str, listings: str, out: str
 ) -> JobResult:
-    """Publish the mentions of whole tables, then their alerts. A rerun skips a finished stage."""
+    """Publish the mentions of whole tables, then their alerts.
+
+    A rerun on the same input files skips a finished stage. One on other files is refused, since what
+    has been published cannot be taken back.
+    """
+    _claim_folder(spark, out, [payments, complaints, dictionary, listings])
     extracted, alerted = mention_producer(spark, out, "backfill"), risk_alert_producer(spark, out, "backfill")
     figures = {}
     if not extracted.output.numbers():
@@ -41,13 +47,24 @@ def backfill_alerts(
         days = daily_summaries(from_complaints(read_table(spark, complaints, "complaints", spread=True), terms))
         figures["mentions"] = extracted.publish(weeks.unionByName(days), 0)
     if not alerted.output.numbers():
-        published = extracted.read()
+        published = materialize(extracted.read().select("entity", "timestamp_ms", "source_type", "context"))
         scores = risk.daily_scores(published, read_listed_names(spark, listings), risk.EXTRACTED_MENTIONS)
         raised = alerts.from_anomalies(anomalies(published)).union(alerts.from_scores(scores))
         figures["alerts"] = alerted.publish(raised, 0)
     return finished(alerted.read().drop("msg_id"), figures)
 
 
+def _claim_folder(spark: SparkSession, out: str, inputs: list[str]) -> None:
+    """Tie ``out`` to the names, sizes and times of the input files, or check that it is tied to them."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
+    fingerprint = str(listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    claim = f"{out}/state/input_fingerprint"
+    if not files.exists(spark, claim):
+        files.write_text(spark, claim, fingerprint)
+    elif files.read_text(spark, claim) != fingerprint:
+        raise ValueError(f"{out} holds a backfill of other input; use a new folder")
+
+
 def daily_score_table(spark: SparkSession, out: str) -> KeyedTable:
     """Stored daily scores. Mentions only accumulate, so the row that counts the most is current."""
     return KeyedTable(

@@ -1,6 +1,8 @@
 """Jobs that load delivered text files and publish their lines as JSON messages.
 
-A file is known by its name and is published once: a rerun adds only the files that are new.
+A delivery is known by its file's name and content, and is published once: a rerun adds only the files
+that are new or changed. A message's id comes from its producer, delivery and line, so the lines of
+different deliveries stay apart however they are numbered.
 """
 
 from __future__ import annotations
@@ -18,58 +20,62 @@ from watchglass.sinks.topics import Producer, envelope_schema
 
 # Rejected lines are pointed at and not copied, as they may hold card numbers.
 REJECTED_LINES = "file_name string, line_id bigint, reason string"
+CARD_PAYMENT = messages.PAYMENT.plus("latitude double, longitude double, is_fraud boolean")
 _ANY_FIELDS = "map<string, string>"
+_LINE = ("delivery", "line_id")
 
 
 def publish_complaint_files(spark: SparkSession, complaint_lines: DataFrame, out: str) -> JobResult:
     """Publish each line of complaint files, of any layout and unchecked, keyed by complaint id."""
-    output = _raw_output(spark, f"{out}/{messages.COMPLAINT_TOPIC}", _ANY_FIELDS)
-    records = exports.complaint_fields(_new_files(complaint_lines, output))
-    published = output.append(records.select("line_id", "complaint_id", "file_name", "data").toDF(*output.columns))
-    return finished(output.read(), {"published": published})
+    records = exports.complaint_fields(complaint_lines).withColumnsRenamed({"complaint_id": "key", "data": "value"})
+    return _publish_raw(spark, complaint_lines, records, f"{out}/{messages.COMPLAINT_TOPIC}", _ANY_FIELDS)
 
 
 def publish_sanctions_files(spark: SparkSession, sanction_lines: DataFrame, out: str) -> JobResult:
     """Publish each line of sanctions files, of any layout, as a record with a stable id."""
-    output = _raw_output(spark, f"{out}/{messages.SANCTIONS_TOPIC}", f"struct<id: string, data: {_ANY_FIELDS}>")
-    records = exports.sanction_fields(_new_files(sanction_lines, output))
-    published = output.append(
-        records.select("line_id", "id", "file_name", F.struct("id", "data")).toDF(*output.columns)
-    )
-    return finished(output.read(), {"published": published})
+    records = exports.sanction_fields(sanction_lines).withColumns({"key": F.col("id"), "value": F.struct("id", "data")})
+    value_type = f"struct<id: string, data: {_ANY_FIELDS}>"
+    return _publish_raw(spark, sanction_lines, records, f"{out}/{messages.SANCTIONS_TOPIC}", value_type)
 
 
 def ingest_complaint_files(spark: SparkSession, complaint_lines: DataFrame, out: str) -> JobResult:
     """Check complaint files and publish their good lines as typed complaints, in date order."""
-    producer = Producer(spark, f"{out}/{messages.COMPLAINT_TOPIC}", "complaint_files", messages.COMPLAINT)
-    return _publish_checked(
-        spark, exports.parse_complaints(_new_files(complaint_lines, producer.output)), producer, out
-    )
+    producer = Producer(spark, f"{out}/{messages.COMPLAINT_TOPIC}", "complaint_files", messages.COMPLAINT, _LINE)
+    return _publish_checked(spark, complaint_lines, exports.parse_complaints(complaint_lines), producer, out)
 
 
 def ingest_card_files(spark: SparkSession, card_lines: DataFrame, out: str) -> JobResult:
     """Check card files and publish their good lines as masked transactions, in time order."""
-    card_payment = messages.PAYMENT.plus("latitude double, longitude double, is_fraud boolean")
-    producer = Producer(spark, f"{out}/{messages.TRANSACTION_TOPIC}", "card_files", card_payment)
-    return _publish_checked(spark, exports.parse_card_payments(_new_files(card_lines, producer.output)), producer, out)
-
-
-def _publish_checked(spark: SparkSession, parsed: DataFrame, producer: Producer, out: str) -> JobResult:
-    parsed = materialize(parsed)
-    quarantine = BatchOutput(spark, f"{out}/rejected_{producer.name}", REJECTED_LINES)
-    # The quarantine comes first: once a file is published, a rerun no longer looks at it.
-    rejected = quarantine.append(_new_files(parsed.where(F.col("reason").isNotNull()), quarantine))
-    good = parsed.where(F.col("reason").isNull()).withColumnRenamed("line_id", "msg_id")
-    published = producer.output.append(producer.envelopes(good.orderBy("timestamp_ms", "msg_id")))
-    records = producer.read().withColumnRenamed("msg_id", "line_id")
-    return finished(records, {"published": published, "rejected": rejected}, quarantine.read())
-
-
-def _raw_output(spark: SparkSession, topic: str, value_type: str) -> BatchOutput:
-    return BatchOutput(spark, f"{topic}/raw_files", envelope_schema(value_type), "json")
+    producer = Producer(spark, f"{out}/{messages.TRANSACTION_TOPIC}", "card_files", CARD_PAYMENT, _LINE)
+    return _publish_checked(spark, card_lines, exports.parse_card_payments(card_lines), producer, out)
+
+
+def _publish_checked(
+    spark: SparkSession, lines: DataFrame, parsed: DataFrame, producer: Producer, out: str
+) -> JobResult:
+    parsed = materialize(not_yet_in(producer.output, _with_delivery(parsed, lines)))
+    quarantine = BatchOutput(spark, f"{out}/rejected_{producer.name}", f"{REJECTED_LINES}, delivery bigint")
+    # The quarantine comes first: once a delivery is published, a rerun no longer looks at it.
+    rejected = quarantine.append(not_yet_in(quarantine, parsed.where(F.col("reason").isNotNull())))
+    good = parsed.where(F.col("reason").isNull()).orderBy("timestamp_ms", "line_id")
+    figures = {"published": producer.output.append(producer.envelopes(good)), "rejected": rejected}
+    return finished(producer.read("line_id"), figures, quarantine.read().drop("delivery"))
+
+
+def _publish_raw(spark: SparkSession, lines: DataFrame, records: DataFrame, topic: str, value_type: str) -> JobResult:
+    producer = "raw_files"
+    output = BatchOutput(spark, f"{topic}/{producer}", envelope_schema(value_type), "json")
+    fresh = not_yet_in(output, _with_delivery(records, lines))
+    published = output.append(fresh.withColumn("msg_id", F.xxhash64(F.lit(producer), *_LINE)))
+    return finished(output.read(), {"published": published})
 
 
-def _new_files(rows: DataFrame, output: BatchOutput) -> DataFrame:
+def not_yet_in(output: BatchOutput, rows: DataFrame) -> DataFrame:
+    """The rows whose ``delivery`` the output has not seen."""
     if not output.numbers():
         return rows
-    return lookup_join(rows, output.read().select("file_name").distinct(), ["file_name"], "left_anti")
+    return lookup_join(rows, output.read().select("delivery").distinct(), ["delivery"], "left_anti")
+
+
+def _with_delivery(records: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup_join(records, exports.deliveries(lines).drop("line_count"), ["file_name"])

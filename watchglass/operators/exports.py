@@ -22,6 +22,16 @@ CARD_FIELDS = ("id", "card", "time", "category", "amount", "merchant", "lat", "l
 _TRAILING_PIPES = r"\|(?<!\|\|)\|*+\z"
 
 
+def deliveries(lines: DataFrame) -> DataFrame:
+    """Per file, its ``line_count`` without the header and its ``delivery``, a hash of name and content.
+
+    The hash does not depend on how the lines happen to be numbered in a run.
+    """
+    content = F.sum(F.xxhash64("line_text").cast("decimal(28, 0)"))
+    delivery = F.xxhash64("file_name", F.min_by("line_text", "line_id"), content)
+    return lines.groupBy("file_name").agg(delivery.alias("delivery"), (F.count("*") - 1).alias("line_count"))
+
+
 def below_headers(lines: DataFrame) -> DataFrame:
     """All but the first line of each file, with the first line's comma-separated ``header``."""
     headers = lines.groupBy("file_name").agg(

@@ -2,7 +2,7 @@
 
 A topic is a folder of JSON lines with one subfolder per producer. Each line is an envelope: the
 message as ``value``, its ``key``, a ``msg_id`` that stays the same if the message is delivered again
-and, for a message loaded from a file, that ``file_name``.
+and, for a message loaded from a file, its ``file_name``, ``delivery`` and ``line_id``.
 """
 
 from __future__ import annotations
@@ -21,11 +21,14 @@ KAFKA_PRODUCER = {
     "kafka.acks": "all",
     "kafka.max.in.flight.requests.per.connection": "1",
 }
+# Where a message comes from, if it was loaded from a file.
+_ORIGIN = {"file_name": "string", "delivery": "bigint", "line_id": "bigint"}
 
 
 def envelope_schema(value_type: str = "string") -> str:
     """With the default type, ``value`` is read as its JSON text."""
-    return f"msg_id bigint, key string, file_name string, value {value_type}"
+    origin = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN.items())
+    return f"msg_id bigint, key string, {origin}, value {value_type}"
 
 
 class Producer:
@@ -51,7 +54,7 @@ class Producer:
         return rows.select(
             F.xxhash64(F.lit(self.name), *self._identity).alias("msg_id") if self._identity else "msg_id",
             F.col(self._key).alias("key"),
-            "file_name" if "file_name" in given else F.lit(None).cast("string").alias("file_name"),
+            *(name if name in given else F.lit(None).cast(kind).alias(name) for name, kind in _ORIGIN.items()),
             F.struct(*fields).alias("value"),
         )
 
@@ -59,10 +62,10 @@ class Producer:
         """Publish the rows, once per ``batch`` number, and return how many they are."""
         return self.output.write(self.envelopes(rows), batch)
 
-    def read(self) -> DataFrame:
-        """The published messages as columns, after their ``msg_id``."""
+    def read(self, first: str = "msg_id") -> DataFrame:
+        """The published messages as columns, after one field of their envelope."""
         columns = (F.col("value")[name].alias(field.name) for name, field in self._fields.items())
-        return self.output.read().select("msg_id", *columns)
+        return self.output.read().select(first, *columns)
 
     def read_payloads(self) -> DataFrame:
         """The published messages as ``(msg_id, msg_key, payload)``, with their JSON text."""
