@@ -13,7 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_matches_sql, assert_same_rows, data_dir, duck, frame, instant, rows_of
+from tests.support import T0, assert_matches_sql, assert_same_rows, data_dir, duck, instant, rows_of
 from watchglass.functions.times import DAY, HOUR, MINUTE, SECOND
 from watchglass.jobs import alerting, bus, change_log, dimensions, extraction, traffic
 from watchglass.operators.mentions import from_payments
@@ -25,6 +25,7 @@ from watchglass.sinks.keyed import KeyedTable
 from watchglass.sinks.topics import Producer, kafka_records
 from watchglass.sources.feeds import Start, from_kafka, kafka_options
 from watchglass.sources.tables import read_table, read_terms, table_path
+from watchglass.streaming.levels import LastDays
 from watchglass.streaming.runner import StreamSettings
 
 CATCH_UP = StreamSettings(until="caught-up", retries=0)
@@ -56,25 +57,6 @@ def few_partitions(configure):
     configure({"spark.sql.shuffle.partitions": 2})
 
 
-@pytest.fixture
-def out(tmp_path) -> str:
-    return str(tmp_path / "out")
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Adds one file of rows to a table's feed, with ids that keep rising, and returns the feed's path."""
-    delivered = []
-
-    def add(table: str, *rows: dict) -> str:
-        path = str(tmp_path / table)
-        frame(spark, table, list(rows), len(delivered) + 1).coalesce(1).write.mode("append").parquet(path)
-        delivered.extend(rows)
-        return path
-
-    return add
-
-
 def mention(entity: str | None, at: int, **more) -> dict:
     return {"entity": entity, "timestamp_ms": T0 + at, **more}
 
@@ -110,19 +92,65 @@ def test_days_close_once_and_late_rows_are_counted(spark, deliver, out):
     assert result.figures["daily_counts.late_rows"] == sum(entry["late_rows"] for entry in logged) == 3
 
 
-def test_a_late_row_still_counts_in_the_sliding_windows_that_are_open(spark, deliver, out):
+@pytest.mark.parametrize("arrival", [5 * SECOND, DAY + 2 * MINUTE], ids=["seemingly punctual", "plainly late"])
+def test_a_late_row_still_counts_in_the_sliding_windows_that_are_open(spark, deliver, out, arrival):
     dictionary = deliver("watch_terms", {"term": "bad", "entity_type": "SANCTIONED_ENTITY"})
     named, now = {"description": "bad", "timestamp_ms": T0 + 5}, T0 + DAY + 2 * MINUTE
     feed = deliver("payments", named, {"receiver_id": "clock", "timestamp_ms": now})
     extraction.score_merchants(spark, feed, dictionary, out, CATCH_UP)
 
-    deliver("payments", {**named, "timestamp_ms": T0 + 1, "ingest_time": instant(now)})
+    deliver("payments", {**named, "timestamp_ms": T0 + 1, "ingest_time": instant(T0 + arrival)})
     result = extraction.score_merchants(spark, feed, dictionary, out, DRAIN)
     weeks = rows_of(result.rows.orderBy("window_end_ms").select("mention_count", F.col("timestamp_ms") - T0))
     assert weeks == [(1, 5)] * 2 + [(2, 1)] * 12
     assert result.figures["merchant_risk.late_rows"] == 1
 
 
+def test_a_late_burst_raises_alerts_for_just_its_open_windows(spark, deliver, out):
+    listings, steady = deliver("entity_updates"), [mention("a", 4 * HOUR * step) for step in range(8)]
+    feed = deliver("mentions", *steady, mention("clock", 31 * HOUR + 32 * MINUTE))
+    alerting.watch_risk(spark, feed, listings, out, CATCH_UP)
+
+    # These look punctual, and come in a batch that closes no window.
+    deliver("mentions", *[mention("a", 28 * HOUR)] * 9, mention("a", 0))
+    assert alerting.watch_risk(spark, feed, listings, out, CATCH_UP).figures["frequency_anomalies.late_rows"] == 10
+    deliver("mentions", mention("clock", 31 * HOUR + 42 * MINUTE))
+    alerting.watch_risk(spark, feed, listings, out, CATCH_UP)
+    raised = alerting.watch_risk(spark, feed, listings, out, DRAIN).rows
+    open_ends = [T0 + 31 * HOUR + minutes * MINUTE for minutes in (40, 50, 60)]
+    assert_same_rows(raised.select("timestamp_ms", "observed_value"), [(end - 1, 10.0) for end in open_ends])
+
+
+def test_a_listing_made_between_two_days_raises_the_level(spark, deliver, out, monkeypatch):
+    listings = deliver("entity_updates")
+    for day in range(2):
+        feed = deliver("mentions", mention("a", day * DAY + HOUR))
+    advance = LastDays.advance
+
+    def list_afterwards(*arguments):
+        days = advance(*arguments)
+        if not days.isEmpty():
+            deliver("entity_updates", {"entity_name": "A", "entity_type": "SANCTIONED_ENTITY"})
+        return days
+
+    monkeypatch.setattr(LastDays, "advance", list_afterwards)
+    changes = alerting.watch_risk_levels(spark, feed, listings, out, replace(DRAIN, batch_limit=1)).rows
+    assert rows_of(changes.select("window_end_ms", "risk_level", "direction")) == [(T0 + 2 * DAY, "MEDIUM", "UP")]
+
+
+def test_the_stream_join_stores_each_payment_once_and_reads_it_for_a_day(spark, deliver, out):
+    stored = []
+    for at in (0, HOUR, DAY, DAY + 1):
+        clock = {"receiver_name": "clock", "company": "clock", "timestamp_ms": T0 + at + (at < DAY) * 5 * MINUTE}
+        payments = deliver("payments", {"receiver_name": "a", "timestamp_ms": T0 + at}, clock)
+        complaints = deliver("complaints", {"company": "a", "complaint_id": "c", "timestamp_ms": T0 + at}, clock)
+        result = traffic.join_recent_payments(spark, complaints, payments, out, DRAIN if at > DAY else CATCH_UP)
+        stored.append(result.figures["stored_payments"])
+    assert stored == [1, 2, 1, 0]
+    counts = result.rows.where("complaint_id = 'c'").orderBy("event_ms").select("payment_count")
+    assert rows_of(counts) == [(1,), (2,), (3,), (3,)]
+
+
 def test_draining_waits_for_rows_held_back_by_the_batch_limit(spark, deliver, out):
     for day in range(3):
         feed = deliver("mentions", mention("a", day * DAY))
@@ -228,14 +256,16 @@ def test_a_live_job_reloads_its_dictionary_and_outlasts_its_absence(spark, deliv
             deliver("watch_terms", entry("new", 2 * MINUTE))
             pay(HOUR - 1)
             pay(HOUR)
-            monkeypatch.setattr("watchglass.streaming.refresh.read_dictionary_entries", missing)
+            Path(dictionary, "damaged.parquet").write_text("unreadable on purpose")
             pay(2 * HOUR)
+            monkeypatch.setattr("watchglass.streaming.refresh.read_dictionary_entries", missing)
+            pay(3 * HOUR)
         finally:
             for query in spark.streams.active:
                 query.stop()
     words = [row.entity for row in running.result().rows.orderBy("msg_id", "start_pos").collect()]
-    assert words == ["old", "old", "old", "new", "old", "new"]
-    assert "keeping the one last loaded" in caplog.text
+    assert words == ["old", "old", "old", "new", "old", "new", "old", "new"]
+    assert caplog.text.count("keeping the one last loaded") == 2
 
 
 @pytest.mark.parametrize(
@@ -264,7 +294,7 @@ def test_a_redelivered_message_counts_once_across_runs(spark, deliver, out):
     cut, misfit = {**good, "msg_id": 2, "payload": '{"amount": 1'}, {**good, "msg_id": 3, "payload": '{"currency": 5}'}
     feed = deliver("bus_messages", good, good, cut)
     bus.decode_transactions(spark, feed, out, replace(CATCH_UP, remember_ids="1 day"))
-    deliver("bus_messages", good, cut, misfit)
+    deliver("bus_messages", good, cut, {**misfit, "ingest_time": instant(T0 - 30 * DAY)})
     result = bus.decode_transactions(spark, feed, out, replace(CATCH_UP, remember_ids="1 day"))
     assert rows_of(result.rows.select("msg_id", "amount", "ts_ms", "is_suspicious", "currency")) == [
         (1, 1.5, 0, False, None)

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from watchglass import files
 from watchglass.jobs.result import JobResult, finished
-from watchglass.messages import ALERT_TOPIC, RISK_ALERT, SANCTION_ALERT, TRANSACTION_ALERT
-from watchglass.operators import alerts, risk
+from watchglass.messages import ALERT_TOPIC, DAILY_SCORE, RISK_ALERT, SANCTION_ALERT, SCORE_TOPIC, TRANSACTION_ALERT
+from watchglass.operators import alerts, entities, risk
 from watchglass.operators.frequency import AnomalyRule, anomalies_in_spans
 from watchglass.operators.mentions import dated, mention_fault
 from watchglass.schemas import TABLES
-from watchglass.scratch import materialize
+from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.topics import Producer
 from watchglass.sources.tables import read_listed_names
-from watchglass.streaming.levels import with_previous_day
+from watchglass.streaming.levels import LastDays
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 from watchglass.streaming.sliding import Closed, SlidingTallies
 
+LEVEL_CHANGES = """entity string, window_end_ms bigint, risk_level string, score double, previous_level string,
+    previous_score double, previous_end_ms bigint, direction string"""
+
 
 def risk_alert_producer(spark: SparkSession, out: str, name: str) -> Producer:
     return Producer(spark, f"{out}/{ALERT_TOPIC}", name, RISK_ALERT, ["entity", "alert_type", "timestamp_ms"])
@@ -37,11 +40,9 @@ def watch_risk(
 ) -> JobResult:
     """Publish alerts for bursts of mentions and for days of high risk, both to one topic."""
     job = StreamJob(spark, out, settings)
-    feed = job.feed(mentions, "mentions", spread=True)
-    checked = feed.withColumn("reason", mention_fault())
-    job.set_aside("unusable_mentions", checked, f"{TABLES['mentions']}, reason string")
-    bursts = _add_frequency_alerts(job, dated(feed), AnomalyRule(threshold=z_threshold))
-    days = _add_high_risk_alerts(job, dated(feed), listings, risk.RiskModel(is_complaint=is_complaint))
+    feed = usable_mentions(job, mentions)
+    bursts = _add_frequency_alerts(job, feed, AnomalyRule(threshold=z_threshold))
+    days = _add_high_risk_alerts(job, feed, listings, risk.RiskModel(is_complaint=is_complaint))
     figures = job.run()
     return finished(bursts.read().unionByName(days.read()).drop("msg_id"), figures)
 
@@ -51,24 +52,55 @@ def watch_risk_levels(
 ) -> JobResult:
     """Record, as each day closes, the entities whose risk level has risen or fallen.
 
-    The sanctioned names are those listed when the run starts.
+    A day is scored with the names that are sanctioned when it closes.
     """
-    job, model = StreamJob(spark, out, settings), risk.RiskModel()
-    timed = job.in_event_time(dated(job.feed(mentions, "mentions")), model.window_ms)
-    names = materialize(read_listed_names(spark, listings))
-    scores = risk.score_tallies(risk.daily_tallies(timed, model), names, model)
-    changes = risk.changed_levels(with_previous_day(scores))
-    table = job.output("level_changes", changes.schema)
-    job.each_batch("level_changes", changes, lambda batch, number: {"level_changes": table.write(batch, number)})
+    current_names, job = name_reader(spark, listings), StreamJob(spark, out, settings)
+    table, last_days, model = job.output("level_changes", LEVEL_CHANGES), LastDays(job), risk.RiskModel()
+
+    def record(tallies: DataFrame, number: int) -> dict[str, int]:
+        days = last_days.advance(risk.score_tallies(tallies, current_names(), model), number)
+        return {"level_changes": table.write(risk.changed_levels(days), number)}
+
+    feed = dated(job.feed(mentions, "mentions"))
+    job.each_close("level_changes", risk.daily_tallies(job.in_event_time(feed), model), model.window_ms, record, feed)
     figures = job.run()
     return finished(table.read(), figures)
 
 
+def score_with_live_listings(
+    spark: SparkSession, mentions: str, entity_updates: str, out: str, settings: StreamSettings = LIVE
+) -> JobResult:
+    """Keep the sanctioned names and publish daily scores in one job; a listing counts from its own day on.
+
+    Mentions alone close the days, so a quiet entity feed holds nothing up. That feed is read to its end
+    in every batch, whatever the batch limit, so it never lags behind them.
+    """
+    job, tables, model = StreamJob(spark, out, settings), EntityTables(spark, out), risk.RiskModel()
+    producer = Producer(spark, f"{out}/{SCORE_TOPIC}", "daily_scores", DAILY_SCORE, ["entity", "window_end_ms"])
+    last_days, listing = LastDays(job), F.col("listing")
+
+    def publish(batch: DataFrame, number: int) -> dict[str, int]:
+        names = tables.names.upsert(batch.where(listing.isNotNull()).select("listing.*"), number)
+        closed = batch.where(listing.isNull())
+        if closed.isEmpty():
+            return {"names": names}
+        scores = risk.score_as_then_listed(closed, tables.read_names(), model)
+        return {"names": names, "scores": producer.publish(last_days.advance(scores, number), number)}
+
+    feed = usable_mentions(job, mentions)
+    listed = entities.name_rows(job.feed(entity_updates, "entity_updates", limited=False))
+    days = risk.daily_tallies(job.in_event_time(feed), model)
+    both = days.unionByName(listed.select(F.struct("*").alias("listing")), allowMissingColumns=True)
+    job.each_close(producer.name, both, model.window_ms, publish, feed)
+    figures = job.run()
+    return finished(producer.read().drop("msg_id"), figures)
+
+
 def watch_sanctioned(
     spark: SparkSession, mentions: str, listings: str, out: str, settings: StreamSettings = LIVE
 ) -> JobResult:
     """Publish an alert with evidence for every mention of a name that is sanctioned by then."""
-    current_names, job = _name_reader(spark, listings), StreamJob(spark, out, settings)
+    current_names, job = name_reader(spark, listings), StreamJob(spark, out, settings)
     producer = Producer(spark, f"{out}/{ALERT_TOPIC}", "sanctioned_entities", SANCTION_ALERT)
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
@@ -89,7 +121,15 @@ def watch_payments(spark: SparkSession, payments: str, out: str, settings: Strea
     return finished(producer.read(), figures)
 
 
-def _name_reader(spark: SparkSession, listings: str) -> Callable[[], DataFrame]:
+def usable_mentions(job: StreamJob, mentions: str) -> DataFrame:
+    """The feed's mentions that have an entity and a time. The others are set aside and counted."""
+    feed = job.feed(mentions, "mentions")
+    checked = feed.withColumn("reason", mention_fault())
+    job.set_aside("unusable_mentions", checked, f"{TABLES['mentions']}, reason string")
+    return dated(feed)
+
+
+def name_reader(spark: SparkSession, listings: str) -> Callable[[], DataFrame]:
     """Reads the sanctioned names anew on every call, so that a running job sees new listings."""
     if not files.exists(spark, listings):
         raise FileNotFoundError(f"no listings at {listings}")
@@ -107,18 +147,18 @@ def _add_frequency_alerts(job: StreamJob, mentions: DataFrame, rule: AnomalyRule
         return {"frequency_alerts": producer.publish(alerts.from_anomalies(found), number)}
 
     counts = SlidingTallies(rule.window, [F.count("*").alias("mention_count")], add_up, keep=rule.history)
-    counts.each_close(job, producer.name, mentions.select("entity", "timestamp_ms", "ingest_time"), publish)
+    counts.each_close(job, producer.name, mentions.select("entity", "timestamp_ms"), publish)
     return producer
 
 
 def _add_high_risk_alerts(job: StreamJob, mentions: DataFrame, listings: str, model: risk.RiskModel) -> Producer:
     producer = risk_alert_producer(job.spark, job.out, "high_risk_entities")
-    current_names = _name_reader(job.spark, listings)
+    current_names = name_reader(job.spark, listings)
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
         scores = risk.score_tallies(batch, current_names(), model)
         return {"high_risk_alerts": producer.publish(alerts.from_scores(scores), number)}
 
-    days = risk.daily_tallies(job.in_event_time(mentions, model.window_ms), model)
-    job.each_close(producer.name, days, model.window_ms, publish)
+    days = risk.daily_tallies(job.in_event_time(mentions), model)
+    job.each_close(producer.name, days, model.window_ms, publish, mentions)
     return producer

@@ -73,11 +73,10 @@ def update_relations(spark: SparkSession, mentions: str, out: str, settings: Str
     job = StreamJob(spark, out, settings)
     table = KeyedTable(spark, f"{out}/relations", RELATIONS, relations.merge_relations)
 
-    @job.rereading
     def upsert(extents: DataFrame, number: int) -> dict[str, int]:
         return {"relations": table.upsert(relations.daily_relations(extents), number)}
 
-    placed = job.in_event_time(relations.in_documents(job.feed(mentions, "mentions", spread=True)), DAY)
-    job.each_close("relations", relations.entity_extents(placed), DAY, upsert)
+    placed = relations.in_documents(job.feed(mentions, "mentions", spread=True))
+    job.each_close("relations", relations.entity_extents(job.in_event_time(placed)), DAY, upsert, placed)
     figures = job.run()
     return finished(table.read(), figures)

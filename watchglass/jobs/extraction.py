@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchglass.functions.times import DAY, MINUTE
+from watchglass.functions.times import DAY, MINUTE, event_ms
 from watchglass.jobs.result import JobResult, finished
 from watchglass.messages import MENTION_TOPIC, SCORED_MENTION
 from watchglass.operators import mentions, merchants
@@ -17,6 +17,8 @@ from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 from watchglass.streaming.sliding import Closed, SlidingTallies
 
 WORD_MATCHES = "msg_id bigint, start_pos int, entity string, entry_id bigint, entity_type string"
+# What the mentions of a payment are made from.
+_PAYMENT_FIELDS = "msg_id ingest_time timestamp_ms ts_ms transaction_id receiver_id amount currency description".split()
 
 
 def mention_producer(spark: SparkSession, out: str, name: str) -> Producer:
@@ -89,8 +91,8 @@ def add_summaries(job: StreamJob, complaints: DataFrame, terms: DataFrame, per_t
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
         return {"summaries": producer.publish(batch, number)}
 
-    found = job.in_event_time(mentions.from_complaints(complaints, terms), DAY)
-    job.each_close(producer.name, daily_summaries(found, per_topic=per_topic), DAY, publish)
+    days = daily_summaries(job.in_event_time(mentions.from_complaints(complaints, terms)), per_topic=per_topic)
+    job.each_close(producer.name, days, DAY, publish, complaints.withColumn("timestamp_ms", event_ms()))
     return producer
 
 
@@ -101,9 +103,9 @@ def _add_merchant_risk(job: StreamJob, payments: str, terms: DataFrame) -> Produ
         risky = merchants.score_weeks(closed.spans).where(closed.includes(F.col("window_end_ms")))
         return {"risky_weeks": producer.publish(risky, number)}
 
-    found = mentions.from_payments(job.feed(payments, "payments", spread=True), terms)
+    feed = job.feed(payments, "payments", spread=True).withColumn("timestamp_ms", event_ms()).select(*_PAYMENT_FIELDS)
     weeks = SlidingTallies(
         merchants.WEEK, merchants.mention_tallies(), merchants.add_up_tallies, keep=merchants.HISTORY_WINDOWS
     )
-    weeks.each_close(job, producer.name, found, publish)
+    weeks.each_close(job, producer.name, feed, publish, lambda rows: mentions.from_payments(rows, terms))
     return producer

@@ -34,8 +34,9 @@ def count_daily_mentions(spark: SparkSession, mentions: str, out: str, settings:
     def store(batch: DataFrame, number: int) -> dict[str, int]:
         return {"entity_days": counts.write(batch, number)}
 
-    timed = job.in_event_time(dated(job.feed(mentions, "mentions")), DAY)
-    job.each_close("daily_counts", tumbling(timed, ["entity"], F.count("*").alias("mention_count")), DAY, store)
+    feed = dated(job.feed(mentions, "mentions"))
+    days = tumbling(job.in_event_time(feed), ["entity"], F.count("*").alias("mention_count"))
+    job.each_close("daily_counts", days, DAY, store, feed)
     figures = job.run()
     return finished(counts.read(), figures)
 
@@ -104,28 +105,31 @@ def join_recent_payments(
 
     A stream-to-stream join would pair every complaint of a busy company with every payment. Instead
     both feeds wait in one aggregate until the watermark of the slower has passed them, and are then
-    matched by running totals against the payments that are still recent enough.
+    matched by running totals against the payments that are still recent enough. A payment is stored
+    once, in a folder numbered by the minute that released it, and expires with that folder.
     """
     job, lookback_ms = StreamJob(spark, out, settings), lookback_hours * HOUR
     joined, recent = job.output("complaint_payments", COMPLAINT_PAYMENTS), job.output("state/payments", RECENT_PAYMENTS)
 
-    @job.rereading
     def match(batch: DataFrame, number: int) -> dict[str, int]:
-        complete_ms = job.watermarks("complaint_payments", number)[1] - MINUTE
+        before, now = (watermark // MINUTE for watermark in job.watermarks("complaint_payments", number))
+        expired = before - lookback_ms // MINUTE
         complained = batch.where(F.col("msg_id").isNotNull()).select(
             "company_key", "event_ms", "msg_id", "complaint_id"
         )
-        paid = batch.where(F.col("payments") > 0).select(recent.columns).union(recent.latest(number))
+        released = batch.where(F.col("payments") > 0).select(recent.columns)
+        paid = released.union(recent.read(minute for minute in recent.numbers(now) if minute > expired))
         relevant = lookup_join(paid, complained.select("company_key").distinct(), ["company_key"], "left_semi")
         matched = joined.write(companies.payments_before(complained, relevant, lookback_ms), number)
-        recent.replace(paid.where(F.col("event_ms") >= complete_ms - lookback_ms), number)
-        return {"complaints": matched}
+        kept = recent.write(released.where(F.col("event_ms") >= now * MINUTE - lookback_ms), now)
+        recent.discard_own(expired + 1)
+        return {"complaints": matched, "stored_payments": kept}
 
     sides = (
         companies.complaint_events(job.feed(complaints, "complaints")),
         companies.payment_events(job.feed(payments, "payments", spread=True)),
     )
-    complained, paid = (job.in_event_time(side, MINUTE, "event_ms") for side in sides)
+    complained, paid = (job.in_event_time(side, "event_ms") for side in sides)
     waiting = tumbling(
         complained.unionByName(paid, allowMissingColumns=True),
         ["company_key", "event_ms", "msg_id", "complaint_id"],
@@ -133,7 +137,8 @@ def join_recent_payments(
         F.sum("suspicious").alias("suspicious"),
         size_ms=MINUTE,
     )
-    job.each_close("complaint_payments", waiting, MINUTE, match)
+    arrivals = DataFrame.union(*(side.select(F.col("event_ms").alias("timestamp_ms")) for side in sides))
+    job.each_close("complaint_payments", waiting, MINUTE, match, arrivals)
     figures = job.run()
     return finished(joined.read(), figures)
 

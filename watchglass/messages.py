@@ -15,6 +15,8 @@ TRANSACTION_TEXT_TOPIC = "transaction-text"
 SANCTIONS_TOPIC = "sanctions"
 MENTION_TOPIC = "entity-mentions"
 ALERT_TOPIC = "entity-risk-alerts"
+SCORE_TOPIC = "entity-risk-scores"
+LIST_HIT_TOPIC = "sanctions-list-hits"
 
 
 @dataclass(frozen=True)
@@ -119,3 +121,17 @@ TRANSACTION_ALERT = MessageFormat(
     "transaction_id",
     _ALERT_SPELLINGS,
 )
+
+DAILY_SCORE = MessageFormat(
+    """entity string, window_end_ms bigint, mention_count bigint, listed_ms bigint, sanction_score double,
+    score double, risk_level string, previous_level string, direction string""",
+    "entity",
+    {},
+)
+
+LIST_HIT = MessageFormat(
+    """source_msg_id bigint, field_name string, name_key string, entity_id string, entity_name string,
+    entity_type string, list_code string, event_ms bigint""",
+    "entity_id",
+    {},
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -63,11 +64,17 @@ def daily_tallies(mentions: DataFrame, model: RiskModel = RiskModel()) -> DataFr
 
 
 def score_tallies(tallies: DataFrame, listed_names: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
+    return score_flagged(flag_listed(tallies, listed_names), model)
+
+
+def score_flagged(tallies: DataFrame, model: RiskModel = RiskModel(), keep: Sequence[str] = ()) -> DataFrame:
+    """Score daily tallies that say whether their entity ``is_listed``."""
     complaint_share = F.col("complaint_count") / F.col("mention_count")
-    factors = flag_listed(tallies, listed_names).select(
+    factors = tallies.select(
         "entity",
         "window_end_ms",
         "mention_count",
+        *keep,
         _saturating("mention_count", FREQUENCY_RATE).alias("frequency_score"),
         F.col("is_listed").cast("double").alias("sanction_score"),
         (complaint_share * _saturating("complaint_count", COMPLAINT_RATE)).alias("complaint_score"),
@@ -82,6 +89,15 @@ def score_tallies(tallies: DataFrame, listed_names: DataFrame, model: RiskModel
     return factors.withColumn("score", score).withColumn("risk_level", risk_level(settled("score")))
 
 
+def score_as_then_listed(tallies: DataFrame, name_set: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
+    """Score each day by the listings made before it ended; ``listed_ms`` is the first of those."""
+    names = name_set.select("name_lc", "first_listed_ms")
+    listed_ms = F.when(F.col("first_listed_ms") < F.col("window_end_ms"), F.col("first_listed_ms"))
+    joined = tallies.withColumn("name_lc", F.lower("entity")).join(names, "name_lc", "left")
+    flagged = joined.withColumns({"listed_ms": listed_ms, "is_listed": listed_ms.isNotNull()})
+    return score_flagged(flagged, model, keep=["listed_ms"])
+
+
 def daily_scores(mentions: DataFrame, listed_names: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
     """Each entity's day scored from its frequency, sanctions status, complaints and risky contexts."""
     return score_tallies(daily_tallies(dated(mentions), model), listed_names, model)
@@ -121,21 +137,24 @@ def riskiest_per_day(scores: DataFrame, limit: int = 10) -> DataFrame:
 
 def level_transitions(scores: DataFrame) -> DataFrame:
     """The days on which an entity's level differs from that of its previous scored day."""
+    return changed_levels(with_previous_day(scores))
+
+
+def with_previous_day(scores: DataFrame) -> DataFrame:
+    """Add the entity's previous scored day, if any, and the ``direction`` in which the level has changed."""
     days = Window.partitionBy("entity").orderBy("window_end_ms")
-    return changed_levels(
-        scores.select(
-            "entity", "window_end_ms", "risk_level", "score",
-            F.lag("risk_level").over(days).alias("previous_level"),
-            F.lag("score").over(days).alias("previous_score"),
-            F.lag("window_end_ms").over(days).alias("previous_end_ms"),
-        )
-    )
+    previous = {"previous_level": "risk_level", "previous_score": "score", "previous_end_ms": "window_end_ms"}
+    paired = scores.withColumns({name: F.lag(column).over(days) for name, column in previous.items()})
+    direction = F.when(F.col("score") > F.col("previous_score"), "UP").otherwise("DOWN")
+    return paired.withColumn("direction", F.when(F.col("risk_level") != F.col("previous_level"), direction))
 
 
 def changed_levels(pairs: DataFrame) -> DataFrame:
-    """Of scores paired with their predecessors, those with another level, and which way it went."""
-    direction = F.when(F.col("score") > F.col("previous_score"), "UP").otherwise("DOWN")
-    return pairs.where(F.col("risk_level") != F.col("previous_level")).withColumn("direction", direction)
+    """Of scores paired with their previous day, those with another level."""
+    return pairs.where(F.col("direction").isNotNull()).select(
+        "entity", "window_end_ms", "risk_level", "score", "previous_level", "previous_score", "previous_end_ms",
+        "direction",
+    )
 
 
 def day_end() -> Column:

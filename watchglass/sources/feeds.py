@@ -104,6 +104,7 @@ class Feed:
                 F.lit(posixpath.basename(path.rstrip("/"))).alias("topic"),
                 F.col("key").alias("msg_key"),
                 F.col("value").alias("payload"),
+                "file_name",
             )
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a single file is given as a pattern.

@@ -61,7 +61,7 @@ def copy_terms(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_listed_names(spark: SparkSession, path: str) -> DataFrame:
-    """The sanctioned names at ``path``: a table of entity updates, or the dimension job's folder."""
-    if files.exists(spark, f"{path}/checkpoints"):
+    """The sanctioned names at ``path``: a table of entity updates, or the folder of a job that keeps them."""
+    if any(files.exists(spark, f"{path}/{name}") for name in ("checkpoints", "list_entries")):
         return EntityTables(spark, path).read_names().select("name_lc")
     return listed_names(read_table(spark, path, "entity_updates"))

@@ -15,8 +15,8 @@ from watchglass.schemas import ARRIVAL_ORDER
 def drop_redeliveries(messages: DataFrame, remember: str | None = None) -> DataFrame:
     """Pass each ``msg_id`` once.
 
-    Ids are kept for good, or with ``remember`` (such as "7 days") only that long after they arrive;
-    messages that turn up later than that are then dropped as late.
+    Ids are kept for good, or with ``remember`` (such as "7 days") for at least that long after this
+    job first read them. A copy that turns up later may pass again; a new message always passes.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,7 +26,9 @@ def drop_redeliveries(messages: DataFrame, remember: str | None = None) -> DataF
     thinned = messages.mapInArrow(thin_out, messages.schema)
     if remember is None:
         return thinned.dropDuplicates(["msg_id"])
-    return thinned.withWatermark("ingest_time", remember).dropDuplicatesWithinWatermark(["msg_id"])
+    # The watermark runs on the batches' own clock, by which no message can be late.
+    clocked = thinned.withColumn("batch_time", F.current_timestamp()).withWatermark("batch_time", remember)
+    return clocked.dropDuplicatesWithinWatermark(["msg_id"]).drop("batch_time")
 
 
 class FirstArrivals:

@@ -1,35 +1,30 @@
-"""Each entity's previous risk level, kept in Spark's keyed state."""
+"""Each entity's last scored day, carried from one batch to the next."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_PREVIOUS = "previous_level string, previous_score double, previous_end_ms bigint"
+from watchglass.operators.ordering import last_per_key
+from watchglass.operators.risk import with_previous_day
+from watchglass.scratch import materialize
+from watchglass.sinks.keyed import KeyedTable
+from watchglass.streaming.runner import StreamJob
 
+_LAST_DAY = "entity string, window_end_ms bigint, risk_level string, score double"
 
-def with_previous_day(scores: DataFrame) -> DataFrame:
-    """Pair each daily score of a stream with its entity's previous one. A first day gives no row.
 
-    The scores are already one per entity and day, so no key is hot by the time it gets here.
-    """
+class LastDays:
+    def __init__(self, job: StreamJob) -> None:
+        merge = partial(last_per_key, keys=["entity"], order=["window_end_ms"])
+        self._table = KeyedTable(job.spark, f"{job.out}/state/last_days", _LAST_DAY, merge)
 
-    # Defined here so that it is sent to the executors by value, and they need not import this package.
-    class PreviousDay(StatefulProcessor):
-        def init(self, handle: StatefulProcessorHandle) -> None:
-            self._previous = handle.getValueState("previous", _PREVIOUS)
-
-        def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-            previous = self._previous.get()
-            for day in sorted(rows, key=lambda row: row.window_end_ms):
-                if previous is not None:
-                    level, score, end_ms = previous
-                    yield Row(**day.asDict(), previous_level=level, previous_score=score, previous_end_ms=end_ms)
-                previous = (day.risk_level, day.score, day.window_end_ms)
-            self._previous.update(previous)
-
-    days = scores.select("entity", "window_end_ms", "risk_level", "score")
-    paired = f"{days.schema.toNullable().toDDL()}, {_PREVIOUS}"
-    return days.groupBy("entity").transformWithState(PreviousDay(), paired, "append", "none")
+    def advance(self, scores: DataFrame, batch: int) -> DataFrame:
+        """Remember a batch's daily scores, and return them as :func:`with_previous_day` would over all days."""
+        scores = materialize(scores)
+        known = self._table.read(before=batch, keys=scores.select("entity").distinct())
+        self._table.upsert(scores.select(known.columns), batch)
+        days = scores.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+        return with_previous_day(days).where("is_new").drop("is_new")

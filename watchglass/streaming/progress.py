@@ -8,45 +8,32 @@ import threading
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from watchglass import files
-from watchglass.streaming.watermarks import batch_watermark_ms
 
 log = logging.getLogger(__name__)
 
-# The counts of rows per window end are exact for up to this many different ends in one batch.
-_WINDOW_ENDS = 1_000_000
+LATE_ROWS = "late_rows"
 _LISTENER_WAIT_SECONDS = 60
 
 
-def observe_arrivals(rows: DataFrame, name: str, window_end_ms: Column) -> DataFrame:
-    """Have the log count the rows that come after their window has closed.
-
-    Spark's own figure counts dropped partial aggregates, which is fewer than the rows in them.
-    """
-    counts = F.call_function("approx_top_k", window_end_ms, F.lit(_WINDOW_ENDS), F.lit(_WINDOW_ENDS))
-    return rows.observe(name, F.to_json(counts).alias("window_ends"))
-
-
 class ProgressLog(StreamingQueryListener):
     """Logs the figures of every batch, keeps them as JSON under ``folder`` and adds them up."""
 
-    def __init__(self, spark: SparkSession, folder: str, checkpoints: str, query_prefix: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, query_prefix: str) -> None:
         self.totals: Counter[str] = Counter()
         self._spark = spark
         self._folder = folder
-        self._checkpoints = checkpoints
         self._prefix = query_prefix
-        self._pending: dict[tuple[str, int], Mapping[str, int]] = {}
+        self._pending: dict[tuple[str, int], dict[str, int]] = {}
         self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
         self._lock = threading.Lock()
 
     def note(self, query: str, batch: int, figures: Mapping[str, int]) -> None:
         """Hold a batch handler's figures until Spark has committed the batch."""
-        self._pending[query, batch] = figures
+        self._pending[query, batch] = dict(figures)
 
     def catch_up(self, queries: Iterable[StreamingQuery]) -> None:
         """Wait until the last events of stopped queries have been delivered."""
@@ -67,7 +54,8 @@ class ProgressLog(StreamingQueryListener):
         entry, intake = {"query": query, "batch": progress.batchId}, {"rows_scanned": progress.numInputRows}
         if "watermark" in progress.eventTime:
             entry["watermark"] = progress.eventTime["watermark"]
-            intake["late_rows"] = self._late_rows(query, progress)
+        if LATE_ROWS in figures:
+            intake[LATE_ROWS] = figures.pop(LATE_ROWS)
         # Queries of one job may read the same rows, so what they take in is not added up across them.
         self.totals.update({**figures, **{f"{query}.{name}": count for name, count in intake.items()}})
         text = json.dumps({**entry, **intake, **figures})
@@ -77,14 +65,6 @@ class ProgressLog(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         self._end_of(event.runId).set()
 
-    def _late_rows(self, query: str, progress) -> int:
-        if not progress.observedMetrics:
-            return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        ends = [end for metrics in progress.observedMetrics.values() for end in json.loads(metrics.window_ends)]
-        # A batch drops rows for the windows that the batch before it closed.
-        closed_ms = batch_watermark_ms(self._spark, f"{self._checkpoints}/{query}", progress.batchId - 1)
-        return sum(end["count"] for end in ends if end["item"] <= closed_ms)
-
     def _end_of(self, run_id) -> threading.Event:
         with self._lock:
             return self._ended[str(run_id)]

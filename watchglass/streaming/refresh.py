@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,37 +21,54 @@ log = logging.getLogger(__name__)
 _VERSIONS = "term_key string, valid_from_ms bigint, valid_to_ms bigint, entry_id bigint, entity_type string"
 
 
-class RefreshedDictionary:
-    """Reloads the dictionary at ``path`` whenever the feed's arrival time enters a new period.
+class ReloadedTable:
+    """Calls ``load`` again whenever the feed's arrival time enters a new period.
 
-    Each load is copied into the job's folder, so the job can go on, and restart, while the dictionary
-    is missing. A row only sees entries from before its own period, so a replay gives the same matches.
+    Each load is copied into the job's folder, so the job can go on, and restart, while the table is
+    missing or unreadable. Only a job that has never had a good copy fails.
     """
 
-    def __init__(self, job: StreamJob, path: str, reload_ms: int = HOUR) -> None:
-        self._spark = job.spark
-        self._path = path
+    def __init__(self, job: StreamJob, name: str, schema: str, load: Callable[[], DataFrame], reload_ms: int) -> None:
+        self._name = name
+        self._load = load
         self._reload_ms = reload_ms
-        self._copies = job.output("state/dictionary", _VERSIONS)
+        self._copies = job.output(f"state/{name}", schema)
         self._period: int | None = None
         if not self._copies.numbers():
-            read_dictionary_entries(self._spark, path)
+            load()
 
-    def match(self, texts: DataFrame, text: str, batch: int) -> DataFrame:
-        """Word matches in a stored batch, each against the entry in force at its ``ingest_time``."""
-        period = (texts.select(F.max(ingest_ms())).first()[0] or 0) // self._reload_ms
+    def current(self, rows: DataFrame, batch: int) -> DataFrame:
+        """The table to use for a stored batch of rows with an ``ingest_time``."""
+        period = (rows.select(F.max(ingest_ms())).first()[0] or 0) // self._reload_ms
         if self._period is None or period > self._period:
             self._reload(batch)
             self._period = period
-        too_early, too_late = ingest_ms() < F.col("valid_from_ms"), ingest_ms() >= F.col("valid_to_ms")
-        return match_words(texts, text, self._copies.latest()).where(~(too_early | too_late).eqNullSafe(True))
+        return self._copies.latest()
 
     def _reload(self, batch: int) -> None:
         try:
-            entries = read_dictionary_entries(self._spark, self._path)
-        except FileNotFoundError:
+            self._copies.replace(self._load(), batch)
+        except (OSError, PySparkException, Py4JJavaError) as failure:
             if not self._copies.numbers():
                 raise
-            log.warning("no dictionary at %s; keeping the one last loaded", self._path)
-        else:
-            self._copies.replace(term_versions(entries, self._reload_ms), batch)
+            cause = str(failure).partition("\n\tat ")[0]
+            log.warning("cannot reload the %s; keeping the one last loaded: %s", self._name, cause)
+
+
+class RefreshedDictionary:
+    """The watch terms at ``path``, reloaded every period.
+
+    A row only sees entries from before its own period, so a replay gives the same matches.
+    """
+
+    def __init__(self, job: StreamJob, path: str, reload_ms: int = HOUR) -> None:
+        def load() -> DataFrame:
+            return term_versions(read_dictionary_entries(job.spark, path), reload_ms)
+
+        self._versions = ReloadedTable(job, "dictionary", _VERSIONS, load, reload_ms)
+
+    def match(self, texts: DataFrame, text: str, batch: int) -> DataFrame:
+        """Word matches in a stored batch, each against the entry in force at its ``ingest_time``."""
+        too_early, too_late = ingest_ms() < F.col("valid_from_ms"), ingest_ms() >= F.col("valid_to_ms")
+        matches = match_words(texts, text, self._versions.current(texts, batch))
+        return matches.where(~(too_early | too_late).eqNullSafe(True))

@@ -21,10 +21,10 @@ from watchglass.operators.decoding import decode_json
 from watchglass.operators.windows import EVENT_TIME
 from watchglass.schemas import ARRIVAL
 from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count
-from watchglass.sinks.batches import BatchOutput, consume
+from watchglass.sinks.batches import BatchOutput
 from watchglass.sources.feeds import Feed, Start
 from watchglass.sources.tables import is_small, over_all_cores
-from watchglass.streaming.progress import ProgressLog, observe_arrivals
+from watchglass.streaming.progress import LATE_ROWS, ProgressLog
 from watchglass.streaming.watermarks import batch_watermark_ms
 
 log = logging.getLogger(__name__)
@@ -82,24 +82,27 @@ class StreamJob:
         self._checkpoints = f"{out}/checkpoints"
         self._marks = f"{out}/state/end_marks"
         self._prefix = f"watchglass_{uuid.uuid4().hex[:8]}_"
-        self._progress = ProgressLog(spark, f"{out}/progress", self._checkpoints, self._prefix)
+        self._progress = ProgressLog(spark, f"{out}/progress", self._prefix)
         self._writers: dict[str, DataStreamWriter] = {}
         self._clocks = 0
 
-    def feed(self, location: str, table: str, *, spread: bool = False) -> DataFrame:
-        """A feed's typed rows from the start position on. Undecodable messages are quarantined."""
+    def feed(self, location: str, table: str, *, spread: bool = False, limited: bool = True) -> DataFrame:
+        """A feed's typed rows from the start position on, in batches that are ``limited`` by the settings.
+
+        Undecodable messages are quarantined.
+        """
         feed = Feed(self.spark, location, table)
-        rows = feed.stream(*self._start_of(feed), self.settings.batch_limit)
+        rows = feed.stream(*self._start_of(feed), self.settings.batch_limit if limited else None)
         if spread and self.settings.until != "stopped" and not feed.is_kafka and is_small(feed.present()):
             rows = over_all_cores(rows)
         if feed.message_format is None:
             return rows
         decoded = decode_json(rows, feed.message_format)
         self.set_aside(f"undecodable_{table}", decoded, REJECTED_MESSAGES)
-        return decoded.where(F.col("reason").isNull()).drop("topic", "msg_key", "payload", "reason")
+        return decoded.where(F.col("reason").isNull()).drop("topic", "msg_key", "payload", "file_name", "reason")
 
-    def in_event_time(self, rows: DataFrame, period_ms: int, time_ms: str = "timestamp_ms") -> DataFrame:
-        """Watermark ``rows`` for windows that end every ``period_ms``, and count the late ones.
+    def in_event_time(self, rows: DataFrame, time_ms: str = "timestamp_ms") -> DataFrame:
+        """Watermark ``rows`` by their event time.
 
         Spark closes a window only when a later row arrives. To drain a feed, the job therefore sends
         a mark after it that moves the watermark to ``END_OF_TIME``; the mark's own window stays open.
@@ -111,8 +114,7 @@ class StreamJob:
             *(F.lit(0).cast(field.dataType).alias(field.name) for field in rows.schema if field.name != time_ms),
         )
         return (
-            observe_arrivals(rows, f"arrivals_{self._clocks}", floor_to(F.col(time_ms), period_ms) + period_ms)
-            .unionByName(marks)
+            rows.unionByName(marks)
             .withColumn(EVENT_TIME, F.timestamp_millis(time_ms))
             .withWatermark(EVENT_TIME, f"{self.settings.disorder_ms} milliseconds")
         )
@@ -139,17 +141,38 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         self._writers[name] = writer.option("checkpointLocation", f"{self._checkpoints}/{name}")
 
-    def each_close(self, name: str, windows: DataFrame, period_ms: int, handler: Handler) -> None:
-        """Add a query on windows that end every ``period_ms``; the handler runs only when some close."""
+    def each_close(
+        self,
+        name: str,
+        windows: DataFrame,
+        period_ms: int,
+        handler: Handler,
+        arrivals: DataFrame,
+        keep_late: Callable[[DataFrame, int], None] | None = None,
+    ) -> None:
+        """Add a query on windows that end every ``period_ms``.
+
+        The handler gets the stored rows of ``windows`` whenever there are any or a window has closed.
+        ``arrivals`` are the feed's rows with their ``timestamp_ms``. Spark does not say which rows its
+        watermark drops, so these travel beside the windows: those whose window had closed before their
+        batch are counted as late, and handed to ``keep_late``.
+        """
+        arrival = F.col("arrival")
+        wrapped = arrivals.select(F.struct("*" if keep_late else "timestamp_ms").alias("arrival"))
+        tally = F.array(F.count_if(arrival.isNull()), F.count(arrival))
 
         def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
             before, now = self.watermarks(name, number)
-            if before // period_ms < now // period_ms:
-                return handler(batch, number)
-            consume(batch)
-            return {}
-
-        self.each_batch(name, windows, handle)
+            is_late = floor_to(arrival["timestamp_ms"], period_ms) + period_ms <= before
+            wanted = batch.where(arrival.isNull() | is_late)
+            rows, (released, late) = scratch.materialize_with(wanted, tally, self.spark)
+            if late and keep_late:
+                keep_late(rows.where(arrival.isNotNull()).select("arrival.*"), number)
+            if released or before // period_ms < now // period_ms:
+                return {**handler(rows.where(arrival.isNull()).drop("arrival"), number), LATE_ROWS: late}
+            return {LATE_ROWS: late}
+
+        self.each_batch(name, windows.unionByName(wrapped, allowMissingColumns=True), handle)
 
     def rereading(self, handler: Handler) -> Handler:
         """Decorates a handler that reads its batch more than once.

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchglass.functions.times import ingest_ms
 from watchglass.operators.ordering import last_per_key
-from watchglass.operators.windows import EVENT_TIME, Sliding
+from watchglass.operators.windows import Sliding, tumbling
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.runner import END_OF_TIME, StreamJob
 
@@ -44,11 +43,26 @@ class SlidingTallies:
     keep: int
 
     def each_close(
-        self, job: StreamJob, name: str, mentions: DataFrame, handler: Callable[[Closed, int], Mapping[str, int]]
+        self,
+        job: StreamJob,
+        name: str,
+        feed: DataFrame,
+        handler: Callable[[Closed, int], Mapping[str, int]],
+        mentions_of: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Add a query to the job that tallies ``mentions`` and calls the handler as windows close."""
-        released = self._closing_spans(job, mentions)
+        """Add a query that tallies the mentions of a ``feed`` and calls the handler as windows close.
+
+        A slide is tallied once, for all its windows, and released when the first of them closes. A row
+        that comes after that is tallied apart, for just the windows that the watermark has not passed.
+        """
+        size, slide = self.window.size_ms, self.window.slide_ms
+        released = (
+            tumbling(job.in_event_time(mentions_of(feed)), ["entity"], *self.tallies, size_ms=slide)
+            .withColumns({"first_end_ms": F.col("window_end_ms"), "last_end_ms": F.col("window_start_ms") + size})
+            .drop("window_start_ms", "window_end_ms")
+        )
         span = released.drop("entity").schema.simpleString()
+        stragglers = job.output(f"state/{name}_late", released.schema)
         history = KeyedTable(
             job.spark,
             f"{job.out}/state/{name}",
@@ -56,33 +70,23 @@ class SlidingTallies:
             lambda rows: last_per_key(rows, ["entity"], ["closed_ms"]),
         )
 
-        @job.rereading
+        def keep_late(rows: DataFrame, number: int) -> None:
+            first_open = self.window.first_end(F.lit(job.watermarks(name, number)[0]).cast("long"))
+            spans = mentions_of(rows).groupBy("entity", *self.window.span(F.col("timestamp_ms"))).agg(*self.tallies)
+            still_open = spans.where(F.col("last_end_ms") >= first_open).withColumn("first_end_ms", first_open)
+            stragglers.write(still_open, number)
+
         def advance(spans: DataFrame, number: int) -> Mapping[str, int]:
-            closed = Closed(self.add_up(_with_history(spans, history, number)), *job.watermarks(name, number))
-            if closed.until_ms < END_OF_TIME:
+            before, now = job.watermarks(name, number)
+            last_close = max(history.changes.numbers(number), default=-1)
+            waiting = stragglers.read(batch for batch in stragglers.numbers() if batch > last_close)
+            closed = Closed(self.add_up(_with_history(spans.unionByName(waiting), history, number)), before, now)
+            if now < END_OF_TIME:
                 history.upsert(self._to_keep(closed), number)
+            stragglers.discard_own(last_close)
             return handler(closed, number)
 
-        job.each_close(name, released, self.window.slide_ms, advance)
-
-    def _closing_spans(self, job: StreamJob, mentions: DataFrame) -> DataFrame:
-        """Tally mentions into spans, each released when its first window closes.
-
-        A punctual mention is tallied once, for all its windows. One that arrives after its first
-        window was due is tallied per window, so that the watermark drops it from the closed ones only.
-        """
-        size, slide = self.window.size_ms, self.window.slide_ms
-        first_end, end = self.window.first_end(F.col("timestamp_ms")), F.unix_millis("window.end")
-        overdue = ingest_ms() >= first_end + job.settings.disorder_ms
-        return (
-            job.in_event_time(mentions, slide)
-            .select("*", F.window(EVENT_TIME, f"{size} milliseconds", f"{slide} milliseconds"))
-            .where(overdue | (end == first_end))
-            .groupBy("entity", "window", F.when(overdue, 0).otherwise(size - slide).alias("reach_ms"))
-            .agg(*self.tallies)
-            .withColumns({"first_end_ms": end, "last_end_ms": end + F.col("reach_ms")})
-            .drop("window", "reach_ms")
-        )
+        job.each_close(name, released, slide, advance, feed, keep_late)
 
     def _to_keep(self, closed: Closed) -> DataFrame:
         recent = self.window.latest(closed.spans, "entity", self.keep + self.window.overlap)
