@@ -102,6 +102,13 @@ REFERENCE_SQL = {
     traffic.payment_dedup_stream: traffic_sql.UNIQUE_PAYMENTS,
     traffic.daily_counts_with_late_drop: traffic_sql.DAILY_COUNTS,
     traffic.feed_progress_log: traffic_sql.FEED_HOURS,
+    screening.sanctions_onboarding_job: screening_sql.LISTED_ENTITY_RECORDS,
+    screening.list_screening_job: screening_sql.LIST_HITS,
+    risk.live_listing_risk_job: risk_sql.SCORES_AS_THEN_LISTED,
+    risk.live_entity_profile_job: risk_sql.LIVE_PROFILES,
+    risk.entity_risk_review_job: risk_sql.RISK_REVIEWS,
+    risk.alert_case_job: risk_sql.ALERT_CASES,
+    intake.delivery_reconciliation_job: intake_sql.DELIVERY_ACCOUNTS,
 }
 
 # Queries whose plan changes when a key is hot or a lookup table is too large to broadcast.
@@ -115,6 +122,8 @@ SIZE_DEPENDENT = [
     screening.sanctioned_entity_alerts,
     traffic.complaint_profile_stream,
     traffic.complaint_payment_stream_join,
+    extraction.complaint_summary_job,
+    risk.alert_case_job,
 ]
 
 

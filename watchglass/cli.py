@@ -20,8 +20,12 @@ from watchglass.jobs import (
     dictionaries,
     dimensions,
     extraction,
+    listings,
     loaders,
+    profiles,
+    reconciliation,
     reports,
+    reviews,
     traffic,
     training,
 )
@@ -39,12 +43,14 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "match-descriptions": extraction.match_descriptions,
     "watch-risk": alerting.watch_risk,
     "watch-risk-levels": alerting.watch_risk_levels,
+    "score-live-listings": alerting.score_with_live_listings,
     "watch-sanctioned": alerting.watch_sanctioned,
     "watch-payments": alerting.watch_payments,
     "update-entities": dimensions.update_entities,
     "update-sanctioned-names": dimensions.update_sanctioned_names,
     "update-sanctioned-lookup": dimensions.update_sanctioned_lookup,
     "update-relations": dimensions.update_relations,
+    "update-profiles": profiles.update_profiles,
     "ingest-changes": change_log.ingest_changes,
     "replicate-table": change_log.replicate_table,
     "decode-transactions": bus.decode_transactions,
@@ -63,6 +69,9 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "publish-sanctions-files": loaders.publish_sanctions_files,
     "ingest-complaint-files": loaders.ingest_complaint_files,
     "ingest-card-files": loaders.ingest_card_files,
+    "reconcile-deliveries": reconciliation.reconcile_deliveries,
+    "onboard-sanctions": listings.onboard_sanctions,
+    "screen-against-lists": listings.screen_against_lists,
     "load-sanction-lists": dictionaries.load_sanction_lists,
     "build-sanctions-dictionary": dictionaries.build_sanctions_dictionary,
     "load-dictionary": dictionaries.load_dictionary,
@@ -72,6 +81,8 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "restate-scores": backfill.restate_scores,
     "build-entity-history": backfill.build_entity_history,
     "archive-payments": backfill.archive_payments,
+    "review-entity-risk": reviews.review_entity_risk,
+    "build-alert-cases": reviews.build_alert_cases,
     "model-card-fraud": training.model_card_fraud,
     "model-disputes": training.model_disputes,
     "model-categories": training.model_categories,
@@ -85,7 +96,7 @@ _HELP = {
     **dict.fromkeys(("payments", "complaints", "mentions", "entity_updates", "messages", "change_log"), _FEED),
     "out": "this job's own folder for outputs, state and checkpoints",
     "dictionary": "Parquet table of watch terms, or the dictionary that a dictionary job wrote",
-    "listings": "Parquet table of entity updates, or the folder of the job that keeps the entity dimensions",
+    "listings": "Parquet table of entity updates, or the folder of a job that keeps the sanctioned names",
     "cut_off": "first UTC time to score, as 'yyyy-MM-dd HH:mm:ss'; earlier rows are for training",
     "data_dir": "folder of <table>.parquet inputs",
 }

@@ -37,10 +37,15 @@ def load_sanction_lists(spark: SparkSession, sanction_lines: DataFrame, out: str
     return finished(entries.latest(), figures, quarantine.latest())
 
 
+def merged_lists(spark: SparkSession, out: str) -> BatchOutput:
+    """The versions of the sanctions dictionary under ``out``, as a table with one row per name."""
+    return BatchOutput(spark, f"{out}/sanctioned_entities", _MERGED_LISTS)
+
+
 def build_sanctions_dictionary(spark: SparkSession, sanction_lines: DataFrame, out: str) -> JobResult:
     """Merge the sanctions lists by normalised name and write them as a name|type|id dictionary."""
     lists = load_sanction_lists(spark, sanction_lines, out)
-    merged = BatchOutput(spark, f"{out}/sanctioned_entities", _MERGED_LISTS)
+    merged = merged_lists(spark, out)
     unique = merged.replace(sanction_lists.merge_by_name(lists.rows))
     BatchOutput(spark, f"{out}/sanctions_dictionary", "dictionary_line string", "text").replace(merged.latest())
     return finished(merged.latest(), {**lists.figures, "unique_entries": unique}, lists.rejected)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from watchglass.functions.entity_types import GENERIC, SANCTIONED
 from watchglass.functions.names import names_and_aliases, normal_name
 from watchglass.functions.times import DAY, ingest_ms, time_text
-from watchglass.operators.mentions import dated
 from watchglass.operators.ordering import highest, last_per_key, lowest, ordered, row_count
 from watchglass.operators.skew import lookup_join
 from watchglass.schemas import ARRIVAL_ORDER
@@ -128,7 +127,10 @@ def version_history(updates: DataFrame) -> DataFrame:
 
 
 def resolve_mentions(mentions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Match each mention to current entity names, failing that to aliases; an id only if unique."""
+    """Match each ``entity`` to current entity names, failing that to aliases.
+
+    Adds ``match_kind``, ``candidate_count`` and, if there is just one candidate, ``entity_id``.
+    """
 
     def candidates(kind: str, fits: Column) -> Column:
         count = F.count_if(fits)
@@ -137,8 +139,8 @@ def resolve_mentions(mentions: DataFrame, updates: DataFrame) -> DataFrame:
 
     best = F.coalesce(candidates("NAME", F.col("place") == 0), candidates("ALIAS", F.col("place") > 0))
     index = materialize(_current_names(updates).groupBy("name").agg(best.alias("best")))
-    return lookup_join(mentions.select("msg_id", normal_name("entity").alias("name")), index, ["name"], "left").select(
-        "msg_id",
+    return lookup_join(mentions.withColumn("name", normal_name("entity")), index, ["name"], "left").select(
+        *mentions.columns,
         F.coalesce("best.kind", F.lit("NONE")).alias("match_kind"),
         F.coalesce("best.count", F.lit(0)).alias("candidate_count"),
         "best.entity_id",
@@ -148,14 +150,12 @@ def resolve_mentions(mentions: DataFrame, updates: DataFrame) -> DataFrame:
 def draft_entities(mentions: DataFrame, updates: DataFrame) -> DataFrame:
     """An entity record, as yet unassessed, for each mentioned name that no current entity goes by.
 
-    Name and type are those of the first mention. The id is derived from the normalised name, so a
-    rerun drafts the same record.
+    Name and type are those of the first mention, undated ones coming last; a name that is never dated
+    has no ``first_seen_date``. The id is derived from the normalised name, so a rerun drafts the same record.
     """
-    spellings = (
-        dated(mentions)
-        .groupBy("entity")
-        .agg(F.min(F.struct("timestamp_ms", "msg_id", "entity", "entity_type")).alias("first"), F.count("*").alias("n"))
-    )
+    time = F.when(F.col("timestamp_ms") > 0, F.col("timestamp_ms"))
+    first = F.min(F.struct(time.isNull(), time.alias("timestamp_ms"), "msg_id", "entity", "entity_type"))
+    spellings = mentions.groupBy("entity").agg(first.alias("first"), F.count("*").alias("n"))
     names = spellings.groupBy(normal_name("entity").alias("name")).agg(
         F.min("first").alias("first"), F.sum("n").alias("mention_count")
     )
@@ -174,12 +174,17 @@ def draft_entities(mentions: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def current_records(updates: DataFrame, *fields: str) -> DataFrame:
+    """``entity_id`` and the given fields of each entity's last record."""
+    records = updates.select("entity_id", *fields, *ARRIVAL_ORDER).dropna(subset="entity_id")
+    return last_per_key(records, ["entity_id"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+
+
 def _current_names(updates: DataFrame) -> DataFrame:
     """The distinct normalised names of each entity's last record; ``place`` 0 is its main name."""
-    records = updates.select("entity_id", "entity_name", "aliases", *ARRIVAL_ORDER).dropna(subset="entity_id")
     spellings = F.array_distinct(F.transform(names_and_aliases(), normal_name))
     return (
-        last_per_key(records, ["entity_id"], ARRIVAL_ORDER)
+        current_records(updates, "entity_name", "aliases")
         .select("entity_id", F.posexplode(spellings).alias("place", "name"))
         .where(F.col("name") != "")
     )

@@ -9,11 +9,17 @@ from watchglass.functions.delimited import named_field
 from watchglass.functions.entity_types import GENERIC, type_from_wording
 from watchglass.functions.names import list_name_key
 from watchglass.operators.exports import csv_records
-from watchglass.operators.ordering import ordered, row_count
+from watchglass.operators.ordering import last_per_key, ordered, row_count
 
 # The lists in order of precedence. The first one holds disqualified company directors.
 LIST_CODES = ("UKCH", "FCDO", "HMTOFSI")
 DIRECTORS = "UKCH"
+# What an entity's record says of each list.
+LIST_DETAILS = {
+    "UKCH": "UK Companies House Disqualified Director",
+    "FCDO": "UK FCDO Sanctions List",
+    "HMTOFSI": "UK HMTOFSI Consolidated List",
+}
 
 
 def parse_lists(lines: DataFrame) -> DataFrame:
@@ -51,6 +57,13 @@ def entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def entity_records(listed: DataFrame) -> DataFrame:
+    """One full record per entity id, from its last entry, with the list as its source."""
+    detail = F.coalesce(*(F.when(F.col("list_code") == code, text) for code, text in LIST_DETAILS.items()))
+    last = last_per_key(listed, ["entity_id"], ["line_id"]).drop("line_id")
+    return last.withColumns({"source_name": F.col("list_code"), "sanctions_detail": detail}).drop("list_code")
+
+
 def merge_by_name(listed: DataFrame) -> DataFrame:
     """The first entry of each normalised name, by list precedence and reading order."""
     precedence = F.struct(F.array_position(F.lit(list(LIST_CODES)), F.col("list_code")), "line_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.functions.entity_types import SANCTIONED
-from watchglass.functions.names import folded_name
+from watchglass.functions.names import folded_name, list_name_key
 from watchglass.functions.text import or_empty
 from watchglass.functions.times import event_ms, ingest_ms
 from watchglass.operators.entities import LOOKUP_LIFETIME_MS, listings, sanctioned
@@ -15,6 +15,10 @@ from watchglass.operators.ordering import highest, ordered
 from watchglass.operators.similarity import close_names
 from watchglass.operators.skew import lookup_join
 
+# The fields of payments and complaints that hold one party's name, and those that hold free text.
+NAME_FIELDS = ("sender_name", "receiver_name", "company")
+TEXT_FIELDS = ("description", "complaint_text")
+
 
 def listed_names(entity_updates: DataFrame) -> DataFrame:
     """Every name under which an entity has been sanctioned, lower-cased, as ``name_lc``."""
@@ -40,6 +44,22 @@ def term_hits(payments: DataFrame, terms: DataFrame, entity_type: str = SANCTION
     )
 
 
+def screened_fields(messages: DataFrame) -> DataFrame:
+    """One row per name or text ``value`` of each payment or complaint. Works on streams."""
+    names = [name for name in (*NAME_FIELDS, *TEXT_FIELDS) if name in messages.columns]
+    timed = messages.withColumn("event_ms", event_ms())
+    return timed.unpivot(["msg_id", "ingest_time", "event_ms"], names, "field_name", "value").dropna(subset="value")
+
+
+def list_hits(fields: DataFrame, merged_lists: DataFrame) -> DataFrame:
+    """The list entries that a name field equals by its key, or that a text field names as a phrase."""
+    entries = merged_lists.where(F.col("name_key").rlike("[A-Z0-9]"))
+    values, is_text = fields.drop("ingest_time"), F.col("field_name").isin(*TEXT_FIELDS)
+    keyed = values.where(~is_text).withColumn("name_key", list_name_key("value")).drop("value")
+    named = match_phrases(values.where(is_text), "value", entries.withColumn("term_key", F.lower("entity_name")))
+    return lookup_join(keyed, entries, ["name_key"]).unionByName(named.drop("term_key", "word_count"))
+
+
 def near_misses(payments: DataFrame, entity_updates: DataFrame) -> DataFrame:
     """Every receiver name within two edits of a sanctioned name, with its number of payments."""
     receivers = payments.groupBy(folded_name("receiver_name").alias("receiver_key")).agg(

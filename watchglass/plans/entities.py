@@ -32,7 +32,7 @@ def entity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity id behind each mention, by current names and aliases, where there is just one."""
     mentions, updates = (table(spark, data_dir, name, spread=True) for name in ("mentions", "entity_updates"))
-    return entities.resolve_mentions(mentions, updates)
+    return entities.resolve_mentions(mentions.select("msg_id", "entity"), updates).drop("entity")
 
 
 def unregistered_entities(spark: SparkSession, data_dir: str) -> DataFrame:

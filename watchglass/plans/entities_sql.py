@@ -1,6 +1,6 @@
 """Reference SQL, for DuckDB, of the queries in :mod:`watchglass.plans.entities`."""
 
-from watchglass.plans.inputs_sql import DATED, DAY, SANCTIONED, json_object, normal_name
+from watchglass.plans.inputs_sql import DAY, SANCTIONED, json_object, normal_name
 
 ENTITY_DIMENSIONS = """
     SELECT dimension, entity_id, entity_name, jurisdiction, first_seen_date,
@@ -57,11 +57,12 @@ RESOLVED_MENTIONS = f"""
 UNREGISTERED_ENTITIES = f"""
     SELECT sha256(name) AS entity_id, entity AS entity_name, coalesce(entity_type, 'GENERIC') AS entity_type,
            'MEDIUM' AS risk_level, '' AS jurisdiction,
-           strftime(make_timestamp_ms(timestamp_ms), '%Y-%m-%d') AS first_seen_date, false AS is_sanctioned,
+           strftime(make_timestamp_ms(known_ms), '%Y-%m-%d') AS first_seen_date, false AS is_sanctioned,
            count(*) OVER (PARTITION BY name) AS mention_count
-    FROM (SELECT *, {normal_name("entity")} AS name FROM ({DATED})) JOIN ({RESOLVED_MENTIONS}) USING (msg_id)
+    FROM (SELECT *, {normal_name("entity")} AS name, if(timestamp_ms > 0, timestamp_ms, NULL) AS known_ms FROM mentions)
+    JOIN ({RESOLVED_MENTIONS}) USING (msg_id)
     WHERE match_kind = 'NONE' AND name <> ''
-    QUALIFY row_number() OVER (PARTITION BY name ORDER BY timestamp_ms, msg_id) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY known_ms NULLS LAST, msg_id) = 1"""
 
 _CHANGES = f"""
     SELECT msg_id, place::INT AS row_index, table_name, op, ts_ms, new ->> key_field AS record_key, new,

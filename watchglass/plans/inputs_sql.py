@@ -72,7 +72,7 @@ def located_words(source: str, text: str) -> str:
         WHERE regexp_full_match(word, '{PIECE}')"""
 
 
-def phrase_matches(source: str, text: str) -> str:
+def phrase_matches(source: str, text: str, terms: str = TERMS) -> str:
     """Distinct ``(msg_id, term_key, entity_type, word_count)`` of the terms in a table's texts."""
     return f"""
         SELECT DISTINCT msg_id, term_key, entity_type, word_count
@@ -80,7 +80,7 @@ def phrase_matches(source: str, text: str) -> str:
                      unnest([1, 2, 3]) AS word_count
               FROM (SELECT msg_id, unnest(w) AS a, unnest(w[2:]) AS b, unnest(w[3:]) AS c
                     FROM (SELECT msg_id, {words(text)} AS w FROM {source})))
-        JOIN ({TERMS}) USING (term_key)"""
+        JOIN ({terms}) USING (term_key)"""
 
 
 def comma_fields(line: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchglass.jobs import bus, loaders
+from watchglass.jobs import bus, loaders, reconciliation
 from watchglass.plans.inputs import replay, table
 from watchglass.scratch import scratch_folder
 
@@ -50,6 +50,12 @@ def card_file_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delivery_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and complaint file, loaded in two instalments, its lines delivered, rejected and stored."""
+    lines = (table(spark, data_dir, name, spread=True) for name in ("card_lines", "complaint_lines"))
+    return reconciliation.reconcile_deliveries(spark, *lines, scratch_folder(spark), instalments=2).rows
+
+
 def transaction_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the JSON transaction topic, as its typed record or marked as corrupt."""
     result = replay(bus.decode_transactions, spark, data_dir, "bus_messages")
@@ -69,7 +75,7 @@ def text_message_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _field_rows(published: DataFrame, fields: str, key_name: str) -> DataFrame:
     return published.select(
-        F.col("msg_id").alias("line_id"),
+        "line_id",
         F.explode(fields).alias("field_name", "field_value"),
         F.col("key").alias(key_name),
     )

@@ -114,3 +114,17 @@ SCREENED_TEXT_MESSAGES = f"""
         SELECT msg_id, list(term_key ORDER BY term_key) AS terms, list(entity_type ORDER BY term_key) AS entity_types
         FROM ({phrase_matches("accepted", "description")}) GROUP BY msg_id
     ) USING (msg_id)"""
+
+
+def _accounts(feed: str, lines: str, records: str, record_id: str, amount: str) -> str:
+    return f"""
+        SELECT '{feed}' AS feed, file_name, count(*) - 1 AS line_count,
+               count(*) - 1 - count(timestamp_ms) AS rejected_count, count(timestamp_ms) AS stored_count,
+               count(DISTINCT {record_id}) AS id_count, min(timestamp_ms) AS first_ms, max(timestamp_ms) AS last_ms,
+               sum({amount}) AS amount_total
+        FROM {lines} LEFT JOIN ({records}) USING (line_id) GROUP BY file_name"""
+
+
+DELIVERY_ACCOUNTS = f"""
+    {_accounts("CARD", "card_lines", CARD_PAYMENTS, "transaction_id", "amount")}
+    UNION ALL {_accounts("COMPLAINT", "complaint_lines", COMPLAINT_FILE_RECORDS, "complaint_id", "NULL::DOUBLE")}"""

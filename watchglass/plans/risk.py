@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchglass.jobs import alerting, backfill
+from watchglass.jobs import alerting, backfill, profiles, reviews
 from watchglass.operators import frequency, risk
 from watchglass.plans.inputs import listed_names, replay, run, table
 from watchglass.scratch import scratch_folder
@@ -83,3 +83,23 @@ def end_to_end_monitoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of a backfill that goes from payments and complaints through published mentions."""
     inputs = ("payments", "complaints", "watch_terms", "entity_updates")
     return run(backfill.backfill_alerts, spark, data_dir, *inputs).rows
+
+
+def live_listing_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily scores from the mention and entity streams together; a listing counts from its own day on."""
+    return replay(alerting.score_with_live_listings, spark, data_dir, "mentions", "entity_updates").rows
+
+
+def live_entity_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles, with their latest risk factors, that are kept from the mention and complaint streams."""
+    return replay(profiles.update_profiles, spark, data_dir, "mentions", "complaints", "entity_updates").rows
+
+
+def entity_risk_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered entity's assigned risk level beside the one that its mentions support."""
+    return run(reviews.review_entity_risk, spark, data_dir, "mentions", "entity_updates").rows
+
+
+def alert_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All alerts gathered into one case per party and day, ranked for review."""
+    return run(reviews.build_alert_cases, spark, data_dir, "mentions", "payments", "entity_updates").rows

@@ -1,7 +1,8 @@
 """Reference SQL, for DuckDB, of the queries in :mod:`watchglass.plans.risk`."""
 
+from watchglass.plans.entities_sql import RESOLVED_MENTIONS
 from watchglass.plans.extraction_sql import EXTRACTED_MENTIONS
-from watchglass.plans.inputs_sql import DATED, DAY, HOUR, IS_LISTED, MINUTE, level
+from watchglass.plans.inputs_sql import DATED, DAY, EVENT_MS, HOUR, IS_LISTED, MINUTE, SANCTIONED, level
 
 _SLIDE = 10 * MINUTE
 
@@ -132,3 +133,69 @@ RESTATED_SCORES = f"""
            whole.score AS final_score, whole.risk_level AS final_level
     FROM ({ENTITY_RISK_SCORES}) whole LEFT JOIN ({_scores(_IN_TIME)}) early USING (entity, window_end_ms)
     WHERE late_count > 0"""
+
+_UNLISTED_SCORE = "0.3 * frequency_score + 0.2 * complaint_score + 0.1 * network_score"
+_RANK = "list_position(['LOW', 'MEDIUM', 'HIGH'], {})"
+
+SCORES_AS_THEN_LISTED = f"""
+    SELECT *, lag(risk_level) OVER (PARTITION BY entity ORDER BY window_end_ms) AS previous_level,
+           CASE sign({_RANK.format("risk_level")} - {_RANK.format("previous_level")})
+               WHEN 1 THEN 'UP' WHEN -1 THEN 'DOWN' END AS direction
+    FROM (SELECT * EXCLUDE (rest), (listed_ms IS NOT NULL)::INT::DOUBLE AS sanction_score,
+                 rest + 0.4 * sanction_score AS score, {level("round(score, 9)")} AS risk_level
+          FROM (SELECT entity, window_end_ms, mention_count, {_UNLISTED_SCORE} AS rest,
+                       (SELECT min(epoch_ms(ingest_time)) FROM ({SANCTIONED})
+                        WHERE lower(entity_name) = lower(entity) AND epoch_ms(ingest_time) < window_end_ms) AS listed_ms
+                FROM ({ENTITY_RISK_SCORES})))"""
+
+LIVE_PROFILES = f"""
+    WITH seen AS (SELECT entity, count(*) AS n, min(timestamp_ms) AS first_ms, max(timestamp_ms) AS last_ms
+                  FROM ({DATED}) GROUP BY 1),
+        blamed AS (SELECT company AS entity, count(*) AS c, avg(coalesce(severity_score, 0)) AS severity
+                   FROM complaints WHERE company IS NOT NULL GROUP BY 1),
+        latest AS (SELECT entity, factor, arg_max(factor_score, window_end_ms) AS factor_score
+                   FROM (SELECT *, unnest(['FREQUENCY', 'SANCTION', 'COMPLAINT', 'NETWORK']) AS factor,
+                                unnest([frequency_score, sanction_score, complaint_score, network_score])
+                                    AS factor_score
+                         FROM ({ENTITY_RISK_SCORES}))
+                   WHERE round(factor_score, 9) > if(factor = 'SANCTION', 0, 0.3) GROUP BY 1, 2),
+        factors AS (SELECT entity, list(struct_pack(factor, factor_score) ORDER BY factor) AS found
+                    FROM latest GROUP BY 1)
+    SELECT entity, coalesce(n, 0) AS mention_count, coalesce(first_ms, 0) AS first_seen_ms,
+           coalesce(last_ms, 0) AS last_seen_ms, coalesce(c, 0) AS complaint_count,
+           coalesce(severity, 0) AS average_complaint_severity, {IS_LISTED} AS is_sanctioned,
+           coalesce(found, []) AS risk_factors
+    FROM (FROM seen FULL JOIN blamed USING (entity)) LEFT JOIN factors USING (entity)"""
+
+_BY_ENTITY_ID = f"""
+    SELECT entity_id AS entity, timestamp_ms, category, context
+    FROM ({DATED}) JOIN ({RESOLVED_MENTIONS}) USING (msg_id) WHERE entity_id IS NOT NULL"""
+
+RISK_REVIEWS = f"""
+    SELECT entity_id, entity_name, risk_level AS assigned_level, coalesce(days, 0) AS scored_days,
+           coalesce(peak, 0) AS peak_score, {level("round(peak_score, 9)")} AS computed_level,
+           coalesce(nullif(risk_level, ''), computed_level) AS effective_level,
+           coalesce({_RANK.format("computed_level")} > {_RANK.format("risk_level")}, false) AS is_understated
+    FROM (FROM entity_updates WHERE entity_id IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY ingest_time DESC, msg_id DESC) = 1)
+    LEFT JOIN (SELECT entity AS entity_id, count(*) AS days,
+                      max({_UNLISTED_SCORE} + if(entity IN (SELECT s.entity_id FROM ({SANCTIONED}) s), 0.4, 0)) AS peak
+               FROM ({_scores(_BY_ENTITY_ID)}) GROUP BY 1) USING (entity_id)"""
+
+ALERT_CASES = f"""
+    WITH ids AS (SELECT DISTINCT entity, entity_id FROM mentions JOIN ({RESOLVED_MENTIONS}) USING (msg_id)),
+        named AS (SELECT entity, alert_type, timestamp_ms FROM ({RISK_ALERTS})
+                  UNION ALL SELECT entity, 'SANCTIONED_ENTITY', timestamp_ms FROM mentions WHERE {IS_LISTED}),
+        filed AS (SELECT if(entity_id IS NULL, 'NAME', 'ID') AS subject_kind, coalesce(entity_id, entity) AS subject,
+                         alert_type, timestamp_ms FROM named JOIN ids USING (entity)
+                  UNION ALL
+                  SELECT if(receiver_id IS NULL, 'NONE', 'ID'), coalesce(receiver_id, ''), 'SUSPICIOUS_TRANSACTION',
+                         {EVENT_MS} FROM payments WHERE is_suspicious OR risk_score > 0.7)
+    SELECT *, row_number() OVER (PARTITION BY day_start_ms
+                                 ORDER BY len(alert_types) DESC, alert_count DESC, subject_kind, subject) AS rank_no
+    FROM (SELECT subject_kind, subject,
+                 CASE WHEN timestamp_ms <= 0 THEN 0 WHEN alert_type = 'HIGH_RISK_ENTITY' THEN timestamp_ms - {DAY}
+                      ELSE timestamp_ms // {DAY} * {DAY} END AS day_start_ms,
+                 count(*) AS alert_count, list_sort(list(DISTINCT alert_type)) AS alert_types,
+                 min(timestamp_ms) AS first_alert_ms, max(timestamp_ms) AS last_alert_ms
+          FROM filed GROUP BY 1, 2, 3)"""

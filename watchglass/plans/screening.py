@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchglass.jobs import alerting
+from watchglass.jobs import alerting, listings
 from watchglass.operators import screening
 from watchglass.plans.inputs import replay, table, terms
+from watchglass.scratch import scratch_folder
+from watchglass.sources.tables import table_path
+from watchglass.streaming.runner import REPLAY
 
 
 def sanctioned_entity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,3 +41,16 @@ def new_listing_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who dealt with each sanctioned party before it was listed, and for how much."""
     payments, updates = table(spark, data_dir, "payments"), table(spark, data_dir, "entity_updates")
     return screening.dealings_before_listing(payments, updates)
+
+
+def sanctions_onboarding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lists as entity records, each with the daily risk scores that its name has raised."""
+    lines = table(spark, data_dir, "sanction_lines", spread=True)
+    return listings.onboard_sanctions(spark, lines, table_path(data_dir, "mentions"), scratch_folder(spark)).rows
+
+
+def list_screening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits of the delivered lists in the parties and texts of streamed payments and complaints."""
+    lines = table(spark, data_dir, "sanction_lines", spread=True)
+    feeds = table_path(data_dir, "payments"), table_path(data_dir, "complaints")
+    return listings.screen_against_lists(spark, lines, *feeds, scratch_folder(spark), REPLAY).rows

@@ -1,6 +1,8 @@
 """Reference SQL, for DuckDB, of the queries in :mod:`watchglass.plans.screening`."""
 
-from watchglass.plans.inputs_sql import DAY, EVENT_MS, IS_LISTED, SANCTIONED, level, phrase_matches
+from watchglass.plans.dictionary_sql import SANCTION_LIST_ENTRIES, SANCTIONS_DICTIONARY
+from watchglass.plans.inputs_sql import DAY, EVENT_MS, IS_LISTED, SANCTIONED, level, phrase_matches, spelled_out, tidied
+from watchglass.plans.risk_sql import ENTITY_RISK_SCORES
 
 SANCTIONED_ENTITY_ALERTS = f"""
     SELECT msg_id, entity, 'SANCTIONED_ENTITY' AS alert_type, source_id, timestamp_ms,
@@ -45,3 +47,38 @@ DEALINGS_BEFORE_LISTING = f"""
         SELECT entity_id AS party_id, min(epoch_ms(ingest_time)) AS listed_ms FROM ({SANCTIONED}) GROUP BY 1
     ) USING (party_id)
     WHERE party_id <> counterparty_id AND event_ms < listed_ms GROUP BY 1, 2, 3, 4"""
+
+LISTED_ENTITY_RECORDS = f"""
+    SELECT entity_id, entity_name, entity_type, jurisdiction, is_sanctioned, risk_level, list_code AS source_name,
+           CASE list_code WHEN 'UKCH' THEN 'UK Companies House Disqualified Director'
+               WHEN 'FCDO' THEN 'UK FCDO Sanctions List' ELSE 'UK HMTOFSI Consolidated List' END AS sanctions_detail,
+           coalesce(days, 0) AS score_count, peak_score
+    FROM (FROM ({SANCTION_LIST_ENTRIES}) QUALIFY line_id = max(line_id) OVER (PARTITION BY entity_id))
+    LEFT JOIN (SELECT lower(entity) AS name, count(*) AS days, max(score + 0.4 * (1 - sanction_score)) AS peak_score
+               FROM ({ENTITY_RISK_SCORES}) GROUP BY 1) ON name = lower(entity_name)"""
+
+_NAME_KEY = spelled_out(
+    f"regexp_replace({tidied('name')}, '[^A-Z0-9 ]', '', 'g')", "WHEN 'PLC' THEN 'PUBLIC LIMITED COMPANY'"
+)
+
+
+def _name_hits(feed: str, field: str) -> str:
+    return f"""
+        SELECT msg_id, '{field}' AS field_name, {_NAME_KEY} AS name_key, {EVENT_MS} AS event_ms
+        FROM (SELECT *, {field} AS name FROM {feed})"""
+
+
+def _text_hits(feed: str, field: str) -> str:
+    return f"""
+        SELECT msg_id, '{field}', name_key, {EVENT_MS}
+        FROM ({phrase_matches(feed, field, "FROM listed")}) JOIN listed USING (term_key) JOIN {feed} USING (msg_id)"""
+
+
+LIST_HITS = f"""
+    WITH listed AS MATERIALIZED (
+        SELECT *, lower(entity_name) AS term_key FROM ({SANCTIONS_DICTIONARY}) WHERE trim(name_key) <> '')
+    SELECT msg_id, field_name, name_key, entity_id, entity_name, entity_type, list_code, event_ms
+    FROM ({_name_hits("payments", "sender_name")} UNION {_name_hits("payments", "receiver_name")}
+          UNION {_name_hits("complaints", "company")}
+          UNION {_text_hits("payments", "description")} UNION {_text_hits("complaints", "complaint_text")})
+    JOIN listed USING (name_key)"""

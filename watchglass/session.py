@@ -46,7 +46,7 @@ def partition_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
 
 
-def side_by_side(spark: SparkSession, writes: Mapping[str, Callable[[], int]]) -> dict[str, int]:
+def side_by_side[T](spark: SparkSession, writes: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent writes at the same time, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(writes)) as pool:
         started = {
