@@ -18,6 +18,7 @@ from watchglass.functions.times import DAY, HOUR, MINUTE, SECOND
 from watchglass.jobs import alerting, bus, change_log, dimensions, extraction, traffic
 from watchglass.operators.mentions import from_payments
 from watchglass.operators.merchants import risky_weeks
+from watchglass.operators.skew import estimated_bytes
 from watchglass.plans import entities_sql, extraction_sql, intake_sql, network_sql, risk_sql, traffic_sql
 from watchglass.plans.inputs_sql import EVENT_MS
 from watchglass.sinks.entity_tables import EntityTables
@@ -78,6 +79,24 @@ def test_stops_and_restarts_change_nothing(spark, tmp_path, out, job, streamed,
     assert_matches_sql(result.rows.select(tables.sql(sql).columns), sql, folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables", "sql"),
+    [
+        (alerting.watch_risk, ["mentions", "entity_updates"], risk_sql.RISK_ALERTS),
+        (alerting.score_with_live_listings, ["mentions", "entity_updates"], risk_sql.SCORES_AS_THEN_LISTED),
+        (traffic.profile_companies, ["complaints"], traffic_sql.RUNNING_PROFILES),
+    ],
+    ids=["by event time", "beside a whole feed", "by arrival"],
+)
+def test_a_large_history_is_replayed_in_ordered_batches(spark, out, job, tables, sql):
+    folder = data_dir("sf0.01")
+    inputs = [table_path(folder, name) for name in tables]
+    file_bytes = estimated_bytes(spark.read.parquet(inputs[0])) // 7
+    result = job(spark, *inputs, out, replace(DRAIN, history_file_bytes=file_bytes))
+    assert_matches_sql(result.rows, sql, folder)
+    assert all(len(list(query.glob("*.json"))) >= 4 for query in Path(out, "progress").iterdir())
+
+
 def test_days_close_once_and_late_rows_are_counted(spark, deliver, out):
     feed = deliver("mentions", mention("a", 0), mention("b", DAY + 59 * SECOND))
     assert traffic.count_daily_mentions(spark, feed, out, CATCH_UP).rows.count() == 0

@@ -105,6 +105,7 @@ _STREAM_OPTIONS = {
     "batch_limit": (int, "most files, or Kafka offsets, per batch"),
     "disorder_ms": (int, "how far behind the newest event a row may arrive"),
     "remember_ids": (str, "how long to recognise a redelivered message, such as '7 days'"),
+    "history_file_bytes": (int, "with --until drained, sort a large table into files of this size and replay those"),
     "retries": (int, "restarts after a failure"),
     "retry_seconds": (float, "pause before a restart"),
 }

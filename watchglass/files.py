@@ -41,6 +41,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    system, location = _locate(spark, path)
+    system.setTimes(location, epoch_ms, -1)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Only for a folder that the caller has itself made during this run."""
     system, location = _locate(spark, path)

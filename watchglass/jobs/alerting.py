@@ -61,7 +61,7 @@ def watch_risk_levels(
         days = last_days.advance(risk.score_tallies(tallies, current_names(), model), number)
         return {"level_changes": table.write(risk.changed_levels(days), number)}
 
-    feed = dated(job.feed(mentions, "mentions"))
+    feed = dated(job.feed(mentions, "mentions", order=F.col("timestamp_ms")))
     job.each_close("level_changes", risk.daily_tallies(job.in_event_time(feed), model), model.window_ms, record, feed)
     figures = job.run()
     return finished(table.read(), figures)
@@ -123,7 +123,7 @@ def watch_payments(spark: SparkSession, payments: str, out: str, settings: Strea
 
 def usable_mentions(job: StreamJob, mentions: str) -> DataFrame:
     """The feed's mentions that have an entity and a time. The others are set aside and counted."""
-    feed = job.feed(mentions, "mentions")
+    feed = job.feed(mentions, "mentions", order=F.col("timestamp_ms"))
     checked = feed.withColumn("reason", mention_fault())
     job.set_aside("unusable_mentions", checked, f"{TABLES['mentions']}, reason string")
     return dated(feed)

@@ -76,7 +76,7 @@ def update_relations(spark: SparkSession, mentions: str, out: str, settings: Str
     def upsert(extents: DataFrame, number: int) -> dict[str, int]:
         return {"relations": table.upsert(relations.daily_relations(extents), number)}
 
-    placed = relations.in_documents(job.feed(mentions, "mentions", spread=True))
+    placed = relations.in_documents(job.feed(mentions, "mentions", spread=True, order=F.col("timestamp_ms")))
     job.each_close("relations", relations.entity_extents(job.in_event_time(placed)), DAY, upsert, placed)
     figures = job.run()
     return finished(table.read(), figures)

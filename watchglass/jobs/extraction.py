@@ -31,7 +31,7 @@ def extract_mentions(
     """Run the merchant and the complaint job together, feeding one mentions topic."""
     terms, job = copy_terms(spark, dictionary), StreamJob(spark, out, settings)
     weeks = _add_merchant_risk(job, payments, terms)
-    days = add_summaries(job, job.feed(complaints, "complaints", spread=True), terms, per_topic=True)
+    days = _add_summaries(job, complaints, terms, per_topic=True)
     figures = job.run()
     return finished(weeks.read().unionByName(days.read()), figures)
 
@@ -56,7 +56,7 @@ def summarise_complaints(
 ) -> JobResult:
     """Publish a daily summary of each entity named in complaints, per topic or across topics."""
     terms, job = copy_terms(spark, dictionary), StreamJob(spark, out, settings)
-    producer = add_summaries(job, job.feed(complaints, "complaints", spread=True), terms, per_topic)
+    producer = _add_summaries(job, complaints, terms, per_topic)
     figures = job.run()
     return finished(producer.read(), figures)
 
@@ -84,15 +84,16 @@ def match_descriptions(
     return finished(matches.read(), figures)
 
 
-def add_summaries(job: StreamJob, complaints: DataFrame, terms: DataFrame, per_topic: bool) -> Producer:
+def _add_summaries(job: StreamJob, complaints: str, terms: DataFrame, per_topic: bool) -> Producer:
     """Add the query that publishes daily complaint summaries to a job."""
     producer = mention_producer(job.spark, job.out, "topic_summaries" if per_topic else "entity_summaries")
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
         return {"summaries": producer.publish(batch, number)}
 
-    days = daily_summaries(job.in_event_time(mentions.from_complaints(complaints, terms)), per_topic=per_topic)
-    job.each_close(producer.name, days, DAY, publish, complaints.withColumn("timestamp_ms", event_ms()))
+    feed = job.feed(complaints, "complaints", spread=True, order=event_ms())
+    days = daily_summaries(job.in_event_time(mentions.from_complaints(feed, terms)), per_topic=per_topic)
+    job.each_close(producer.name, days, DAY, publish, feed.withColumn("timestamp_ms", event_ms()))
     return producer
 
 
@@ -103,9 +104,10 @@ def _add_merchant_risk(job: StreamJob, payments: str, terms: DataFrame) -> Produ
         risky = merchants.score_weeks(closed.spans).where(closed.includes(F.col("window_end_ms")))
         return {"risky_weeks": producer.publish(risky, number)}
 
-    feed = job.feed(payments, "payments", spread=True).withColumn("timestamp_ms", event_ms()).select(*_PAYMENT_FIELDS)
+    feed = job.feed(payments, "payments", spread=True, order=event_ms())
+    timed = feed.withColumn("timestamp_ms", event_ms()).select(*_PAYMENT_FIELDS)
     weeks = SlidingTallies(
         merchants.WEEK, merchants.mention_tallies(), merchants.add_up_tallies, keep=merchants.HISTORY_WINDOWS
     )
-    weeks.each_close(job, producer.name, feed, publish, lambda rows: mentions.from_payments(rows, terms))
+    weeks.each_close(job, producer.name, timed, publish, lambda rows: mentions.from_payments(rows, terms))
     return producer

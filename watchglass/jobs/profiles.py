@@ -31,7 +31,7 @@ def update_profiles(
         changed = profiles.merge_parts(parts.withColumn("is_listed", F.lit(False)))
         return {"profiles": table.upsert(flag_listed(changed.drop("is_listed"), names), number)}
 
-    feed = dated(job.feed(mentions, "mentions"))
+    feed = dated(job.feed(mentions, "mentions", order=F.col("timestamp_ms")))
     days = risk.daily_tallies(job.in_event_time(feed), model).select(F.struct("*").alias("day"))
     activity = profiles.activity_parts(feed, job.feed(complaints, "complaints"))
     job.each_close("profiles", days.unionByName(activity, allowMissingColumns=True), model.window_ms, upsert, feed)

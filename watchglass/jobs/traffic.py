@@ -126,8 +126,8 @@ def join_recent_payments(
         return {"complaints": matched, "stored_payments": kept}
 
     sides = (
-        companies.complaint_events(job.feed(complaints, "complaints")),
-        companies.payment_events(job.feed(payments, "payments", spread=True)),
+        companies.complaint_events(job.feed(complaints, "complaints", order=event_ms())),
+        companies.payment_events(job.feed(payments, "payments", spread=True, order=event_ms())),
     )
     complained, paid = (job.in_event_time(side, "event_ms") for side in sides)
     waiting = tumbling(

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchglass import files, messages
-from watchglass.functions.times import epoch_ms, ingest_ms
-from watchglass.schemas import TABLES
+from watchglass.functions.times import SECOND, epoch_ms, ingest_ms
+from watchglass.schemas import ARRIVAL_ORDER, TABLES
 from watchglass.sinks.topics import envelope_schema
 
 START_MODES = ("committed", "earliest", "latest", "timestamp")
@@ -62,15 +62,32 @@ class Feed:
     def is_kafka(self) -> bool:
         return self.location.startswith(_KAFKA)
 
+    @property
+    def is_table(self) -> bool:
+        return not self.location.startswith((_TOPIC, _KAFKA))
+
     @property
     def message_format(self) -> messages.MessageFormat | None:
         """The format to decode this feed's rows by; None if they are to be used as they are."""
-        return MESSAGE_FORMATS.get(self.table) if self.location.startswith((_TOPIC, _KAFKA)) else None
+        return None if self.is_table else MESSAGE_FORMATS.get(self.table)
 
     def present(self) -> DataFrame:
         """What a feed of files holds right now, as a table."""
         return self._load(self.spark.read)
 
+    def sorted_into(self, path: str, file_count: int, order: Column | None = None) -> Feed:
+        """A copy of a finished table, made once, whose files stream by ``order`` and then by arrival."""
+        if not files.exists(self.spark, path):
+            keys = ARRIVAL_ORDER if order is None else (order, *ARRIVAL_ORDER)
+            with files.staging(self.spark, path) as staged:
+                self.present().repartitionByRange(file_count, *keys).write.parquet(staged)
+                # A file stream takes the oldest files first, so each is dated by its range.
+                for name in files.child_names(self.spark, staged):
+                    if name.startswith("part-"):
+                        files.set_modified(self.spark, f"{staged}/{name}", (int(name.split("-")[1]) + 1) * SECOND)
+                files.commit(self.spark, staged, path)
+        return Feed(self.spark, path, self.table)
+
     def end(self) -> list[int] | None:
         """Arrival time and id of the last row now present. Kafka keeps track of that by itself."""
         last = None if self.is_kafka else self.present().select(F.max(_position())).first()[0]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from watchglass import files, scratch
 from watchglass.functions.times import MINUTE, epoch_ms, floor_to
 from watchglass.operators.decoding import decode_json
+from watchglass.operators.skew import estimated_bytes
 from watchglass.operators.windows import EVENT_TIME
 from watchglass.schemas import ARRIVAL
 from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count
@@ -52,6 +54,10 @@ class StreamSettings:
     its next run; or has *drained* them, which declares the feeds ended and closes every window.
     ``batch_limit`` is the most files or Kafka offsets per batch, and ``remember_ids`` how long a
     redelivered message is recognised, such as "7 days"; without them there is no limit.
+
+    ``history_file_bytes`` is for replaying finished tables. One that is too large for a batch is first
+    sorted into files of that size, and a batch then takes one file per shuffle partition, so that
+    windows close as the replay goes on.
     """
 
     start: Start = Start()
@@ -62,14 +68,17 @@ class StreamSettings:
     remember_ids: str | None = None
     retries: int = 3
     retry_seconds: float = 20
+    history_file_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.until not in UNTIL:
             raise ValueError(f"a job runs until one of {', '.join(UNTIL)}")
+        if self.history_file_bytes and self.until != "drained":
+            raise ValueError("only a feed that has ended can be sorted; run the job until it is drained")
 
 
 LIVE = StreamSettings()
-REPLAY = StreamSettings(start=Start("earliest"), until="drained")
+REPLAY = StreamSettings(start=Start("earliest"), until="drained", history_file_bytes=64 * 2**20)
 
 
 class StreamJob:
@@ -85,14 +94,23 @@ class StreamJob:
         self._progress = ProgressLog(spark, f"{out}/progress", self._prefix)
         self._writers: dict[str, DataStreamWriter] = {}
         self._clocks = 0
+        self._holds_rows_back = False
 
-    def feed(self, location: str, table: str, *, spread: bool = False, limited: bool = True) -> DataFrame:
+    def feed(
+        self, location: str, table: str, *, spread: bool = False, limited: bool = True, order: Column | None = None
+    ) -> DataFrame:
         """A feed's typed rows from the start position on, in batches that are ``limited`` by the settings.
 
-        Undecodable messages are quarantined.
+        Undecodable messages are quarantined. A history is replayed by ``order``, or else as it arrived.
         """
-        feed = Feed(self.spark, location, table)
-        rows = feed.stream(*self._start_of(feed), self.settings.batch_limit if limited else None)
+        feed, limit = Feed(self.spark, location, table), self.settings.batch_limit if limited else None
+        if limited and self.settings.history_file_bytes and feed.is_table:
+            per_batch = limit or partition_count(self.spark)
+            count = math.ceil(estimated_bytes(feed.present()) / self.settings.history_file_bytes)
+            if count > per_batch:
+                feed, limit = feed.sorted_into(f"{self.out}/state/history_{table}", count, order), per_batch
+        self._holds_rows_back |= bool(limit)
+        rows = feed.stream(*self._start_of(feed), limit)
         if spread and self.settings.until != "stopped" and not feed.is_kafka and is_small(feed.present()):
             rows = over_all_cores(rows)
         if feed.message_format is None:
@@ -194,7 +212,7 @@ class StreamJob:
         drain = self.settings.until == "drained" and self._clocks > 0
         self.spark.streams.addListener(self._progress)
         try:
-            if drain and self.settings.batch_limit:
+            if drain and self._holds_rows_back:
                 # The end mark must not overtake rows that wait for a later batch.
                 self._run_with_retries(drain=False)
             self._run_with_retries(drain)
