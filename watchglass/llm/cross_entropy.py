@@ -11,21 +11,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchglass.llm.matrices import to_lists
+from watchglass.llm.matrices import list_lengths, to_lists
 from watchglass.llm.texts import chunks, owners, places, whole_text, words_of
 from watchglass.scratch import materialize_with, release
 
 # Token ids. BOUNDARY ends each document and is the context before its first word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 _TOKENS_AT_ONCE = 2**16
-_BLOCK = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens array<int>, sizes array<long>"
+_ENCODED = "block long, doc_id long, in_target boolean, tokens array<int>"
 _SCORES = "doc_id long, n_words long, target_bits double, background_bits double"
 
 
@@ -56,7 +58,8 @@ def cross_entropy_difference(
 
     Texts of any length are read whole, and their end counts as a token. A null or wordless text has
     null scores. Repeated rows count as often as they occur and tie. With an empty target both models
-    are uniform and every difference is 0.
+    are uniform and every difference is 0. A null doc_id stays null, other columns are ignored, and an
+    empty table gives no rows.
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), flag)
@@ -65,22 +68,21 @@ def cross_entropy_difference(
     if settings.order < 1 or base**settings.order >= 2**63:
         raise ValueError(f"n-grams of order {settings.order} over {len(vocabulary)} words do not fit into 64 bits")
 
-    encoded = texts.mapInArrow(partial(_encode, vocabulary=vocabulary, block_bytes=settings.block_bytes), _BLOCK)
-    blocks, sizes = materialize_with(
-        encoded.withColumn("block", F.monotonically_increasing_id()),
-        F.array(*(F.coalesce(F.sum(F.col("sizes")[place]), F.lit(0)) for place in range(4))),
-    )
-    models = _Models(settings, base, *np.reshape(sizes, (2, 2, 1)))
+    encoded = texts.mapInArrow(partial(_encode, vocabulary=vocabulary, block_bytes=settings.block_bytes), _ENCODED)
+    length, is_target = F.size("tokens"), F.col("in_target")
+    totals = F.array(F.sum(F.when(is_target, length)), F.sum(length), F.count_if(is_target), F.count("*"))
+    blocks, sizes = materialize_with(encoded, totals)
+    models = _Models(settings, base, *np.reshape([size or 0 for size in sizes], (2, 2, 1)))
 
-    # An n-gram has one row per block here, however frequent it is.
+    # An n-gram has a row or two per block here, however frequent it is.
     local = blocks.mapInArrow(models.count, "block long, gram long, target int, background int")
     everywhere = Window.partitionBy("gram")
-    totals = local.withColumns({model: F.sum(model).over(everywhere) for model in ("target", "background")})
+    counts = local.withColumns({model: F.sum(model).over(everywhere) for model in ("target", "background")})
 
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return models.score(block, counts)
+    def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
+        return models.score(block, its_counts)
 
-    scores = blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, _SCORES)
+    scores = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
     return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
 
@@ -108,18 +110,14 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per block: its documents' token ids end to end, and its tokens and documents per model."""
-    for batch in batches:
-        for rows in chunks(batch["text"], block_bytes):
-            block = batch[rows]
-            hashes, counts = _word_hashes(block["text"])
-            known = pc.add(pc.index_in(hashes, pa.array(vocabulary)), pa.scalar(FIRST_WORD, pa.int32()))
-            tokens = np.insert(known.fill_null(UNKNOWN).to_numpy(), np.cumsum(counts), BOUNDARY)
-            in_target, lengths = block["in_target"].to_numpy(zero_copy_only=False), counts + 1
-            sizes = np.array([lengths[in_target].sum(), lengths.sum(), in_target.sum(), len(block)])
-            columns = {"doc_ids": block["doc_id"], "in_target": in_target, "lengths": lengths}
-            columns |= {"tokens": tokens, "sizes": sizes}
-            yield pa.record_batch({name: to_lists(values, [len(values)]) for name, values in columns.items()})
+    """Each document's token ids, and a number that it shares with the other documents of its block."""
+    blocks = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
+    for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
+        hashes, counts = _word_hashes(block["text"])
+        known = pc.add(pc.index_in(hashes, pa.array(vocabulary)), pa.scalar(FIRST_WORD, pa.int32()))
+        tokens = to_lists(np.insert(known.fill_null(UNKNOWN).to_numpy(), np.cumsum(counts), BOUNDARY), counts + 1)
+        columns = [np.full(len(block), number), block["doc_id"], block["in_target"], tokens]
+        yield pa.record_batch(columns, ["block", "doc_id", "in_target", "tokens"])
 
 
 @dataclass(frozen=True)
@@ -133,25 +131,24 @@ class _Models:
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                tokens, lengths, in_target = _unpack(batch, row)
+            numbers, starts, sizes = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
+            for number, start, size in zip(numbers, starts, sizes):
+                tokens, lengths, in_target = _unpack(batch.slice(start, size))
                 is_target_token = np.repeat(in_target, lengths)
                 for keys in self._grams(tokens, lengths):
                     coded = pa.array(keys).dictionary_encode()
                     grams, gram_at = coded.dictionary, coded.indices.to_numpy()
                     counts = [np.bincount(used, minlength=len(grams)) for used in (gram_at[is_target_token], gram_at)]
-                    columns = [pa.repeat(batch["block"][row], len(grams)), grams, *np.array(counts, np.int32)]
+                    columns = [np.full(len(grams), number), grams, *np.array(counts, np.int32)]
                     yield pa.record_batch(columns, ["block", "gram", "target", "background"])
 
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        tokens, lengths, in_target = _unpack(block, 0)
-        totals = totals.sort_by("gram")
+        totals, lengths = totals.sort_by("gram"), list_lengths(block["tokens"]).astype(np.int64)
         grams, counts = totals["gram"].to_numpy(), np.array([totals["target"], totals["background"]], float)
-        ends = np.cumsum(lengths)
-        cuts = np.flatnonzero(np.diff(ends // _TOKENS_AT_ONCE)) + 1
-        parts = zip(np.split(tokens, ends[cuts - 1]), np.split(lengths, cuts), np.split(in_target, cuts))
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths) // _TOKENS_AT_ONCE, prepend=-1)).tolist()
+        parts = (_unpack(block[start:end]) for start, end in pairwise([*starts, len(block)]))
         bits = np.hstack([self._bits_per_token(*part, grams, counts) for part in parts])
-        columns = [block["doc_ids"][0].values, lengths - 1, *(pa.array(row, mask=lengths == 1) for row in bits)]
+        columns = [block["doc_id"], lengths - 1, *(pa.array(row, mask=lengths == 1) for row in bits)]
         return pa.table(columns, ["doc_id", "n_words", "target_bits", "background_bits"])
 
     def _bits_per_token(self, tokens, lengths, in_target, grams, counts) -> np.ndarray:
@@ -180,5 +177,7 @@ class _Models:
             yield keys
 
 
-def _unpack(blocks: pa.Table | pa.RecordBatch, row: int) -> list[np.ndarray]:
-    return [blocks[name][row].values.to_numpy(zero_copy_only=False) for name in ("tokens", "lengths", "in_target")]
+def _unpack(docs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of some documents end to end, their lengths, and which are in the target."""
+    in_target = docs["in_target"].to_numpy(zero_copy_only=False)
+    return pc.list_flatten(docs["tokens"]).to_numpy(), list_lengths(docs["tokens"]), in_target
