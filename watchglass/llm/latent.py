@@ -2,7 +2,8 @@
 
 A passage is a window of :data:`PASSAGE_WORDS` words, and a text has one every half window, so any
 stretch of up to half a window lies whole in one of them. Words are hashed to a fixed number of
-features, which keeps every word and needs no vocabulary.
+features, which keeps every word and needs no vocabulary. A word counts at most once in each half of a
+passage, so that a run of one word cannot drown out its neighbours.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from watchglass.llm.texts import Runs, chunks, owners, places, words_of
 HALF = 16
 PASSAGE_WORDS = 2 * HALF
 FEATURES = 2**18
-# Fills up the last half window of a text. It is the feature after all others, and has no weight.
+# Fills the unused places of a half window. It is the feature after all others, and has no weight.
 PADDING = FEATURES
 _PASSAGES_AT_ONCE = 512
 
@@ -41,8 +42,8 @@ class Passages:
         starts, n_passages = np.cumsum(counts) - counts, np.maximum(counts - 1, 0)
         slots = np.full(counts.sum() * HALF, PADDING, np.int32)
         slots[np.repeat(starts * HALF, words.counts) + places(words.counts)] = words.hashes & (FEATURES - 1)
-        text, number = owners(n_passages), places(n_passages)
-        return cls(slots.reshape(-1, HALF), starts[text] + number, text, number * HALF)
+        halves, text, number = np.sort(slots.reshape(-1, HALF), axis=1), owners(n_passages), places(n_passages)
+        return cls(np.where(_is_new(halves), halves, PADDING), starts[text] + number, text, number * HALF)
 
     def features(self) -> np.ndarray:
         """One sorted row of features per passage."""
