@@ -49,7 +49,8 @@ def test_repairs_by_hand(spark):
         *chat(3, ["user", "system", "user", "narrator"]),
     ]
     result = by_id(format_chats(table(spark, TURNS, rows[::-1]), template=PLAIN))
-    assert {conv: (row.text, row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for conv, row in result.items()} == {
+    found = {conv: (row.text, row.n_merged, row.n_relabelled, row.n_inserted, row.cost) for conv, row in result.items()}
+    assert found == {
         0: ("[system:t0][user:t1][assistant:t2]", 0, 0, 0, 0),
         1: ("[user:t0+t1][assistant:t2]", 1, 0, 0, 1),
         2: ("[user:][assistant:t0][user:t1][assistant:]", 0, 0, 2, 4),
@@ -79,7 +80,7 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, either
 
 def test_odd_rows(spark):
     long = "x" * 2_000_000
-    rows = [(0, None, "assistant", long), (0, 1, "user", "b"), (0, 1, "user", "a"), (0, 1, "user", "a"), (1, 0, None, None)]
+    rows = [(0, None, "assistant", long), (0, 1, "user", "b"), *[(0, 1, "user", "a")] * 2, (1, 0, None, None)]
     result = by_id(format_chats(with_clashing_columns(table(spark, TURNS, rows)), template=PLAIN))
     assert result[0].text == f"[user:a+a+b][assistant:{long}]"
     assert (result[1].text, result[1].trained_spans) == ("[user:][assistant:]", [])

@@ -78,7 +78,8 @@ def test_odd_rows(spark):
     rows.append((5, "blue oa\N{KELVIN SIGN} model license"))
     result = scan_licenses(with_clashing_columns(table(spark, DOCUMENTS, rows)))
     summary = result.select("doc_id", "n_words", F.size("detections"), F.array_max("detections.first_word"))
-    expected = [(0, 0, 0, None), (1, 0, 0, None), (2, 0, 0, None), (3, 340_000, 20_000, 339_998), (4, 2, 1, 0), (5, 4, 0, None)]
+    expected = [(doc, 0, 0, None) for doc in range(3)]
+    expected += [(3, 340_000, 20_000, 339_998), (4, 2, 1, 0), (5, 4, 0, None)]
     assert sorted(map(tuple, summary.collect())) == expected
 
 

@@ -59,4 +59,5 @@ def test_exactly_the_documents_that_hold_a_benchmark_item_are_contaminated(spark
     texts = {row["doc_id"]: plain(row["text"]) for row in sample_rows("documents")}
     expected = {doc: any(item in text for item in items) for doc, text in texts.items()}
     assert sum(expected.values()) > 10
-    assert dict(queries.benchmark_leaks(spark, data_dir("sf0.01")).select("doc_id", "contaminated").collect()) == expected
+    report = queries.benchmark_leaks(spark, data_dir("sf0.01"))
+    assert dict(report.select("doc_id", "contaminated").collect()) == expected

@@ -46,7 +46,8 @@ def test_counts_equal_those_of_an_independent_unigram_tokenizer(spark):
     pieces = load_piece_scores()
     spelled = [(f"<0x{byte:02X}>", min(pieces.values())) for byte in range(256)]
     other = Unigram([("<unk>", 0.0), *pieces.items(), *spelled], 0, byte_fallback=True)
-    texts = ["The quick brown fox, 1984!\n\n\tIndented   code();  ", "naïve 日本語 🦊🦊", prose(1, 200, "bb"), prose(2, 200, "cc")]
+    texts = ["The quick brown fox, 1984!\n\n\tIndented   code();  ", "naïve 日本語 🦊🦊"]
+    texts += [prose(1, 200, "bb"), prose(2, 200, "cc")]
     pre_tokens = [PRE_TOKEN.findall(" " + text) for text in texts]
     assert ["".join(parts) for parts in pre_tokens] == [" " + text for text in texts]
     expected = [sum(len(other.tokenize(part)) for part in parts) for parts in pre_tokens]

@@ -1,5 +1,6 @@
 """Preparing training data for language models: filters, scores, deduplication, formatting and mixing.
 
 Operators on documents read ``doc_id`` and ``text`` and whatever else their docstring names. They
-return ``doc_id`` with their own columns, so further input columns never clash with a result.
+return ``doc_id`` with their own columns, so further input columns never clash with a result. An
+empty table gives an empty result, and a null id is passed through like any other.
 """

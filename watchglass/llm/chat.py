@@ -155,6 +155,7 @@ def format_chats(
     Turns are ordered by number, null last, and ties by role and text. Repeated rows are separate turns.
     Roles are trimmed and lower-cased; a null or unknown role gets the one that fits best. A null text
     is empty, and texts of any length are kept whole. Turns with a null conv_id form one conversation.
+    Other columns are ignored, and an empty table gives no rows.
     """
     names = {role: role for role in rules.follows if role != START} | dict(rules.synonyms)
     role = F.create_map(*(F.lit(name) for pair in names.items() for name in pair))[F.lower(F.trim("role"))]

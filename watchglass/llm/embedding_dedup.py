@@ -53,7 +53,8 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, cells: Cells =
     Vectors are linked at a cosine of ``threshold`` or more, in double precision. ``component_id`` is
     the smallest vec_id that links lead to, and that vector is ``kept``. Vectors that are null, empty
     or zero, or hold a null or non-finite number, link with nothing, and vectors of different lengths
-    never link. Equal vectors are compared once; repeated rows count as copies of each other.
+    never link. Equal vectors are compared once; repeated rows count as copies of each other. A null
+    vec_id names no group. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))

@@ -30,7 +30,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     ``priority`` and ``is_base`` of its rule, and ``is_suppressed``. Of detections with the same span and
     priority the earlier rule stands. Words are the runs of anything but ASCII signs and spaces, and
     only A-Z match in either case. Texts of any length are scanned whole; null and empty ones have no
-    words. Rows that agree in doc_id and text are reported once.
+    words. Rows that agree in doc_id and text are reported once, under a null doc_id too. Other
+    columns are ignored, and an empty table gives no rows.
     """
     by_keyword = defaultdict(list)
     for rank, rule in enumerate(rules):

@@ -66,7 +66,8 @@ def mix_sources(
     ``source_size`` and ``target`` are those of :func:`source_targets`; ``inclusion`` is the chance that
     the document had of one copy beyond the certain ones. Draws come from doc_id and ``seed``, so reruns
     agree. Null is a source like any other. Wordless texts get no copies. Repeated rows are separate
-    documents that draw alike, and ties in rank go to the smaller doc_id.
+    documents that draw alike, as do rows without a doc_id, and ties in rank go to the smaller doc_id.
+    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
     """
     size = F.col("size")
     length_class = F.when(size > 0, F.floor(F.log2(size) * STRATA_PER_DOUBLING)).otherwise(-1)
@@ -91,12 +92,13 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as ``mix`` takes it.
+    """The mixed corpus: each row of ``docs``, with all its columns, as often as ``mix`` takes it.
 
-    Rows that share a doc_id are all taken as often as the most taken of them.
+    Rows that share a doc_id, null included, are all taken as often as the most taken of them.
     """
-    taken = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = lookup_join(docs.select("doc_id", F.struct("*").alias("doc")), taken, ["doc_id"])
+    key = F.struct("doc_id").alias("key")
+    taken = mix.where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
+    rows = lookup_join(docs.select(key, F.struct("*").alias("doc")), taken, ["key"])
     return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 

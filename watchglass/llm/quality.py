@@ -104,6 +104,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, kernel: Kernel = Kernel())
     """``(doc_id, score)`` for every row, learned from ``labels`` as in :func:`fit_quality`.
 
     A score depends on the whole text alone, so equal texts tie. A null text is scored as an empty one.
+    Repeated rows each get their score, a null doc_id has no label, other columns are ignored, and an
+    empty table gives no rows.
     """
     described = materialize(describe(docs))
     return described.select("doc_id", fit_quality(described, labels, kernel).score(F.col("statistics")).alias("score"))

@@ -13,7 +13,8 @@ WITH split AS (
         string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS next
     FROM placed
 ), phrases (phrase, label) AS (
-    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'), ('cc by', 'cc-by'), ('mit license', 'mit')
+    VALUES ('gnu general public license', 'gpl'), ('apache license', 'apache'),
+        ('cc by', 'cc-by'), ('mit license', 'mit')
 ), found AS (
     SELECT doc_id, place, label FROM ahead JOIN phrases ON starts_with(next || ' ', phrase || ' ')
 )

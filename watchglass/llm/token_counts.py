@@ -96,6 +96,7 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], max_nodes:
 
     As in SentencePiece, a text gets a leading space. Null and empty texts count 0. Texts and
     pre-tokens of any length are counted whole. Of cuts that tie, the one with the longer last piece wins.
+    A null doc_id stays null, other columns are ignored, and an empty table gives no rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
