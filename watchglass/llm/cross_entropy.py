@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.llm.matrices import list_lengths, to_lists
-from watchglass.llm.texts import chunks, owners, places, whole_text, words_of
+from watchglass.llm.texts import chunks, equal_runs, owners, places, whole_text, words_of
 from watchglass.scratch import materialize_with, release
 
 # Token ids. BOUNDARY ends each document and is the context before its first word.
@@ -131,22 +130,21 @@ class _Models:
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers, starts, sizes = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
-            for number, start, size in zip(numbers, starts, sizes):
-                tokens, lengths, in_target = _unpack(batch.slice(start, size))
+            numbers = batch["block"].to_numpy()
+            for rows in equal_runs(numbers):
+                tokens, lengths, in_target = _unpack(batch[rows])
                 is_target_token = np.repeat(in_target, lengths)
                 for keys in self._grams(tokens, lengths):
                     coded = pa.array(keys).dictionary_encode()
                     grams, gram_at = coded.dictionary, coded.indices.to_numpy()
                     counts = [np.bincount(used, minlength=len(grams)) for used in (gram_at[is_target_token], gram_at)]
-                    columns = [np.full(len(grams), number), grams, *np.array(counts, np.int32)]
+                    columns = [np.full(len(grams), numbers[rows.start]), grams, *np.array(counts, np.int32)]
                     yield pa.record_batch(columns, ["block", "gram", "target", "background"])
 
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         totals, lengths = totals.sort_by("gram"), list_lengths(block["tokens"]).astype(np.int64)
         grams, counts = totals["gram"].to_numpy(), np.array([totals["target"], totals["background"]], float)
-        starts = np.flatnonzero(np.diff(np.cumsum(lengths) // _TOKENS_AT_ONCE, prepend=-1)).tolist()
-        parts = (_unpack(block[start:end]) for start, end in pairwise([*starts, len(block)]))
+        parts = (_unpack(block[rows]) for rows in equal_runs(np.cumsum(lengths) // _TOKENS_AT_ONCE))
         bits = np.hstack([self._bits_per_token(*part, grams, counts) for part in parts])
         columns = [block["doc_id"], lengths - 1, *(pa.array(row, mask=lengths == 1) for row in bits)]
         return pa.table(columns, ["doc_id", "n_words", "target_bits", "background_bits"])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +36,12 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows that hold about ``size`` bytes each."""
-    if len(texts):
-        stretch = byte_view(texts)[1][:-1] // size
-        for start, end in pairwise([*np.flatnonzero(np.diff(stretch, prepend=-1)).tolist(), len(texts)]):
-            yield slice(start, end)
+    return equal_runs(byte_view(texts)[1][:-1] // size)
+
+
+def equal_runs(numbers: np.ndarray) -> Iterator[slice]:
+    """The stretches in which non-negative ``numbers`` stay the same."""
+    return starmap(slice, pairwise([*np.flatnonzero(np.diff(numbers, prepend=-1)).tolist(), len(numbers)]))
 
 
 def owners(counts: np.ndarray) -> np.ndarray:
