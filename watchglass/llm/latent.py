@@ -24,7 +24,8 @@ PASSAGE_WORDS = 2 * HALF
 FEATURES = 2**18
 # Fills the unused places of a half window. It is the feature after all others, and has no weight.
 PADDING = FEATURES
-_PASSAGES_AT_ONCE = 512
+_DENSE_CELLS = 2**21
+_HALVES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -84,8 +85,9 @@ class LatentSpace:
         """The latent coordinates of the passages' unit TF-IDF vectors."""
         rows = self.row_of[passages.halves]
         halves = np.empty((len(rows), self.terms.shape[1]), np.float32)
-        for start in range(0, len(rows), 64):
-            self.terms.take(rows[start : start + 64].T, axis=0).sum(axis=0, out=halves[start : start + 64])
+        for start in range(0, len(rows), _HALVES_AT_ONCE):
+            some = slice(start, start + _HALVES_AT_ONCE)
+            self.terms.take(rows[some].T, axis=0).sum(axis=0, out=halves[some])
         return (halves[passages.first] + halves[passages.first + 1]) / passages.lengths(self.idf)[:, None]
 
 
@@ -122,8 +124,8 @@ def _dense_blocks(batch: pa.RecordBatch, idf: np.ndarray, row_of: np.ndarray, wi
         passages = Passages.of(words_of(batch["text"][rows]))
         features = passages.features()
         values = idf[features] * (batch["weight"][rows].to_numpy()[passages.text] / passages.lengths(idf))[:, None]
-        for start in range(0, len(features), _PASSAGES_AT_ONCE):
-            columns = row_of[features[start : start + _PASSAGES_AT_ONCE]]
+        for start in range(0, len(features), _DENSE_CELLS // width):
+            columns = row_of[features[start : start + _DENSE_CELLS // width]]
             block = np.zeros((len(columns), width + 1), np.float32)
             np.add.at(block, (np.arange(len(columns))[:, None], columns), values[start : start + len(columns)])
             yield block[:, :width]
