@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan
 from watchglass.operators.ordering import highest, lowest, ordered, row_count, total
-from watchglass.operators.skew import grid_join, hot_keys, lookup_join
+from watchglass.operators.skew import bloom_filtered, grid_join, hot_keys, lookup_join, without_keys
 from watchglass.scratch import materialize
 
 
@@ -72,3 +72,11 @@ def test_grid_join_spreads_one_large_key(spark):
         1100**2, 1100**2
     )
     assert busiest_share(pairs) < 0.35
+
+
+def test_an_anti_join_behind_a_crowded_bloom_filter_loses_no_row(spark, either_size, monkeypatch):
+    monkeypatch.setattr("watchglass.operators.skew.BLOOM_BLOCKS", 8)
+    rows = spark.range(1000).selectExpr("nullif(id, 1) AS key")
+    unwanted = spark.range(0, 1000, 5).toDF("key")
+    assert 200 < bloom_filtered(rows, unwanted, "key").count() < 800
+    assert_same_rows(without_keys(rows, unwanted, "key"), rows.join(unwanted, "key", "left_anti"))

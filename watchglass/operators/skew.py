@@ -96,16 +96,28 @@ def stored_lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str],
 
 
 def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Without a shuffle, drop most rows whose ``key`` is not in ``wanted``, and none whose key is.
+    """Without a shuffle, drop most rows whose ``key`` is not in ``wanted``, and none whose key is. Works on streams."""
+    return rows.join(*_bloom_filter(wanted, key), "left_semi")
 
-    The Bloom filter is a table of blocks in which each key sets three bits. It is broadcast, as its size
-    is bounded however large ``wanted`` is. Works on streams.
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """An anti join for wide rows, of which it shuffles only those that a Bloom filter cannot clear."""
+    unwanted = measured(unwanted.select(key).distinct())
+    if fits_broadcast(unwanted):
+        return rows.join(F.broadcast(unwanted), key, "left_anti")
+    bloom = _bloom_filter(unwanted, key)
+    return rows.join(*bloom, "left_semi").join(unwanted, key, "left_anti").unionByName(rows.join(*bloom, "left_anti"))
+
+
+def _bloom_filter(members: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A table of blocks in which each key sets three bits, and the condition that a key's bits are set.
+
+    The table is broadcast, as its size is bounded however many members there are.
     """
     bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(`{key}`) >> {shift} & 63))" for shift in (40, 46, 52)))
     block = F.xxhash64(key).bitwiseAND(BLOOM_BLOCKS - 1)
-    blocks = materialize(wanted.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
-    is_set = (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(blocks), is_set, "left_semi")
+    blocks = materialize(members.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
+    return F.broadcast(blocks), (block == F.col("_block")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
 def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
