@@ -6,12 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, documents, table, with_clashing_columns
-from watchglass.llm.mixing import cyclic_weights, document_sizes, mix_sources, mixed_documents, source_targets
+from tests.support import physical_plan
+from watchglass.llm.mixing import cyclic_weights, document_sizes, plan_mix, source_targets
 
 SIZES = "doc_id long, source string, size long"
 WEIGHTS = "source string, weight double"
 
 
+def mix_sources(sizes, *arguments, **options):
+    return plan_mix(sizes, *arguments, **options).decisions(sizes)
+
+
 def test_weights_go_round_by_code_point_with_null_last(spark):
     sizes = table(spark, SIZES, [(0, source, 1) for source in (None, "é", "b", "Z", "b", "a")])
     assert dict(cyclic_weights(sizes, (5, 2, 1)).collect()) == {"Z": 5, "a": 2, "b": 1, "é": 5, None: 2}
@@ -59,11 +64,11 @@ def test_odd_rows_and_the_mixed_corpus(spark):
     rows = [(0, None, None, "a"), (1, " \t", None, "b"), (2, "x\xa0y z", None, None), (2, "x\xa0y z", None, None)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [*rows, (3, "w " * 500_000, None, "a")]))
     sizes = document_sizes(docs)
-    mix = mix_sources(sizes, cyclic_weights(sizes, (5, 2, 1)))
-    found = sorted((row.doc_id, row["size"], row.target, row.copies) for row in mix.collect())
+    mix = plan_mix(sizes, cyclic_weights(sizes, (5, 2, 1)))
+    found = sorted((row.doc_id, row["size"], row.target, row.copies) for row in mix.decisions(sizes).collect())
     assert found == [(0, 0, 499_992, 0), (1, 0, 0, 0), (2, 2, 12, 3), (2, 2, 12, 3), (3, 500_000, 499_992, 1)]
-    mixed = mixed_documents(docs, mix)
-    assert mixed.columns == docs.columns
+    mixed = mix.documents(docs)
+    assert mixed.columns == docs.columns and ") Exchange" not in physical_plan(mixed)
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == {2: 6, 3: 1}
 
 

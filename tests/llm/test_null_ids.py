@@ -16,7 +16,7 @@ from watchglass.llm.token_counts import count_tokens
 
 def mixed(docs):
     sizes = mixing.document_sizes(docs)
-    return mixing.mixed_documents(docs, mixing.mix_sources(sizes, mixing.cyclic_weights(sizes, (1,))))
+    return mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, (1,))).documents(docs)
 
 
 OPERATORS = {

@@ -2,30 +2,37 @@
 
 Every document first gets the whole copies that are certain: a source that must give 2.3 times its size
 gives each document twice. The remaining 0.3 is a sample of fixed size with unequal probabilities, drawn
-in strata of similar length so that its words, and not just its rows, meet the target.
+in strata of similar length so that its words, and not just its rows, meet the target. The outcome is one
+cut-off per stratum, against which every document can be judged where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from watchglass.functions.arrays import pinned
 from watchglass.operators.ordering import ordered, row_count
-from watchglass.operators.skew import lookup_join, stored_lookup_join
-from watchglass.scratch import materialize
+from watchglass.operators.skew import stored_lookup_join
+from watchglass.scratch import materialize, release
 
 # With this many strata per doubling, no document is 1.42 times as long as another of its stratum.
 STRATA_PER_DOUBLING = 2
+_STRATUM = ["source_key", "length_class"]
+_PLAN = (
+    "source_key struct<source string>, length_class long, source_size long, target double,"
+    " certain int, sample_rows long, fraction double, mean_size double"
+)
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
     """``(doc_id, source, size)``, stored. The size counts words between ASCII white space; null has 0."""
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    return materialize(docs.select("doc_id", "source", size.alias("size")))
+    return materialize(docs.select("doc_id", "source", _size()))
 
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -58,48 +65,75 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max
         words_per_weight = raised
 
 
-def mix_sources(
-    sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0
-) -> DataFrame:
-    """For every row of :func:`document_sizes`, the whole ``copies`` that the mix takes of it.
+@dataclass(frozen=True)
+class Mix:
+    """A planned mix: per stratum, the ``certain`` copies and the ``cutoff``, the last rank in its sample.
 
-    ``source_size`` and ``target`` are those of :func:`source_targets`; ``inclusion`` is the chance that
-    the document had of one copy beyond the certain ones. Draws come from doc_id and ``seed``, so reruns
-    agree. Null is a source like any other. Wordless texts get no copies. Repeated rows are separate
-    documents that draw alike, as do rows without a doc_id, and ties in rank go to the smaller doc_id.
-    Texts of any length are taken whole, other columns are ignored, and an empty table gives no rows.
+    Draws come from doc_id and ``seed``, so reruns agree. Null is a source like any other. Wordless
+    texts get no copies, and texts of any length are taken whole. Ties in rank go to the smaller doc_id.
+    Rows that agree in doc_id, null included, and size are all taken if one is. Further columns have no
+    effect, and an empty table gives no rows.
     """
+
+    strata: DataFrame
+    seed: int
+
+    def decisions(self, sizes: DataFrame) -> DataFrame:
+        """For every row of :func:`document_sizes`, the whole ``copies`` that the mix takes of it.
+
+        ``source_size`` and ``target`` are those of :func:`source_targets`; ``inclusion`` is the chance
+        that the document had of one copy beyond the certain ones.
+        """
+        decided = self._with_copies(sizes.select("doc_id", "source", "size"))
+        return decided.select("doc_id", "source", "size", "source_size", "target", "inclusion", "copies")
+
+    def documents(self, docs: DataFrame) -> DataFrame:
+        """The mixed corpus: each row of ``docs``, with all its columns, as often as the mix takes it."""
+        decided = self._with_copies(docs.select("doc_id", "source", F.struct("*").alias("doc"), _size()))
+        return decided.select("doc", F.explode(F.array_repeat(F.lit(0), "copies"))).select("doc.*")
+
+    def _with_copies(self, sizes: DataFrame) -> DataFrame:
+        is_sampled = (F.col("rank") <= F.col("cutoff")).eqNullSafe(True)
+        return _ranked(sizes, self.strata, self.seed).withColumn("copies", F.col("certain") + is_sampled.cast("int"))
+
+
+def plan_mix(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0) -> Mix:
+    """Plan the mix of :func:`document_sizes` that meets the :func:`source_targets` of ``(source, weight)``."""
     size = F.col("size")
-    length_class = F.when(size > 0, F.floor(F.log2(size) * STRATA_PER_DOUBLING)).otherwise(-1)
-    docs = sizes.select("doc_id", "size", _source_key(), length_class.alias("length_class"))
-    stratum = ["source_key", "length_class"]
-    strata = docs.groupBy(*stratum).agg(
+    strata = _in_strata(sizes).groupBy(*_STRATUM).agg(
         F.count("*").alias("rows"), F.sum(size).alias("words"), F.sum(size.cast("double") * size).alias("squares")
     )
     targets = source_targets(sizes, weights, share, max_copies).select(_source_key(), "source_size", "target")
-    plans = strata.join(targets, "source_key").groupBy("source_key").applyInArrow(_plan_strata, _PLAN)
+    plans = materialize(strata.join(targets, "source_key").groupBy("source_key").applyInArrow(_plan_strata, _PLAN))
+
+    ranks = _ranked(sizes.select("doc_id", "source", "size"), plans, seed).select(*_STRATUM, "rank", "sample_rows")
+    ranks = materialize(ranks.where("sample_rows > 0"))
+    in_order = ordered(ranks, _STRATUM, ["rank"]).before(ahead=row_count()).rows()
+    cutoffs = in_order.where("ahead = sample_rows - 1").select(*_STRATUM, F.col("rank").alias("cutoff"))
+    mix = Mix(materialize(plans.join(cutoffs, _STRATUM, "left")), seed)
+    release(plans, ranks)
+    return mix
+
 
+def _ranked(sizes: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
+    """Add the stratum's plan, and a ``rank`` that leads with the random odds over the inclusion odds."""
     # Probabilities rise with length, in proportion where they are small, and add up to the sample's size.
     fraction = F.col("fraction")
-    inclusion = fraction + fraction * (1 - fraction) * (size / F.col("mean_size") - 1)
+    inclusion = fraction + fraction * (1 - fraction) * (F.col("size") / F.col("mean_size") - 1)
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
-    rank = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion)
-    drawn = stored_lookup_join(docs, materialize(plans), stratum).withColumns({"inclusion": inclusion, "rank": rank})
-    ranked = ordered(materialize(drawn), stratum, ["rank", "doc_id", "size"]).before(ahead=row_count()).rows()
+    odds = F.try_divide(uniform * (1 - inclusion), (1 - uniform) * inclusion).alias("odds")
+    planned = stored_lookup_join(_in_strata(sizes), strata, _STRATUM)
+    return planned.withColumns({"inclusion": inclusion, "rank": F.struct(odds, "doc_id", "size")})
 
-    copies = (F.col("certain") + (F.col("ahead") < F.col("sample_rows")).cast("int")).alias("copies")
-    return ranked.select("doc_id", "source_key.source", "size", "source_size", "target", "inclusion", copies)
 
+def _size() -> Column:
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    return pinned(F.coalesce(words, F.lit(0)).cast("long")).alias("size")
 
-def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed corpus: each row of ``docs``, with all its columns, as often as ``mix`` takes it.
 
-    Rows that share a doc_id, null included, are all taken as often as the most taken of them.
-    """
-    key = F.struct("doc_id").alias("key")
-    taken = mix.where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
-    rows = lookup_join(docs.select(key, F.struct("*").alias("doc")), taken, ["key"])
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+def _in_strata(sizes: DataFrame) -> DataFrame:
+    length_class = F.when(F.col("size") > 0, F.floor(F.log2("size") * STRATA_PER_DOUBLING)).otherwise(-1)
+    return sizes.withColumns({"source_key": _source_key(), "length_class": length_class})
 
 
 def _source_key() -> Column:
@@ -107,12 +141,6 @@ def _source_key() -> Column:
     return F.struct("source").alias("source_key")
 
 
-_PLAN = (
-    "source_key struct<source string>, length_class long, source_size long, target double,"
-    " certain int, sample_rows long, fraction double, mean_size double"
-)
-
-
 def _plan_strata(strata: pa.Table) -> pa.Table:
     """Fix the sample sizes of one source's strata, of which 64-bit sizes allow fewer than 130.
 

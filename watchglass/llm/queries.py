@@ -47,7 +47,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words ``taken`` by a mix of the corpus's own size with at most three copies."""
     sizes = mixing.document_sizes(read_documents(spark, data_dir))
-    mix = mixing.mix_sources(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
+    mix = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS)).decisions(sizes)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mix.select("doc_id", "size", "source_size", "target", taken, "source", "copies", "inclusion")
 
