@@ -6,6 +6,7 @@ fingerprints within the radius agree under at least one of them: no link is ever
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import batched, islice, repeat
@@ -35,7 +36,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, buc
 
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     smallest doc_id that links lead to. Null, empty and blank texts have fingerprint 0 and are linked
-    like any other. Texts of any length are read whole. Repeated rows get the same result each.
+    like any other. Texts of any length are read whole. Repeated rows get the same result each. A null
+    doc_id names no group. Other columns are ignored, and an empty table gives no rows.
     ``bucket_rows`` bounds the work of one comparison and never changes the result.
     """
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
@@ -110,9 +112,9 @@ def fingerprint_links(prints: DataFrame, radius: int = 3, bucket_rows: int = 128
 
 def _under_finer_masks(pending: DataFrame, masks: list[int], radius: int) -> DataFrame:
     # The number of masks depends on the radius and the level alone, not on the data.
-    steps = [(mask, finer) for mask in masks for finer in set(covering_masks(radius, mask))]
-    table = pending.sparkSession.createDataFrame(pa.table(list(np.array(steps, np.int64).T), ["mask", "finer"]))
-    entries = pending.join(F.broadcast(table), "mask").select("fingerprint", F.col("finer").alias("mask"))
+    finer = {mask: list(set(covering_masks(radius, mask))) for mask in masks}
+    table = F.from_json(F.lit(json.dumps(finer)), "map<string, array<long>>")
+    entries = pending.withColumn("mask", F.explode(table[F.col("mask").cast("string")]))
     if len(masks) > 1:
         entries = entries.distinct()
     return entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
