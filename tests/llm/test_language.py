@@ -60,7 +60,8 @@ def test_probabilities_after_any_context_add_up_to_one(model, context):
 
 def test_unseen_texts_get_their_language(spark, model):
     expected = sorted(SYLLABLES) * 10
-    result = by_id(identify_languages(documents(spark, [prose(*pair) for pair in zip(range(30), [4] * 30, expected)]), model))
+    texts = [prose(doc, 4, language) for doc, language in enumerate(expected)]
+    result = by_id(identify_languages(documents(spark, texts), model))
     assert [result[doc].lang_pred for doc in range(30)] == expected
     assert all(0.5 < row.score <= 1 for row in result.values())
 
@@ -76,12 +77,13 @@ def test_odd_texts(spark, model):
 
 def test_languages_that_tie_go_to_the_first_name(spark):
     docs = table(spark, DOCUMENTS, [(0, "same", "yy"), (1, "same", "xx")])
-    assert {(row.lang_pred, row.score) for row in identify_languages(docs, fit_languages(docs)).collect()} == {("xx", 0.5)}
+    guesses = identify_languages(docs, fit_languages(docs))
+    assert {(row.lang_pred, row.score) for row in guesses.collect()} == {("xx", 0.5)}
 
 
 def test_the_sample_stops_at_its_bound(spark):
     docs = table(spark, DOCUMENTS, [(0, letter * 10, "xx") for letter in "abcdef"])
-    assert len(fit_languages(docs, bytes_per_language=25).trees[0].levels[0].grams) == 3
+    assert len(fit_languages(docs, sample_bytes=25).trees[0].levels[0].grams) == 3
 
 
 def test_empty_table(spark, model):

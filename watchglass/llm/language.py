@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.llm.texts import byte_view, chunks, whole_text
-from watchglass.operators.ordering import top_per_key
 from watchglass.operators.skew import stored_lookup_join
 from watchglass.scratch import materialize
 
@@ -119,27 +118,30 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, order: int = 3, rows_per_language: int = 1000, bytes_per_language: int = 4 * 2**20
+    labelled: DataFrame, order: int = 3, rows_per_language: int = 1000, sample_bytes: int = 16 * 2**20
 ) -> LanguageModel:
     """Learn from ``(text, lang)``. Rows without either are ignored, and copies of a text count once.
 
-    Each language learns from a sample of whole texts, taken in the order of their hashes until it has
-    ``rows_per_language`` of them or ``bytes_per_language``. A byte adds at most one edge per depth to
-    a tree, so the sample also bounds the model that every task receives.
+    Each language learns from a sample of whole texts: about ``rows_per_language``, drawn by hash and
+    taken until they fill an even share of ``sample_bytes``. A byte adds at most one edge per depth to a
+    tree, so the sample also bounds the model that every task receives.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
     texts = labelled.select("lang", whole_text()).where("lang IS NOT NULL AND text != ''")
     texts = texts.withColumn("draw", F.xxhash64("text"))
     sizes = materialize(texts.select("lang", "draw", F.octet_length("text").alias("bytes")).distinct())
+    shares = dict(sorted(sizes.groupBy("lang").count().collect()))
+    if not shares:
+        return LanguageModel(order, [], [], np.zeros(0))
     earlier = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
-    first = top_per_key(sizes, ["lang"], ["draw"], rows_per_language).withColumn("earlier", earlier)
-    chosen = materialize(first.where(F.col("earlier") < bytes_per_language).select("lang", "draw"))
+    population = F.create_map(*(F.lit(value) for pair in shares.items() for value in pair))[F.col("lang")]
+    drawn = sizes.where(F.pmod("draw", population) < rows_per_language).withColumn("earlier", earlier)
+    chosen = materialize(drawn.where(F.col("earlier") * len(shares) < sample_bytes).select("lang", "draw"))
     sample = stored_lookup_join(texts, chosen, ["lang", "draw"], "semi").select("lang", "text").distinct()
 
     counted = sample.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toArrow()
-    shares = dict(sorted(sizes.groupBy("lang").count().collect()))
     tables = [counts.filter(pc.field("lang") == language) for language in shares]
     trees = [ContextTree(table["gram"].to_numpy(), table["count"].to_numpy(), order) for table in tables]
     name_bits = np.array([math.log2(sum(shares.values()) / share) for share in shares.values()])
@@ -147,7 +149,10 @@ def fit_languages(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id`` and the fields of :meth:`LanguageModel.identify` for every row, repeated ones too."""
+    """``doc_id`` and the fields of :meth:`LanguageModel.identify` for every row, repeated ones too.
+
+    A null doc_id stays null, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.identify("text").alias("guess")).select("doc_id", "guess.*")
 
 
