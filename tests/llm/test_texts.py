@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from watchglass.llm.matrices import summed
+from watchglass.llm.tables import prefer_small_batches
 from watchglass.llm.texts import chunks, words_of
 
 TEXTS = st.lists(st.text("abAB é_1.\n’\xa0。語😀", max_size=40), min_size=1, max_size=6)
@@ -34,3 +35,12 @@ def test_sums_span_batches_and_partitions(spark, configure):
     total = summed(spark.range(100, numPartitions=3), lambda batch: np.eye(*shape) * sum(batch["id"].tolist()), shape)
     assert (total == np.eye(*shape) * 4950).all()
     assert not summed(spark.range(0), lambda batch: np.ones(shape), shape).any()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    prefer_small_batches(spark)
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    assert max(row.bytes for row in texts.mapInArrow(sizes, "bytes long").collect()) < 9 * 2**20

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from watchglass.sources.tables import is_small, table_path
 
 FOLDS = 5
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    The JVM and the worker each hold a batch several times over, which outweighs the work on it.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, str(8 * 2**20))
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,6 +26,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents. A small table in too few files to keep every core busy is dealt over all cores."""
+    prefer_small_batches(spark)
     docs, cores = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
     return docs.repartition(cores, "doc_id") if is_small(docs) and len(docs.inputFiles()) < cores else docs
 
