@@ -30,7 +30,8 @@ def labelled_texts(count):
 
 def test_statistics_by_hand(spark):
     result = by_id(describe(documents(spark, ["Go go, go 12!\nlonger\nlonger", None, ""])))
-    assert dict(zip(STATISTICS, result[0].statistics)) == pytest.approx(
+    logarithms, roots = result[0].statistics[:3], result[0].statistics[3:]
+    assert dict(zip(STATISTICS, [*logarithms, *np.square(roots)])) == pytest.approx(
         {
             "words": np.log(7),
             "bytes_per_word": np.log1p(20 / 6),
@@ -52,7 +53,7 @@ def test_statistics_by_hand(spark):
 
 def test_feature_products_approximate_the_gaussian_kernel():
     points = np.random.default_rng(0).standard_normal((20, 4))
-    mapped = FourierFeatures.drawn(np.zeros(4), np.ones(4), Kernel(features=20_000)).of(points)[:, :-1]
+    mapped = FourierFeatures.drawn(np.zeros(4), np.ones(4), Kernel(features=20_000, width=1.0)).of(points)[:, :-1]
     distances = ((points[:, None] - points) ** 2).sum(axis=2)
     assert mapped @ mapped.T == pytest.approx(np.exp(-distances / (2 * 4)), abs=0.03)
 

@@ -29,7 +29,7 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_BYTE_KINDS.values()) if byte in members), len(_BYTE_KINDS))
     for byte in range(256)
 )
-# The first three are logarithms. The others are shares of the text's bytes, words or lines.
+# The first three are logarithms. The others are square roots of shares of the text's bytes, words or lines.
 STATISTICS = (
     "words",
     "bytes_per_word",
@@ -52,8 +52,8 @@ class Kernel:
     """``width`` is the Gaussian's deviation as a multiple of the typical distance from the mean document."""
 
     features: int = 512
-    width: float = 1.0
-    ridge: float = 0.1
+    width: float = 4.0
+    ridge: float = 0.01
     seed: int = 7
 
 
@@ -199,17 +199,16 @@ def _statistics(texts: pa.Array) -> np.ndarray:
 
     previous, second_previous = (np.roll(words.hashes, back) * (place >= back) for back in (1, 2))
     phrases = words.hashes + scramble(previous + scramble(second_previous))
-    return np.column_stack(
-        [
-            *np.log1p([words.counts, per_word(words.lengths), words.counts / np.maximum(lines.counts, 1)]),
-            *map(of_bytes, range(len(_BYTE_KINDS))),
-            per_word(words.lengths <= _SHORT_WORD_BYTES),
-            per_word(words.hashes == previous),
-            _repeated_share(words, words.hashes),
-            _repeated_share(words, phrases),
-            _repeated_share(lines, lines.hashes),
-        ]
-    )
+    sizes = [words.counts, per_word(words.lengths), words.counts / np.maximum(lines.counts, 1)]
+    shares = [
+        *map(of_bytes, range(len(_BYTE_KINDS))),
+        per_word(words.lengths <= _SHORT_WORD_BYTES),
+        per_word(words.hashes == previous),
+        _repeated_share(words, words.hashes),
+        _repeated_share(words, phrases),
+        _repeated_share(lines, lines.hashes),
+    ]
+    return np.column_stack([*np.log1p(sizes), *np.sqrt(shares)])
 
 
 def _repeated_share(runs: Runs, hashes: np.ndarray) -> np.ndarray:
