@@ -95,6 +95,8 @@ def test_a_large_history_is_replayed_in_ordered_batches(spark, out, job, tables,
     result = job(spark, *inputs, out, replace(DRAIN, history_file_bytes=file_bytes))
     assert_matches_sql(result.rows, sql, folder)
     assert all(len(list(query.glob("*.json"))) >= 4 for query in Path(out, "progress").iterdir())
+    with pytest.raises(ValueError, match="other input"):
+        job(spark, table_path(data_dir("sf0.001"), tables[0]), *inputs[1:], out, replace(DRAIN, history_file_bytes=1))
 
 
 def test_days_close_once_and_late_rows_are_counted(spark, deliver, out):

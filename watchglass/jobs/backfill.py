@@ -20,7 +20,7 @@ from watchglass.operators.summaries import daily_summaries
 from watchglass.scratch import materialize
 from watchglass.sinks.batches import BatchOutput
 from watchglass.sinks.keyed import KeyedTable
-from watchglass.sources.tables import read_listed_names, read_table, read_terms
+from watchglass.sources.tables import read_listed_names, read_table, read_terms, tie_to_inputs
 
 DAY_KEY = ["entity", "window_end_ms"]
 DAILY_SCORES = """entity string, window_end_ms bigint, mention_count bigint, frequency_score double,
@@ -38,7 +38,7 @@ def backfill_alerts(
     A rerun on the same input files skips a finished stage. One on other files is refused, since what
     has been published cannot be taken back.
     """
-    _claim_folder(spark, out, [payments, complaints, dictionary, listings])
+    tie_to_inputs(spark, f"{out}/state/input_fingerprint", [payments, complaints, dictionary, listings])
     extracted, alerted = mention_producer(spark, out, "backfill"), risk_alert_producer(spark, out, "backfill")
     figures = {}
     if not extracted.output.numbers():
@@ -54,17 +54,6 @@ def backfill_alerts(
     return finished(alerted.read().drop("msg_id"), figures)
 
 
-def _claim_folder(spark: SparkSession, out: str, inputs: list[str]) -> None:
-    """Tie ``out`` to the names, sizes and times of the input files, or check that it is tied to them."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
-    fingerprint = str(listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
-    claim = f"{out}/state/input_fingerprint"
-    if not files.exists(spark, claim):
-        files.write_text(spark, claim, fingerprint)
-    elif files.read_text(spark, claim) != fingerprint:
-        raise ValueError(f"{out} holds a backfill of other input; use a new folder")
-
-
 def daily_score_table(spark: SparkSession, out: str) -> KeyedTable:
     """Stored daily scores. Mentions only accumulate, so the row that counts the most is current."""
     return KeyedTable(

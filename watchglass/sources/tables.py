@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchglass import files
 from watchglass.operators.dictionary import terms_in_force
@@ -40,6 +41,16 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
 
 
+def tie_to_inputs(spark: SparkSession, record: str, inputs: list[str]) -> None:
+    """Keep a hash of the input files' names, sizes and times at ``record``; ValueError if it holds another."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(inputs)
+    fingerprint = str(listing.select(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    if not files.exists(spark, record):
+        files.write_text(spark, record, fingerprint)
+    elif files.read_text(spark, record) != fingerprint:
+        raise ValueError(f"{record} is from a run on other input; use a new folder")
+
+
 def read_dictionary_entries(spark: SparkSession, path: str) -> DataFrame:
     """The entries at ``path``: a table of watch terms, or the newest one that a dictionary job wrote."""
     if not files.exists(spark, path):

@@ -25,7 +25,7 @@ from watchglass.schemas import ARRIVAL
 from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count
 from watchglass.sinks.batches import BatchOutput
 from watchglass.sources.feeds import Feed, Start
-from watchglass.sources.tables import is_small, over_all_cores
+from watchglass.sources.tables import is_small, over_all_cores, tie_to_inputs
 from watchglass.streaming.progress import LATE_ROWS, ProgressLog
 from watchglass.streaming.watermarks import batch_watermark_ms
 
@@ -105,10 +105,7 @@ class StreamJob:
         """
         feed, limit = Feed(self.spark, location, table), self.settings.batch_limit if limited else None
         if limited and self.settings.history_file_bytes and feed.is_table:
-            per_batch = limit or partition_count(self.spark)
-            count = math.ceil(estimated_bytes(feed.present()) / self.settings.history_file_bytes)
-            if count > per_batch:
-                feed, limit = feed.sorted_into(f"{self.out}/state/history_{table}", count, order), per_batch
+            feed, limit = self._as_history(feed, order)
         self._holds_rows_back |= bool(limit)
         rows = feed.stream(*self._start_of(feed), limit)
         if spread and self.settings.until != "stopped" and not feed.is_kafka and is_small(feed.present()):
@@ -220,6 +217,16 @@ class StreamJob:
             self.spark.streams.removeListener(self._progress)
         return dict(self._progress.totals)
 
+    def _as_history(self, feed: Feed, order: Column | None) -> tuple[Feed, int | None]:
+        """What to stream for a finished table, and how many files per batch. A rerun keeps to its first choice."""
+        path, per_batch = f"{self.out}/state/history_{feed.table}", self.settings.batch_limit
+        count = math.ceil(estimated_bytes(feed.present()) / self.settings.history_file_bytes)
+        is_large = count > (per_batch or partition_count(self.spark))
+        if not files.exists(self.spark, path) and (not is_large or files.exists(self.spark, self._checkpoints)):
+            return feed, per_batch
+        tie_to_inputs(self.spark, f"{path}_fingerprint", [feed.location])
+        return feed.sorted_into(path, count, order), per_batch or partition_count(self.spark)
+
     def _check_folder(self) -> None:
         """Outputs are numbered by batch, so they only make sense with the checkpoints that made them."""
         stored = set(files.child_names(self.spark, self._checkpoints))
