@@ -41,7 +41,8 @@ def test_default_index_recalls_pairs_just_above_the_threshold(spark):
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2 + [[1.0, 1.0, 0.0]]
     rows = [*enumerate(odd), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, -1.0]), (22, [1.0, -1.0])]
-    result = embedding_groups(with_clashing_columns(table(spark, VECTORS, rows)), cells=Cells(iterations=1, tile_rows=1))
+    vectors = with_clashing_columns(table(spark, VECTORS, rows))
+    result = embedding_groups(vectors, cells=Cells(iterations=1, tile_rows=1))
     alone = [(vec, 0, vec, True) for vec in range(len(odd))]
     linked = [(20, 1, 20, True), (21, 1, 20, False), (22, 1, 22, True), (22, 1, 22, True)]
     assert sorted(map(tuple, result.collect())) == alone + linked
