@@ -4,9 +4,10 @@ import math
 import random
 from collections import Counter
 
-from tests.support import assert_same_rows, data_dir, duck, frame, rows_of
+from tests.support import assert_same_rows, data_dir, duck, frame, physical_plan, rows_of
 from watchglass.operators import heavy_hitters, screening
 from watchglass.operators.payments import QUANTILES, amount_quantiles
+from watchglass.operators.similarity import close_names
 from watchglass.plans.traffic import heavy_hitter_entities
 
 
@@ -37,6 +38,16 @@ def test_near_misses_are_exactly_the_pairs_within_two_edits(spark, either_size):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_names_with_one_opening_are_spread_over_tasks(spark, as_if_large, configure):
+    names = [f"national bank of {letter * 4}" for letter in "abcdefghijklmnopqrst"]
+    probes = spark.createDataFrame([(name,) for name in names], "probe string")
+    targets = spark.createDataFrame([("national bank of ccxx",)], "target string")
+    configure({"spark.sql.shuffle.partitions": 48})
+    found = close_names(probes, "probe", targets, "target")
+    assert "_salt" in physical_plan(found)
+    assert_same_rows(found, [("national bank of cccc", "national bank of ccxx", 2)])
+
+
 def test_quantiles_are_amounts_at_nearly_the_right_rank(spark):
     draw = random.Random(8)
     amounts = {"GBP": [draw.lognormvariate(3, 2) for _ in range(30_000)], "EUR": [-5.0, 0.0, 0.0, 9.0], "": [1.0]}
