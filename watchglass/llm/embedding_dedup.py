@@ -24,7 +24,9 @@ from watchglass.operators.graph import least_reachable
 from watchglass.operators.skew import lookup_join
 from watchglass.scratch import materialize, materialize_with, release
 
-_PRODUCTS_AT_ONCE = 2**20
+# Vectors meet the centroids in blocks that stay in the cache, but are large enough for a matrix product.
+_PRODUCTS_AT_ONCE = 2**15
+_MIN_BLOCK_ROWS = 16
 _TILE = ["cell", "across", "down"]
 
 
@@ -102,7 +104,7 @@ def fit_centroids(vectors: DataFrame, rows: int, width: int, cells: Cells = Cell
 
 
 def _against_centroids(vectors: pa.Array, centroids: np.ndarray):
-    step = max(1, _PRODUCTS_AT_ONCE // max(centroids.shape))
+    step = max(_MIN_BLOCK_ROWS, _PRODUCTS_AT_ONCE // max(centroids.shape))
     for first in range(0, len(vectors), step):
         units = unit_rows(to_matrix(vectors.slice(first, step), centroids.shape[1]))
         yield units, units @ centroids.T
