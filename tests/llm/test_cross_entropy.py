@@ -57,6 +57,27 @@ def test_unlabelled_texts_like_the_target_score_lower_however_long(spark):
     assert max(result[100].difference, result[102].difference) < 0 < result[101].difference
 
 
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_losses(spark, as_if_large):
+    settings = NgramSettings(prior=3.0, block_bytes=100)
+    rows = [(doc, prose(doc, 40, language), language) for doc, language in enumerate(["aa", "bb"] * 8)]
+    result = by_id(cross_entropy_difference(table(spark, DOCUMENTS, rows), F.col("lang") == "aa", settings))
+    for doc, _, _ in rows:
+        assert tuple(result[doc])[2:4] == pytest.approx(tuple(retrained_bits(rows, doc, settings)))
+
+
+def test_a_rare_word_stays_in_the_vocabulary_of_a_large_target(spark):
+    many = " ".join(f"w{number}" for number in range(120_000))
+    rows = [(0, many, "aa"), (1, many, "aa"), (2, "w7 w8", None), (3, "x7 x8", None)]
+    result = by_id(cross_entropy_difference(table(spark, DOCUMENTS, rows), F.col("lang") == "aa"))
+    assert result[2].target_bits < result[3].target_bits
+    assert tuple(result[2])[2:4] == pytest.approx(tuple(retrained_bits(rows, 2, NgramSettings())))
+
+
+def test_a_table_without_any_word(spark):
+    scores = cross_entropy_difference(documents(spark, [None, "", "..."]), F.lit(True))
+    assert [tuple(row)[1:] for row in scores.collect()] == [(0, None, None, None)] * 3
+
+
 def test_empty_target_and_empty_table(spark):
     scores = cross_entropy_difference(documents(spark, ["a b a", "b"]), F.lit(False))
     assert [row.difference for row in scores.collect()] == [0, 0]

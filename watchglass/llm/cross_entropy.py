@@ -2,8 +2,8 @@
 
 A target and a background n-gram model share their vocabulary, order and smoothing, and the background's
 counts are scaled to the target's size, so their losses differ by content alone. Every n-gram of every
-document is counted. The counts stay distributed: each block of documents sends its distinct n-grams
-once, and gets their totals back.
+document is counted. The vocabulary and the counts grow with the corpus and stay distributed: each block
+of documents looks up its distinct words, then sends its distinct n-grams and gets their totals back.
 """
 
 from __future__ import annotations
@@ -21,26 +21,29 @@ from pyspark.sql import functions as F
 
 from watchglass.llm.matrices import list_lengths, to_lists
 from watchglass.llm.texts import chunks, equal_runs, owners, places, whole_text, words_of
-from watchglass.scratch import materialize_with, release
+from watchglass.operators.ordering import ordered, row_count
+from watchglass.operators.skew import stored_lookup_join
+from watchglass.scratch import materialize, materialize_with, release
 
 # Token ids. BOUNDARY ends each document and is the context before its first word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 _TOKENS_AT_ONCE = 2**16
-_ENCODED = "block long, doc_id long, in_target boolean, tokens array<int>"
+# A block's ``packed`` documents number their words from FIRST_WORD on, in the order of its ``words``.
+_BLOCKS = "block long, words array<long>, in_target array<int>, sizes array<long>, packed binary"
 _SCORES = "doc_id long, n_words long, target_bits double, background_bits double"
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The vocabulary is the words that make up ``min_share`` of the target and occur ``min_count`` times.
+    """The vocabulary is every word that occurs ``min_count`` times in the target, however many those are.
 
-    It thus has at most ``1 / min_share`` words at any corpus size. Both models count all other words
-    as one unknown word. ``prior`` is the number of pseudo-counts that a context draws from the next
+    ``min_share`` of the target's words may be asked for as well. Both models count all other words as
+    one unknown word. ``prior`` is the number of pseudo-counts that a context draws from the next
     shorter one. ``block_bytes`` of text are handled at a time, which changes no result.
     """
 
     order: int = 2
-    min_share: float = 1e-5
+    min_share: float = 0.0
     min_count: int = 2
     prior: float = 500.0
     block_bytes: int = 4 * 2**20
@@ -62,18 +65,19 @@ def cross_entropy_difference(
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), flag)
-    vocabulary = shared_vocabulary(texts.where("in_target"), settings)
-    base = FIRST_WORD + len(vocabulary)
-    if settings.order < 1 or base**settings.order >= 2**63:
-        raise ValueError(f"n-grams of order {settings.order} over {len(vocabulary)} words do not fit into 64 bits")
-
-    encoded = texts.mapInArrow(partial(_encode, vocabulary=vocabulary, block_bytes=settings.block_bytes), _ENCODED)
-    length, is_target = F.size("tokens"), F.col("in_target")
-    totals = F.array(F.sum(F.when(is_target, length)), F.sum(length), F.count_if(is_target), F.count("*"))
-    blocks, sizes = materialize_with(encoded, totals)
-    models = _Models(settings, base, *np.reshape([size or 0 for size in sizes], (2, 2, 1)))
-
-    # An n-gram has a row or two per block here, however frequent it is.
+    encoded = texts.mapInArrow(partial(_encode, block_bytes=settings.block_bytes), _BLOCKS)
+    blocks, sizes = materialize_with(encoded, F.array(*(F.sum(F.col("sizes")[place]) for place in range(4))))
+    tokens, documents = np.reshape([size or 0 for size in sizes], (2, 2, 1))
+
+    target_words = (tokens[0] - documents[0]).item()
+    vocabulary, n_words = _shared_vocabulary(blocks, max(settings.min_count, settings.min_share * target_words))
+    models = _Models(settings, FIRST_WORD + n_words, tokens, documents)
+    if settings.order < 1 or models.base**settings.order >= 2**63:
+        raise ValueError(f"n-grams of order {settings.order} over {n_words} words do not fit into 64 bits")
+    blocks = blocks.select("block", "packed").join(_known_words(blocks, vocabulary), "block", "left")
+    release(vocabulary)
+
+    # An n-gram has one row per block here, however frequent it is.
     local = blocks.mapInArrow(models.count, "block long, gram long, target int, background int")
     everywhere = Window.partitionBy("gram")
     counts = local.withColumns({model: F.sum(model).over(everywhere) for model in ("target", "background")})
@@ -85,21 +89,19 @@ def cross_entropy_difference(
     return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
 
-def shared_vocabulary(target: DataFrame, settings: NgramSettings = NgramSettings()) -> np.ndarray:
-    """The sorted hashes of the words that are frequent enough in the ``text`` of ``target``."""
+def _shared_vocabulary(blocks: DataFrame, min_count: float) -> tuple[DataFrame, int]:
+    """The stored ``(word, id)`` of the words that are frequent enough in the target, and their number."""
+    uses = blocks.select(F.inline(F.arrays_zip("words", "in_target")).alias("word", "uses")).where("uses > 0")
+    frequent = uses.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
+    ranked = ordered(frequent.select("word"), [], ["word"]).before(earlier=row_count()).rows()
+    return materialize_with(ranked.select("word", (F.col("earlier") + FIRST_WORD).alias("id")), F.count("*"))
 
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch["text"], settings.block_bytes):
-                hashes, _ = _word_hashes(batch["text"][rows])
-                words, counts = np.unique(hashes, return_counts=True)
-                yield pa.record_batch({"word": words, "count": counts})
 
-    counted = target.select("text").mapInArrow(count_words, "word long, count long")
-    counts, total = materialize_with(counted.groupBy("word").agg(F.sum("count").alias("count")), F.sum("count"))
-    frequent = counts.where(F.col("count") >= max(settings.min_count, settings.min_share * (total or 0))).toArrow()
-    release(counts)
-    return np.sort(frequent["word"].to_numpy())
+def _known_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per block, the ``places`` among its words of those that are in the vocabulary, and their ``ids``."""
+    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    known, entries = stored_lookup_join(words, vocabulary, ["word"]), F.collect_list(F.struct("place", "id"))
+    return materialize(known.groupBy("block").agg(entries["place"].alias("places"), entries["id"].alias("ids")))
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,15 +110,38 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), np.concatenate([words.counts for words in parts])
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Each document's token ids, and a number that it shares with the other documents of its block."""
+def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row per block. Its ``sizes`` are the tokens of the target and of all, then the documents likewise."""
     blocks = (batch[rows] for batch in batches for rows in chunks(batch["text"], block_bytes))
     for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
         hashes, counts = _word_hashes(block["text"])
-        known = pc.add(pc.index_in(hashes, pa.array(vocabulary)), pa.scalar(FIRST_WORD, pa.int32()))
-        tokens = to_lists(np.insert(known.fill_null(UNKNOWN).to_numpy(), np.cumsum(counts), BOUNDARY), counts + 1)
-        columns = [np.full(len(block), number), block["doc_id"], block["in_target"], tokens]
-        yield pa.record_batch(columns, ["block", "doc_id", "in_target", "tokens"])
+        coded, in_target = pa.array(hashes).dictionary_encode(), block["in_target"].to_numpy(zero_copy_only=False)
+        words, word_at = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        uses = np.bincount(word_at[np.repeat(in_target, counts)], minlength=len(words)).astype(np.int32)
+        tokens = to_lists(np.insert(word_at + FIRST_WORD, np.cumsum(counts), BOUNDARY), counts + 1)
+        sizes = np.array([(counts + 1)[in_target].sum(), (counts + 1).sum(), in_target.sum(), len(block)])
+        packed = _pack(block.drop_columns("text").append_column("tokens", tokens))
+        lists = [to_lists(values, [len(values)]) for values in (words, uses, sizes)]
+        yield pa.record_batch([[number], *lists, [packed]], ["block", "words", "in_target", "sizes", "packed"])
+
+
+def _pack(docs: pa.RecordBatch) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, docs.schema, options=options) as writer:
+        writer.write_batch(docs)
+    return sink.getvalue().to_pybytes()
+
+
+def _documents(blocks: pa.Table | pa.RecordBatch, row: int) -> pa.RecordBatch:
+    """The documents of one block, with their ``tokens`` as ids of the shared vocabulary."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    docs = pa.ipc.open_stream(blocks["packed"][row].as_py(), options=options).read_next_batch()
+    numbers = docs["tokens"].flatten().to_numpy()
+    ids = np.full(numbers.max() + 1, UNKNOWN)
+    ids[BOUNDARY] = BOUNDARY
+    if blocks["ids"][row].is_valid:
+        ids[blocks["places"][row].values.to_numpy() + FIRST_WORD] = blocks["ids"][row].values.to_numpy()
+    return docs.drop_columns("tokens").append_column("tokens", to_lists(ids[numbers], list_lengths(docs["tokens"])))
 
 
 @dataclass(frozen=True)
@@ -130,23 +155,23 @@ class _Models:
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbers = batch["block"].to_numpy()
-            for rows in equal_runs(numbers):
-                tokens, lengths, in_target = _unpack(batch[rows])
+            for row, number in enumerate(batch["block"].to_pylist()):
+                tokens, lengths, in_target = _as_arrays(_documents(batch, row))
                 is_target_token = np.repeat(in_target, lengths)
                 for keys in self._grams(tokens, lengths):
                     coded = pa.array(keys).dictionary_encode()
                     grams, gram_at = coded.dictionary, coded.indices.to_numpy()
                     counts = [np.bincount(used, minlength=len(grams)) for used in (gram_at[is_target_token], gram_at)]
-                    columns = [np.full(len(grams), numbers[rows.start]), grams, *np.array(counts, np.int32)]
+                    columns = [np.full(len(grams), number), grams, *np.array(counts, np.int32)]
                     yield pa.record_batch(columns, ["block", "gram", "target", "background"])
 
     def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        totals, lengths = totals.sort_by("gram"), list_lengths(block["tokens"]).astype(np.int64)
+        docs, totals = _documents(block, 0), totals.sort_by("gram")
+        lengths = list_lengths(docs["tokens"]).astype(np.int64)
         grams, counts = totals["gram"].to_numpy(), np.array([totals["target"], totals["background"]], float)
-        parts = (_unpack(block[rows]) for rows in equal_runs(np.cumsum(lengths) // _TOKENS_AT_ONCE))
+        parts = (_as_arrays(docs[rows]) for rows in equal_runs(np.cumsum(lengths) // _TOKENS_AT_ONCE))
         bits = np.hstack([self._bits_per_token(*part, grams, counts) for part in parts])
-        columns = [block["doc_id"], lengths - 1, *(pa.array(row, mask=lengths == 1) for row in bits)]
+        columns = [docs["doc_id"], lengths - 1, *(pa.array(row, mask=lengths == 1) for row in bits)]
         return pa.table(columns, ["doc_id", "n_words", "target_bits", "background_bits"])
 
     def _bits_per_token(self, tokens, lengths, in_target, grams, counts) -> np.ndarray:
@@ -175,7 +200,7 @@ class _Models:
             yield keys
 
 
-def _unpack(docs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _as_arrays(docs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of some documents end to end, their lengths, and which are in the target."""
     in_target = docs["in_target"].to_numpy(zero_copy_only=False)
     return pc.list_flatten(docs["tokens"]).to_numpy(), list_lengths(docs["tokens"]), in_target
