@@ -8,6 +8,8 @@ of documents looks up its distinct words, then sends its distinct n-grams and ge
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,20 +18,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.llm.matrices import list_lengths, to_lists
+from watchglass.llm.shards import PARCELS, Shard, answers, parcels, with_replies
 from watchglass.llm.texts import chunks, equal_runs, owners, places, whole_text, words_of
-from watchglass.operators.ordering import ordered, row_count
-from watchglass.operators.skew import stored_lookup_join
-from watchglass.scratch import materialize, materialize_with, release
+from watchglass.scratch import materialize_with
 
 # Token ids. BOUNDARY ends each document and is the context before its first word.
 BOUNDARY, UNKNOWN, FIRST_WORD = 1, 2, 3
 _TOKENS_AT_ONCE = 2**16
 # A block's ``packed`` documents number their words from FIRST_WORD on, in the order of its ``words``.
-_BLOCKS = "block long, words array<long>, in_target array<int>, sizes array<long>, packed binary"
+_BLOCKS = "block long, words array<long>, target_uses array<int>, sizes array<long>, packed binary"
 _SCORES = "doc_id long, n_words long, target_bits double, background_bits double"
 
 
@@ -39,7 +40,8 @@ class NgramSettings:
 
     ``min_share`` of the target's words may be asked for as well. Both models count all other words as
     one unknown word. ``prior`` is the number of pseudo-counts that a context draws from the next
-    shorter one. ``block_bytes`` of text are handled at a time, which changes no result.
+    shorter one. ``block_bytes`` of text are handled at a time, and about ``shard_entries`` of the blocks'
+    counts are added up at a time; neither changes any result.
     """
 
     order: int = 2
@@ -47,6 +49,7 @@ class NgramSettings:
     min_count: int = 2
     prior: float = 500.0
     block_bytes: int = 4 * 2**20
+    shard_entries: int = 2**19
 
 
 def cross_entropy_difference(
@@ -66,48 +69,56 @@ def cross_entropy_difference(
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), flag)
     encoded = texts.mapInArrow(partial(_encode, block_bytes=settings.block_bytes), _BLOCKS)
-    blocks, sizes = materialize_with(encoded, F.array(*(F.sum(F.col("sizes")[place]) for place in range(4))))
-    tokens, documents = np.reshape([size or 0 for size in sizes], (2, 2, 1))
-
-    target_words = (tokens[0] - documents[0]).item()
-    vocabulary, n_words = _shared_vocabulary(blocks, max(settings.min_count, settings.min_share * target_words))
-    models = _Models(settings, FIRST_WORD + n_words, tokens, documents)
-    if settings.order < 1 or models.base**settings.order >= 2**63:
+    totals = [F.sum(F.size("words")).cast("long"), *(F.sum(F.col("sizes")[place]) for place in range(4))]
+    blocks, sizes = materialize_with(encoded, F.array(*totals))
+    word_entries, *sizes = (size or 0 for size in sizes)
+    tokens, documents = np.reshape(sizes, (2, 2, 1))
+
+    min_count = max(settings.min_count, settings.min_share * (tokens[0] - documents[0]).item())
+    ids, n_words, base = _shared_vocabulary(blocks, min_count, word_entries // settings.shard_entries + 2)
+    if settings.order < 1 or base**settings.order >= 2**62:
         raise ValueError(f"n-grams of order {settings.order} over {n_words} words do not fit into 64 bits")
-    blocks = blocks.select("block", "packed").join(_known_words(blocks, vocabulary), "block", "left")
-    release(vocabulary)
+    # Without a factor in common with the base, the n-grams around one frequent word go to all shards.
+    at_least = (word_entries + (settings.order - 1) * tokens[1].item()) // settings.shard_entries + 1
+    shards = next(count for count in itertools.count(at_least) if math.gcd(count, base) == 1)
+    models = _Models(settings, n_words, base, shards, tokens, documents)
+
+    blocks = with_replies(blocks.select("block", "packed"), ids, "ids")
+    counts = blocks.mapInArrow(models.count, PARCELS).groupBy("shard").applyInArrow(_add_up, PARCELS)
+    scores = with_replies(blocks, counts, "counts").mapInArrow(models.score, _SCORES)
+    return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
-    # An n-gram has one row per block here, however frequent it is.
-    local = blocks.mapInArrow(models.count, "block long, gram long, target int, background int")
-    everywhere = Window.partitionBy("gram")
-    counts = local.withColumns({model: F.sum(model).over(everywhere) for model in ("target", "background")})
 
-    def score(block: pa.Table, its_counts: pa.Table) -> pa.Table:
-        return models.score(block, its_counts)
+def _shared_vocabulary(blocks: DataFrame, min_count: float, shards: int) -> tuple[DataFrame, int, int]:
+    """Stored replies with the id of each word of each block, the vocabulary's size, and a bound on the ids."""
 
-    scores = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORES)
-    return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, uses in zip(*batch.columns):
+                yield parcels(block.as_py(), words.values.to_numpy(), [uses.values.to_numpy()], 2**63 // shards + 1)
 
+    def number_words(received: pa.Table) -> pa.Table:
+        shard = Shard(received, 1)
+        is_known = shard.totals >= min_count
+        ids = FIRST_WORD + received["shard"][0].as_py() + shards * (np.cumsum(is_known, axis=0) - 1)
+        n_words = np.append(is_known.sum(), np.zeros(len(received) - 1, np.int64))
+        return shard.reply(np.where(is_known, ids, UNKNOWN)).append_column("n_words", pa.array(n_words))
 
-def _shared_vocabulary(blocks: DataFrame, min_count: float) -> tuple[DataFrame, int]:
-    """The stored ``(word, id)`` of the words that are frequent enough in the target, and their number."""
-    uses = blocks.select(F.inline(F.arrays_zip("words", "in_target")).alias("word", "uses")).where("uses > 0")
-    frequent = uses.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= min_count)
-    ranked = ordered(frequent.select("word"), [], ["word"]).before(earlier=row_count()).rows()
-    return materialize_with(ranked.select("word", (F.col("earlier") + FIRST_WORD).alias("id")), F.count("*"))
+    sent = blocks.select("block", "words", "target_uses").mapInArrow(send, PARCELS)
+    replies = sent.groupBy("shard").applyInArrow(number_words, f"{PARCELS}, n_words long")
+    ids, (n_words, most) = materialize_with(replies, F.array(F.sum("n_words"), F.max("n_words")))
+    return ids, n_words or 0, FIRST_WORD + shards * (most or 0)
 
 
-def _known_words(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per block, the ``places`` among its words of those that are in the vocabulary, and their ``ids``."""
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    known, entries = stored_lookup_join(words, vocabulary, ["word"]), F.collect_list(F.struct("place", "id"))
-    return materialize(known.groupBy("block").agg(entries["place"].alias("places"), entries["id"].alias("ids")))
+def _add_up(received: pa.Table) -> pa.Table:
+    shard = Shard(received, 2)
+    return shard.reply(shard.totals)
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     parts = [words_of(texts[rows]) for rows in chunks(texts)]
     hashes = np.concatenate([words.hashes for words in parts])
-    return hashes.view(np.int64), np.concatenate([words.counts for words in parts])
+    return (hashes >> 1).view(np.int64), np.concatenate([words.counts for words in parts])
 
 
 def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -116,13 +127,14 @@ def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
         hashes, counts = _word_hashes(block["text"])
         coded, in_target = pa.array(hashes).dictionary_encode(), block["in_target"].to_numpy(zero_copy_only=False)
-        words, word_at = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        words, place = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        word_at = place.astype(np.int32)[coded.indices.to_numpy()]
         uses = np.bincount(word_at[np.repeat(in_target, counts)], minlength=len(words)).astype(np.int32)
         tokens = to_lists(np.insert(word_at + FIRST_WORD, np.cumsum(counts), BOUNDARY), counts + 1)
         sizes = np.array([(counts + 1)[in_target].sum(), (counts + 1).sum(), in_target.sum(), len(block)])
         packed = _pack(block.drop_columns("text").append_column("tokens", tokens))
         lists = [to_lists(values, [len(values)]) for values in (words, uses, sizes)]
-        yield pa.record_batch([[number], *lists, [packed]], ["block", "words", "in_target", "sizes", "packed"])
+        yield pa.record_batch([[number], *lists, [packed]], ["block", "words", "target_uses", "sizes", "packed"])
 
 
 def _pack(docs: pa.RecordBatch) -> bytes:
@@ -132,16 +144,13 @@ def _pack(docs: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _documents(blocks: pa.Table | pa.RecordBatch, row: int) -> pa.RecordBatch:
+def _documents(blocks: pa.RecordBatch, row: int) -> pa.RecordBatch:
     """The documents of one block, with their ``tokens`` as ids of the shared vocabulary."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
     docs = pa.ipc.open_stream(blocks["packed"][row].as_py(), options=options).read_next_batch()
-    numbers = docs["tokens"].flatten().to_numpy()
-    ids = np.full(numbers.max() + 1, UNKNOWN)
-    ids[BOUNDARY] = BOUNDARY
-    if blocks["ids"][row].is_valid:
-        ids[blocks["places"][row].values.to_numpy() + FIRST_WORD] = blocks["ids"][row].values.to_numpy()
-    return docs.drop_columns("tokens").append_column("tokens", to_lists(ids[numbers], list_lengths(docs["tokens"])))
+    ids = np.append(np.arange(FIRST_WORD), answers(blocks["ids"][row], 1))
+    tokens = to_lists(ids[docs["tokens"].flatten().to_numpy()], list_lengths(docs["tokens"]))
+    return docs.drop_columns("tokens").append_column("tokens", tokens)
 
 
 @dataclass(frozen=True)
@@ -149,30 +158,38 @@ class _Models:
     """What the two models share. Arrays with two rows hold the target first and the background second."""
 
     settings: NgramSettings
+    n_words: int
     base: int
+    shards: int
     tokens: np.ndarray
     documents: np.ndarray
 
+    @property
+    def span(self) -> int:
+        return self.base**self.settings.order // self.shards + 1
+
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, number in enumerate(batch["block"].to_pylist()):
                 tokens, lengths, in_target = _as_arrays(_documents(batch, row))
-                is_target_token = np.repeat(in_target, lengths)
-                for keys in self._grams(tokens, lengths):
-                    coded = pa.array(keys).dictionary_encode()
-                    grams, gram_at = coded.dictionary, coded.indices.to_numpy()
-                    counts = [np.bincount(used, minlength=len(grams)) for used in (gram_at[is_target_token], gram_at)]
-                    columns = [np.full(len(grams), number), grams, *np.array(counts, np.int32)]
-                    yield pa.record_batch(columns, ["block", "gram", "target", "background"])
-
-    def score(self, block: pa.Table, totals: pa.Table) -> pa.Table:
-        docs, totals = _documents(block, 0), totals.sort_by("gram")
-        lengths = list_lengths(docs["tokens"]).astype(np.int64)
-        grams, counts = totals["gram"].to_numpy(), np.array([totals["target"], totals["background"]], float)
-        parts = (_as_arrays(docs[rows]) for rows in equal_runs(np.cumsum(lengths) // _TOKENS_AT_ONCE))
-        bits = np.hstack([self._bits_per_token(*part, grams, counts) for part in parts])
-        columns = [docs["doc_id"], lengths - 1, *(pa.array(row, mask=lengths == 1) for row in bits)]
-        return pa.table(columns, ["doc_id", "n_words", "target_bits", "background_bits"])
+                keys = np.array(list(self._grams(tokens, lengths)))
+                grams, background = np.unique(keys, return_counts=True)
+                used, uses = np.unique(keys[:, np.repeat(in_target, lengths)], return_counts=True)
+                target = np.zeros_like(background)
+                target[np.searchsorted(grams, used)] = uses
+                yield parcels(number, grams, [target, background], self.span)
+
+    def score(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, replies in enumerate(batch["counts"]):
+                docs, counts = _documents(batch, row), answers(replies, 2).T
+                tokens, lengths, _ = _as_arrays(docs)
+                grams, _ = np.unique(list(self._grams(tokens, lengths)), return_counts=True)
+                parts = (_as_arrays(docs[rows]) for rows in equal_runs(np.cumsum(lengths) // _TOKENS_AT_ONCE))
+                bits = np.hstack([self._bits_per_token(*part, grams, counts) for part in parts])
+                losses = (pa.array(model, mask=lengths == 1) for model in bits)
+                columns = [docs["doc_id"], lengths.astype(np.int64) - 1, *losses]
+                yield pa.record_batch(columns, ["doc_id", "n_words", "target_bits", "background_bits"])
 
     def _bits_per_token(self, tokens, lengths, in_target, grams, counts) -> np.ndarray:
         doc_of, is_first = owners(lengths), places(lengths) == 0
@@ -185,7 +202,7 @@ class _Models:
             _, pair_at, own = np.unique(doc_of * len(distinct) + key_at, return_inverse=True, return_counts=True)
             seen = scale * (counts[:, np.searchsorted(grams, distinct)][:, key_at] - is_member * own[pair_at])
             if shorter is None:
-                probability = (seen + 1) / (size[0] + self.base - 1)
+                probability = (seen + 1) / (size[0] + self.n_words + FIRST_WORD - 1)
             else:
                 context = np.where(is_first, scale * (self.documents - is_member), np.roll(shorter, 1, axis=1))
                 probability = (seen + self.settings.prior * probability) / (context + self.settings.prior)
@@ -193,14 +210,15 @@ class _Models:
         return np.array([np.bincount(doc_of, losses) for losses in -np.log2(probability)]) / lengths
 
     def _grams(self, tokens: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
-        """For n from 1 up, the n-gram that ends at each token. No id is 0, so orders cannot collide."""
+        """For n from 1 up, the key of the n-gram that ends at each token. No id is 0, so orders cannot collide."""
         place, keys = places(lengths), np.zeros(len(tokens), np.int64)
         for back in range(self.settings.order):
             keys = keys + np.where(place >= back, np.roll(tokens, back), BOUNDARY) * np.int64(self.base**back)
-            yield keys
+            within, shard = np.divmod(keys, self.shards)
+            yield shard * self.span + within
 
 
-def _as_arrays(docs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _as_arrays(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of some documents end to end, their lengths, and which are in the target."""
     in_target = docs["in_target"].to_numpy(zero_copy_only=False)
     return pc.list_flatten(docs["tokens"]).to_numpy(), list_lengths(docs["tokens"]), in_target
