@@ -9,6 +9,7 @@ import pytest
 from tests.support import assert_same_rows, frame, rows_of
 from watchglass.operators import dictionary
 from watchglass.operators.matching import match_phrases, match_words
+from watchglass.operators.mentions import from_complaints
 from watchglass.operators.topics import Wording, classify
 
 TERMS = ["acme", "o'neil", "café", "ab", "acme bank", "bank of acme", "one two three four", "a-b", ""]
@@ -52,6 +53,22 @@ def test_phrases(spark, texts, terms, either_size):
     assert_same_rows(found.select("id", "term_key", "word_count"), list(expected))
 
 
+def test_a_complaint_mentions_its_company_once_whatever_its_text(spark, either_size):
+    written = [("One", None), ("Two", ""), (" ", "word " * 300 + "Acme"), (None, "acme"), (None, None)]
+    complaints = frame(spark, "complaints", [{"company": name, "complaint_text": text} for name, text in written])
+    terms = spark.createDataFrame([("acme", "COMPANY"), (" ", "BLANK")], "term_key string, entity_type string")
+    assert_same_rows(
+        from_complaints(complaints, terms).select("msg_id", "source_type", "char_pos", "entity", "entity_type"),
+        [
+            (1, "COMPLAINT", 0, "One", "FINANCIAL_INSTITUTION"),
+            (2, "COMPLAINT", 0, "Two", "FINANCIAL_INSTITUTION"),
+            (3, "COMPLAINT", 0, " ", "FINANCIAL_INSTITUTION"),
+            (3, "COMPLAINT_TEXT", 1500, "Acme", "COMPANY"),
+            (4, "COMPLAINT_TEXT", 0, "acme", "COMPANY"),
+        ],
+    )
+
+
 def test_topics_and_their_fallback(spark):
     narratives = ["HIDDEN\n\tfees and being deFRAUDed", "hidden\xa0fee", "", None]
     complaints = frame(

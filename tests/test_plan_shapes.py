@@ -38,6 +38,18 @@ def test_frequencies_read_two_columns_and_push_their_filters_down(spark):
     assert "GreaterThan(timestamp_ms,0)" in plan
 
 
+def test_both_kinds_of_mention_come_from_one_scan_of_the_complaints(spark):
+    plan = physical_plan(extraction.complaint_mentions(spark, data_dir("sf0.001")))
+    assert len(re.findall(r"ReadSchema: .*complaint_text", plan)) == 1
+
+
+def test_names_of_several_words_do_not_count_against_the_broadcast_limit(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 50_000})
+    terms = spark.range(100_000).selectExpr("if(id = 7, 'acme', concat('bank of ', xxhash64(id))) AS term_key")
+    found = match_words(spark.range(3).selectExpr("id", "'paid to Acme' AS text"), "text", terms)
+    assert shuffles(physical_plan(found)) == 0 and found.count() == 3
+
+
 def test_daily_top_ten_are_trimmed_before_the_shuffle(spark):
     assert re.search(
         r"row_number\(\), 10, Partial", physical_plan(risk.daily_top_risk_entities(spark, data_dir("sf0.001")))

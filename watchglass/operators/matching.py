@@ -14,20 +14,29 @@ from watchglass.scratch import materialize
 
 PASSAGE_LENGTH = 400
 MAX_PHRASE_WORDS = 3
+# No word holds a space, so this one can stand for a text as a whole.
+WHOLE_TEXT = " "
 
 
-def match_words(texts: DataFrame, text: str, terms: DataFrame, margin: int = 0) -> DataFrame:
+def match_words(texts: DataFrame, text: str, terms: DataFrame, margin: int = 0, mark_texts: bool = False) -> DataFrame:
     """Every word of column ``text`` that is a ``term_key``, ignoring case and punctuation.
 
     A row keeps the other columns of its text and of its term. It adds the word (``entity``), the
     offsets of the word as written (``start_pos``, ``end_pos``) and ``context``, which reaches
-    ``margin`` characters further each way. Works on streams.
+    ``margin`` characters further each way. With ``mark_texts`` every text, even a null one, gives one
+    more row whose word is ``WHOLE_TEXT`` and whose place means nothing. Works on streams.
     """
     kept = [name for name in texts.columns if name != text]
+    # Most listed names have several words. They cannot match, so they are neither broadcast nor shuffled.
+    terms, pieces = terms.where(~F.col("term_key").contains(" ")), F.split(strip_punctuation("spaced"), " ")
+    if mark_texts:
+        mark = terms.sparkSession.range(1, numPartitions=1).select(F.lit(WHOLE_TEXT).alias("term_key"))
+        terms = terms.unionByName(mark, allowMissingColumns=True)
+        pieces = F.when(F.col("passage_pos") == 0, F.array_append(pieces, WHOLE_TEXT)).otherwise(pieces)
     found = (
-        texts.select(*kept, F.inline(_passages(F.col(text), margin)))
+        texts.select(*kept, F.inline(_passages(or_empty(text), margin)))
         .withColumn("spaced", F.regexp_replace("passage", r"[\t-\r]", " "))
-        .select("*", F.posexplode(F.split(strip_punctuation("spaced"), " ")).alias("word_no", "entity"))
+        .select("*", F.posexplode(pieces).alias("word_no", "entity"))
         .where(F.col("entity") != "")
         .withColumn("term_key", F.lower("entity"))
     )

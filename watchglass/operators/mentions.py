@@ -11,7 +11,7 @@ from watchglass.functions.names import normal_name
 from watchglass.functions.numbers import plain_number
 from watchglass.functions.text import or_empty
 from watchglass.functions.times import event_ms
-from watchglass.operators.matching import match_words
+from watchglass.operators.matching import WHOLE_TEXT, match_words
 from watchglass.operators.topics import TOPICS, Wording, topics
 
 # Characters of context kept on each side of a dictionary word.
@@ -50,25 +50,26 @@ def from_payments(payments: DataFrame, terms: DataFrame) -> DataFrame:
 
 def from_complaints(complaints: DataFrame, terms: DataFrame, wordings: Mapping[str, Wording] = TOPICS) -> DataFrame:
     """Under each topic of a complaint, a mention of its company and one per dictionary word."""
-    shared = [
-        "msg_id",
+    narratives = complaints.select(
+        "msg_id", "complaint_id", "company", "issue_type", "complaint_text",
         topics(wordings).alias("topics"),
-        F.col("complaint_id").alias("source_id"),
         event_ms().alias("timestamp_ms"),
-    ]
-    companies = complaints.where(F.col("company").isNotNull()).select(
-        *shared,
-        F.lit("COMPLAINT").alias("source_type"),
-        F.lit(0).alias("char_pos"),
-        F.col("company").alias("entity"),
-        F.lit("FINANCIAL_INSTITUTION").alias("entity_type"),
-        or_empty("issue_type").alias("context"),
     )
-    named = _named_in(complaints.select(*shared, "complaint_text"), "complaint_text", terms, NARRATIVE_MARGIN)
-    return companies.unionByName(named.withColumn("source_type", F.lit("COMPLAINT_TEXT"))).select(
+    named = _named_in(narratives, "complaint_text", terms, NARRATIVE_MARGIN, mark_texts=True)
+    is_company = F.col("entity") == WHOLE_TEXT
+    of_company = {
+        "char_pos": F.lit(0),
+        "entity": F.col("company"),
+        "entity_type": F.lit("FINANCIAL_INSTITUTION"),
+        "context": or_empty("issue_type"),
+    }
+    return named.where(~is_company | F.col("company").isNotNull()).select(
         "msg_id",
         F.explode_outer("topics").alias("category"),
-        "source_type", "char_pos", "entity", "entity_type", "context", "source_id", "timestamp_ms",
+        F.when(is_company, "COMPLAINT").otherwise("COMPLAINT_TEXT").alias("source_type"),
+        *(F.when(is_company, value).otherwise(F.col(name)).alias(name) for name, value in of_company.items()),
+        F.col("complaint_id").alias("source_id"),
+        "timestamp_ms",
     )
 
 
@@ -95,8 +96,8 @@ def of_companies(complaints: DataFrame, payments: DataFrame) -> DataFrame:
     return complained_of.unionByName(paid)
 
 
-def _named_in(texts: DataFrame, text: str, terms: DataFrame, margin: int) -> DataFrame:
-    matches = match_words(texts, text, terms.select("term_key", "entity_type"), margin)
+def _named_in(texts: DataFrame, text: str, terms: DataFrame, margin: int, mark_texts: bool = False) -> DataFrame:
+    matches = match_words(texts, text, terms.select("term_key", "entity_type"), margin, mark_texts)
     return matches.withColumnRenamed("start_pos", "char_pos").drop("end_pos")
 
 
