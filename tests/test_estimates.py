@@ -7,7 +7,7 @@ from collections import Counter
 from tests.support import assert_same_rows, data_dir, duck, frame, physical_plan, rows_of
 from watchglass.operators import heavy_hitters, screening
 from watchglass.operators.payments import QUANTILES, amount_quantiles
-from watchglass.operators.similarity import close_names
+from watchglass.operators.similarity import LONG_NAME, close_names
 from watchglass.plans.traffic import heavy_hitter_entities
 
 
@@ -38,6 +38,19 @@ def test_near_misses_are_exactly_the_pairs_within_two_edits(spark, either_size):
     assert_same_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_no_two_edits_hide_a_name_around_the_length_where_segments_take_over(spark):
+    def edited(name: str) -> set[str]:
+        places = range(len(name) + 1)
+        return {name[:place] + new + name[place + gone :] for place in places for new in ("", "#") for gone in (0, 1)}
+
+    draw = random.Random(3)
+    listed = ["".join(draw.choices("abcdefghé", k=LONG_NAME + extra)) for extra in (0, 1, 2)]
+    pairs = {(twice, name) for name in listed for once in edited(name) for twice in edited(once)}
+    probes = spark.createDataFrame([(probe,) for probe, _ in pairs], "probe string")
+    targets = spark.createDataFrame([(name,) for name in listed], "target string")
+    assert_same_rows(close_names(probes, "probe", targets, "target").drop("distance"), list(pairs))
+
+
 def test_names_with_one_opening_are_spread_over_tasks(spark, as_if_large, configure):
     names = [f"national bank of {letter * 4}" for letter in "abcdefghijklmnopqrst"]
     probes = spark.createDataFrame([(name,) for name in names], "probe string")

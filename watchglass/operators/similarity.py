@@ -11,9 +11,10 @@ from watchglass.scratch import materialize
 from watchglass.session import partition_count
 
 MAX_EDITS = 2
-# The number of deletion variants grows with the square of a name's length; above this, segments
-# are long enough to be selective and take over.
-LONG_NAME = 64
+# The number of deletion variants grows with the square of a name's length. Above this length segments
+# take over, which give a probe about as many signatures (585) however long it is, and a target 45.
+LONG_NAME = 32
+SEGMENTS = 10
 # Length of the openings by which probes are sieved before their whole names are compared.
 OPENING = 11
 
@@ -21,8 +22,8 @@ OPENING = 11
 def close_names(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
     """All pairs of rows whose non-empty names are at most two edits apart, with their ``distance``.
 
-    Two such names become equal after deleting at most two characters from each. Also, of three
-    segments of one, at least one stands unchanged in the other, at most two places off. Short
+    Two such names become equal after deleting at most two characters from each. Also, all but two
+    segments of one stand unchanged in the other, in order and at most two places off. Short
     targets are found by the first property and long ones by the second, so no pair is missed.
     """
     partitions = partition_count(probes.sparkSession)
@@ -70,15 +71,22 @@ def _deletion_variants(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _segments(rows: DataFrame, name: str, slack: int) -> DataFrame:
-    offsets = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    target_length = F.length(name) + F.col("growth")
-    width = F.floor(target_length / (MAX_EDITS + 1)).cast("int")
-    start = F.col("segment") * width + F.col("shift")
-    signature = F.xxhash64(target_length, "segment", F.substring(name, start + 1, width))
+    """What is left of a name without two segments of a target: the text before, between and after them."""
+    offsets, target_length = F.explode(F.sequence(F.lit(-slack), F.lit(slack))), F.col("target_length")
+
+    def start_of(segment: Column) -> Column:
+        return F.floor(segment * target_length / SEGMENTS).cast("int")
+
+    first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
+    before = F.left(name, start_of(first))
+    between = F.substring(name, start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
+    after = F.right(name, target_length - start_of(second + 1))
     return (
         rows.withColumn("growth", offsets)
         .withColumn("shift", offsets)
-        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
-        .where(start >= 0)
-        .select(*rows.columns, signature.alias("signature"))
+        .withColumn("target_length", F.length(name) - growth)
+        .where((target_length > LONG_NAME) & (F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
+        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(SEGMENTS - 1))))
+        .select(*rows.columns, F.xxhash64(target_length, first, second, before, between, after).alias("signature"))
     )
