@@ -167,7 +167,10 @@ def test_no_ring_outgrows_the_reviewable_size(spark):
     assert sizes["hub"] == 8 and sum(name.startswith("crowd") for name in sizes) <= 3
 
 
-def test_a_long_chain_is_followed_to_its_end_and_leaves_few_folders(spark, as_if_large):
+def test_a_long_chain_is_followed_to_its_end_and_leaves_few_folders(spark, as_if_large, monkeypatch, tmp_path):
+    # Other sessions may be writing to the configured folder.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+
     def folders() -> int:
         return len(files.child_names(spark, scratch.shared_folder(spark)))
 
