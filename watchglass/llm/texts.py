@@ -89,14 +89,19 @@ class Runs:
         return self.hashes[self.bounds[text] : self.bounds[text + 1]]
 
 
-def runs_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Runs:
-    """The longest stretches of each text whose bytes are all marked ``inside``."""
+def stretches(bounds: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths of the longest stretches of each text whose bytes are all marked ``inside``."""
     padded = np.concatenate([[False], inside, [False]])
     before, after = padded[:-1], padded[1:]
     is_edge = before != after
     is_edge[bounds] = True
     starts = np.flatnonzero(is_edge & after)
-    lengths = np.flatnonzero(is_edge & before) - starts
+    return starts, np.flatnonzero(is_edge & before) - starts
+
+
+def runs_of(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Runs:
+    """The :func:`stretches` with their hashes."""
+    starts, lengths = stretches(bounds, inside)
     return Runs(span_hashes(data, starts, lengths), lengths, np.searchsorted(starts, bounds))
 
 
