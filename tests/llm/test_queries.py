@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, duck
 from watchglass.llm import queries, queries_sql
@@ -61,3 +62,23 @@ def test_exactly_the_documents_that_hold_a_benchmark_item_are_contaminated(spark
     assert sum(expected.values()) > 10
     report = queries.benchmark_leaks(spark, data_dir("sf0.01"))
     assert dict(report.select("doc_id", "contaminated").collect()) == expected
+
+
+def test_spelling_variants_match_sql(spark):
+    assert_same_rows(queries.spelling_variants(spark, data_dir("sf0.01")), sql_result(queries_sql.SPELLING_VARIANTS))
+
+
+def test_rule_verdicts_match_sql_and_agree_with_the_labels(spark):
+    folder = data_dir("sf0.01")
+    verdicts = queries.rule_verdicts(spark, folder)
+    assert_same_rows(verdicts.select(verdicts.columns[:7]), sql_result(queries_sql.BASE_RULE_COUNTS))
+    labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.99 and kept[0] <= 0.35
+
+
+def test_only_documents_with_loops_are_changed(spark):
+    folder = data_dir("sf0.01")
+    both = queries.document_loops(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
+    outcomes = both.select(F.size("runs") > 0, F.col("collapsed") != F.col("text")).distinct()
+    assert sorted(map(tuple, outcomes.collect())) == [(False, False), (True, True)]

@@ -11,8 +11,11 @@ from watchglass.llm.cross_entropy import cross_entropy_difference
 from watchglass.llm.decontamination import find_leaks
 from watchglass.llm.embedding_dedup import embedding_groups
 from watchglass.llm.language import fit_languages, identify_languages
+from watchglass.llm.periodic_runs import find_runs
 from watchglass.llm.quality import score_quality
+from watchglass.llm.quality_rules import judge_quality
 from watchglass.llm.simhash import simhash_groups
+from watchglass.llm.spelling import letter_runs, variant_groups
 from watchglass.llm.tables import is_held_out, read_corpus_table, read_documents
 from watchglass.llm.token_counts import count_tokens, load_piece_scores
 from watchglass.operators.skew import lookup_join
@@ -99,5 +102,20 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(read_documents(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
+def document_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, and its text with every run cut back to one period."""
+    return find_runs(read_documents(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's frequent longer words, each with the far more frequent spelling that it is a variant of."""
+    return variant_groups(letter_runs(read_documents(spark, data_dir)))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base counts, its distances from its language's histograms, and whether it is ``kept``."""
+    return judge_quality(read_documents(spark, data_dir))
+
+
 def _label_list(detections: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(detections["label"])), ",")
