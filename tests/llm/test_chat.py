@@ -5,6 +5,8 @@ import re
 from functools import cache
 from itertools import product
 
+import pytest
+
 from tests.llm.corpus import by_id, table, with_clashing_columns
 from watchglass.llm.chat import START, Automaton, Template, TurnRules, format_chats
 
@@ -78,6 +80,15 @@ def test_a_long_conversation_is_repaired_in_parts_at_the_same_cost(spark, either
     assert all(role in RULES.follows[state] for state, role in zip([START, *spoken], spoken))
 
 
+@pytest.mark.parametrize("rules", [RULES, TurnRules(merge_cost=0.1, insert_cost=0.2, relabel_cost=0.3, name_cost=0.1)])
+def test_the_transcript_is_the_same_for_every_size_of_part(spark, rules):
+    draw = random.Random(4)
+    roles = [draw.choices(["system", "user", "assistant", "tool", None], k=60) for _ in range(40)]
+    turns = table(spark, TURNS, [turn for conv_id, some in enumerate(roles) for turn in chat(conv_id, some)])
+    results = (format_chats(turns, rules, PLAIN, size).orderBy("conv_id", "part").collect() for size in (1, 7, 60))
+    assert len({"".join(row.text for row in result) for result in results}) == 1
+
+
 def test_odd_rows(spark):
     long = "x" * 2_000_000
     rows = [(0, None, "assistant", long), (0, 1, "user", "b"), *[(0, 1, "user", "a")] * 2, (1, 0, None, None)]

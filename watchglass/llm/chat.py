@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import lru_cache, partial
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -86,10 +87,15 @@ class Repair(NamedTuple):
 
 
 class Automaton:
-    """Cheapest repairs under some rules. Of repairs that tie, the one with the earlier listed roles wins."""
+    """Cheapest repairs under some rules.
+
+    Of repairs that tie, the one wins that gives the earlier listed role to the last turn on which they differ.
+    Costs are rounded to binary fractions, so that they tie alike in whatever order they are added up.
+    """
 
     def __init__(self, rules: TurnRules):
-        self.rules, self.states = rules, list(rules.follows)
+        costs = {name: round(cost * 2**20) / 2**20 for name, cost in vars(rules).items() if name.endswith("_cost")}
+        self.rules, self.states = replace(rules, **costs), list(rules.follows)
         self.walks = {state: self._shortest_walks(state) for state in self.states}
 
     def repair(self, roles: Sequence[str | None], entry: str = START, exit_role: str | None = None) -> Repair:
@@ -116,9 +122,24 @@ class Automaton:
             trail.append(choices)
         return costs, trail
 
+    def crossings(self, roles: Sequence[str | None]) -> np.ndarray:
+        """From every state to every state, the least cost of the turns; and likewise that repair's rank in a tie."""
+        costs, ranks = np.full((2, len(self.states), len(self.states)), math.inf)
+        runs = [self.forward(roles, entry) for entry in self.states]
+        for column, exit_role in enumerate(self.states):
+            reaching = [row for row, (ends, _) in enumerate(runs) if exit_role in ends]
+            for rank, row in enumerate(sorted(reaching, key=lambda row: [*self._way_back(runs[row][1], exit_role)])):
+                costs[row, column], ranks[row, column] = runs[row][0][exit_role], rank
+        return np.array([costs, ranks])
+
     def cheapest_end(self, costs: Mapping[str, float]) -> str:
         return min(costs, key=lambda state: costs[state] + self.rules.insert_cost * len(self._ending(state)))
 
+    def _way_back(self, trail: list[dict], state: str) -> Iterator[int]:
+        for choices in reversed(trail):
+            state = choices[state][0]
+            yield self.states.index(state)
+
     def _moves(self, state: str, given: str | None) -> Iterator[Move]:
         rules = self.rules
         change = rules.name_cost if given is None else rules.relabel_cost
@@ -150,7 +171,7 @@ def format_chats(
     A row holds the rendered ``text``, the ``roles`` of its messages, the repairs with their ``cost``,
     and ``trained_spans``, the code point ranges that the trained roles said. A conversation is one row,
     ``part`` 0, unless it has more than ``part_turns`` turns. Then it is repaired in pieces by several
-    tasks, still at the least total cost, and its parts' texts in order make up the transcript.
+    tasks, and its parts' texts in order make up the very transcript that it would have had as a whole.
 
     Turns are ordered by number, null last, and ties by role and text. Repeated rows are separate turns.
     Roles are trimmed and lower-cased; a null or unknown role gets the one that fits best. A null text
@@ -190,19 +211,18 @@ def _border_states(pieces: DataFrame, automaton: Automaton) -> DataFrame:
     """
     states = automaton.states
 
-    @F.arrow_udf("array<array<double>>")
+    @F.arrow_udf("array<double>")
     def crossing_costs(roles: pa.Array) -> pa.Array:
-        ends = ([automaton.forward(given.as_py(), entry)[0] for entry in states] for given in roles)
-        return pa.array([[[costs.get(state, math.inf) for state in states] for costs in piece] for piece in ends])
+        return pa.array([automaton.crossings(given.as_py()).ravel() for given in roles])
 
     def chain(chat: pa.Table) -> pa.Table:
         chat = chat.sort_by("part")
-        crossings = pc.list_flatten(chat["costs"], recursive=True).to_numpy().reshape(-1, len(states), len(states))
-        costs, trail = crossings[0][states.index(START)], []
-        for crossing in crossings[1:]:
+        crossings = pc.list_flatten(chat["costs"]).to_numpy().reshape(-1, 2, len(states), len(states))
+        costs, trail = crossings[0, 0, states.index(START)], []
+        for crossing, ranks in crossings[1:]:
             through = costs[:, None] + crossing
             costs = through.min(axis=0)
-            trail.append(through.argmin(axis=0))
+            trail.append(np.where(through == costs, ranks, math.inf).argmin(axis=0))
         state, borders = states.index(automaton.cheapest_end(dict(zip(states, costs)))), []
         for came_from in reversed(trail):
             state = came_from[state]
