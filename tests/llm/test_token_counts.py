@@ -1,3 +1,5 @@
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,15 @@ def test_counts_belong_to_a_best_cut(pieces, pre_tokens, max_nodes):
     for word in pre_tokens:
         cuts = set(every_cut(word, pieces, trie.fallback))
         assert (max(cuts)[0], trie[word]) in cuts
+        assert len(trie.scores) <= max_nodes
+
+
+def test_a_huge_pre_token_is_counted_in_constant_memory():
+    trie, run = PrefixTrie(PIECES, 1000), "abaaa" * 40_000
+    tracemalloc.start()
+    count, peak = trie[run], tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 80_000 and len(trie.scores) <= 1000 and peak < len(run)
 
 
 def test_shared_prefixes_are_scored_once():
@@ -65,6 +76,9 @@ def test_empty_table(spark):
     assert count_tokens(documents(spark, []), PIECES).collect() == []
 
 
-def test_a_missing_model_file_is_an_error(tmp_path):
+def test_a_missing_model_file_is_an_error(tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        load_piece_scores()
     with pytest.raises(OSError):
         load_piece_scores(str(tmp_path / "missing.model"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ _SIGNS = r"\x00-\x1f!-/:-@\[-`{-\x7f"
 PRE_TOKEN = re.compile(rf" *+(?:[^ {_SIGNS}]+|[{_SIGNS}]+)| +")
 # A character that is no piece is spelled in bytes, and scores this much below the rarest piece.
 BYTE_FALLBACK_PENALTY = 10.0
+SHARED_LENGTH = 256
 
 
 def load_piece_scores(path: str | None = None) -> dict[str, float]:
@@ -35,6 +37,8 @@ def load_piece_scores(path: str | None = None) -> dict[str, float]:
     A unigram model's scores are taken as they are. A BPE model has only merge ranks, so its pieces get
     probabilities by Zipf's law from their order; counts then differ a little from those of its merges.
     """
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of a model file, or set TOKENIZER_DIR to the folder of {DEFAULT_MODEL_FILE}")
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
     model = sentencepiece.SentencePieceProcessor(model_proto=Path(path).read_bytes())
     special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
@@ -50,8 +54,10 @@ def load_piece_scores(path: str | None = None) -> dict[str, float]:
 class PrefixTrie(dict):
     """Maps pre-tokens to their token counts, inserting each one when it is first asked for.
 
-    A node holds its prefix's best score and that path's number of tokens. A trie that has outgrown
-    ``max_nodes`` starts afresh, which costs time but changes no count.
+    A node holds its prefix's best score and that path's number of tokens. A trie that would outgrow
+    ``max_nodes`` starts afresh, which costs time but changes no count. Prefixes of more than
+    :data:`SHARED_LENGTH` characters are hardly ever shared and get no nodes; their scores are kept only
+    for as long as a piece can reach back to them.
     """
 
     def __init__(self, piece_scores: Mapping[str, float], max_nodes: int):
@@ -61,34 +67,42 @@ class PrefixTrie(dict):
         # With the ends of pieces in the table, the search for longer ones can stop at the first miss.
         self.endings = {piece[cut:]: -math.inf for piece in piece_scores for cut in range(1, len(piece))}
         self.endings.update(piece_scores)
+        self.longest = max(map(len, piece_scores), default=1)
         self._start_afresh()
 
     def _start_afresh(self) -> None:
         self.clear()
         self.children: dict[int, int] = {}
-        self.scores, self.tokens = [0.0], [0]
+        self.scores: list[tuple[float, int]] = [(0.0, 0)]
 
     def __missing__(self, pre_token: str) -> int:
-        if len(self.scores) > self.max_nodes:
+        shared = pre_token[: min(SHARED_LENGTH, self.max_nodes - 1)]
+        if len(self.scores) + len(shared) > self.max_nodes:
             self._start_afresh()
-        children, scores, tokens, score_of = self.children, self.scores, self.tokens, self.endings.get
-        node, path = 0, [0]
-        for end, character in enumerate(pre_token, 1):
-            parent, fresh = node, len(scores)
-            node = children.setdefault(parent << 21 | ord(character), fresh)
-            if node == fresh:
-                best, count = scores[parent] + self.fallback, 0
-                start = end - 1
-                while start >= 0 and (piece := score_of(pre_token[start:end])) is not None:
-                    before = path[start]
-                    if scores[before] + piece >= best:
-                        best, count = scores[before] + piece, tokens[before] + 1
-                    start -= 1
-                scores.append(best)
-                tokens.append(count or tokens[parent] + len(character.encode()))
-            path.append(node)
-        self[pre_token] = tokens[node]
-        return tokens[node]
+        children, scores, forward = self.children, self.scores, self._forward
+        node, behind = 0, deque(scores[:1], self.longest)
+        for end, character in enumerate(shared, 1):
+            node = children.setdefault(node << 21 | ord(character), len(scores))
+            if node == len(scores):
+                scores.append(forward(pre_token, end, behind))
+            behind.appendleft(scores[node])
+        if len(shared) == len(pre_token):
+            self[pre_token] = behind[0][1]
+        for end in range(len(shared) + 1, len(pre_token) + 1):
+            behind.appendleft(forward(pre_token, end, behind))
+        return behind[0][1]
+
+    def _forward(self, pre_token: str, end: int, behind: Sequence[tuple[float, int]]) -> tuple[float, int]:
+        """Best score and token count of the prefix up to ``end``, from those of the shorter ones, longest first."""
+        best, count, start, score_of = behind[0][0] + self.fallback, 0, end, self.endings.get
+        for score, tokens in behind:
+            start -= 1
+            piece = score_of(pre_token[start:end])
+            if piece is None:
+                break
+            if score + piece >= best:
+                best, count = score + piece, tokens + 1
+        return best, count or behind[0][1] + len(pre_token[end - 1].encode())
 
 
 def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float], max_nodes: int = 600_000) -> DataFrame:
