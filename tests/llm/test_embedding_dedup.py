@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from tests.llm.corpus import by_id, components, table, with_clashing_columns
 from watchglass.llm.embedding_dedup import Cells, embedding_groups
@@ -38,6 +39,34 @@ def test_default_index_recalls_pairs_just_above_the_threshold(spark):
     assert sum(found) / sum(expected) >= 0.99
 
 
+def narrow_pairs(draw, count, width):
+    """Pairs near the threshold that spread in only 16 directions, turned so that they use all coordinates."""
+    originals = draw.standard_normal((count, 16))
+    narrow = np.vstack([originals, originals + 0.3 * draw.standard_normal((count, 16))])
+    return narrow @ np.linalg.qr(draw.standard_normal((width, 16))).Q.T
+
+
+@pytest.mark.parametrize("bystanders", [0, 3000], ids=["alone", "among vectors in all directions"])
+def test_recall_does_not_depend_on_the_number_of_coordinates(spark, bystanders):
+    draw = np.random.default_rng(2)
+    vectors = np.vstack([narrow_pairs(draw, 2500 - bystanders // 2, 1024), draw.standard_normal((bystanders, 1024))])
+    (found, _), (expected, _) = grouped(spark, vectors, Cells()), brute_force(vectors)
+    assert sum(expected) > 1200 and 0.99 <= sum(found) / sum(expected) <= 1
+
+
+def test_one_very_long_vector_changes_no_link(spark):
+    rows = list(enumerate(narrow_pairs(np.random.default_rng(3), 600, 64).tolist()))
+    tables = (table(spark, VECTORS, some) for some in (rows, [*rows, (-1, [1.0] * 100_000)]))
+    without, beside = (sorted(embedding_groups(vectors, cells=Cells(1.0)).collect()) for vectors in tables)
+    assert beside == [(-1, 0, -1, True), *without]
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    vectors = table(spark, VECTORS, [(0, [1.0, 0.0, 0.0, 0.0]), (1, [1.0, 1.0, 1.0, 1.0])])
+    links = [embedding_groups(vectors, limit).first().n_links for limit in (0.5, math.nextafter(0.5, 1))]
+    assert links == [1, 0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2 + [[1.0, 1.0, 0.0]]
     rows = [*enumerate(odd), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, -1.0]), (22, [1.0, -1.0])]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,20 @@ from watchglass.scratch import materialize, materialize_with, release
 # Vectors meet the centroids in blocks that stay in the cache, but are large enough for a matrix product.
 _PRODUCTS_AT_ONCE = 2**15
 _MIN_BLOCK_ROWS = 16
-_TILE = ["cell", "across", "down"]
+# A length that no more vectors have than this needs no centroids: they all share one cell.
+_ONE_CELL_ROWS = 16
+_CELL = ["width", "cell"]
+_TILE = [*_CELL, "across", "down"]
 
 
 @dataclass(frozen=True)
 class Cells:
-    """How the index is built. ``n`` distinct vectors get about ``sqrt(n)`` cells.
+    """How the index is built. ``n`` distinct vectors of one length get about ``sqrt(n)`` cells of their own.
 
-    Of two linked vectors in different cells, one is within half their distance of the border. In
-    ``d`` dimensions only about ``1 / sqrt(d)`` of that distance points across the border, and vectors
-    visit as far as ``border_sigmas`` times this. At 4, fewer than one in 10,000 randomly oriented
-    pairs at the very threshold is missed; from ``sqrt(d)`` on, ``math.inf`` included, none can be.
+    Of two linked vectors in different cells, one is within half their distance of the border. Only a
+    part of that distance points across the border, the smaller the more directions the data spreads in.
+    Each vector measures that part from its angles with the centroids, whatever the number of coordinates,
+    and visits as far as ``border_sigmas`` times it. With ``math.inf`` no link can be missed.
     """
 
     border_sigmas: float = 4.0
@@ -55,30 +58,22 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, cells: Cells =
     Vectors are linked at a cosine of ``threshold`` or more, in double precision. ``component_id`` is
     the smallest vec_id that links lead to, and that vector is ``kept``. Vectors that are null, empty
     or zero, or hold a null or non-finite number, link with nothing, and vectors of different lengths
-    never link. Equal vectors are compared once; repeated rows count as copies of each other. A null
-    vec_id names no group. Other columns are ignored, and an empty table gives no rows.
+    neither link nor affect each other. Equal vectors are compared once; repeated rows count as copies of
+    each other. A null vec_id names no group. Other columns are ignored, and an empty table gives no rows.
     """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     content = F.struct(F.xxhash64(vector).alias("low"), F.xxhash64(F.lit(1), vector).alias("high"))
     is_usable = is_finite & F.exists(vector, lambda x: x != 0)
     keyed = vectors.select("vec_id", vector, F.when(is_usable, content).alias("content"))
-    distinct, shape = materialize_with(
+    distinct = materialize(
         keyed.where("content IS NOT NULL")
         .groupBy("content")
         .agg(F.count("*").alias("copies"), F.first(vector).alias("embedding"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        F.struct(F.count("*").alias("rows"), F.max(F.size(vector)).alias("width")),
+        .withColumns({"node": F.monotonically_increasing_id(), "width": F.size(vector)})
     )
-    if not shape.rows:
-        alone = {"n_links": F.lit(0).cast("long"), "component_id": F.col("vec_id"), "kept": F.lit(True)}
-        return vectors.select("vec_id").withColumns(alone)
-
-    centroids = fit_centroids(distinct, shape.rows, shape.width, cells)
-    reach = math.sqrt(2 - 2 * threshold) / 2 * min(1.0, cells.border_sigmas / math.sqrt(shape.width))
-    place = _placement(vector, centroids, reach).alias("place")
-    placed = materialize(distinct.select("*", place).select("node", "copies", vector, "place.*"))
-    found = materialize(_compare_in_tiles(placed, shape.width, threshold, cells.tile_rows))
+    placed = materialize(_placed(distinct, math.sqrt(2 - 2 * threshold) / 2, cells))
+    found = materialize(_compare_in_tiles(placed, threshold, cells.tile_rows))
     release(placed)
 
     counts = found.groupBy("node").agg(F.sum("n_links").alias("others"))
@@ -117,32 +112,55 @@ def _cell_sums(batch: pa.RecordBatch, centroids: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _placement(vector: Column, centroids: np.ndarray, reach: float) -> Column:
-    """The vector's ``home`` and all ``cells``, that one included, whose border is within ``reach``."""
+def _placed(distinct: DataFrame, half_distance: float, cells: Cells) -> DataFrame:
+    """Each vector with its ``home`` and all ``cells`` in which it is present, among those of its ``width``."""
+    # One row per length that many vectors have, and so fewer rows than the longest vector has numbers.
+    common = dict(distinct.groupBy("width").count().where(F.col("count") > _ONE_CELL_ROWS).collect())
+    only_cell = F.struct(F.lit(0).alias("home"), F.array(F.lit(0)).alias("cells"))
+    parts = [distinct.where(~F.col("width").isin(*common)).withColumn("place", only_cell)]
+    for width, rows in common.items():
+        alike = distinct.where(F.col("width") == width)
+        place = _placement(fit_centroids(alike, rows, width, cells), half_distance, cells.border_sigmas)
+        parts.append(alike.withColumn("place", place))
+    return reduce(DataFrame.union, parts).select("node", "copies", "width", "embedding", "place.*")
 
+
+def _placement(centroids: np.ndarray, half_distance: float, sigmas: float) -> Column:
     @F.arrow_udf("home int, cells array<int>")
     def place(vectors: pa.Array) -> pa.Array:
         parts = []
         for _, cosines in _against_centroids(vectors, centroids):
-            home = cosines.argmax(axis=1).astype(np.int32)
-            apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
-            is_near = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + 1e-7
+            home, nearest = cosines.argmax(axis=1).astype(np.int32), cosines.max(axis=1, keepdims=True)
+            between = centroids[home] @ centroids.T
+            reach = half_distance * np.minimum(sigmas * _part_across(cosines, nearest, between), 1)
+            is_near = nearest - cosines <= reach * np.sqrt(np.maximum(2 - 2 * between, 0)) + 1e-7
             visited = to_lists(np.nonzero(is_near)[1].astype(np.int32), is_near.sum(axis=1))
             parts.append(pa.StructArray.from_arrays([pa.array(home), visited], ["home", "cells"]))
         return pa.concat_arrays(parts)
 
-    return place(vector)
+    return place("embedding")
+
+
+def _part_across(cosines: np.ndarray, nearest: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Per vector, the usual cosine between a step within the data and the direction of a border.
+
+    The step from its centroid to the vector stands in for the step to a near copy, and is compared with those
+    to all other centroids. Their fourth moment speaks for a vector whose own part of the data spreads in
+    fewer directions than the rest. A few centroids cannot show more directions than there are of them.
+    """
+    squares = (cosines - nearest * between) ** 2 / np.maximum((1 - nearest**2) * (1 - between**2), 1e-12)
+    second, fourth = (moment.mean(axis=1, keepdims=True) for moment in (squares, squares**2))
+    return np.sqrt(np.maximum(np.maximum(second, fourth / np.maximum(3 * second, 1e-12)), 1 / cosines.shape[1]))
 
 
-def _compare_in_tiles(placed: DataFrame, width: int, threshold: float, tile_rows: int) -> DataFrame:
+def _compare_in_tiles(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     """Cut each cell's residents times everyone present into a grid, whose tiles go to different tasks."""
     present = placed.withColumn("cell", F.explode("cells"))
     is_resident = F.col("cell") == F.col("home")
-    grids = present.groupBy("cell").agg(
+    grids = present.groupBy(_CELL).agg(
         F.ceil(F.count_if(is_resident) / tile_rows).alias("n_across"), F.ceil(F.count("*") / tile_rows).alias("n_down")
     )
-    # One row per centroid.
-    present = present.join(F.broadcast(grids.where("n_across > 0")), "cell")
+    present = lookup_join(present, grids.where("n_across > 0"), _CELL)
 
     def dealt(rows: DataFrame, own: str, other: str):
         rows = rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}")))
@@ -151,8 +169,8 @@ def _compare_in_tiles(placed: DataFrame, width: int, threshold: float, tile_rows
         columns = (F.col(name).alias(name) for name in rows.drop("n_across", "n_down").columns)
         return rows.select(*columns).groupBy(*_TILE)
 
-    def compare(residents: pa.Table, others: pa.Table) -> pa.Table:
-        return _tile_report(residents, others, _tile_links(residents, others, width, threshold))
+    def compare(tile: tuple, residents: pa.Table, others: pa.Table) -> pa.Table:
+        return _tile_report(residents, others, _tile_links(residents, others, tile[0].as_py(), threshold))
 
     residents = dealt(present.where(is_resident), "across", "down")
     everyone = dealt(present.drop("cells"), "down", "across")
@@ -163,7 +181,6 @@ def _tile_links(residents: pa.Table, others: pa.Table, width: int, threshold: fl
     """Which pairs are linked and are this tile's to count."""
     ours, theirs = residents["embedding"], others["embedding"]
     linked = unit_rows(to_matrix(ours, width)) @ unit_rows(to_matrix(theirs, width)).T >= threshold
-    linked &= list_lengths(ours)[:, None] == list_lengths(theirs)
 
     # A pair meets twice if each is present in the other's home. It then counts where the lesser resides.
     homes, home_of = np.unique(others["home"].to_numpy(), return_inverse=True)
