@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
+from operator import itemgetter
 
 # What each unmatched word of the text between two matches takes away from a stretch; a match adds 1.
 GAP_COST = 0.4
@@ -49,9 +51,35 @@ def densest_stretch(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return pairs[best]
 
 
-def longest_run(pairs: list[tuple[int, int]]) -> int:
-    """The most matches that follow one another without a gap on either side."""
-    runs: dict[tuple[int, int], int] = {}
-    for i, j in pairs:
-        runs[i, j] = runs.get((i - 1, j - 1), 0) + 1
-    return max(runs.values(), default=0)
+def longest_common_run(item: Sequence[Hashable], text: Sequence[Hashable]) -> list[tuple[int, int]]:
+    """The places of the first longest stretch of the text that also stands, word for word, in the item."""
+    letters = {word: chr(number) for number, word in enumerate(set(item), 1)}
+    ours, theirs = ("".join([letters.get(word, "\0") for word in words]) for words in (item, text))
+    start = length = 0
+    for place in range(len(theirs)):
+        while place + length < len(theirs) and theirs[place : place + length + 1] in ours:
+            start, length = place, length + 1
+    first = ours.find(theirs[start : start + length])
+    return [(first + step, start + step) for step in range(length)]
+
+
+def best_chain(stretches: Iterable[list[tuple[int, int]]]) -> list[tuple[int, int]]:
+    """Join stretches of matches that follow one another on both sides, as far as they are worth their gaps.
+
+    Matches by which one stretch reaches back into the one before are left out. Of equal chains the first
+    in the text is given.
+    """
+    chains: list[tuple[float, list[tuple[int, int]], tuple | None]] = []
+    for pairs in sorted(filter(None, stretches), key=lambda pairs: pairs[0][::-1]):
+        options = [(len(pairs), pairs, None)]
+        for earlier in chains:
+            i, j = earlier[1][-1]
+            if i < pairs[0][0] and j < pairs[-1][1]:
+                later = pairs[bisect_right(pairs, j, key=itemgetter(1)) :]
+                options.append((earlier[0] + len(later) - GAP_COST * (later[0][1] - j - 1), later, earlier))
+        chains.append(max(options, key=itemgetter(0)))
+    link, parts = max(chains, key=itemgetter(0), default=None), []
+    while link:
+        _, pairs, link = link
+        parts.append(pairs)
+    return [pair for pairs in reversed(parts) for pair in pairs]
