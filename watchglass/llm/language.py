@@ -7,8 +7,8 @@ tree codes it in the fewest bits. Code lengths are those of PPM with escape meth
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 # Stands in the context before a text begins. No UTF-8 text holds this byte.
 BEFORE_TEXT = 0xFF
+# By chance, the code of a text of n bytes may exceed its language's limit by this many bits times the root of n.
+CHANCE_BITS = 8
 _CHUNK_BYTES = 2**20
 
 
@@ -70,12 +72,16 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One tree per language, and the bits that naming the language costs, by its share of the labels."""
+    """One tree per language, and the bits that naming the language costs, by its share of the labels.
+
+    ``learned`` has the hashes of the texts that the trees were counted from.
+    """
 
     order: int
     languages: list[str]
     trees: list[ContextTree]
     name_bits: np.ndarray
+    learned: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang_pred``, its posterior probability ``score`` and the text's ``bits_per_byte``.
@@ -145,7 +151,7 @@ def fit_languages(
     tables = [counts.filter(pc.field("lang") == language) for language in shares]
     trees = [ContextTree(table["gram"].to_numpy(), table["count"].to_numpy(), order) for table in tables]
     name_bits = np.array([math.log2(sum(shares.values()) / share) for share in shares.values()])
-    return LanguageModel(order, list(shares), trees, name_bits)
+    return LanguageModel(order, list(shares), trees, name_bits, chosen.toArrow()["draw"].to_numpy())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -156,6 +162,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", model.identify("text").alias("guess")).select("doc_id", "guess.*")
 
 
+def rate_limits(labelled: DataFrame, model: LanguageModel, tolerance: float = 1.75) -> dict[str, float]:
+    """For each learned language, the most bits a byte in which a text of that language is coded.
+
+    That is ``tolerance`` times the median over all of the language's ``(text, lang)`` that the model has not
+    learned from, copies counting once. It is at most 8, and exactly that if there are no such texts.
+    """
+    texts = labelled.where(F.col("lang").isin(model.languages)).select("lang", whole_text())
+    # The training sample is bounded, and so are its hashes.
+    learned = F.broadcast(labelled.sparkSession.createDataFrame(pa.table({"draw": model.learned})))
+    unseen = texts.withColumn("draw", F.xxhash64("text")).join(learned, "draw", "anti")
+    # Rounded rates are few, so the exact median is taken from small partial counts.
+    rates = unseen.select("lang", "draw", F.round(model.identify("text")["bits_per_byte"], 2).alias("rate"))
+    medians = dict(rates.dropna().distinct().groupBy("lang").agg(F.median("rate")).collect())
+    return {language: min(tolerance * medians.get(language, math.inf), 8.0) for language in model.languages}
+
+
+def is_known_language(text: Column | str, model: LanguageModel, limits: Mapping[str, float]) -> Column:
+    """Whether a text is coded within the limit of its best language. One that is ``und`` is not."""
+    guess, size = model.identify(text), F.octet_length(text)
+    limit = F.create_map(*(F.lit(value) for pair in limits.items() for value in pair))[guess["lang_pred"]]
+    return ((guess["bits_per_byte"] - limit) * F.sqrt(size) <= CHANCE_BITS).eqNullSafe(True)
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
