@@ -3,6 +3,7 @@ import pytest
 
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, table, with_clashing_columns, words
 from watchglass.llm.quality import (
+    _SCORE_GRID,
     STATISTICS,
     FourierFeatures,
     Kernel,
@@ -71,6 +72,28 @@ def test_summed_equations_give_the_ridge_solution(spark):
     assert design.T @ (labels - design @ model.weights) == pytest.approx(SMALL.ridge * model.weights, abs=1e-8)
 
 
+def test_final_scores_equal_those_of_a_dense_refit_without_each_row(spark):
+    texts, labels = zip(*labelled_texts(60))
+    labels = np.array(labels) ^ (np.random.default_rng(0).random(60) < np.linspace(0, 0.6, 60))
+    docs, marks = documents(spark, list(texts)), table(spark, LABELS, list(enumerate(labels.tolist())))
+    statistics = np.array([row.statistics for row in sorted(describe(docs).collect())])
+    design = FourierFeatures.drawn(statistics.mean(axis=0), statistics.std(axis=0), SMALL).of(statistics)
+
+    def weights(rows):
+        gram = design[rows].T @ design[rows] + SMALL.ridge * np.eye(design.shape[1])
+        return np.linalg.pinv(gram, hermitian=True) @ design[rows].T @ labels[rows]
+
+    unseen = [design[row] @ weights(np.arange(60) != row) for row in range(60)]
+    rounded = _SCORE_GRID[np.searchsorted(_SCORE_GRID[:-1], unseen)]
+    steps = np.unique(rounded)
+    mean = {(low, high): labels[(low <= rounded) & (rounded <= high)].mean() for low in steps for high in steps[steps >= low]}
+    fitted = np.array([max(min(mean[low, high] for high in steps[steps >= at]) for low in steps[steps <= at]) for at in rounded])
+    levels = np.unique(fitted)
+    expected = np.interp(design @ weights(slice(None)), [rounded[fitted == level].mean() for level in levels], levels)
+    assert len(levels) > 2
+    assert [row.score for row in sorted(score_quality(docs, marks, SMALL).collect())] == pytest.approx(expected, abs=1e-6)
+
+
 def test_held_out_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
     texts, labels = zip(*labelled_texts(200))
     odd = [(300, None), (301, ""), (302, prose(0, 150_000)), (303, "again"), (303, "again")]
