@@ -45,6 +45,12 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture
+def few_partitions(configure):
+    """A stream opens a state store for every partition, which takes longer than a test's few rows."""
+    configure({"spark.sql.shuffle.partitions": 2})
+
+
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
     if request.param == "large":

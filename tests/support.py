@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 
 from watchglass.functions.times import epoch_ms
 from watchglass.schemas import TABLES
+from watchglass.streaming.runner import StreamSettings
 
 T0 = epoch_ms("2025-03-01 00:00:00")
+CATCH_UP = StreamSettings(until="caught-up", retries=0)
+DRAIN = StreamSettings(until="drained", retries=0)
 
 
 def data_dir(scale: str) -> str:
@@ -52,6 +55,28 @@ def frame(spark: SparkSession, table: str, rows: list[dict], first_id: int = 1)
     return spark.createDataFrame(pa.Table.from_pylist(filled, to_arrow_schema(schema)), schema).coalesce(2)
 
 
+def mention(entity: str | None, at: int, **more) -> dict:
+    return {"entity": entity, "timestamp_ms": T0 + at, **more}
+
+
+def state_of(spark: SparkSession, out: str, query: str, **options) -> DataFrame:
+    """What Spark's state holds for the last stateful operator of a job's query."""
+    return spark.read.format("statestore").options(**options).load(f"{out}/checkpoints/{query}")
+
+
+def fail_after(monkeypatch, owner: type, method: str, times: int) -> None:
+    """Lets a write succeed and then raises, as if the job had died before its checkpoint."""
+    original, failures = getattr(owner, method), iter(range(times))
+
+    def failing(*arguments):
+        result = original(*arguments)
+        if next(failures, None) is not None:
+            raise OSError("failure made up for the test")
+        return result
+
+    monkeypatch.setattr(owner, method, failing)
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -37,7 +37,7 @@ def event_time_source() -> Column:
     return F.when(F.col("timestamp_ms") > 0, "timestamp_ms").when(F.col("ts_ms") > 0, "ts_ms").otherwise("ingest_time")
 
 
-def floor_to(ms: Column, period: int) -> Column:
+def floor_to(ms: Column, period: int | Column) -> Column:
     return ms - F.pmod(ms, F.lit(period))
 
 

@@ -11,15 +11,15 @@ from watchglass import files
 from watchglass.jobs.result import JobResult, finished
 from watchglass.messages import ALERT_TOPIC, DAILY_SCORE, RISK_ALERT, SANCTION_ALERT, SCORE_TOPIC, TRANSACTION_ALERT
 from watchglass.operators import alerts, entities, risk
-from watchglass.operators.frequency import AnomalyRule, anomalies_in_spans
+from watchglass.operators.frequency import AnomalyRule, anomalous
 from watchglass.operators.mentions import dated, mention_fault
 from watchglass.schemas import TABLES
 from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.topics import Producer
-from watchglass.sources.tables import read_listed_names
-from watchglass.streaming.levels import LastDays
+from watchglass.sources.tables import read_listed_names, stream_listed_names
+from watchglass.streaming.levels import with_listing_and_previous
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
-from watchglass.streaming.sliding import Closed, SlidingTallies
+from watchglass.streaming.sliding import SlidingHistory
 
 LEVEL_CHANGES = """entity string, window_end_ms bigint, risk_level string, score double, previous_level string,
     previous_score double, previous_end_ms bigint, direction string"""
@@ -54,15 +54,16 @@ def watch_risk_levels(
 
     A day is scored with the names that are sanctioned when it closes.
     """
-    current_names, job = name_reader(spark, listings), StreamJob(spark, out, settings)
-    table, last_days, model = job.output("level_changes", LEVEL_CHANGES), LastDays(job), risk.RiskModel()
+    job, model = StreamJob(spark, out, settings), risk.RiskModel()
+    table, names = job.output("level_changes", LEVEL_CHANGES), stream_listed_names(spark, listings)
 
-    def record(tallies: DataFrame, number: int) -> dict[str, int]:
-        days = last_days.advance(risk.score_tallies(tallies, current_names(), model), number)
-        return {"level_changes": table.write(risk.changed_levels(days), number)}
+    def record(days: DataFrame, number: int) -> dict[str, int]:
+        return {"level_changes": table.write(risk.changed_levels(risk.score_beside_previous(days, model)), number)}
 
     feed = dated(job.feed(mentions, "mentions", order=F.col("timestamp_ms")))
-    job.each_close("level_changes", risk.daily_tallies(job.in_event_time(feed), model), model.window_ms, record, feed)
+    tallies = risk.daily_tallies(job.in_event_time(feed), model)
+    days = with_listing_and_previous(tallies, names.withColumn("first_listed_ms", F.lit(0).cast("long")))
+    job.each_close("level_changes", days, model.window_ms, record, feed)
     figures = job.run()
     return finished(table.read(), figures)
 
@@ -77,19 +78,16 @@ def score_with_live_listings(
     """
     job, tables, model = StreamJob(spark, out, settings), EntityTables(spark, out), risk.RiskModel()
     producer = Producer(spark, f"{out}/{SCORE_TOPIC}", "daily_scores", DAILY_SCORE, ["entity", "window_end_ms"])
-    last_days, listing = LastDays(job), F.col("listing")
+    listing = F.col("listing")
 
     def publish(batch: DataFrame, number: int) -> dict[str, int]:
         names = tables.names.upsert(batch.where(listing.isNotNull()).select("listing.*"), number)
-        closed = batch.where(listing.isNull())
-        if closed.isEmpty():
-            return {"names": names}
-        scores = risk.score_as_then_listed(closed, tables.read_names(), model)
-        return {"names": names, "scores": producer.publish(last_days.advance(scores, number), number)}
+        scores = risk.score_beside_previous(batch.where(listing.isNull()), model)
+        return {"names": names, "scores": producer.publish(scores, number)}
 
     feed = usable_mentions(job, mentions)
     listed = entities.name_rows(job.feed(entity_updates, "entity_updates", limited=False))
-    days = risk.daily_tallies(job.in_event_time(feed), model)
+    days = with_listing_and_previous(risk.daily_tallies(job.in_event_time(feed), model), listed)
     both = days.unionByName(listed.select(F.struct("*").alias("listing")), allowMissingColumns=True)
     job.each_close(producer.name, both, model.window_ms, publish, feed)
     figures = job.run()
@@ -138,16 +136,19 @@ def name_reader(spark: SparkSession, listings: str) -> Callable[[], DataFrame]:
 
 def _add_frequency_alerts(job: StreamJob, mentions: DataFrame, rule: AnomalyRule) -> Producer:
     producer = risk_alert_producer(job.spark, job.out, "frequency_anomalies")
-
-    def add_up(spans: DataFrame) -> DataFrame:
-        return rule.window.add_up(spans, "entity", ["mention_count"])
-
-    def publish(closed: Closed, number: int) -> dict[str, int]:
-        found = anomalies_in_spans(closed.spans, rule).where(closed.includes(F.col("timestamp_ms") + 1))
-        return {"frequency_alerts": producer.publish(alerts.from_anomalies(found), number)}
-
-    counts = SlidingTallies(rule.window, [F.count("*").alias("mention_count")], add_up, keep=rule.history)
-    counts.each_close(job, producer.name, mentions.select("entity", "timestamp_ms"), publish)
+    history = SlidingHistory(
+        rule.window,
+        ["mention_count"],
+        rule.history,
+        report_from=rule.highest_usual_count,
+        forget_after_ms=job.settings.forget_after_ms,
+    )
+
+    def publish(windows: DataFrame, number: int) -> dict[str, int]:
+        return {"frequency_alerts": producer.publish(alerts.from_anomalies(anomalous(windows, rule)), number)}
+
+    counted = mentions.select("entity", "timestamp_ms", F.lit(1).cast("long").alias("mention_count"))
+    job.each_result(producer.name, history.closed_windows(job.in_event_time(counted)), publish)
     return producer
 
 

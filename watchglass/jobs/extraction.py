@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from watchglass.functions.times import DAY, MINUTE, event_ms
 from watchglass.jobs.result import JobResult, finished
@@ -14,11 +13,9 @@ from watchglass.sinks.topics import Producer
 from watchglass.sources.tables import copy_terms
 from watchglass.streaming.refresh import RefreshedDictionary
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
-from watchglass.streaming.sliding import Closed, SlidingTallies
+from watchglass.streaming.sliding import SlidingHistory
 
 WORD_MATCHES = "msg_id bigint, start_pos int, entity string, entry_id bigint, entity_type string"
-# What the mentions of a payment are made from.
-_PAYMENT_FIELDS = "msg_id ingest_time timestamp_ms ts_ms transaction_id receiver_id amount currency description".split()
 
 
 def mention_producer(spark: SparkSession, out: str, name: str) -> Producer:
@@ -99,15 +96,18 @@ def _add_summaries(job: StreamJob, complaints: str, terms: DataFrame, per_topic:
 
 def _add_merchant_risk(job: StreamJob, payments: str, terms: DataFrame) -> Producer:
     producer = mention_producer(job.spark, job.out, "merchant_risk")
+    history = SlidingHistory(
+        merchants.WEEK,
+        merchants.COUNTS,
+        merchants.HISTORY_WINDOWS,
+        include_current=False,
+        earliest=merchants.FIRST_MENTION,
+        forget_after_ms=job.settings.forget_after_ms,
+    )
 
-    def publish(closed: Closed, number: int) -> dict[str, int]:
-        risky = merchants.score_weeks(closed.spans).where(closed.includes(F.col("window_end_ms")))
-        return {"risky_weeks": producer.publish(risky, number)}
+    def publish(weeks: DataFrame, number: int) -> dict[str, int]:
+        return {"risky_weeks": producer.publish(merchants.score_weeks(weeks), number)}
 
-    feed = job.feed(payments, "payments", spread=True, order=event_ms())
-    timed = feed.withColumn("timestamp_ms", event_ms()).select(*_PAYMENT_FIELDS)
-    weeks = SlidingTallies(
-        merchants.WEEK, merchants.mention_tallies(), merchants.add_up_tallies, keep=merchants.HISTORY_WINDOWS
-    )
-    weeks.each_close(job, producer.name, timed, publish, lambda rows: mentions.from_payments(rows, terms))
+    named = mentions.from_payments(job.feed(payments, "payments", spread=True, order=event_ms()), terms)
+    job.each_result(producer.name, history.closed_windows(job.in_event_time(merchants.with_counts(named))), publish)
     return producer

@@ -37,6 +37,11 @@ class AnomalyRule:
         if self.threshold < 0 or not 1 <= self.warm_up <= self.history:
             raise ValueError("the threshold cannot be negative, and the warm-up must fit in the history")
 
+    @property
+    def highest_usual_count(self) -> float:
+        """Mean and deviation are at least 1, so only a count above this can be anomalous."""
+        return 1 + self.threshold
+
 
 def count_spans(mentions: DataFrame, window: Sliding = FOUR_HOURS) -> DataFrame:
     """Each entity's non-empty windows, as disjoint spans of equal ``mention_count``."""
@@ -57,19 +62,18 @@ def window_counts(mentions: DataFrame, window: Sliding = FOUR_HOURS) -> DataFram
 
 def anomalies(mentions: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
     """The anomalous windows, each stamped with its last millisecond."""
-    return anomalies_in_spans(count_spans(mentions, rule.window), rule)
-
-
-def anomalies_in_spans(spans: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
-    """The anomalous windows of disjoint spans."""
-    # Mean and deviation are at least 1, so only a count above this can be anomalous. Most entities
-    # never get there, and their windows need not be listed.
-    high = F.col("mention_count") > 1 + rule.threshold
+    # Most entities never get to a count that can be anomalous, and their windows need not be listed.
+    high = F.col("mention_count") > rule.highest_usual_count
     last_high = F.max(F.when(high, F.col("last_end_ms"))).over(Window.partitionBy("entity"))
-    relevant = spans.withColumn("last_high_ms", last_high).where(F.col("first_end_ms") <= F.col("last_high_ms"))
-
+    spans = count_spans(mentions, rule.window).withColumn("last_high_ms", last_high)
+    windows = rule.window.each_window(spans.where(F.col("first_end_ms") <= F.col("last_high_ms")))
     frame = Trailing("entity", "window_end_ms", "mention_count", rule.history)
-    observed, expected = F.col("mention_count"), F.col("expected_value")
+    return anomalous(windows.withColumns(frame.history()), rule)
+
+
+def anomalous(windows: DataFrame, rule: AnomalyRule = AnomalyRule()) -> DataFrame:
+    """The anomalies among windows that come with their history. Works on streams."""
+    observed, expected = F.col("mention_count"), F.col("history_mean")
     z_score = settled("z_score")
     level = severity(z_score, (1.5 * rule.threshold, 2 * rule.threshold))
     description = F.concat(
@@ -84,10 +88,9 @@ def anomalies_in_spans(spans: DataFrame, rule: AnomalyRule = AnomalyRule()) -> D
         F.lit(")."),
     )
     return (
-        rule.window.each_window(relevant)
-        .withColumns({"seen": frame.size(), "expected_value": frame.mean(), "spread": frame.deviation(sample=True)})
-        .withColumn("z_score", (observed - expected) / F.greatest("spread", F.lit(1.0)))
-        .where(high & (F.col("seen") >= rule.warm_up) & (z_score > rule.threshold))
+        windows.withColumn("z_score", (observed - expected) / F.greatest("history_deviation", F.lit(1.0)))
+        .where((observed > rule.highest_usual_count) & (F.col("history_size") >= rule.warm_up))
+        .where(z_score > rule.threshold)
         .select(
             "entity",
             (F.col("window_end_ms") - 1).alias("timestamp_ms"),
@@ -95,7 +98,7 @@ def anomalies_in_spans(spans: DataFrame, rule: AnomalyRule = AnomalyRule()) -> D
             severity_text(level).alias("severity_text"),
             "z_score",
             observed.cast("double").alias("observed_value"),
-            expected,
+            expected.alias("expected_value"),
             (100 * (observed / expected - 1)).alias("deviation_pct"),
             description.alias("description"),
         )

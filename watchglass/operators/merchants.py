@@ -19,41 +19,34 @@ SANCTION_WEIGHT = 0.4
 PER_SANCTIONED_MENTION = 0.2
 # A steady entity without sanctioned mentions scores exactly this, and is not reported.
 REPORT_ABOVE = 0.3
+# What is added up over a week's mentions, and what is taken from the first of them, in that order.
+COUNTS = ("mention_count", "sanctioned_count")
+FIRST_MENTION = ("timestamp_ms", "msg_id", "category", "char_pos", "entity_type", "context")
 
 
-def mention_tallies() -> list[Column]:
-    """What the risk score needs to know of a group of payment mentions."""
-    return [
-        F.count("*").alias("mention_count"),
-        F.count_if(F.col("entity_type") == SANCTIONED).alias("sanctioned_count"),
-        F.min(F.struct("timestamp_ms", "msg_id", "category", "char_pos", "entity_type", "context")).alias("first"),
-    ]
-
-
-def add_up_tallies(spans: DataFrame, window: Sliding = WEEK) -> DataFrame:
-    """Merge overlapping spans of tallies into disjoint ones."""
-    return window.add_up(spans, "entity", ["mention_count", "sanctioned_count"], earliest=["first"])
+def with_counts(mentions: DataFrame) -> DataFrame:
+    """Each mention's share of the ``COUNTS``. Works on streams."""
+    sanctioned = F.col("entity_type").eqNullSafe(SANCTIONED).cast("long")
+    return mentions.withColumns({"mention_count": F.lit(1).cast("long"), "sanctioned_count": sanctioned})
 
 
 def risky_weeks(mentions: DataFrame, window: Sliding = WEEK, above: float = REPORT_ABOVE) -> DataFrame:
     """A scored mention for each entity and sliding week whose risk exceeds ``above``."""
-    spans = mentions.groupBy("entity", *window.span(F.col("timestamp_ms"))).agg(*mention_tallies())
-    return score_weeks(add_up_tallies(spans, window), window, above)
+    slides = with_counts(mentions).groupBy("entity", *window.span(F.col("timestamp_ms")))
+    spans = slides.agg(*(F.sum(name).alias(name) for name in COUNTS), F.min(F.struct(*FIRST_MENTION)).alias("first"))
+    weeks = window.each_window(window.add_up(spans, "entity", COUNTS, earliest=["first"])).select("*", "first.*")
+    return score_weeks(_with_history(weeks, "entity", "mention_count"), window, above)
 
 
-def score_weeks(spans: DataFrame, window: Sliding = WEEK, above: float = REPORT_ABOVE) -> DataFrame:
-    """Score added-up tallies; each risky window is represented by its first mention."""
-    weeks = window.each_window(spans)
+def score_weeks(weeks: DataFrame, window: Sliding = WEEK, above: float = REPORT_ABOVE) -> DataFrame:
+    """Score weeks that come with their history; a risky one is represented by its first mention. Works on streams."""
     sanction_factor = F.least(F.lit(1.0), F.col("sanctioned_count") * PER_SANCTIONED_MENTION)
-    risk = F.col("frequency_factor") * FREQUENCY_WEIGHT + sanction_factor * SANCTION_WEIGHT
-    scored = _against_history(weeks, "entity", "mention_count").withColumn("risk_score", risk)
-    return scored.where(settled("risk_score") > above).select(
+    risk = _frequency_factor("mention_count") * FREQUENCY_WEIGHT + sanction_factor * SANCTION_WEIGHT
+    return weeks.withColumn("risk_score", risk).where(settled("risk_score") > above).select(
         "entity",
         (F.col("window_end_ms") - window.size_ms).alias("window_start_ms"),
-        "window_end_ms",
-        "mention_count",
-        "risk_score",
-        *(f"first.{name}" for name in ("entity_type", "category", "char_pos", "context", "timestamp_ms")),
+        "window_end_ms", "mention_count", "risk_score",
+        "entity_type", "category", "char_pos", "context", "timestamp_ms",
         F.lit("").alias("source_type"),
         F.lit("").alias("source_id"),
         F.lit(1.0).alias("confidence"),
@@ -64,8 +57,11 @@ def volume_baseline(payments: DataFrame, window: Sliding = WEEK) -> DataFrame:
     """Each receiver's payments per sliding week, with its trailing baseline and frequency factor."""
     spans = _received(payments, window).groupBy("receiver_id", "first_end_ms", "last_end_ms").agg(_payment_count())
     weeks = window.each_window(window.add_up(spans, "receiver_id", ["payment_count"]))
-    counts = weeks.select("receiver_id", "window_end_ms", "payment_count")
-    return _against_history(counts, "receiver_id", "payment_count")
+    return _with_history(weeks, "receiver_id", "payment_count").select(
+        "receiver_id", "window_end_ms", "payment_count", "history_size",
+        F.col("history_mean").alias("baseline"),
+        _frequency_factor("payment_count").alias("frequency_factor"),
+    )
 
 
 def distinct_senders(payments: DataFrame, window: Sliding = WEEK) -> DataFrame:
@@ -106,9 +102,11 @@ def _payment_count() -> Column:
     return F.count("*").alias("payment_count")
 
 
-def _against_history(weeks: DataFrame, key: str, count: str) -> DataFrame:
-    """The frequency factor is 0.5 at the usual volume or without history, and 1 from twice as much."""
-    history = Trailing(key, "window_end_ms", count, HISTORY_WINDOWS, include_current=False)
-    known = weeks.withColumns({"history_size": history.size(), "baseline": history.mean()})
-    factor = F.when(F.col("history_size") > 0, F.least(F.lit(1.0), F.col(count) / (2 * F.col("baseline"))))
-    return known.withColumn("frequency_factor", factor.otherwise(0.5))
+def _with_history(weeks: DataFrame, key: str, count: str) -> DataFrame:
+    return weeks.withColumns(Trailing(key, "window_end_ms", count, HISTORY_WINDOWS, include_current=False).history())
+
+
+def _frequency_factor(count: str) -> Column:
+    """0.5 at the usual volume or without history, and 1 from twice as much."""
+    against_usual = F.least(F.lit(1.0), F.col(count) / (2 * F.col("history_mean")))
+    return F.when(F.col("history_size") > 0, against_usual).otherwise(0.5)

@@ -69,33 +69,38 @@ def score_tallies(tallies: DataFrame, listed_names: DataFrame, model: RiskModel
 
 def score_flagged(tallies: DataFrame, model: RiskModel = RiskModel(), keep: Sequence[str] = ()) -> DataFrame:
     """Score daily tallies that say whether their entity ``is_listed``."""
-    complaint_share = F.col("complaint_count") / F.col("mention_count")
-    factors = tallies.select(
-        "entity",
-        "window_end_ms",
-        "mention_count",
-        *keep,
-        _saturating("mention_count", FREQUENCY_RATE).alias("frequency_score"),
-        F.col("is_listed").cast("double").alias("sanction_score"),
-        (complaint_share * _saturating("complaint_count", COMPLAINT_RATE)).alias("complaint_score"),
-        _saturating("risky_count", NETWORK_RATE).alias("network_score"),
-    )
+    scores = _scores(F.struct("mention_count", "complaint_count", "risky_count"), F.col("is_listed"), model)
+    return tallies.withColumns(scores).select("entity", "window_end_ms", "mention_count", *keep, *scores)
+
+
+def score_beside_previous(days: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
+    """As :func:`with_previous_day`, for tallies that come with ``listed_ms`` and the ``previous`` day's."""
+    previous = F.col("previous")
+    earlier = _scores(previous, previous["listed_ms"].isNotNull(), model)
+    columns = {
+        "previous_level": F.when(previous.isNotNull(), earlier["risk_level"]),
+        "previous_score": earlier["score"],
+        "previous_end_ms": previous["window_end_ms"],
+    }
+    flagged = days.withColumns({"is_listed": F.col("listed_ms").isNotNull(), **columns})
+    return _with_direction(score_flagged(flagged, model, keep=["listed_ms", *columns]))
+
+
+def _scores(tallies: Column, is_listed: Column, model: RiskModel) -> dict[str, Column]:
+    complaint_share = tallies["complaint_count"] / tallies["mention_count"]
+    factors = {
+        "frequency_score": _saturating(tallies["mention_count"], FREQUENCY_RATE),
+        "sanction_score": is_listed.cast("double"),
+        "complaint_score": complaint_share * _saturating(tallies["complaint_count"], COMPLAINT_RATE),
+        "network_score": _saturating(tallies["risky_count"], NETWORK_RATE),
+    }
     score = (
-        F.col("frequency_score") * model.frequency_weight
-        + F.col("sanction_score") * model.sanction_weight
-        + F.col("complaint_score") * model.complaint_weight
-        + F.col("network_score") * model.network_weight
+        factors["frequency_score"] * model.frequency_weight
+        + factors["sanction_score"] * model.sanction_weight
+        + factors["complaint_score"] * model.complaint_weight
+        + factors["network_score"] * model.network_weight
     )
-    return factors.withColumn("score", score).withColumn("risk_level", risk_level(settled("score")))
-
-
-def score_as_then_listed(tallies: DataFrame, name_set: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
-    """Score each day by the listings made before it ended; ``listed_ms`` is the first of those."""
-    names = name_set.select("name_lc", "first_listed_ms")
-    listed_ms = F.when(F.col("first_listed_ms") < F.col("window_end_ms"), F.col("first_listed_ms"))
-    joined = tallies.withColumn("name_lc", F.lower("entity")).join(names, "name_lc", "left")
-    flagged = joined.withColumns({"listed_ms": listed_ms, "is_listed": listed_ms.isNotNull()})
-    return score_flagged(flagged, model, keep=["listed_ms"])
+    return {**factors, "score": score, "risk_level": risk_level(settled(score))}
 
 
 def daily_scores(mentions: DataFrame, listed_names: DataFrame, model: RiskModel = RiskModel()) -> DataFrame:
@@ -103,8 +108,8 @@ def daily_scores(mentions: DataFrame, listed_names: DataFrame, model: RiskModel
     return score_tallies(daily_tallies(dated(mentions), model), listed_names, model)
 
 
-def _saturating(count: str, rate: float) -> Column:
-    return 1 - F.exp(F.col(count) * -rate)
+def _saturating(count: Column, rate: float) -> Column:
+    return 1 - F.exp(count * -rate)
 
 
 def top_factors(scores: DataFrame, limit: int = 3) -> DataFrame:
@@ -144,7 +149,10 @@ def with_previous_day(scores: DataFrame) -> DataFrame:
     """Add the entity's previous scored day, if any, and the ``direction`` in which the level has changed."""
     days = Window.partitionBy("entity").orderBy("window_end_ms")
     previous = {"previous_level": "risk_level", "previous_score": "score", "previous_end_ms": "window_end_ms"}
-    paired = scores.withColumns({name: F.lag(column).over(days) for name, column in previous.items()})
+    return _with_direction(scores.withColumns({name: F.lag(column).over(days) for name, column in previous.items()}))
+
+
+def _with_direction(paired: DataFrame) -> DataFrame:
     direction = F.when(F.col("score") > F.col("previous_score"), "UP").otherwise("DOWN")
     return paired.withColumn("direction", F.when(F.col("risk_level") != F.col("previous_level"), direction))
 

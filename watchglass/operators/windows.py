@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.functions.times import DAY, floor_to
-from watchglass.operators.skew import shuffle_width
+from watchglass.operators.skew import lookup_join, shuffle_width
+from watchglass.schemas import ARRIVAL_ORDER
 
 # The column that carries a stream's watermark.
 EVENT_TIME = "event_time"
+# What a window is scored against: the number, mean and sample deviation of its key's recent counts.
+HISTORY = "history_size int, history_mean double, history_deviation double"
 
 
 @dataclass(frozen=True)
@@ -73,12 +76,6 @@ class Sliding:
         )
         return sums.where((F.col("first_end_ms") <= F.col("last_end_ms")) & (F.col(counts[0]) > 0))
 
-    def latest(self, spans: DataFrame, key: str, count: int) -> DataFrame:
-        """Of disjoint spans, those that hold any of their key's last ``count`` windows."""
-        length = F.col("last_end_ms") - F.col("first_end_ms") + self.slide_ms
-        later = F.sum(length).over(Window.partitionBy(key).orderBy(F.desc("last_end_ms"))) - length
-        return spans.withColumn("later_ms", later).where(F.col("later_ms") < count * self.slide_ms).drop("later_ms")
-
 
 def tumbling(rows: DataFrame, keys: Sequence[str], *aggregates: Column, size_ms: int = DAY) -> DataFrame:
     """Aggregate per key and window, by a stream's watermarked time or a table's ``timestamp_ms``."""
@@ -91,6 +88,35 @@ def tumbling(rows: DataFrame, keys: Sequence[str], *aggregates: Column, size_ms:
     return grouped.withColumn("window_end_ms", F.col("window_start_ms") + size_ms)
 
 
+def until_closed(rows: DataFrame, size_ms: int = DAY) -> DataFrame:
+    """The rows with their ``window_start_ms``. Those of a watermarked stream come out as their window closes.
+
+    Each row waits in Spark's state under its own values, so no key's rows pile up in one place.
+    """
+    if not rows.isStreaming:
+        return rows.withColumn("window_start_ms", floor_to(F.col("timestamp_ms"), size_ms))
+    columns = [name for name in rows.columns if name != EVENT_TIME]
+    counted = tumbling(rows, columns, F.count("*").alias("_copies"), size_ms=size_ms)
+    return counted.select(*columns, "window_start_ms", F.explode(F.sequence(F.lit(1), "_copies")).alias("_")).drop("_")
+
+
+def mark_overdue(rows: DataFrame, allowance_ms: int, newest_ms: int = 0, size_ms: int = DAY) -> DataFrame:
+    """Add ``is_overdue``: whether a row that arrived earlier lies ``allowance_ms`` past the end of this one's window.
+
+    ``newest_ms`` is the latest time of any rows that arrived before all of these. No row is sorted; the
+    arrival that closes each window is found on a table with one row per window.
+    """
+    time, arrival = F.col("timestamp_ms"), F.struct(*ARRIVAL_ORDER)
+    placed = rows.withColumn("_window", floor_to(time, size_ms))
+    first_open = rows.select(floor_to(time - allowance_ms, size_ms).alias("_window"), arrival.alias("arrival"))
+    windows = first_open.unionByName(placed.select("_window"), allowMissingColumns=True).groupBy("_window")
+    later = Window.orderBy(F.desc("_window")).rowsBetween(Window.unboundedPreceding, -1)
+    closings = windows.agg(F.min(F.min("arrival")).over(later).alias("_closed_by"))
+    was_closed = F.col("_window") + size_ms + allowance_ms <= newest_ms
+    is_overdue = was_closed | (arrival > F.col("_closed_by")).eqNullSafe(True)
+    return lookup_join(placed, closings, ["_window"]).select(*rows.columns, is_overdue.alias("is_overdue"))
+
+
 @dataclass(frozen=True)
 class Trailing:
     """Statistics of count column ``value`` over a key's last ``length`` rows in ``order``.
@@ -119,6 +145,11 @@ class Trailing:
         scatter = (size * self._sum(value * value) - plain_sum * plain_sum).cast("double")
         return F.sqrt(scatter / F.greatest(size.cast("long") * (size - int(sample)), F.lit(1)))
 
+    def history(self) -> dict[str, Column]:
+        """The columns of ``HISTORY``."""
+        deviation = self.deviation(sample=True)
+        return {"history_size": self.size(), "history_mean": self.mean(), "history_deviation": deviation}
+
     def _rows(self):
         return Window.partitionBy(self.key).orderBy(self.order)
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from watchglass import files
 from watchglass.operators.dictionary import terms_in_force
+from watchglass.operators.entities import name_rows
 from watchglass.operators.screening import listed_names
 from watchglass.operators.skew import estimated_bytes
 from watchglass.schemas import TABLES
 from watchglass.scratch import materialize
 from watchglass.sinks.batches import current_version
 from watchglass.sinks.entity_tables import EntityTables
+from watchglass.sources.feeds import Feed
 
 # Below this many bytes per core, an input has too few row groups to keep every core busy.
 SMALL_INPUT_PER_CORE = 16 * 2**20
@@ -73,6 +75,19 @@ def copy_terms(spark: SparkSession, path: str) -> DataFrame:
 
 def read_listed_names(spark: SparkSession, path: str) -> DataFrame:
     """The sanctioned names at ``path``: a table of entity updates, or the folder of a job that keeps them."""
-    if any(files.exists(spark, f"{path}/{name}") for name in ("checkpoints", "list_entries")):
+    if _keeps_names(spark, path):
         return EntityTables(spark, path).read_names().select("name_lc")
     return listed_names(read_table(spark, path, "entity_updates"))
+
+
+def stream_listed_names(spark: SparkSession, path: str) -> DataFrame:
+    """The names of :func:`read_listed_names` as they appear at ``path``, some more than once."""
+    if not _keeps_names(spark, path):
+        return name_rows(Feed(spark, path, "entity_updates").stream()).select("name_lc")
+    # The job that keeps the names replaces their files, and each new file holds the names of the old ones.
+    reader = spark.readStream.schema("name_lc string").options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.parquet(f"{EntityTables(spark, path).names.path}/*")
+
+
+def _keeps_names(spark: SparkSession, path: str) -> bool:
+    return any(files.exists(spark, f"{path}/{name}") for name in ("checkpoints", "list_entries"))

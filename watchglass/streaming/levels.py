@@ -1,30 +1,55 @@
-"""Each entity's last scored day, carried from one batch to the next."""
+"""Each sanctioned name and each entity's last day, in Spark's keyed state."""
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from watchglass.operators.ordering import last_per_key
-from watchglass.operators.risk import with_previous_day
-from watchglass.scratch import materialize
-from watchglass.sinks.keyed import KeyedTable
-from watchglass.streaming.runner import StreamJob
-
-_LAST_DAY = "entity string, window_end_ms bigint, risk_level string, score double"
-
-
-class LastDays:
-    def __init__(self, job: StreamJob) -> None:
-        merge = partial(last_per_key, keys=["entity"], order=["window_end_ms"])
-        self._table = KeyedTable(job.spark, f"{job.out}/state/last_days", _LAST_DAY, merge)
-
-    def advance(self, scores: DataFrame, batch: int) -> DataFrame:
-        """Remember a batch's daily scores, and return them as :func:`with_previous_day` would over all days."""
-        scores = materialize(scores)
-        known = self._table.read(before=batch, keys=scores.select("entity").distinct())
-        self._table.upsert(scores.select(known.columns), batch)
-        days = scores.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-        return with_previous_day(days).where("is_new").drop("is_new")
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from watchglass.streaming.partials import fold_in_tasks
+
+_TALLIES = ("window_end_ms", "mention_count", "complaint_count", "risky_count")
+_DAY = ", ".join(f"{name} bigint" for name in (*_TALLIES, "listed_ms"))
+_PAIR = f"entity string, day struct<{_DAY}>, previous struct<{_DAY}>"
+
+
+def with_listing_and_previous(tallies: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``listed_ms``, and the entity's ``previous`` day as it was then, to a stream of closed daily tallies.
+
+    ``names`` streams ``(name_lc, first_listed_ms)``. A day is listed if such a row has been read when it
+    closes and dates from before its end. Only the names that occur in a batch are looked up.
+    """
+    listings = fold_in_tasks(names, ["name_lc"], {"first_listed_ms": "min"})
+    days = tallies.select(F.lower("entity").alias("name_lc"), "entity", *_TALLIES)
+    paired = (
+        days.unionByName(listings, allowMissingColumns=True)
+        .groupBy("name_lc")
+        .transformWithState(_LastDays(), _PAIR, "append", "none")
+    )
+    return paired.select("entity", "day.*", "previous")
+
+
+class _LastDays(StatefulProcessor):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._listed = handle.getValueState("listed", "first_listed_ms bigint")
+        self._last_days = handle.getListState("last_days", f"entity string, {_DAY}")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        days, listings = [], []
+        for row in rows:
+            (listings if row.entity is None else days).append(row)
+        listed_ms = min([*(row.first_listed_ms for row in listings), *(self._listed.get() or ())], default=None)
+        if listings:
+            self._listed.update((listed_ms,))
+        if not days:
+            return
+        # Spellings of one name share its listing, but each is an entity with days of its own.
+        last_days = {entity: tuple(day) for entity, *day in self._last_days.get()}
+        for row in sorted(days, key=lambda row: row.window_end_ms):
+            in_force = listed_ms is not None and listed_ms < row.window_end_ms
+            day = *(row[name] for name in _TALLIES), listed_ms if in_force else None
+            yield Row(entity=row.entity, day=day, previous=last_days.get(row.entity))
+            last_days[row.entity] = day
+        self._last_days.put([(entity, *day) for entity, day in last_days.items()])

@@ -7,11 +7,13 @@ import logging
 import threading
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from watchglass import files
+from watchglass.functions.times import SECOND
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +31,26 @@ class ProgressLog(StreamingQueryListener):
         self._prefix = query_prefix
         self._pending: dict[tuple[str, int], dict[str, int]] = {}
         self._ended: dict[str, threading.Event] = defaultdict(threading.Event)
-        self._lock = threading.Lock()
+        self._lock = threading.Condition()
 
     def note(self, query: str, batch: int, figures: Mapping[str, int]) -> None:
         """Hold a batch handler's figures until Spark has committed the batch."""
         self._pending[query, batch] = dict(figures)
 
+    def watermark_before(self, query: str, batch: int) -> int:
+        """The watermark that Spark reported for the previous batch. Windows that end by then take no more rows.
+
+        If the job died between committing a batch and logging it, this is the watermark of the one before.
+        """
+        with self._lock:
+            self._lock.wait_for(lambda: (query, batch - 1) not in self._pending, _LISTENER_WAIT_SECONDS)
+        paths = (self._path(query, earlier) for earlier in reversed(range(batch)))
+        last = next((path for path in paths if files.exists(self._spark, path)), None)
+        if last is None:
+            return 0
+        entry = json.loads(files.read_text(self._spark, last))
+        return round(datetime.fromisoformat(entry["watermark"]).timestamp() * SECOND)
+
     def catch_up(self, queries: Iterable[StreamingQuery]) -> None:
         """Wait until the last events of stopped queries have been delivered."""
         for query in queries:
@@ -48,9 +64,19 @@ class ProgressLog(StreamingQueryListener):
         if not (progress.name or "").startswith(self._prefix):
             return
         query = progress.name.removeprefix(self._prefix)
-        figures = self._pending.pop((query, progress.batchId), None)
-        if figures is None:
+        if (query, progress.batchId) not in self._pending:
             return
+        try:
+            self._record(query, progress, dict(self._pending[query, progress.batchId]))
+        finally:
+            with self._lock:
+                del self._pending[query, progress.batchId]
+                self._lock.notify_all()
+
+    def onQueryTerminated(self, event) -> None:
+        self._end_of(event.runId).set()
+
+    def _record(self, query: str, progress, figures: dict[str, int]) -> None:
         entry, intake = {"query": query, "batch": progress.batchId}, {"rows_scanned": progress.numInputRows}
         if "watermark" in progress.eventTime:
             entry["watermark"] = progress.eventTime["watermark"]
@@ -60,10 +86,10 @@ class ProgressLog(StreamingQueryListener):
         self.totals.update({**figures, **{f"{query}.{name}": count for name, count in intake.items()}})
         text = json.dumps({**entry, **intake, **figures})
         log.info("%s", text)
-        files.write_text(self._spark, f"{self._folder}/{query}/{progress.batchId:08d}.json", text)
+        files.write_text(self._spark, self._path(query, progress.batchId), text)
 
-    def onQueryTerminated(self, event) -> None:
-        self._end_of(event.runId).set()
+    def _path(self, query: str, batch: int) -> str:
+        return f"{self._folder}/{query}/{batch:08d}.json"
 
     def _end_of(self, run_id) -> threading.Event:
         with self._lock:

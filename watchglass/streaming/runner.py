@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,11 +23,10 @@ from watchglass.operators.skew import estimated_bytes
 from watchglass.operators.windows import EVENT_TIME
 from watchglass.schemas import ARRIVAL
 from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count
-from watchglass.sinks.batches import BatchOutput
+from watchglass.sinks.batches import BatchOutput, next_batch
 from watchglass.sources.feeds import Feed, Start
 from watchglass.sources.tables import is_small, over_all_cores, tie_to_inputs
 from watchglass.streaming.progress import LATE_ROWS, ProgressLog
-from watchglass.streaming.watermarks import batch_watermark_ms
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +52,8 @@ class StreamSettings:
     It goes on ``until`` it is *stopped*; or has *caught-up* with its feeds, leaving windows open for
     its next run; or has *drained* them, which declares the feeds ended and closes every window.
     ``batch_limit`` is the most files or Kafka offsets per batch, and ``remember_ids`` how long a
-    redelivered message is recognised, such as "7 days"; without them there is no limit.
+    redelivered message is recognised, such as "7 days"; without them there is no limit. The same goes for
+    ``forget_after_ms``, the event time after which an idle entity loses its history of sliding windows.
 
     ``history_file_bytes`` is for replaying finished tables. One that is too large for a batch is first
     sorted into files of that size, and a batch then takes one file per shuffle partition, so that
@@ -69,6 +69,7 @@ class StreamSettings:
     retries: int = 3
     retry_seconds: float = 20
     history_file_bytes: int | None = None
+    forget_after_ms: int | None = None
 
     def __post_init__(self) -> None:
         if self.until not in UNTIL:
@@ -92,7 +93,7 @@ class StreamJob:
         self._marks = f"{out}/state/end_marks"
         self._prefix = f"watchglass_{uuid.uuid4().hex[:8]}_"
         self._progress = ProgressLog(spark, f"{out}/progress", self._prefix)
-        self._writers: dict[str, DataStreamWriter] = {}
+        self._stages: list[dict[str, DataStreamWriter]] = [{}]
         self._clocks = 0
         self._holds_rows_back = False
 
@@ -116,15 +117,17 @@ class StreamJob:
         self.set_aside(f"undecodable_{table}", decoded, REJECTED_MESSAGES)
         return decoded.where(F.col("reason").isNull()).drop("topic", "msg_key", "payload", "file_name", "reason")
 
-    def in_event_time(self, rows: DataFrame, time_ms: str = "timestamp_ms") -> DataFrame:
+    def in_event_time(self, rows: DataFrame, time_ms: str = "timestamp_ms", *, drains: bool = True) -> DataFrame:
         """Watermark ``rows`` by their event time.
 
         Spark closes a window only when a later row arrives. To drain a feed, the job therefore sends
         a mark after it that moves the watermark to ``END_OF_TIME``; the mark's own window stays open.
+        If the clock is not one that ``drains``, the mark only brings about a batch.
         """
         self._clocks += 1
         files.make_folder(self.spark, self._marks)
-        marks = self.spark.readStream.text(self._marks).select(
+        sent = self.spark.readStream.text(self._marks)
+        marks = (sent if drains else sent.where(F.col("value") == "")).select(
             F.lit(END_OF_TIME + self.settings.disorder_ms).alias(time_ms),
             *(F.lit(0).cast(field.dataType).alias(field.name) for field in rows.schema if field.name != time_ms),
         )
@@ -134,11 +137,6 @@ class StreamJob:
             .withWatermark(EVENT_TIME, f"{self.settings.disorder_ms} milliseconds")
         )
 
-    def watermarks(self, query: str, batch: int) -> tuple[int, int]:
-        """A query's watermark before and in a batch. The batch closes the windows that end between."""
-        checkpoint = f"{self._checkpoints}/{query}"
-        return batch_watermark_ms(self.spark, checkpoint, batch - 1), batch_watermark_ms(self.spark, checkpoint, batch)
-
     def output(self, name: str, schema: str | StructType) -> BatchOutput:
         return BatchOutput(self.spark, f"{self.out}/{name}", schema)
 
@@ -154,40 +152,57 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{self.settings.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        self._writers[name] = writer.option("checkpointLocation", f"{self._checkpoints}/{name}")
-
-    def each_close(
-        self,
-        name: str,
-        windows: DataFrame,
-        period_ms: int,
-        handler: Handler,
-        arrivals: DataFrame,
-        keep_late: Callable[[DataFrame, int], None] | None = None,
-    ) -> None:
-        """Add a query on windows that end every ``period_ms``.
-
-        The handler gets the stored rows of ``windows`` whenever there are any or a window has closed.
-        ``arrivals`` are the feed's rows with their ``timestamp_ms``. Spark does not say which rows its
-        watermark drops, so these travel beside the windows: those whose window had closed before their
-        batch are counted as late, and handed to ``keep_late``.
+        self._stages[-1][name] = writer.option("checkpointLocation", f"{self._checkpoints}/{name}")
+
+    def each_close(self, name: str, windows: DataFrame, period_ms: int, handler: Handler, arrivals: DataFrame) -> None:
+        """Add a query on aggregates of windows that end every ``period_ms``.
+
+        The handler gets the stored rows of ``windows`` whenever there are any. ``arrivals`` are the feed's
+        rows with their ``timestamp_ms``. Spark does not say how many rows an aggregate drops as late, so
+        these times travel beside the windows, and those whose window had closed before are counted.
         """
-        arrival = F.col("arrival")
-        wrapped = arrivals.select(F.struct("*" if keep_late else "timestamp_ms").alias("arrival"))
+        arrival = F.col("arrival_ms")
         tally = F.array(F.count_if(arrival.isNull()), F.count(arrival))
 
         def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
-            before, now = self.watermarks(name, number)
-            is_late = floor_to(arrival["timestamp_ms"], period_ms) + period_ms <= before
+            is_late = floor_to(arrival, period_ms) + period_ms <= self._progress.watermark_before(name, number)
             wanted = batch.where(arrival.isNull() | is_late)
             rows, (released, late) = scratch.materialize_with(wanted, tally, self.spark)
-            if late and keep_late:
-                keep_late(rows.where(arrival.isNotNull()).select("arrival.*"), number)
-            if released or before // period_ms < now // period_ms:
-                return {**handler(rows.where(arrival.isNull()).drop("arrival"), number), LATE_ROWS: late}
-            return {LATE_ROWS: late}
+            figures = handler(rows.where(arrival.isNull()).drop("arrival_ms"), number) if released else {}
+            return {**figures, LATE_ROWS: late}
+
+        times = arrivals.select(F.col("timestamp_ms").alias("arrival_ms"))
+        self.each_batch(name, windows.unionByName(times, allowMissingColumns=True), handle)
+
+    def each_result(self, name: str, results: DataFrame, handler: Handler) -> None:
+        """Add a query on the results of keyed state, some rows of which only count ``late_rows``."""
+
+        def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
+            late = Observation()
+            counted = batch.observe(late, F.sum(LATE_ROWS).alias(LATE_ROWS))
+            figures = handler(counted.where(F.col(LATE_ROWS).isNull()).drop(LATE_ROWS), number)
+            return {**figures, LATE_ROWS: late.get[LATE_ROWS] or 0}
+
+        self.each_batch(name, results, handle)
+
+    def follow(self, name: str, relay: BatchOutput, step: Callable[[DataFrame], DataFrame], handler: Handler) -> None:
+        """Add a query on what a ``step`` makes of the stream of a log, which the queries added so far write.
+
+        This puts Spark's state after work that only a batch handler can do. A batch of the log is never cut,
+        and a run that is to end lets the earlier queries finish first.
+        """
+        written_by: dict[int, int] = {}
+
+        def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
+            # What the log held two batches ago was taken by the last one at the latest, and that is committed.
+            relay.discard_own(written_by.pop(number - 2, 0))
+            written_by[number] = next_batch(self.spark, relay.path)
+            return handler(batch, number)
 
-        self.each_batch(name, windows.unionByName(wrapped, allowMissingColumns=True), handle)
+        self._stages.append({})
+        files.make_folder(self.spark, relay.path)
+        stream = self.spark.readStream.schema(relay.schema).option("recursiveFileLookup", True).parquet(relay.path)
+        self.each_batch(name, step(stream), handle)
 
     def rereading(self, handler: Handler) -> Handler:
         """Decorates a handler that reads its batch more than once.
@@ -231,7 +246,7 @@ class StreamJob:
         """Outputs are numbered by batch, so they only make sense with the checkpoints that made them."""
         stored = set(files.child_names(self.spark, self._checkpoints))
         logged = set(files.child_names(self.spark, f"{self.out}/progress"))
-        if not logged <= stored <= self._writers.keys():
+        if not logged <= stored <= {name for stage in self._stages for name in stage}:
             raise ValueError(f"{self.out} belongs to another job or has lost its checkpoints; use a new folder")
 
     def _run_with_retries(self, drain: bool) -> None:
@@ -250,12 +265,13 @@ class StreamJob:
     def _run_once(self) -> None:
         queries: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, {**STATE_STORE, SHUFFLE_PARTITIONS: partition_count(self.spark)}):
-                for writer in self._writers.values():
-                    queries.append(writer.start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            for stage in self._stages:
+                with default_settings(self.spark, {**STATE_STORE, SHUFFLE_PARTITIONS: partition_count(self.spark)}):
+                    for writer in stage.values():
+                        queries.append(writer.start())
+                running = queries if self.settings.until != "stopped" or stage is self._stages[-1] else []
+                while running:
+                    running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in queries:
                 query.stop()

@@ -1,107 +1,182 @@
-"""Sliding windows per entity on a stream, scored against the entity's earlier windows.
+"""Sliding windows per entity on a stream, each with the statistics of the entity's earlier windows.
 
-Spark's state store holds only the slides that are still open. Closed slides are added to a stored
-history, on which the same operators run as in a backfill.
+Spark's keyed state holds, per entity, the slides whose windows are still open and the counts of its last
+windows. An event-time timer closes the windows, so a batch touches only the entities that it mentions or
+that have a window to close, however many others are idle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
-from watchglass.operators.ordering import last_per_key
-from watchglass.operators.windows import Sliding, tumbling
-from watchglass.sinks.keyed import KeyedTable
-from watchglass.streaming.runner import END_OF_TIME, StreamJob
+from watchglass.operators.windows import HISTORY, Sliding
+from watchglass.streaming.partials import fold_in_tasks
+from watchglass.streaming.progress import LATE_ROWS
 
-
-@dataclass(frozen=True)
-class Closed:
-    """Spans of the entities with windows that closed in one batch, their history included."""
-
-    spans: DataFrame
-    after_ms: int
-    until_ms: int
-
-    def includes(self, window_end_ms: Column) -> Column:
-        return (window_end_ms > self.after_ms) & (window_end_ms <= self.until_ms)
+_ENDS = ["first_end_ms", "last_end_ms"]
 
 
 @dataclass(frozen=True)
-class SlidingTallies:
-    """What to tally per entity and window, and how many past windows to ``keep``.
-
-    ``add_up`` merges overlapping spans of tallies into disjoint ones.
+class SlidingHistory:
+    """What to tally per entity and window, and what to remember of the windows before.
+
+    The columns ``counts`` are added up, and the history is that of the first of them: its last ``length``
+    non-empty windows, with or without the current one. The columns ``earliest`` are taken from a window's
+    first row in their order, which must begin with the event time. Windows with a count below
+    ``report_from`` only go into the history. An entity whose windows have been empty for longer than
+    ``forget_after_ms`` leaves the state and starts afresh; by default none does.
     """
 
     window: Sliding
-    tallies: list[Column]
-    add_up: Callable[[DataFrame], DataFrame]
-    keep: int
-
-    def each_close(
-        self,
-        job: StreamJob,
-        name: str,
-        feed: DataFrame,
-        handler: Callable[[Closed, int], Mapping[str, int]],
-        mentions_of: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        """Add a query that tallies the mentions of a ``feed`` and calls the handler as windows close.
-
-        A slide is tallied once, for all its windows, and released when the first of them closes. A row
-        that comes after that is tallied apart, for just the windows that the watermark has not passed.
+    counts: Sequence[str]
+    length: int
+    include_current: bool = True
+    earliest: Sequence[str] = ()
+    report_from: float = 0
+    forget_after_ms: int | None = None
+
+    def closed_windows(self, rows: DataFrame) -> DataFrame:
+        """Of watermarked rows, each window as it closes, with its tallies and the columns of ``HISTORY``.
+
+        A late row still counts in those of its windows that are open. Late rows are counted in further
+        rows of the result, which have no ``window_end_ms``.
         """
-        size, slide = self.window.size_ms, self.window.slide_ms
-        released = (
-            tumbling(job.in_event_time(mentions_of(feed)), ["entity"], *self.tallies, size_ms=slide)
-            .withColumns({"first_end_ms": F.col("window_end_ms"), "last_end_ms": F.col("window_start_ms") + size})
-            .drop("window_start_ms", "window_end_ms")
+        folds = {**dict.fromkeys(self.counts, "sum"), **dict.fromkeys(self.earliest, "first")}
+        spanned = rows.select("entity", *self.window.span(F.col("timestamp_ms")), *folds)
+        slides = fold_in_tasks(spanned, ["entity", *_ENDS], folds, self.earliest)
+        tallies = slides.select(*folds).schema.toDDL()
+        spans = slides.groupBy("entity").transformWithState(
+            _Processor(self, slides.drop("entity").schema),
+            f"entity string, {LATE_ROWS} bigint, {tallies}, windows array<struct<window_end_ms bigint, {HISTORY}>>",
+            "append",
+            "eventTime",
         )
-        span = released.drop("entity").schema.simpleString()
-        stragglers = job.output(f"state/{name}_late", released.schema)
-        history = KeyedTable(
-            job.spark,
-            f"{job.out}/state/{name}",
-            f"entity string, closed_ms bigint, has_open_windows boolean, spans array<{span}>",
-            lambda rows: last_per_key(rows, ["entity"], ["closed_ms"]),
-        )
-
-        def keep_late(rows: DataFrame, number: int) -> None:
-            first_open = self.window.first_end(F.lit(job.watermarks(name, number)[0]).cast("long"))
-            spans = mentions_of(rows).groupBy("entity", *self.window.span(F.col("timestamp_ms"))).agg(*self.tallies)
-            still_open = spans.where(F.col("last_end_ms") >= first_open).withColumn("first_end_ms", first_open)
-            stragglers.write(still_open, number)
-
-        def advance(spans: DataFrame, number: int) -> Mapping[str, int]:
-            before, now = job.watermarks(name, number)
-            last_close = max(history.changes.numbers(number), default=-1)
-            waiting = stragglers.read(batch for batch in stragglers.numbers() if batch > last_close)
-            closed = Closed(self.add_up(_with_history(spans.unionByName(waiting), history, number)), before, now)
-            if now < END_OF_TIME:
-                history.upsert(self._to_keep(closed), number)
-            stragglers.discard_own(last_close)
-            return handler(closed, number)
-
-        job.each_close(name, released, slide, advance, feed, keep_late)
-
-    def _to_keep(self, closed: Closed) -> DataFrame:
-        recent = self.window.latest(closed.spans, "entity", self.keep + self.window.overlap)
-        return recent.groupBy("entity").agg(
-            F.lit(closed.until_ms).cast("long").alias("closed_ms"),
-            (F.max("last_end_ms") > closed.until_ms).alias("has_open_windows"),
-            F.collect_list(F.struct(*recent.drop("entity").columns)).alias("spans"),
-        )
-
-
-def _with_history(spans: DataFrame, history: KeyedTable, batch: int) -> DataFrame:
-    """Add the stored spans of the entities that have new mentions or open windows."""
-    if not history.changes.numbers(batch):
-        return spans
-    # An entity with open windows is rewritten at every close, so the last upsert names them all.
-    still_open = history.changes.latest(batch).where("has_open_windows")
-    active = spans.select("entity").union(still_open.select("entity")).distinct()
-    return spans.unionByName(history.read(before=batch, keys=active).select("entity", F.inline("spans")))
+        return spans.select("entity", LATE_ROWS, *folds, F.inline_outer("windows"))
+
+
+class _RecentCounts:
+    """The last counts, with exact sums of them and of their squares."""
+
+    def __init__(self, length: int, runs: Iterable[tuple[int, int]] = ()) -> None:
+        self._counts = deque((count for count, windows in runs for _ in range(windows)), length)
+        self._total, self._squares = sum(self._counts), sum(count * count for count in self._counts)
+
+    def add(self, count: int) -> None:
+        oldest = self._counts[0] if len(self._counts) == self._counts.maxlen else 0
+        self._counts.append(count)
+        self._total += count - oldest
+        self._squares += count * count - oldest * oldest
+
+    def statistics(self) -> tuple[int, float, float]:
+        size = len(self._counts)
+        scatter = size * self._squares - self._total**2
+        return size, self._total / max(size, 1), math.sqrt(scatter / max(size * (size - 1), 1))
+
+    def runs(self) -> list[tuple[int, int]]:
+        return [(count, len(list(equal))) for count, equal in groupby(self._counts)]
+
+
+class _Processor(StatefulProcessor):
+    """A slide is the ends of its first and last open window, then its counts, then its earliest row."""
+
+    def __init__(self, spec: SlidingHistory, slide: StructType) -> None:
+        self._spec, self._slide, self._step = spec, slide, spec.window.slide_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._timers = handle
+        self._open = handle.getListState("open_slides", self._slide)
+        self._history = handle.getListState("history", "count bigint, windows int")
+        self._last_end = handle.getValueState("last_end", "window_end_ms bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        first_open, slides, late = self._first_open(timerValues), list(self._open.get()), 0
+        by_ends = {slide[:2]: slide for slide in slides}
+        for _, first_end, last_end, *tallies in rows:
+            late += tallies[0] if first_end < first_open else 0
+            if last_end >= first_open:
+                ends = max(first_end, first_open), last_end
+                parts = [(*ends, *tallies), *([by_ends[ends]] if ends in by_ends else [])]
+                by_ends[ends] = (*ends, *self._tally(parts))
+        if by_ends:
+            self._open.put(sorted(by_ends.values()))
+            if not slides or min(by_ends)[0] < slides[0][0]:
+                self._timers.registerTimer(min(by_ends)[0])
+        if late:
+            yield Row(entity=key[0], **{LATE_ROWS: late})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        spec, first_open, slides = self._spec, self._first_open(timerValues), list(self._open.get())
+        recent = _RecentCounts(spec.length, self._history.get())
+        last_end = max(self._last_end.get() or [0]) if spec.forget_after_ms else 0
+        for ends, tallies in self._spans(slides, first_open):
+            if self._has_lapsed(last_end, ends.start):
+                recent = _RecentCounts(spec.length)
+            windows, last_end = tuple(self._go_through(ends, tallies[0], recent)), ends[-1]
+            if windows:
+                yield Row(entity=key[0], windows=windows, **dict(zip([*spec.counts, *spec.earliest], tallies)))
+
+        still_open = [(max(slide[0], first_open), *slide[1:]) for slide in slides if slide[1] >= first_open]
+        if still_open:
+            by_ends = groupby(sorted(still_open, key=_ends), _ends)
+            self._open.put([(*ends, *self._tally(list(parts))) for ends, parts in by_ends])
+            self._timers.registerTimer(still_open[0][0])
+        else:
+            self._open.clear()
+        self._remember(recent, last_end, first_open, is_idle=not still_open)
+
+    def _first_open(self, timer_values) -> int:
+        return (timer_values.getCurrentWatermarkInMs() // self._step + 1) * self._step
+
+    def _tally(self, slides: list[tuple]) -> tuple:
+        earliest = 2 + len(self._spec.counts)
+        counts = (sum(slide[place] for slide in slides) for place in range(2, earliest))
+        return *counts, *min(slide[earliest:] for slide in slides)
+
+    def _spans(self, slides: list[tuple], first_open: int) -> Iterator[tuple[range, tuple]]:
+        """The ends of the windows that close, in runs that hold the same slides, with their tallies."""
+        changes = {min(end, first_open) for slide in slides for end in (slide[0], slide[1] + self._step)}
+        waiting, inside = deque(slides), []
+        for start, stop in pairwise(sorted(changes)):
+            while waiting and waiting[0][0] <= start:
+                inside.append(waiting.popleft())
+            inside = [slide for slide in inside if slide[1] >= start]
+            if inside:
+                yield range(start, stop, self._step), self._tally(inside)
+
+    def _go_through(self, ends: range, count: int, recent: _RecentCounts) -> Iterator[tuple]:
+        include_current, is_reported = self._spec.include_current, count >= self._spec.report_from
+        for end in ends:
+            if include_current:
+                recent.add(count)
+            if is_reported:
+                yield end, *recent.statistics()
+            if not include_current:
+                recent.add(count)
+
+    def _has_lapsed(self, last_end: int, next_end: int) -> bool:
+        return bool(self._spec.forget_after_ms and last_end) and next_end - last_end > self._spec.forget_after_ms
+
+    def _remember(self, recent: _RecentCounts, last_end: int, first_open: int, is_idle: bool) -> None:
+        runs = recent.runs()
+        if self._has_lapsed(last_end, first_open):
+            self._history.clear()
+            self._last_end.clear()
+        elif runs:
+            self._history.put(runs)
+            if self._spec.forget_after_ms:
+                self._last_end.update((last_end,))
+                if is_idle:
+                    self._timers.registerTimer(last_end + self._spec.forget_after_ms)
+
+
+def _ends(slide: tuple) -> tuple[int, int]:
+    return slide[:2]
