@@ -11,7 +11,7 @@ from watchglass import files, scratch
 from watchglass.operators.ordering import last_per_key
 from watchglass.session import side_by_side
 from watchglass.sinks.batches import BatchOutput
-from watchglass.sinks.keyed import KeyedTable
+from watchglass.sinks.keyed import KeyedTable, latest_wins
 
 
 def test_a_batch_is_written_once(spark, tmp_path):
@@ -41,7 +41,7 @@ def test_only_batches_of_the_same_run_are_discarded(spark, tmp_path):
 
 def test_keyed_table_through_snapshots_and_retries(spark, tmp_path):
     schema = "key bigint, version int"
-    table = KeyedTable(spark, str(tmp_path), schema, lambda rows: last_per_key(rows, ["key"], ["version"]), 2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], lambda rows: last_per_key(rows, ["key"], ["version"]), 2)
     state = {}
     for batch in range(5):
         rows = spark.range(batch, batch + 2, numPartitions=1).select(
@@ -55,6 +55,34 @@ def test_keyed_table_through_snapshots_and_retries(spark, tmp_path):
     assert (table.snapshots.numbers(), table.changes.numbers()) == ([1, 3], [2, 3, 4])
 
 
+def test_compaction_rewrites_only_the_buckets_with_changes_or_expired_rows(spark, tmp_path):
+    def versions(first: int, end: int, version: int):
+        return spark.range(first, end).select(F.col("id").alias("key"), F.lit(version).alias("version"))
+
+    def buckets(snapshot: int) -> set[str]:
+        return {path.name for path in tmp_path.glob(f"table/snapshots/*{snapshot}/bucket=*")}
+
+    def opened() -> KeyedTable:
+        return latest_wins(spark, str(tmp_path / "table"), "key bigint, version int", ["key"], ["version"])
+
+    table, removals = opened(), BatchOutput(spark, str(tmp_path / "removals"), "key bigint")
+    table.upsert(versions(0, 500, 1), 0)
+    table.compact(0)
+    table.upsert(versions(7, 8, 2), 1)
+    expired = F.col("key").isin(7, 8) & (F.col("version") < 2)
+    assert table.compact(1, expired, removals) == table.compact(1, expired, removals) == 1
+    assert_same_rows(removals.read(), [(8,)])
+    assert_same_rows(table.read(), [(key, 1 + (key == 7)) for key in range(500) if key != 8])
+    assert (len(buckets(0)), len(buckets(1)), table.may_hold(expired)) == (16, 2, False)
+    assert len(table.read(keys=spark.range(7, 8).toDF("key")).inputFiles()) == 1
+
+    table.compact(2, F.col("key") == 7)
+    assert (len(buckets(0)), table.superseded()) == (14, [])
+    later_run = opened()
+    later_run.compact(3, F.col("key") == 9)
+    assert later_run.superseded() == [f"{tmp_path}/table/snapshots/batch=00000001/{name}" for name in buckets(2)]
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     outside = scratch.scratch_folder(spark)
     with scratch.scope(spark):

@@ -14,12 +14,11 @@ from watchglass.operators.entities import version_history
 from watchglass.operators.frequency import anomalies
 from watchglass.operators.mentions import dated, from_complaints, from_payments
 from watchglass.operators.merchants import risky_weeks
-from watchglass.operators.ordering import last_per_key
 from watchglass.operators.payments import with_event_time
 from watchglass.operators.summaries import daily_summaries
 from watchglass.scratch import materialize
 from watchglass.sinks.batches import BatchOutput
-from watchglass.sinks.keyed import KeyedTable
+from watchglass.sinks.keyed import KeyedTable, latest_wins
 from watchglass.sources.tables import read_listed_names, read_table, read_terms, tie_to_inputs
 
 DAY_KEY = ["entity", "window_end_ms"]
@@ -56,9 +55,7 @@ def backfill_alerts(
 
 def daily_score_table(spark: SparkSession, out: str) -> KeyedTable:
     """Stored daily scores. Mentions only accumulate, so the row that counts the most is current."""
-    return KeyedTable(
-        spark, f"{out}/daily_scores", DAILY_SCORES, lambda rows: last_per_key(rows, DAY_KEY, ["mention_count"])
-    )
+    return latest_wins(spark, f"{out}/daily_scores", DAILY_SCORES, DAY_KEY, ["mention_count"])
 
 
 def score_days(spark: SparkSession, mentions: str, listings: str, out: str) -> JobResult:

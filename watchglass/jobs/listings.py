@@ -10,13 +10,12 @@ from watchglass.jobs.dictionaries import build_sanctions_dictionary, load_sancti
 from watchglass.jobs.result import JobResult, finished
 from watchglass.messages import LIST_HIT, LIST_HIT_TOPIC
 from watchglass.operators import risk, screening
-from watchglass.operators.ordering import last_per_key
 from watchglass.operators.sanction_lists import entity_records
 from watchglass.operators.skew import lookup_join
 from watchglass.session import side_by_side
 from watchglass.sinks.batches import BatchOutput, next_batch
 from watchglass.sinks.entity_tables import EntityTables
-from watchglass.sinks.keyed import KeyedTable
+from watchglass.sinks.keyed import latest_wins
 from watchglass.sinks.topics import Producer
 from watchglass.sources.tables import read_table
 from watchglass.streaming.refresh import ReloadedTable
@@ -34,9 +33,7 @@ def onboard_sanctions(spark: SparkSession, sanction_lines: DataFrame, mentions:
     take this job's folder as their ``listings``. Lists that are delivered again change nothing.
     """
     lists, tables = load_sanction_lists(spark, sanction_lines, out), EntityTables(spark, out)
-    dimension = KeyedTable(
-        spark, f"{out}/listed_entities", _RECORDS, lambda rows: last_per_key(rows, ["entity_id"], ["version"])
-    )
+    dimension = latest_wins(spark, f"{out}/listed_entities", _RECORDS, ["entity_id"], ["version"])
     version = next_batch(spark, dimension.changes.path)
     changed = entity_records(lists.rows).subtract(dimension.read().drop("version"))
     names = lists.rows.select(F.lower("entity_name").alias("name_lc"), "entity_id")

@@ -22,7 +22,7 @@ def update_profiles(
     A late mention still counts in the profile, but no longer in the factors of its day.
     """
     current_names, job, model = name_reader(spark, listings), StreamJob(spark, out, settings), risk.RiskModel()
-    table = KeyedTable(spark, f"{out}/entity_profiles", profiles.PARTS, profiles.merge_parts)
+    table = KeyedTable(spark, f"{out}/entity_profiles", profiles.PARTS, ["entity"], profiles.merge_parts)
 
     def upsert(batch: DataFrame, number: int) -> dict[str, int]:
         names, is_day = current_names(), F.col("day").isNotNull()

@@ -79,7 +79,7 @@ class BatchOutput:
 
     def discard_own(self, before: int) -> None:
         """Remove superseded batches that this very object wrote. Those of earlier runs stay."""
-        for number in [number for number in self._own if number < before]:
+        for number in [number for number in sorted(self._own) if number < before]:
             files.remove_folder(self.spark, batch_path(self.path, number))
             self._own.remove(number)
 

@@ -23,11 +23,11 @@ class EntityTables:
 
     def __init__(self, spark: SparkSession, out: str) -> None:
         self.dimensions = {
-            name: KeyedTable(spark, f"{out}/{name}", DIMENSION, entities.merge_dimension)
+            name: KeyedTable(spark, f"{out}/{name}", DIMENSION, ["entity_id"], entities.merge_dimension)
             for name in entities.DIMENSIONS.values()
         }
-        self.lookup = KeyedTable(spark, f"{out}/sanctioned_lookup", LOOKUP, entities.merge_lookup)
-        self.names = KeyedTable(spark, f"{out}/sanctioned_names", NAMES, entities.merge_names)
+        self.lookup = KeyedTable(spark, f"{out}/sanctioned_lookup", LOOKUP, ["entity_id"], entities.merge_lookup)
+        self.names = KeyedTable(spark, f"{out}/sanctioned_names", NAMES, ["name_lc", "entity_id"], entities.merge_names)
 
     def read_dimensions(self) -> DataFrame:
         return reduce(DataFrame.union, (table.read() for table in self.dimensions.values())).select(

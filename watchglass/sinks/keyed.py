@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchglass import files
+from watchglass.operators.ordering import last_per_key
 from watchglass.operators.skew import lookup_join
-from watchglass.sinks.batches import BatchOutput, next_batch
+from watchglass.session import partition_count
+from watchglass.sinks.batches import BatchOutput, batch_path, next_batch
 
 SNAPSHOT_EVERY = 30
+MIN_BUCKETS = 16
+_INDEX = "_buckets.json"
 
 
 class KeyedTable:
-    """A table with one row per key, of which an upsert writes only the rows it changes.
+    """A table by ``keys``, of which an upsert writes only the rows it changes.
 
-    ``merge`` reduces any rows to one per key and must accept its own output. Reading merges the
-    newest snapshot with the changes since; a new snapshot is taken when those have piled up.
+    ``merge`` reduces the rows of each key and must accept its own output. Reading merges the newest
+    snapshot with the changes since. When those have piled up they are compacted into a new snapshot, which
+    rewrites only the buckets of keys that they touch and refers to older snapshots for the others. The
+    first snapshot fixes the number of buckets, at one per shuffle partition.
     """
 
     def __init__(
@@ -24,35 +33,120 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         snapshot_every: int = SNAPSHOT_EVERY,
     ) -> None:
+        self.path = path
         self.changes = BatchOutput(spark, f"{path}/changes", schema)
         self.snapshots = BatchOutput(spark, f"{path}/snapshots", schema)
+        self._spark = spark
+        self._keys = list(keys)
         self._merge = merge
         self._snapshot_every = snapshot_every
+        self._own_buckets: set[str] = set()
 
-    def upsert(self, rows: DataFrame, batch: int | None = None) -> int:
-        """Apply rows, once per ``batch`` number, and return how many keys they touch."""
+    def upsert(self, rows: DataFrame, batch: int | None = None, expired: Column | None = None) -> int:
+        """Apply rows, once per ``batch`` number, and return how many keys they touch.
+
+        If a compaction is due, it drops the rows that have ``expired``.
+        """
         if batch is None:
-            batch = next_batch(self.changes.spark, self.changes.path)
+            batch = self.next_batch()
         touched = self.changes.write(self._merge(rows), batch)
-        snapshot, changes = self._sources(None)
-        if len(changes) >= self._snapshot_every:
-            self.snapshots.write(self.read(), batch)
-            # What the new snapshot replaces stays until the next one, for readers that are under way.
-            self.changes.discard_own(min(changes))
-            self.snapshots.discard_own(min(snapshot, default=0))
+        if len(self._sources()[1]) >= self._snapshot_every:
+            self.compact(batch, expired)
         return touched
 
+    def next_batch(self) -> int:
+        return max(next_batch(self._spark, part.path) for part in (self.changes, self.snapshots))
+
     def read(self, *, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, optionally as it stood ``before`` a batch, or only for the distinct ``keys``."""
-        snapshot, changes = self._sources(before)
-        rows = self.snapshots.read(snapshot).unionByName(self.changes.read(changes))
-        if keys is not None and (snapshot or changes):
-            rows = lookup_join(rows, keys, keys.columns, "left_semi").select(rows.columns)
-        return self._merge(rows).select(rows.columns) if len(snapshot + changes) > 1 else rows
-
-    def _sources(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.numbers(before)[-1:]
-        return snapshot, [number for number in self.changes.numbers(before) if number > max(snapshot, default=-1)]
+        """The table, optionally as it stood ``before`` a batch, or only the buckets and rows of distinct ``keys``."""
+        index, changes = self._sources(before)
+        buckets = self._buckets_of(keys, len(index)) if keys is not None and index else range(len(index))
+        rows = self._stored(index, buckets).unionByName(self.changes.read(changes))
+        if keys is not None and (index or changes):
+            rows = lookup_join(rows, keys, self._keys, "left_semi").select(rows.columns)
+        return self._merge(rows).select(rows.columns) if bool(index) + len(changes) > 1 else rows
+
+    def may_hold(self, condition: Column) -> bool:
+        """Whether a stored row meets the condition, even a superseded one. File statistics mostly settle that."""
+        index, changes = self._sources()
+        return not self._stored(index, range(len(index))).union(self.changes.read(changes)).where(condition).isEmpty()
+
+    def compact(self, batch: int, expired: Column | None = None, removals: BatchOutput | None = None) -> int:
+        """Rewrite the buckets that have changes or ``expired`` rows, without the latter, once per ``batch`` number.
+
+        The dropped rows are first written to the log ``removals``, if there is one, and their count is returned.
+        """
+        if self.snapshots.has(batch):
+            return removals.read([batch]).count() if removals and removals.has(batch) else 0
+        index, changes = self._sources()
+        index = index or [None] * max(partition_count(self._spark), MIN_BUCKETS)
+        is_expired = F.lit(False) if expired is None else expired.eqNullSafe(True)
+        changed = self.changes.read(changes)
+        due = self._buckets_of(changed.union(self._stored(index, range(len(index))).where(is_expired)), len(index))
+        if not due:
+            return 0
+        merged = self._merge(self._stored(index, due).union(changed)).select(changed.columns)
+        removed = removals.write(merged.where(is_expired), batch) if removals else 0
+        # What the new snapshot replaces stays until the next one, for a retry and for readers that are under way.
+        self.changes.discard_own(min(changes, default=batch))
+        for folder in self._own_buckets - set(self._folders(index, range(len(index)))):
+            files.remove_folder(self._spark, folder)
+            self._own_buckets.remove(folder)
+        self._write_snapshot(merged.where(~is_expired), index, due, batch)
+        return removed
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader and no retry needs. Those of earlier runs are the owner's to delete."""
+        index, _ = self._sources(max(self.snapshots.numbers(), default=0))
+        needed, older = set(self._folders(index, range(len(index)))), self.snapshots.numbers()[:-1]
+        snapshots = [batch_path(self.snapshots.path, number) for number in older]
+        buckets = {f"{path}/{name}" for path in snapshots for name in self._bucket_names(path)}
+        absorbed = self.changes.numbers(max(older, default=-1) + 1)
+        return [*(batch_path(self.changes.path, number) for number in absorbed), *sorted(buckets - needed)]
+
+    def _write_snapshot(self, rows: DataFrame, index: list[int | None], due: set[int], batch: int) -> None:
+        target = batch_path(self.snapshots.path, batch)
+        with files.staging(self._spark, target) as staged:
+            bucketed = rows.withColumn("bucket", self._bucket(len(index))).repartition(len(due), "bucket")
+            writer = bucketed.sortWithinPartitions("bucket", *self._keys).write.partitionBy("bucket")
+            writer.options(**files.NO_SUCCESS_MARKER).parquet(staged)
+            filled = {int(name.removeprefix("bucket=")) for name in self._bucket_names(staged)}
+            index = [batch if at in filled else None if at in due else held for at, held in enumerate(index)]
+            files.write_text(self._spark, f"{staged}/{_INDEX}", json.dumps(index))
+            files.commit(self._spark, staged, target)
+        self._own_buckets.update(self._folders(index, filled))
+
+    def _sources(self, before: int | None = None) -> tuple[list[int | None], list[int]]:
+        """For each bucket the snapshot that holds it, if it has rows, and the batches of changes since."""
+        snapshot = max(self.snapshots.numbers(before), default=-1)
+        changes = [number for number in self.changes.numbers(before) if number > snapshot]
+        if snapshot < 0:
+            return [], changes
+        index = files.read_text(self._spark, f"{batch_path(self.snapshots.path, snapshot)}/{_INDEX}")
+        return json.loads(index), changes
+
+    def _bucket(self, count: int) -> Column:
+        typed = (F.col(key).cast(self.changes.schema[key].dataType) for key in self._keys)
+        return F.pmod(F.xxhash64(*typed), F.lit(count))
+
+    def _buckets_of(self, rows: DataFrame, count: int) -> set[int]:
+        return set(rows.select(F.collect_set(self._bucket(count))).first()[0])
+
+    def _bucket_names(self, snapshot: str) -> list[str]:
+        return [name for name in files.child_names(self._spark, snapshot) if name.startswith("bucket=")]
+
+    def _folders(self, index: list[int | None], buckets: Iterable[int]) -> list[str]:
+        return [f"{batch_path(self.snapshots.path, index[at])}/bucket={at}" for at in buckets if index[at] is not None]
+
+    def _stored(self, index: list[int | None], buckets: Iterable[int]) -> DataFrame:
+        folders = self._folders(index, buckets)
+        return self._spark.read.schema(self.snapshots.schema).parquet(*folders) if folders else self.snapshots.read([])
+
+
+def latest_wins(spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]) -> KeyedTable:
+    """A table that keeps each key's last row by ``order``."""
+    return KeyedTable(spark, path, schema, keys, lambda rows: last_per_key(rows, keys, order))
