@@ -13,6 +13,7 @@ from watchglass.functions.times import DAY, HOUR, MINUTE
 from watchglass.operators import companies, frequency, merchants, risk, screening
 from watchglass.operators.summaries import daily_summaries
 from watchglass.operators.windows import Sliding, Trailing
+from watchglass.streaming.joins import Lookback
 
 
 def window_ends(ms: int, window: Sliding) -> range:
@@ -118,8 +119,10 @@ def test_payments_before_a_complaint_include_both_ends_of_the_day(spark, either_
     complaints = [
         {"company": name, "timestamp_ms": T0 + at} for name, at in (("acme\t", DAY), ("acme", 3 * DAY), (" ", DAY))
     ]
-    found = companies.payments_before(
+    recent = Lookback(["company_key"], ["payment_count", "suspicious_count"], DAY)
+    matches = recent.matches(
         companies.complaint_events(frame(spark, "complaints", complaints)),
         companies.payment_events(frame(spark, "payments", payments)),
     )
-    assert_same_rows(found.drop("complaint_id", "event_ms"), [(1, 3, 2, T0 + DAY), (2, 0, 0, None)])
+    found = recent.totals(matches).drop("company_key", "complaint_id", "event_ms")
+    assert_same_rows(found, [(1, 3, 2, T0 + DAY), (2, 0, 0, None)])

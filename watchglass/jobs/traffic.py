@@ -2,41 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from watchglass.functions.times import DAY, HOUR, MINUTE, event_ms, floor_to, ingest_ms
+from watchglass.functions.times import HOUR, event_ms, floor_to, ingest_ms
 from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import companies, heavy_hitters
 from watchglass.operators.mentions import dated
-from watchglass.operators.ordering import last_per_key
-from watchglass.operators.skew import lookup_join
-from watchglass.operators.windows import tumbling
-from watchglass.schemas import TABLES
-from watchglass.sinks.keyed import KeyedTable
+from watchglass.operators.windows import mark_overdue, tumbling
+from watchglass.schemas import ARRIVAL_ORDER, TABLES
+from watchglass.scratch import materialize_with
+from watchglass.sinks.keyed import latest_wins
 from watchglass.streaming.dedup import FirstArrivals
+from watchglass.streaming.joins import Lookback
+from watchglass.streaming.progress import LATE_ROWS
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 
 PROFILES = """msg_id bigint, company string, complaint_count bigint, average_severity double, first_seen_ms bigint,
     severity_sum double"""
 FEED_HOURS = """feed string, hour_start_ms bigint, row_count bigint, missing_id_count bigint, last_record_id string,
     last_ingest_ms bigint"""
-RECENT_PAYMENTS = "company_key string, event_ms bigint, payments bigint, suspicious bigint"
+ADMITTED = "entity string, timestamp_ms bigint, mention_count bigint, newest_ms bigint"
 COMPLAINT_PAYMENTS = """msg_id bigint, complaint_id string, event_ms bigint, payment_count bigint,
     suspicious_count bigint, last_payment_ms bigint"""
 
 
 def count_daily_mentions(spark: SparkSession, mentions: str, out: str, settings: StreamSettings = LIVE) -> JobResult:
-    """Count mentions per entity and day; a day is stored once, when it closes, and then forgotten."""
+    """Count mentions per entity and day; a day is stored once, when it closes, and then forgotten.
+
+    A day is closed by the first mention to arrive that lies the allowed disorder past its end. That is
+    decided row by row, ahead of the aggregate, so the counts are the same wherever the batches end.
+    """
     job = StreamJob(spark, out, settings)
+    admitted = job.output("state/admitted", ADMITTED)
     counts = job.output("daily_counts", "entity string, window_start_ms bigint, mention_count bigint")
 
-    def store(batch: DataFrame, number: int) -> dict[str, int]:
-        return {"entity_days": counts.write(batch, number)}
-
-    feed = dated(job.feed(mentions, "mentions"))
-    days = tumbling(job.in_event_time(feed), ["entity"], F.count("*").alias("mention_count"))
-    job.each_close("daily_counts", days, DAY, store, feed)
+    def admit(batch: DataFrame, number: int) -> dict[str, int]:
+        rows, newest_ms = materialize_with(batch, F.max("timestamp_ms"), spark)
+        earlier, late = admitted.latest(number).first(), Observation()
+        before_ms = earlier.newest_ms if earlier else 0
+        marked = mark_overdue(rows, settings.disorder_ms, before_ms)
+        in_time = marked.observe(late, F.count_if("is_overdue").alias(LATE_ROWS)).where("NOT is_overdue")
+        newest = F.lit(max(before_ms, newest_ms or 0)).cast("long").alias("newest_ms")
+        tallies = F.max("timestamp_ms").alias("timestamp_ms"), F.count("*").alias("mention_count"), newest
+        admitted.write(tumbling(in_time, ["entity"], *tallies), number)
+        return late.get
+
+    def add_up(tallies: DataFrame) -> DataFrame:
+        return tumbling(job.in_event_time(tallies), ["entity"], F.sum("mention_count").alias("mention_count"))
+
+    feed = dated(job.feed(mentions, "mentions")).select(*ARRIVAL_ORDER, "entity", "timestamp_ms")
+    job.each_batch("daily_counts", feed, admit)
+    job.follow("closed_days", admitted, add_up, lambda days, number: {"entity_days": counts.write(days, number)})
     figures = job.run()
     return finished(counts.read(), figures)
 
@@ -75,9 +92,7 @@ def profile_companies(spark: SparkSession, complaints: str, out: str, settings:
     """Keep each company's complaint count and mean severity, and log them after every complaint."""
     job = StreamJob(spark, out, settings)
     updates = job.output("profile_updates", PROFILES)
-    profiles = KeyedTable(
-        spark, f"{out}/company_profiles", PROFILES, lambda rows: last_per_key(rows, ["company"], ["complaint_count"])
-    )
+    profiles = latest_wins(spark, f"{out}/company_profiles", PROFILES, ["company"], ["complaint_count"])
 
     @job.rereading
     def update(batch: DataFrame, number: int) -> dict[str, int]:
@@ -103,42 +118,25 @@ def join_recent_payments(
 ) -> JobResult:
     """Give each complaint the payments that its company received in the hours before it.
 
-    A stream-to-stream join would pair every complaint of a busy company with every payment. Instead
-    both feeds wait in one aggregate until the watermark of the slower has passed them, and are then
-    matched by running totals against the payments that are still recent enough. A payment is stored
-    once, in a folder numbered by the minute that released it, and expires with that folder.
+    The feeds meet in a watermarked interval join, whose state Spark evicts. Payments enter it added up by
+    time, so a busy company's complaints are not paired with each of its payments. A complaint is answered
+    once the watermark of the slower feed has passed it.
     """
-    job, lookback_ms = StreamJob(spark, out, settings), lookback_hours * HOUR
-    joined, recent = job.output("complaint_payments", COMPLAINT_PAYMENTS), job.output("state/payments", RECENT_PAYMENTS)
-
-    def match(batch: DataFrame, number: int) -> dict[str, int]:
-        before, now = (watermark // MINUTE for watermark in job.watermarks("complaint_payments", number))
-        expired = before - lookback_ms // MINUTE
-        complained = batch.where(F.col("msg_id").isNotNull()).select(
-            "company_key", "event_ms", "msg_id", "complaint_id"
-        )
-        released = batch.where(F.col("payments") > 0).select(recent.columns)
-        paid = released.union(recent.read(minute for minute in recent.numbers(now) if minute > expired))
-        relevant = lookup_join(paid, complained.select("company_key").distinct(), ["company_key"], "left_semi")
-        matched = joined.write(companies.payments_before(complained, relevant, lookback_ms), number)
-        kept = recent.write(released.where(F.col("event_ms") >= now * MINUTE - lookback_ms), now)
-        recent.discard_own(expired + 1)
-        return {"complaints": matched, "stored_payments": kept}
+    job = StreamJob(spark, out, settings)
+    joined = job.output("complaint_payments", COMPLAINT_PAYMENTS)
+    recent = Lookback(["company_key"], ["payment_count", "suspicious_count"], lookback_hours * HOUR)
+
+    def store(matches: DataFrame, number: int) -> dict[str, int]:
+        totals = recent.totals(matches).withColumnRenamed("last_ms", "last_payment_ms")
+        return {"complaints": joined.write(totals, number)}
 
     sides = (
         companies.complaint_events(job.feed(complaints, "complaints", order=event_ms())),
         companies.payment_events(job.feed(payments, "payments", spread=True, order=event_ms())),
     )
-    complained, paid = (job.in_event_time(side, "event_ms") for side in sides)
-    waiting = tumbling(
-        complained.unionByName(paid, allowMissingColumns=True),
-        ["company_key", "event_ms", "msg_id", "complaint_id"],
-        F.sum("payments").alias("payments"),
-        F.sum("suspicious").alias("suspicious"),
-        size_ms=MINUTE,
-    )
+    matches = recent.matches(*(job.in_event_time(side, "event_ms") for side in sides))
     arrivals = DataFrame.union(*(side.select(F.col("event_ms").alias("timestamp_ms")) for side in sides))
-    job.each_close("complaint_payments", waiting, MINUTE, match, arrivals)
+    job.each_close("complaint_payments", matches, 1, store, arrivals)
     figures = job.run()
     return finished(joined.read(), figures)
 
@@ -148,12 +146,7 @@ def log_feed_progress(
 ) -> JobResult:
     """Keep an hourly log of the rows that the complaint and entity feeds deliver."""
     job = StreamJob(spark, out, settings)
-    hours = KeyedTable(
-        spark,
-        f"{out}/feed_hours",
-        FEED_HOURS,
-        lambda rows: last_per_key(rows, ["feed", "hour_start_ms"], ["row_count"]),
-    )
+    hours = latest_wins(spark, f"{out}/feed_hours", FEED_HOURS, ["feed", "hour_start_ms"], ["row_count"])
 
     def arrivals(location: str, table: str, record_id: str) -> DataFrame:
         row = F.struct(ingest_ms().alias("last_ingest_ms"), "msg_id", F.col(record_id).alias("last_record_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from watchglass.functions.names import folded_name, normal_name
 from watchglass.functions.text import any_present, or_empty
 from watchglass.functions.times import DAY, event_ms, floor_to, ingest_ms, parse_day
-from watchglass.operators.ordering import first_per_key, highest, lowest, ordered, total
+from watchglass.operators.ordering import first_per_key, lowest, ordered, total
 from watchglass.schemas import ARRIVAL_ORDER
 
 
@@ -117,39 +117,7 @@ def payment_events(payments: DataFrame) -> DataFrame:
     events = payments.select(
         folded_name("receiver_name").alias("company_key"),
         event_ms().alias("event_ms"),
-        F.lit(1).cast("long").alias("payments"),
-        F.col("is_suspicious").eqNullSafe(True).cast("long").alias("suspicious"),
+        F.lit(1).cast("long").alias("payment_count"),
+        F.col("is_suspicious").eqNullSafe(True).cast("long").alias("suspicious_count"),
     )
     return events.where(F.col("company_key") != "")
-
-
-def payments_before(complained: DataFrame, paid: DataFrame, lookback_ms: int = DAY) -> DataFrame:
-    """For each complaint event, its company's payment events in the period up to it, ends included.
-
-    No complaint is joined to a payment. Each reads the company's running totals at both ends of its
-    period and takes the difference, so the work is linear however busy a company is.
-    """
-
-    def reading(sign: int, offset_ms: int) -> Column:
-        return F.struct((F.col("event_ms") - offset_ms).alias("at"), F.lit(sign).alias("sign"))
-
-    readings = complained.select("*", F.inline(F.array(reading(-1, lookback_ms), reading(1, 0))))
-    # Sign 0 puts a payment after the opening and before the closing readings of its millisecond.
-    steps = paid.withColumnRenamed("event_ms", "at").withColumn("sign", F.lit(0))
-    sequence = ordered(readings.unionByName(steps, allowMissingColumns=True), ["company_key"], ["at", "sign", "msg_id"])
-    totals = sequence.before(
-        paid=total(F.col("payments")),
-        flagged=total(F.col("suspicious")),
-        last_paid=highest(F.when(F.col("sign") == 0, F.col("at"))),
-    )
-    count = F.sum(F.col("sign") * F.col("paid"))
-    return (
-        totals.rows()
-        .where(F.col("sign") != 0)
-        .groupBy("msg_id", "complaint_id", "event_ms")
-        .agg(
-            count.alias("payment_count"),
-            F.sum(F.col("sign") * F.col("flagged")).alias("suspicious_count"),
-            F.when(count > 0, F.max("last_paid")).alias("last_payment_ms"),
-        )
-    )
