@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,67 +11,137 @@ from pyspark.sql import functions as F
 
 from watchglass.jobs.result import JobResult, finished
 from watchglass.operators import changes
+from watchglass.operators.registry import Field, Registration, Registry, TableName
+from watchglass.scratch import materialize_with
 from watchglass.session import side_by_side
+from watchglass.sinks.batches import BatchOutput
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.streaming.dedup import drop_redeliveries
+from watchglass.streaming.refresh import GrowingRegistry
 from watchglass.streaming.runner import LIVE, REJECTED_MESSAGES, StreamJob, StreamSettings
 
-_CHANGE = "msg_id bigint, row_index int, table_name string, op string, ts_ms bigint, record_key string"
+_CHANGE = """msg_id bigint, row_index int, database_name string, table_name string, op string, ts_ms bigint,
+    record_key string"""
 _VALUES = "array<struct<field_name: string, field_value: string>>"
 
 
+def route_changes(
+    spark: SparkSession,
+    change_log: str,
+    out: str,
+    registry: str | Sequence[Registration],
+    settings: StreamSettings = LIVE,
+) -> JobResult:
+    """Store the changes of every registered database and table in a typed table, with their old values.
+
+    The registry is a list of registrations, or a JSON file of them that is read anew for every batch. It may
+    gain tables and columns at any time; rows that are already stored have null in the new columns. Returns
+    all tables as one, with a column for each field that is not a key.
+    """
+    job = StreamJob(spark, out, settings)
+    known, quarantine = GrowingRegistry(job, registry), job.output("rejected_envelopes", REJECTED_MESSAGES)
+
+    def table_of(name: TableName, fields: list[Field]) -> BatchOutput:
+        return job.output("/".join(("tables", *name)), f"{_CHANGE}, old_values {_VALUES}, {_columns(fields)}")
+
+    def route(batch: DataFrame, number: int) -> dict[str, int]:
+        current = known.reload()
+        envelopes = changes.read_envelopes(batch, current, objects_only=True, quoted_ts=True)
+        return _route(envelopes, number, current, table_of, quarantine)
+
+    job.each_batch("changes", _each_once(job, change_log), route)
+    figures = job.run()
+    tables = known.current.tables.items()
+    stored = [table_of(name, fields).read().drop("old_values", fields[0].name) for name, fields in tables]
+    return finished(_as_one_table([spark.createDataFrame([], _CHANGE).limit(0), *stored]), figures, quarantine.read())
+
+
 def ingest_changes(spark: SparkSession, change_log: str, out: str, settings: StreamSettings = LIVE) -> JobResult:
     """Unpack change envelopes into one record per changed row, stored in a table per source table."""
-    job = StreamJob(spark, out, settings)
+    job, registry = StreamJob(spark, out, settings), Registry(changes.COMPLIANCE)
     quarantine = job.output("rejected_envelopes", REJECTED_MESSAGES)
-    tables = {
-        name: job.output(f"{name}_changes", f"{_CHANGE}, new_values {_VALUES}, old_values {_VALUES}, {_fields(name)}")
-        for name in changes.SOURCE_TABLES
-    }
 
-    @job.rereading
-    def route(batch: DataFrame, number: int) -> dict[str, int]:
-        rows = changes.changed_rows(batch)
-        writes = {name: partial(tables[name].write, changes.table_changes(rows, name), number) for name in tables}
-        writes["rejected"] = partial(quarantine.write, batch.where(F.col("reason") != changes.SCHEMA_CHANGE), number)
-        return side_by_side(spark, writes)
+    def table_of(name: TableName, fields: list[Field]) -> BatchOutput:
+        schema = f"{_CHANGE}, new_values {_VALUES}, old_values {_VALUES}, {_columns(fields)}"
+        return job.output(f"{name[1]}_changes", schema)
+
+    def route(envelopes: DataFrame, number: int) -> dict[str, int]:
+        return _route(envelopes, number, registry, table_of, quarantine)
 
-    job.each_batch("changes", changes.read_envelopes(_each_once(job, change_log), objects_only=True), route)
+    job.each_batch("changes", changes.read_envelopes(_each_once(job, change_log), registry, objects_only=True), route)
     figures = job.run()
-    stored = (table.read().drop(*changes.SOURCE_TABLES[name]) for name, table in tables.items())
-    return finished(reduce(DataFrame.union, stored), figures, quarantine.read())
+    stored = [table_of(name, fields).read().drop(*(f.name for f in fields)) for name, fields in registry.tables.items()]
+    return finished(_as_one_table(stored).drop("database_name"), figures, quarantine.read())
 
 
 def replicate_table(
-    spark: SparkSession, change_log: str, out: str, settings: StreamSettings = LIVE, table: str = "financial_entity"
+    spark: SparkSession,
+    change_log: str,
+    out: str,
+    settings: StreamSettings = LIVE,
+    table: str = "financial_entity",
+    database: str = "compliance",
+    registry: str | Sequence[Registration] | None = None,
 ) -> JobResult:
-    """Keep a replica of one source table current, in whatever order its changes arrive."""
-    if table not in changes.SOURCE_TABLES:
-        raise ValueError(f"the table must be one of {', '.join(changes.SOURCE_TABLES)}")
+    """Keep a replica of one registered table current, in whatever order its changes arrive."""
     job = StreamJob(spark, out, settings)
-    replica = KeyedTable(spark, f"{out}/{table}", f"{_CHANGE}, {_fields(table)}", changes.merge_changes)
+    known = GrowingRegistry(job, registry or changes.COMPLIANCE).current
+    if (database, table) not in known.tables:
+        raise ValueError(f"the table must be one of {', '.join('.'.join(name) for name in known.tables)}")
+    fields = known.tables[database, table]
+    schema = f"{_CHANGE}, {_columns(fields)}"
+    replica = KeyedTable(spark, f"{out}/{table}", schema, ["record_key"], changes.merge_changes)
     quarantine = job.output(f"rejected_{table}", "msg_id bigint, payload string, reason string")
 
     @job.rereading
     def merge(batch: DataFrame, number: int) -> dict[str, int]:
-        rows = changes.changed_rows(batch.where(F.col("table_name") == table))
+        rows = changes.changed_rows(batch.where(changes.is_from((database, table))))
         unreadable = batch.where(~F.col("reason").isin(changes.SCHEMA_CHANGE, changes.FOREIGN))
         keyless = rows.where(F.col("record_key").isNull()).select("msg_id", F.to_json("new"), F.lit("no key"))
-        keyed = changes.table_changes(rows.where(F.col("record_key").isNotNull()), table)
+        keyed = changes.typed_changes(rows.where(F.col("record_key").isNotNull()), fields)
         return {
             "rejected": quarantine.write(unreadable.select(quarantine.columns).union(keyless), number),
             "merged": replica.upsert(keyed.drop("new_values", "old_values"), number),
         }
 
-    job.each_batch(f"{table}_replica", changes.read_envelopes(_each_once(job, change_log)), merge)
+    job.each_batch(f"{table}_replica", changes.read_envelopes(_each_once(job, change_log), known), merge)
     figures = job.run()
-    alive = replica.read().where(F.col("op") != "DELETE")
-    return finished(alive.select("record_key", *changes.SOURCE_TABLES[table][1:], "ts_ms"), figures, quarantine.read())
+    alive, values = replica.read().where(F.col("op") != "DELETE"), (field.name for field in fields[1:])
+    return finished(alive.select("record_key", *values, "ts_ms"), figures, quarantine.read())
+
+
+def _route(
+    envelopes: DataFrame,
+    number: int,
+    registry: Registry,
+    table_of: Callable[[TableName, list[Field]], BatchOutput],
+    quarantine: BatchOutput,
+) -> Mapping[str, int]:
+    """Unpack a batch once, sorted by table, and write the tables that occur in it side by side."""
+    unpacked = changes.unpack(envelopes).sortWithinPartitions("database_name", "table_name")
+    source = F.when(F.col("reason").isNull(), F.array("database_name", "table_name"))
+    rows, sources = materialize_with(unpacked, F.collect_set(source), quarantine.spark)
+    writes = {"rejected": partial(quarantine.write, rows.where(F.col("reason") != changes.SCHEMA_CHANGE), number)}
+    for name in map(tuple, sources):
+        fields = registry.tables[name]
+        typed = changes.typed_changes(rows.where(F.col("row_index").isNotNull() & changes.is_from(name)), fields)
+        writes[".".join(name)] = partial(table_of(name, fields).write, typed, number)
+    return side_by_side(quarantine.spark, writes)
+
+
+def _as_one_table(tables: list[DataFrame]) -> DataFrame:
+    """Columns of one name share a column, as text if their types differ."""
+    kinds = Counter(name for name, _ in {column for table in tables for column in table.dtypes})
+    alike = (
+        table.withColumns({name: F.col(name).cast("string") for name in table.columns if kinds[name] > 1})
+        for table in tables
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), alike)
 
 
 def _each_once(job: StreamJob, change_log: str) -> DataFrame:
     return drop_redeliveries(job.feed(change_log, "change_log"), job.settings.remember_ids)
 
 
-def _fields(table: str) -> str:
-    return ", ".join(f"{name} string" for name in changes.SOURCE_TABLES[table])
+def _columns(fields: list[Field]) -> str:
+    return ", ".join(f"`{field.name}` {field.kind.simpleString()}" for field in fields)

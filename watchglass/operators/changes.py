@@ -2,45 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.functions.arrays import pinned
 from watchglass.functions.json_fields import as_integer, as_string, as_text_records, is_given, json_object
 from watchglass.operators.ordering import last_per_key
+from watchglass.operators.registry import Field, Registration, Registry, TableName
+from watchglass.schemas import ARRIVAL_ORDER
 
-DATABASE = "compliance"
 OPERATIONS = ("INSERT", "UPDATE", "DELETE")
-# The captured tables and their fields; the first field is the key.
-SOURCE_TABLES = {
-    "financial_entity": ("id", "entity_name", "entity_type", "risk_level", "jurisdiction"),
-    "financial_transaction": ("transaction_id", "receiver_id", "amount", "currency", "description"),
-    "complaint_record": ("complaint_id", "company", "issue_type", "response_status", "consumer_disputed"),
-}
+# The tables that are captured unless a job is given a registry, with their fields as text. The first is the key.
+COMPLIANCE = [
+    Registration("compliance", table, ", ".join(f"{name} string" for name in names))
+    for table, names in {
+        "financial_entity": ("id", "entity_name", "entity_type", "risk_level", "jurisdiction"),
+        "financial_transaction": ("transaction_id", "receiver_id", "amount", "currency", "description"),
+        "complaint_record": ("complaint_id", "company", "issue_type", "response_status", "consumer_disputed"),
+    }.items()
+]
 
 SCHEMA_CHANGE = "schema change"
 FOREIGN = "other database or table"
 
 
-def read_envelopes(messages: DataFrame, *, objects_only: bool = False) -> DataFrame:
+def read_envelopes(
+    messages: DataFrame, registry: Registry | None = None, *, objects_only: bool = False, quoted_ts: bool = False
+) -> DataFrame:
     """Parse each ``payload``; ``reason`` says why an envelope holds no usable row changes.
 
-    With ``objects_only``, one element of ``data`` that is no object spoils its whole envelope.
+    With ``objects_only``, one element of ``data`` that is no object spoils its whole envelope. With
+    ``quoted_ts``, the commit time may come as a string.
     """
     body = json_object("payload", ["database", "table", "type", "ts", "data", "old"])
     envelopes = messages.withColumn("body", pinned(body)).withColumns(
         {
+            "database_name": as_string(F.col("body.database")),
             "table_name": as_string(F.col("body.table")),
             "op": as_string(F.col("body.type")),
-            "ts_ms": as_integer(F.col("body.ts"), allow_quoted=False),
+            "ts_ms": as_integer(F.col("body.ts"), allow_quoted=quoted_ts),
             "data": as_text_records(F.col("body.data")),
             "old": as_text_records(F.col("body.old")),
         }
-    )
+    ).withColumn("key_field", (registry or Registry(COMPLIANCE)).key_field())
     requirements = {
         "not a JSON object": F.col("body").isNotNull(),
         SCHEMA_CHANGE: is_given(F.col("body.data")),
-        FOREIGN: (as_string(F.col("body.database")) == DATABASE) & F.col("table_name").isin(*SOURCE_TABLES),
+        FOREIGN: F.col("key_field").isNotNull(),
         "unknown type": F.col("op").isin(*OPERATIONS),
         "bad ts": F.col("ts_ms").isNotNull(),
         "bad data": F.forall("data", F.isnotnull) if objects_only else F.col("data").isNotNull(),
@@ -49,27 +59,36 @@ def read_envelopes(messages: DataFrame, *, objects_only: bool = False) -> DataFr
     return envelopes.withColumn("reason", F.coalesce(*unmet)).drop("body")
 
 
+def unpack(envelopes: DataFrame) -> DataFrame:
+    """The :func:`changed_rows`, and without a ``row_index`` each envelope that gives none."""
+    is_good = F.col("reason").isNull()
+    return envelopes.select(
+        *ARRIVAL_ORDER, "database_name", "table_name", "op", "ts_ms", "key_field", "old", "reason",
+        F.when(~is_good, F.col("payload")).alias("payload"),
+        F.posexplode_outer(F.when(is_good, F.col("data"))).alias("row_index", "new"),
+    ).withColumns({"old": F.get("old", "row_index"), "record_key": F.try_element_at("new", "key_field")})
+
+
 def changed_rows(envelopes: DataFrame) -> DataFrame:
     """One row per element of a good envelope's data, with its ``new`` and ``old`` fields as maps."""
-    keys = (F.when(F.col("table_name") == table, F.col("new")[fields[0]]) for table, fields in SOURCE_TABLES.items())
-    return (
-        envelopes.where(F.col("reason").isNull())
-        .select("msg_id", "table_name", "op", "ts_ms", "old", F.posexplode("data").alias("row_index", "new"))
-        .withColumns({"old": F.get("old", "row_index"), "record_key": F.coalesce(*keys)})
-    )
+    return unpack(envelopes).where(F.col("row_index").isNotNull()).drop("payload", "reason")
+
+
+def is_from(table: TableName) -> Column:
+    return (F.col("database_name") == table[0]) & (F.col("table_name") == table[1])
 
 
-def table_changes(changes: DataFrame, table: str) -> DataFrame:
-    """One table's changes, with its declared fields as columns and all fields as sorted lists."""
+def typed_changes(changes: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """One table's changes, with its registered fields as columns and all fields as sorted lists."""
 
-    def listed(fields: str) -> Column:
-        return F.sort_array(F.map_entries(fields).cast("array<struct<field_name: string, field_value: string>>"))
+    def listed(record: str) -> Column:
+        return F.sort_array(F.map_entries(record).cast("array<struct<field_name: string, field_value: string>>"))
 
-    return changes.where(F.col("table_name") == table).select(
-        "msg_id", "row_index", "table_name", "op", "ts_ms", "record_key",
+    return changes.select(
+        "msg_id", "row_index", "database_name", "table_name", "op", "ts_ms", "record_key",
         listed("new").alias("new_values"),
         listed("old").alias("old_values"),
-        *(F.col("new")[name].alias(name) for name in SOURCE_TABLES[table]),
+        *(field.of(F.col("new")) for field in fields),
     )
 
 

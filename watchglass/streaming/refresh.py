@@ -1,18 +1,21 @@
-"""A dictionary that a running job reloads."""
+"""The dictionary and the registry of captured tables, which running jobs reload."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchglass import files
 from watchglass.functions.times import HOUR, ingest_ms
 from watchglass.operators.dictionary import term_versions
 from watchglass.operators.matching import match_words
+from watchglass.operators.registry import Registration, Registry
+from watchglass.sinks.batches import batch_numbers, batch_path, next_batch
 from watchglass.sources.tables import read_dictionary_entries
 from watchglass.streaming.runner import StreamJob
 
@@ -51,8 +54,7 @@ class ReloadedTable:
         except (OSError, PySparkException, Py4JJavaError) as failure:
             if not self._copies.numbers():
                 raise
-            cause = str(failure).partition("\n\tat ")[0]
-            log.warning("cannot reload the %s; keeping the one last loaded: %s", self._name, cause)
+            log.warning("cannot reload the %s; keeping the one last loaded: %s", self._name, _cause(failure))
 
 
 class RefreshedDictionary:
@@ -72,3 +74,38 @@ class RefreshedDictionary:
         too_early, too_late = ingest_ms() < F.col("valid_from_ms"), ingest_ms() >= F.col("valid_to_ms")
         matches = match_words(texts, text, self._versions.current(texts, batch))
         return matches.where(~(too_early | too_late).eqNullSafe(True))
+
+
+class GrowingRegistry:
+    """Registrations, or those in a JSON file, held against the ones that the job's tables were written with.
+
+    A job does not start with a registry that is unreadable, or that drops or changes anything. While it
+    runs, it passes over such a file and keeps the ``current`` one.
+    """
+
+    def __init__(self, job: StreamJob, source: str | Sequence[Registration]) -> None:
+        self._spark, self._source, self._copies = job.spark, source, f"{job.out}/state/registry"
+        stored = [batch_path(self._copies, number) for number in batch_numbers(job.spark, self._copies)]
+        self.current = Registry.from_json(files.read_text(job.spark, stored[-1]) if stored else "[]")
+        self._load()
+
+    def reload(self) -> Registry:
+        try:
+            self._load()
+        except (TypeError, ValueError, PySparkException, Py4JJavaError) as failure:
+            log.warning("cannot reload the registry; keeping the one last loaded: %s", _cause(failure))
+        return self.current
+
+    def _load(self) -> None:
+        is_file = isinstance(self._source, str)
+        given = Registry.from_json(files.read_text(self._spark, self._source)) if is_file else Registry(self._source)
+        if not given.extends(self.current):
+            raise ValueError(f"a registry may only add tables and columns to the one in {self._copies}")
+        if given.tables != self.current.tables:
+            copy = batch_path(self._copies, next_batch(self._spark, self._copies))
+            files.write_text(self._spark, copy, given.to_json())
+            self.current = given
+
+
+def _cause(failure: Exception) -> str:
+    return str(failure).partition("\n\tat ")[0]
