@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from watchglass import files
 from watchglass.functions.times import DAY, SECOND, epoch_ms, ingest_ms
 from watchglass.jobs.result import JobResult, finished
-from watchglass.operators import entities, relations
+from watchglass.operators import entities, growth, relations
+from watchglass.operators.mentions import dated
+from watchglass.operators.windows import until_closed
 from watchglass.schemas import TABLES
 from watchglass.session import side_by_side
 from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.keyed import KeyedTable
+from watchglass.sinks.network_tables import NetworkTables
 from watchglass.sources.tables import read_table
 from watchglass.streaming.runner import LIVE, StreamJob, StreamSettings
 
@@ -32,9 +35,10 @@ def update_entities(spark: SparkSession, entity_updates: str, out: str, settings
     def upsert(batch: DataFrame, number: int) -> dict[str, int]:
         routed = entities.route(batch)
         accepted = entities.dimension_rows(routed)
+        expired = F.col("expires_ms") < batch.select(F.max(ingest_ms())).scalar()
         writes = {
             "rejected": partial(quarantine.write, routed.where(F.col("reason").isNotNull()), number),
-            "sanctioned_lookup": partial(tables.lookup.upsert, entities.lookup_rows(batch), number),
+            "sanctioned_lookup": partial(tables.lookup.upsert, entities.lookup_rows(batch), number, expired),
             "sanctioned_names": partial(tables.names.upsert, entities.name_rows(batch), number),
         }
         for name, table in tables.dimensions.items():
@@ -64,14 +68,17 @@ def update_sanctioned_lookup(spark: SparkSession, entity_updates: str, out: str,
     now_ms = epoch_ms(now) if now else int(time.time() * SECOND)
     tables = EntityTables(spark, out)
     known = read_table(spark, entity_updates, "entity_updates").where(ingest_ms() <= now_ms)
-    records = tables.lookup.upsert(entities.lookup_rows(known))
+    expired, batch = F.col("expires_ms") < now_ms, tables.lookup.next_batch()
+    records = tables.lookup.upsert(entities.lookup_rows(known).where(~expired), batch, expired)
+    if batch and tables.lookup.may_hold(expired):
+        tables.lookup.compact(batch, expired)
     return finished(tables.read_lookup(now_ms), {"records": records})
 
 
 def update_relations(spark: SparkSession, mentions: str, out: str, settings: StreamSettings = LIVE) -> JobResult:
     """Upsert each closed day's co-occurrences into the relation dimension; the last write wins."""
     job = StreamJob(spark, out, settings)
-    table = KeyedTable(spark, f"{out}/relations", RELATIONS, relations.merge_relations)
+    table = KeyedTable(spark, f"{out}/relations", RELATIONS, relations.PAIR, relations.merge_relations)
 
     def upsert(extents: DataFrame, number: int) -> dict[str, int]:
         return {"relations": table.upsert(relations.daily_relations(extents), number)}
@@ -80,3 +87,22 @@ def update_relations(spark: SparkSession, mentions: str, out: str, settings: Str
     job.each_close("relations", relations.entity_extents(job.in_event_time(placed)), DAY, upsert, placed)
     figures = job.run()
     return finished(table.read(), figures)
+
+
+def update_network(spark: SparkSession, mentions: str, out: str, settings: StreamSettings = LIVE) -> JobResult:
+    """Add each closed day to the accumulated relations, their strengths and every entity's network degree.
+
+    A pair counts a document once, and an entity a partner once, on however many days they meet.
+    """
+    job, tables = StreamJob(spark, out, settings), NetworkTables(spark, out)
+    sightings = job.output("state/sightings", growth.SIGHTINGS)
+
+    def pair_up(closed: DataFrame, number: int) -> dict[str, int]:
+        return {"sightings": sightings.write(growth.sightings(closed), number)}
+
+    feed = dated(job.feed(mentions, "mentions", order=F.col("timestamp_ms")))
+    placed = feed.select("entity", "source_id", "timestamp_ms", "char_pos", "msg_id")
+    job.each_close("closed_days", until_closed(job.in_event_time(placed)), DAY, pair_up, feed)
+    job.follow("network", sightings, growth.news, job.rereading(tables.add))
+    figures = job.run()
+    return finished(tables.read(), figures)

@@ -40,8 +40,8 @@ def mention_pairs(mentions: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     return _as_relations(pairs.select("source_msg_id", "target_msg_id", *PAIR, *DOCUMENT))
 
 
-def weighted_relations(mentions: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Per pair of entities how often and how long they co-occur; a source's strengths sum to 1.
+def counted_pairs(mentions: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Rows of a document, a pair of entities and a number of ``pairs`` of their mentions, to be added up.
 
     Between tiles, pairs are not listed but counted, as products of the entities' mention counts.
     """
@@ -51,8 +51,13 @@ def weighted_relations(mentions: DataFrame, tile_rows: int = TILE_ROWS) -> DataF
         halves = _halves(large, tile_rows).groupBy(*DOCUMENT, "half_rows", "stretch", "is_later", "entity").count()
         product = (F.col("source_count") * F.col("target_count")).alias("pairs")
         counted = counted.unionByName(_across_halves(halves, ["entity", "count"]).select(*DOCUMENT, *PAIR, product))
+    return counted
+
+
+def weighted_relations(mentions: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """Per pair of entities how often and how long they co-occur; a source's strengths sum to 1."""
     relations = materialize(
-        counted.groupBy(*PAIR).agg(
+        counted_pairs(mentions, tile_rows).groupBy(*PAIR).agg(
             F.sum("pairs").alias("occurrence_count"),
             F.count_distinct("source_id").alias("document_count"),
             F.min("window_start_ms").alias("first_seen_ms"),
