@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -25,7 +26,9 @@ from watchglass.jobs import (
     profiles,
     reconciliation,
     reports,
+    retention,
     reviews,
+    rules,
     traffic,
     training,
 )
@@ -46,12 +49,19 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "score-live-listings": alerting.score_with_live_listings,
     "watch-sanctioned": alerting.watch_sanctioned,
     "watch-payments": alerting.watch_payments,
+    "watch-entities": rules.watch_entities,
+    "extract-facts": rules.extract_facts,
+    "summarise-payment-days": rules.summarise_payment_days,
+    "review-account-days": rules.review_account_days,
     "update-entities": dimensions.update_entities,
     "update-sanctioned-names": dimensions.update_sanctioned_names,
     "update-sanctioned-lookup": dimensions.update_sanctioned_lookup,
+    "retain-sanctioned": retention.retain_sanctioned,
     "update-relations": dimensions.update_relations,
+    "update-network": dimensions.update_network,
     "update-profiles": profiles.update_profiles,
     "ingest-changes": change_log.ingest_changes,
+    "route-changes": change_log.route_changes,
     "replicate-table": change_log.replicate_table,
     "decode-transactions": bus.decode_transactions,
     "decode-complaints": bus.decode_complaints,
@@ -99,12 +109,16 @@ _HELP = {
     "listings": "Parquet table of entity updates, or the folder of a job that keeps the sanctioned names",
     "cut_off": "first UTC time to score, as 'yyyy-MM-dd HH:mm:ss'; earlier rows are for training",
     "data_dir": "folder of <table>.parquet inputs",
+    "registry": "JSON list of objects with a database, a table, its columns and optionally a UTC time since",
 }
+# Parameters that take a caller's own logic, named on the command line as module:attribute.
+_HOOKS = ("rule", "extractor", "summary")
 _STREAM_OPTIONS = {
     "trigger_seconds": (int, "seconds between batches, and so between checkpoints"),
     "batch_limit": (int, "most files, or Kafka offsets, per batch"),
     "disorder_ms": (int, "how far behind the newest event a row may arrive"),
     "remember_ids": (str, "how long to recognise a redelivered message, such as '7 days'"),
+    "forget_after_ms": (int, "event time after which an idle entity loses its history of sliding windows"),
     "history_file_bytes": (int, "with --until drained, sort a large table into files of this size and replay those"),
     "retries": (int, "restarts after a failure"),
     "retry_seconds": (float, "pause before a restart"),
@@ -152,6 +166,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         label = f"{_LINE_LABELS[parameter.name].upper()}=" if parameter.name in _LINE_LABELS else ""
         help_text = "text files in reading order, or one .parquet table of lines"
         command.add_argument(flag, required=True, nargs="+", metavar=f"{label}PATH", help=help_text)
+    elif parameter.name in _HOOKS:
+        help_text = f"a {parameter.annotation} of your own"
+        command.add_argument(flag, default=default, type=pkgutil.resolve_name, metavar="MODULE:NAME", help=help_text)
     elif default is parameter.empty:
         command.add_argument(flag, required=True, help=_HELP.get(parameter.name))
     elif isinstance(default, bool):

@@ -17,6 +17,9 @@ MENTION_TOPIC = "entity-mentions"
 ALERT_TOPIC = "entity-risk-alerts"
 SCORE_TOPIC = "entity-risk-scores"
 LIST_HIT_TOPIC = "sanctions-list-hits"
+FACT_TOPIC = "complaint-facts"
+PAYMENT_DAY_TOPIC = "payment-day-summaries"
+ACCOUNT_DAY_TOPIC = "account-day-findings"
 
 
 @dataclass(frozen=True)
@@ -135,3 +138,8 @@ LIST_HIT = MessageFormat(
     "entity_id",
     {},
 )
+
+
+def alert_format(columns: str) -> MessageFormat:
+    """An alert about an ``entity``, spelled like the others on its topic."""
+    return MessageFormat(columns, "entity", _ALERT_SPELLINGS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchglass.messages import MessageFormat
@@ -64,14 +64,20 @@ class Producer:
 
     def read(self, first: str = "msg_id") -> DataFrame:
         """The published messages as columns, after one field of their envelope."""
-        columns = (F.col("value")[name].alias(field.name) for name, field in self._fields.items())
-        return self.output.read().select(first, *columns)
+        return self.output.read().select(first, *self._columns())
+
+    def read_messages(self) -> DataFrame:
+        """The published messages as columns, without their envelope."""
+        return self.output.read().select(self._columns())
 
     def read_payloads(self) -> DataFrame:
         """The published messages as ``(msg_id, msg_key, payload)``, with their JSON text."""
         raw = BatchOutput(self.output.spark, self.output.path, envelope_schema(), "json").read()
         return raw.select("msg_id", F.col("key").alias("msg_key"), F.col("value").alias("payload"))
 
+    def _columns(self) -> list[Column]:
+        return [F.col("value")[name].alias(field.name) for name, field in self._fields.items()]
+
 
 def kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records. Delivery is at least once, so a header carries the ``msg_id``."""
