@@ -151,12 +151,30 @@ def named_together(spark, documents: list[list[str]]):
     return frame(spark, "mentions", made)
 
 
-def test_documents_of_every_size_give_each_entity_one_unit_of_weight(spark):
-    sizes = (2, 7, 32, 33, 200)
+def single_seats(mentions):
+    seats = communities.single_seats(mentions)
+    return scratch.materialize(seats.withColumn("volume", F.expr("count(*) OVER (PARTITION BY node)")))
+
+
+def test_all_pairs_of_a_document_weigh_the_same_and_give_each_entity_one_unit(spark):
+    sizes = (2, 7, 40, 200)
     mentions = named_together(spark, [[f"{size}-{member}" for member in range(size)] for size in sizes])
-    totals = communities.weighted_links(mentions, reach=30).groupBy("node").agg(F.count("*"), F.sum("weight"))
-    found = Counter((int(node.split("-")[0]), others, round(weight, -3)) for node, others, weight in rows_of(totals))
-    assert found == {(size, min(size - 1, 60), 100_000): size for size in sizes}
+    links = rows_of(communities.heavy_links(single_seats(mentions), share=1 / 199))
+    found = Counter((int(node.split("-")[0]), round(weight, 6)) for node, _, weight in links)
+    assert found == {(size, round(1 / (size - 1), 6)): size * (size - 1) // 2 for size in sizes}
+
+
+def test_every_heavy_link_is_found_and_weighed_over_documents_of_all_sizes(spark, either_size):
+    draw, names = random.Random(7), [f"e{number}" for number in range(300)]
+    documents = [draw.sample(names, size) for size in [250, 200, 40, 30, *draw.choices(range(2, 25), k=40)]]
+    volumes, weights = Counter(itertools.chain(*documents)), Counter()
+    for named in documents:
+        weights.update(dict.fromkeys(map(frozenset, itertools.combinations(named, 2)), 1 / (len(named) - 1)))
+    links = rows_of(communities.heavy_links(single_seats(named_together(spark, documents)), share=0.05))
+    found = {frozenset(ends): weight for *ends, weight in links}
+    assert len(found) == len(links) < len(weights) / 5
+    assert found == pytest.approx({pair: weights[pair] for pair in found}, abs=1e-6)
+    assert {pair for pair, weight in weights.items() if weight >= 0.05 * min(map(volumes.get, pair))} <= found.keys()
 
 
 def test_no_ring_outgrows_the_reviewable_size(spark):

@@ -1,20 +1,24 @@
-"""Tightly knit rings in the co-occurrence network."""
+"""Tightly knit rings in the co-occurrence network.
+
+A document gives each of its entities one unit of weight, shared evenly among the others, whatever its size.
+Links are never listed: the weight between two groups follows from how many members each has in each document.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchglass.operators import graph, network
 from watchglass.operators.mentions import dated
-from watchglass.operators.ordering import ordered, row_count, top_per_key
-from watchglass.operators.skew import lookup_join
+from watchglass.operators.ordering import top_per_key
+from watchglass.operators.skew import lookup_join, salt_count, salted_join
 from watchglass.scratch import materialize, materialize_with, release
 
-# Link weights are whole multiples of one part in this many, so their sums do not depend on order.
-_WEIGHT_UNIT = 100_000
+# Weights are added up in whole multiples of one part in this many, so their sums do not depend on order.
+_WEIGHT_UNIT = 2**24
 
 
 @dataclass(frozen=True)
@@ -40,64 +44,74 @@ def rings(mentions: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
     with room for it to which it has the highest affinity (affinity clustering; Bateni and others, 2017).
     ``cohesion`` is the share of a community's link weight that stays inside it, null without links.
     """
-    pairs = materialize(weighted_links(mentions, rule.reviewable_size))
-    roots = graph.edge_components(pairs.select(F.col("node").alias("a"), F.col("neighbour").alias("b")))
-    nodes = pairs.groupBy("node").agg(F.sum("weight").alias("volume")).join(roots, "node")
-    components = nodes.groupBy("root").agg(F.count("*").alias("size"), F.sum("volume").alias("component_volume"))
-    placed = materialize(lookup_join(roots, components, ["root"]))
-
-    # A group's link to itself carries its number of entities.
-    selves = placed.selectExpr("node", "node AS neighbour", "component_volume", "0L AS weight", "1L AS size")
-    between = lookup_join(pairs, placed.select("node", "component_volume"), ["node"]).withColumn("size", F.lit(0))
-    steps = [placed.where(F.col("size") <= rule.reviewable_size)]
-    links = _merge_links(between.unionByName(selves), steps[-1])
-    release(pairs)
+    named = materialize(single_seats(mentions))
+    volumes = named.groupBy("node").agg(F.count("*").alias("volume")).join(graph.components(named), "node")
+    wholes = volumes.groupBy("root").agg(F.count("*").alias("size"), F.sum("volume").alias("component_volume"))
+    is_small = F.col("size") <= rule.reviewable_size
+    members = materialize(
+        lookup_join(volumes, wholes, ["root"])
+        .withColumns({"entity": F.col("node"), "node": F.when(is_small, F.col("root")).otherwise(F.col("node"))})
+        .drop("size")
+    )
+    seats = materialize(_open_seats(named, members, rule))
     while True:
-        partners, wishes = materialize_with(_partners(links, rule), F.count("*"))
+        links = materialize(heavy_links(seats, min(rule.min_affinity, rule.min_dependence)))
+        partners, wishes = materialize_with(_partners(links, seats, rule), F.count("*"))
         if not wishes:
-            return _describe(mentions, roots, steps, links)
-        steps.append(_merges(partners, rule.reviewable_size))
-        merged = _merge_links(links, steps[-1])
-        release(partners, links)
-        links = merged
+            return _describe(mentions, named, members)
+        merges = _merges(partners, rule.reviewable_size)
+        moved = materialize(graph.relabel(members, "node", merges))
+        still_open = materialize(_open_seats(graph.relabel(seats, "node", merges), moved, rule))
+        release(links, partners, merges, members, seats)
+        members, seats = moved, still_open
+
+
+def single_seats(mentions: DataFrame) -> DataFrame:
+    """Each entity as a ``node`` with one seat in each document ``group`` that it shares with ``others``."""
+    return network.shared_documents(mentions).selectExpr("group", "size - 1 AS others", "node", "1L AS seats")
 
 
-def weighted_links(mentions: DataFrame, reach: int) -> DataFrame:
-    """``(node, neighbour, weight)`` in both directions; a document gives each of its entities one unit.
+def heavy_links(seats: DataFrame, share: float) -> DataFrame:
+    """Exact ``(node, neighbour, weight)`` of at least all links that are ``share`` of either end's ``volume``.
 
-    One rule serves documents of every size: the entities stand in a circle, in the same order in all
-    documents, and each shares its unit evenly among up to ``reach`` on either side. That links all
-    pairs of a document of up to ``2 * reach + 1`` entities, and keeps any larger one connected at a
-    cost in proportion to its size.
+    ``seats`` says how many members each ``node`` has in each document ``group``, beside how many ``others``.
+    A link of that share needs a document in which its other end holds that share of the seats, and only about
+    ``1 / share`` nodes of a document can. So the candidates are linear in the size of a document. Each is
+    then weighed over the documents of its lighter end, which is given as the node.
     """
-    members = materialize(network.shared_documents(mentions).withColumn("draw", F.xxhash64("node")))
-    seated = materialize(ordered(members, ["group"], ["draw", "node"]).before(seat=row_count()).rows())
-    release(members)
-    steps = F.least(F.col("size") - 1, F.lit(reach))
-    onward = seated.withColumn("step", F.explode(F.sequence(F.lit(1), steps))).select(
-        "group",
-        ((F.col("seat") + F.col("step")) % F.col("size")).alias("seat"),
-        F.col("node").alias("neighbour"),
-        F.rint(_WEIGHT_UNIT / (2 * steps)).cast("long").alias("weight"),
+    ours = seats.select("group", F.struct("volume", "node").alias("one"))
+    prominent = seats.where(F.col("seats") / F.col("others") >= share)
+    theirs = prominent.select("group", F.struct("volume", "node").alias("other"))
+    candidates = (
+        salted_join(ours, theirs, ["group"], salt_count(seats, ["group"]))
+        .where(F.col("one") < F.col("other"))
+        .select("one.node", F.col("other.node").alias("neighbour"))
+        .distinct()
     )
-    both_ways = F.expr("array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour))")
-    # Named outright, because Spark underestimates the exploded side and might broadcast it.
-    linked = onward.hint("merge").join(seated.select("group", "seat", "node"), ["group", "seat"])
-    directed = linked.select(F.inline(both_ways), "weight")
-    return directed.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    visits = salted_join(seats, candidates, ["node"], salt_count(seats, ["node"]))
+    shared = visits.join(seats.selectExpr("group", "node AS neighbour", "seats AS their_seats"), ["group", "neighbour"])
+    return shared.groupBy("node", "neighbour").agg(_weight(F.col("seats") * F.col("their_seats")).alias("weight"))
+
 
+def _weight(pairs: Column) -> Column:
+    return F.sum(F.ceil(pairs / F.col("others") * _WEIGHT_UNIT)) / _WEIGHT_UNIT
 
-def _merge_links(links: DataFrame, merges: DataFrame) -> DataFrame:
-    merged = graph.relabel(graph.relabel(links, "node", merges), "neighbour", merges)
-    sums = (F.sum(name).alias(name) for name in ("weight", "size"))
-    return materialize(merged.groupBy("node", "neighbour", "component_volume").agg(*sums))
 
+def _open_seats(seats: DataFrame, members: DataFrame, rule: RingRule) -> DataFrame:
+    """The seats of the groups that still have room, each with its group's size and volume. Full rings retire."""
+    totals = F.count("*").alias("size"), F.sum("volume").alias("volume")
+    groups = members.groupBy("node", "component_volume").agg(*totals)
+    added = seats.groupBy("group", "others", "node").agg(F.sum("seats").alias("seats"))
+    return lookup_join(added, groups.where(F.col("size") < rule.reviewable_size), ["node"])
 
-def _partners(links: DataFrame, rule: RingRule) -> DataFrame:
+
+def _partners(links: DataFrame, seats: DataFrame, rule: RingRule) -> DataFrame:
     """Edges ``(a, b, affinity, size, neighbour_size)`` from each group to the one that it wishes to join."""
-    groups = links.groupBy("node").agg(F.sum("weight").alias("volume"), F.sum("size").alias("size"))
-    between = lookup_join(links.where(F.col("node") != F.col("neighbour")).drop("size"), groups, ["node"])
-    between = lookup_join(between, groups.toDF("neighbour", "neighbour_volume", "neighbour_size"), ["neighbour"])
+    both_ways = F.expr("array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour))")
+    groups = seats.select("node", "volume", "size", "component_volume").distinct()
+    others = groups.drop("component_volume").toDF("neighbour", "neighbour_volume", "neighbour_size")
+    between = lookup_join(links.select(F.inline(both_ways), "weight"), groups, ["node"])
+    between = lookup_join(between, others, ["neighbour"])
     weight, product = F.col("weight"), F.col("volume").cast("double") * F.col("neighbour_volume")
     affinity = weight / F.sqrt(product)
     is_close = (affinity >= rule.min_affinity) | (weight / F.col("volume") >= rule.min_dependence)
@@ -130,18 +144,17 @@ def _merges(partners: DataFrame, limit: int) -> DataFrame:
     return merges
 
 
-def _describe(mentions: DataFrame, roots: DataFrame, steps: list[DataFrame], links: DataFrame) -> DataFrame:
-    entities = dated(mentions).selectExpr("entity", "entity AS node", "entity AS root").distinct()
-    members = graph.relabel(entities, "root", roots)
-    for merges in steps:
-        members = graph.relabel(members, "node", merges)
-    members = materialize(members)
+def _describe(mentions: DataFrame, named: DataFrame, members: DataFrame) -> DataFrame:
+    everyone = dated(mentions).select("entity").distinct().join(members, "entity", "left")
+    placed = materialize(everyone.select("entity", *(F.coalesce(key, "entity").alias(key) for key in ("node", "root"))))
 
-    def named(key: str, name: str) -> DataFrame:
-        return members.groupBy(key).agg(F.min("entity").alias(name), F.count("*").alias(f"{name}_size"))
+    def names(key: str, name: str) -> DataFrame:
+        return placed.groupBy(key).agg(F.min("entity").alias(name), F.count("*").alias(f"{name}_size"))
 
-    inside = F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0))
-    cohesion = links.groupBy("node").agg((inside / F.sum("weight")).alias("cohesion"))
-    described = lookup_join(members, named("root", "component"), ["root"])
-    described = lookup_join(described, named("node", "community"), ["node"])
+    in_rings = graph.relabel(named, "node", members.selectExpr("entity AS node", "node AS root"))
+    seats, count = in_rings.groupBy("group", "others", "node").count(), F.col("count")
+    inside = F.least(F.round(_weight(count * (count - 1)) / F.sum(count), 6), F.lit(1.0))
+    described = lookup_join(placed, names("root", "component"), ["root"])
+    described = lookup_join(described, names("node", "community"), ["node"])
+    cohesion = seats.groupBy("node").agg(inside.alias("cohesion"))
     return lookup_join(described, cohesion, ["node"], "left").drop("node", "root")
