@@ -109,6 +109,15 @@ REFERENCE_SQL = {
     risk.entity_risk_review_job: risk_sql.RISK_REVIEWS,
     risk.alert_case_job: risk_sql.ALERT_CASES,
     intake.delivery_reconciliation_job: intake_sql.DELIVERY_ACCOUNTS,
+    network.live_network_job: network_sql.RELATIONS_WITH_DEGREES,
+    entities.change_log_registry_job: entities_sql.TYPED_CHANGES,
+    entities.sanctioned_retention_job: entities_sql.LOOKUP_STAYS,
+    risk.quiet_entity_alert_job: risk_sql.ENDED_SPELLS,
+    risk.recent_history_alerts: risk_sql.ALERTS_FROM_RECENT_HISTORY,
+    traffic.pass_through_job: traffic_sql.MONEY_PASSED_ON,
+    traffic.complaint_fact_job: traffic_sql.STATED_FACTS,
+    traffic.payment_shortlist_job: traffic_sql.UNBEATEN_PAYMENTS,
+    intake.card_peak_minutes: intake_sql.PEAK_MINUTES,
 }
 
 # Queries whose plan changes when a key is hot or a lookup table is too large to broadcast.
@@ -124,6 +133,7 @@ SIZE_DEPENDENT = [
     traffic.complaint_payment_stream_join,
     extraction.complaint_summary_job,
     risk.alert_case_job,
+    network.live_network_job,
 ]
 
 

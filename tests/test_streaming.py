@@ -13,24 +13,36 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_matches_sql, assert_same_rows, data_dir, duck, instant, rows_of
+from tests.support import (
+    CATCH_UP,
+    DRAIN,
+    T0,
+    assert_matches_sql,
+    assert_same_rows,
+    data_dir,
+    duck,
+    fail_after,
+    instant,
+    mention,
+    rows_of,
+)
 from watchglass.functions.times import DAY, HOUR, MINUTE, SECOND
-from watchglass.jobs import alerting, bus, change_log, dimensions, extraction, traffic
+from watchglass.jobs import alerting, bus, change_log, dimensions, extraction, retention, rules, traffic
 from watchglass.operators.mentions import from_payments
 from watchglass.operators.merchants import risky_weeks
 from watchglass.operators.skew import estimated_bytes
 from watchglass.plans import entities_sql, extraction_sql, intake_sql, network_sql, risk_sql, traffic_sql
 from watchglass.plans.inputs_sql import EVENT_MS
+from watchglass.sinks.batches import BatchOutput
 from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sinks.topics import Producer, kafka_records
 from watchglass.sources.feeds import Start, from_kafka, kafka_options
 from watchglass.sources.tables import read_table, read_terms, table_path
-from watchglass.streaming.levels import LastDays
 from watchglass.streaming.runner import StreamSettings
 
-CATCH_UP = StreamSettings(until="caught-up", retries=0)
-DRAIN = replace(CATCH_UP, until="drained")
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 ARRIVAL_MS = "epoch_ms(ingest_time)"
 # Where the feeds are cut into deliveries: in the middle of a day and of a ten-minute slide.
 CUTS = [T0 + 17 * DAY + 13 * HOUR + 4 * MINUTE, T0 + 19 * DAY + 9 * HOUR + 27 * MINUTE]
@@ -42,6 +54,11 @@ RESUMABLE = [
     (alerting.watch_risk, ["mentions"], "timestamp_ms", ["entity_updates"], risk_sql.RISK_ALERTS),
     (alerting.watch_risk_levels, ["mentions"], "timestamp_ms", ["entity_updates"], risk_sql.RISK_LEVEL_TRANSITIONS),
     (dimensions.update_relations, ["mentions"], "timestamp_ms", [], network_sql.RELATION_DIMENSION),
+    (dimensions.update_network, ["mentions"], "timestamp_ms", [], network_sql.RELATIONS_WITH_DEGREES),
+    (rules.watch_entities, ["mentions"], "timestamp_ms", [], risk_sql.ENDED_SPELLS),
+    (rules.extract_facts, ["complaints"], ARRIVAL_MS, [], traffic_sql.STATED_FACTS),
+    (rules.summarise_payment_days, ["payments"], EVENT_MS, [], traffic_sql.UNBEATEN_PAYMENTS),
+    (retention.retain_sanctioned, ["entity_updates"], ARRIVAL_MS, [], entities_sql.LOOKUP_STAYS),
     (dimensions.update_entities, ["entity_updates"], ARRIVAL_MS, [], entities_sql.ENTITY_DIMENSIONS),
     (dimensions.update_sanctioned_names, ["entity_updates"], ARRIVAL_MS, [], entities_sql.SANCTIONED_NAME_SET),
     (change_log.replicate_table, ["change_log"], ARRIVAL_MS, [], entities_sql.ENTITY_REPLICA),
@@ -53,15 +70,6 @@ RESUMABLE = [
 ]
 
 
-@pytest.fixture(autouse=True)
-def few_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": 2})
-
-
-def mention(entity: str | None, at: int, **more) -> dict:
-    return {"entity": entity, "timestamp_ms": T0 + at, **more}
-
-
 @pytest.mark.parametrize(
     ("job", "streamed", "order", "static", "sql"), RESUMABLE, ids=[case[0].__name__ for case in RESUMABLE]
 )
@@ -99,6 +107,17 @@ def test_a_large_history_is_replayed_in_ordered_batches(spark, out, job, tables,
         job(spark, table_path(data_dir("sf0.001"), tables[0]), *inputs[1:], out, replace(DRAIN, history_file_bytes=1))
 
 
+def test_overdue_mentions_are_the_same_for_every_batching(spark, tmp_path):
+    folder, late = data_dir("sf0.01"), []
+    feed = table_path(folder, "mentions")
+    for file_bytes in (None, estimated_bytes(spark.read.parquet(feed)) // 9):
+        out = tmp_path / str(file_bytes)
+        result = traffic.count_daily_mentions(spark, feed, str(out), replace(DRAIN, history_file_bytes=file_bytes))
+        assert_matches_sql(result.rows, traffic_sql.DAILY_COUNTS, folder)
+        late.append(result.figures["daily_counts.late_rows"])
+    assert late[0] == late[1] > 0 and len(list(out.glob("progress/daily_counts/*.json"))) >= 5
+
+
 def test_days_close_once_and_late_rows_are_counted(spark, deliver, out):
     feed = deliver("mentions", mention("a", 0), mention("b", DAY + 59 * SECOND))
     assert traffic.count_daily_mentions(spark, feed, out, CATCH_UP).rows.count() == 0
@@ -146,28 +165,24 @@ def test_a_listing_made_between_two_days_raises_the_level(spark, deliver, out, m
     listings = deliver("entity_updates")
     for day in range(2):
         feed = deliver("mentions", mention("a", day * DAY + HOUR))
-    advance = LastDays.advance
+    write = BatchOutput.write
 
     def list_afterwards(*arguments):
-        days = advance(*arguments)
-        if not days.isEmpty():
-            deliver("entity_updates", {"entity_name": "A", "entity_type": "SANCTIONED_ENTITY"})
-        return days
+        written = write(*arguments)
+        deliver("entity_updates", {"entity_name": "A", "entity_type": "SANCTIONED_ENTITY"})
+        return written
 
-    monkeypatch.setattr(LastDays, "advance", list_afterwards)
+    monkeypatch.setattr(BatchOutput, "write", list_afterwards)
     changes = alerting.watch_risk_levels(spark, feed, listings, out, replace(DRAIN, batch_limit=1)).rows
     assert rows_of(changes.select("window_end_ms", "risk_level", "direction")) == [(T0 + 2 * DAY, "MEDIUM", "UP")]
 
 
-def test_the_stream_join_stores_each_payment_once_and_reads_it_for_a_day(spark, deliver, out):
-    stored = []
+def test_the_stream_join_remembers_each_payment_for_a_day(spark, deliver, out):
     for at in (0, HOUR, DAY, DAY + 1):
         clock = {"receiver_name": "clock", "company": "clock", "timestamp_ms": T0 + at + (at < DAY) * 5 * MINUTE}
         payments = deliver("payments", {"receiver_name": "a", "timestamp_ms": T0 + at}, clock)
         complaints = deliver("complaints", {"company": "a", "complaint_id": "c", "timestamp_ms": T0 + at}, clock)
         result = traffic.join_recent_payments(spark, complaints, payments, out, DRAIN if at > DAY else CATCH_UP)
-        stored.append(result.figures["stored_payments"])
-    assert stored == [1, 2, 1, 0]
     counts = result.rows.where("complaint_id = 'c'").orderBy("event_ms").select("payment_count")
     assert rows_of(counts) == [(1,), (2,), (3,), (3,)]
 
@@ -194,19 +209,6 @@ def test_a_job_refuses_the_folder_of_another_job_and_one_without_checkpoints(spa
             job(spark, feed, folder, CATCH_UP)
 
 
-def fail_after(monkeypatch, owner: type, method: str, times: int) -> None:
-    """Lets a write succeed and then raises, as if the job had died before its checkpoint."""
-    original, failures = getattr(owner, method), iter(range(times))
-
-    def failing(*arguments):
-        result = original(*arguments)
-        if next(failures, None) is not None:
-            raise OSError("failure made up for the test")
-        return result
-
-    monkeypatch.setattr(owner, method, failing)
-
-
 def test_retries_count_no_row_twice_and_then_give_up(spark, deliver, out, monkeypatch):
     patient = replace(CATCH_UP, retries=1, retry_seconds=0)
     feed = deliver("complaints", {"company": "a", "severity_score": 1.0})

@@ -14,7 +14,7 @@ from watchglass.functions.delimited import comma_fields, fields_by_name, named_f
 from watchglass.functions.names import normal_name
 from watchglass.functions.numbers import parse_decimal
 from watchglass.functions.text import or_empty
-from watchglass.functions.times import parse_day, parse_time
+from watchglass.functions.times import parse_day, parse_minute, parse_time, partition_day
 from watchglass.operators.skew import lookup_join
 
 # The fields of a card export, by position.
@@ -130,5 +130,23 @@ def parse_card_payments(lines: DataFrame) -> DataFrame:
     )
 
 
+def peak_minutes(lines: DataFrame) -> DataFrame:
+    """Per daily folder ``dt``, the number of card lines in all and in the first of its busiest minutes.
+
+    Lines are counted by the text of their minute, so that each minute is parsed once. Those without a
+    readable one are given under a null ``dt``.
+    """
+    stated = F.split_part("line_text", F.lit("|"), F.lit(CARD_FIELDS.index("time") + 1))
+    texts = below_headers(lines).groupBy(F.substring_index(stated, ":", 2).alias("minute")).count()
+    minutes = texts.withColumn("minute_ms", parse_minute(F.col("minute")))
+    peak = F.min(F.when(F.col("minute_ms").isNotNull(), F.struct(-F.col("count"), "minute_ms", "count")))
+    return minutes.groupBy(partition_day(F.col("minute_ms")).alias("dt")).agg(
+        F.sum("count").alias("line_count"),
+        F.count("minute_ms").alias("active_minutes"),
+        peak["minute_ms"].alias("peak_minute_ms"),
+        peak["count"].alias("peak_line_count"),
+    )
+
+
 def _first_missing(**reasons: str) -> Column:
     return F.coalesce(*(F.when(F.col(column).isNull(), reason) for column, reason in reasons.items()))

@@ -4,10 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchglass.jobs import backfill, change_log, dimensions
+from watchglass.jobs import backfill, change_log, dimensions, retention
 from watchglass.operators import changes, entities
+from watchglass.operators.registry import Registration
 from watchglass.plans.inputs import replay, run, table
 
+_MID_MARCH = "2025-03-16 00:00:00"
+_CAPTURED = {
+    "financial_entity": "id string, entity_name string, entity_type string, risk_level string",
+    "financial_transaction": """transaction_id string, receiver_id string, amount double, currency string,
+        description string""",
+    "complaint_record": """complaint_id string, company string, issue_type string, response_status string,
+        consumer_disputed string""",
+}
+# Two databases with the same tables, which gain a column and a table in the middle of March.
+REGISTRY = [
+    *(Registration(database, *captured) for database in ("compliance", "sandbox") for captured in _CAPTURED.items()),
+    Registration("compliance", "financial_entity", "jurisdiction string", _MID_MARCH),
+    Registration("sandbox", "financial_entity", "jurisdiction string", _MID_MARCH),
+    Registration("compliance", "login_audit", "id string, attempts bigint", _MID_MARCH),
+]
+
 
 def entity_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The institution, individual and sanctioned dimensions kept from the entity stream."""
@@ -24,6 +41,11 @@ def sanctioned_lookup_expiry(spark: SparkSession, data_dir: str, now: str = "202
     return run(dimensions.update_sanctioned_lookup, spark, data_dir, "entity_updates", now=now).rows
 
 
+def sanctioned_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay of an entity on the live sanctions lookup: those that it still holds, and those that it removed."""
+    return replay(retention.retain_sanctioned, spark, data_dir, "entity_updates").rows
+
+
 def entity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every entity, with the period in which it was valid."""
     return run(backfill.build_entity_history, spark, data_dir, "entity_updates").rows
@@ -45,6 +67,11 @@ def change_log_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(change_log.ingest_changes, spark, data_dir, "change_log").rows
 
 
+def change_log_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed tables into which the change stream is routed by a registry that grows along the way."""
+    return replay(change_log.route_changes, spark, data_dir, "change_log", registry=REGISTRY).rows
+
+
 def change_log_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the entity table, kept from changes that arrive out of order."""
     return replay(change_log.replicate_table, spark, data_dir, "change_log").rows
@@ -52,5 +79,5 @@ def change_log_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_log_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old and the new value of every field that a database update changed."""
-    messages = table(spark, data_dir, "change_log").select("msg_id", "payload").distinct()
+    messages = table(spark, data_dir, "change_log").distinct()
     return changes.field_audit(changes.changed_rows(changes.read_envelopes(messages)))

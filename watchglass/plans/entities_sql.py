@@ -1,6 +1,6 @@
 """Reference SQL, for DuckDB, of the queries in :mod:`watchglass.plans.entities`."""
 
-from watchglass.plans.inputs_sql import DAY, SANCTIONED, json_object, normal_name
+from watchglass.plans.inputs_sql import DAY, SANCTIONED, decimal, integer, json_object, normal_name
 
 ENTITY_DIMENSIONS = """
     SELECT dimension, entity_id, entity_name, jurisdiction, first_seen_date,
@@ -94,3 +94,45 @@ FIELD_AUDIT = f"""
            new ->> field_name AS new_value, ts_ms
     FROM (SELECT *, unnest(json_keys(old)) AS field_name FROM ({_CHANGES}) WHERE op = 'UPDATE')
     WHERE old_value IS DISTINCT FROM new_value"""
+
+_ROUTED = f"""
+    SELECT *, body -> 'data' -> place AS new
+    FROM (SELECT *, unnest(range(json_array_length(body, 'data')::BIGINT)) AS place
+          FROM (SELECT *, body ->> 'database' AS database_name, body ->> 'table' AS table_name, body ->> 'type' AS op,
+                       {integer("(body ->> 'ts')")} AS ts_ms, ingest_time >= '2025-03-16' AS is_later
+                FROM (SELECT DISTINCT msg_id, ingest_time, {json_object("payload")} AS body FROM change_log))
+          WHERE op IN ('INSERT', 'UPDATE', 'DELETE') AND ts_ms IS NOT NULL
+                AND (database_name IN ('compliance', 'sandbox')
+                     AND table_name IN ('financial_entity', 'financial_transaction', 'complaint_record')
+                     OR database_name = 'compliance' AND table_name = 'login_audit' AND is_later))
+    QUALIFY bool_and(json_type(new) = 'OBJECT') OVER (PARTITION BY msg_id)"""
+
+
+def _texts(table: str, *names: str) -> str:
+    return ", ".join(f"if(table_name = '{table}', new ->> '{name}', NULL) AS {name}" for name in names)
+
+
+TYPED_CHANGES = f"""
+    SELECT msg_id, place::INT AS row_index, database_name, table_name, op, ts_ms,
+           new ->> (CASE table_name WHEN 'financial_transaction' THEN 'transaction_id'
+                                    WHEN 'complaint_record' THEN 'complaint_id' ELSE 'id' END) AS record_key,
+           {_texts("financial_entity", "entity_name", "entity_type", "risk_level")},
+           if(table_name = 'financial_entity' AND is_later, new ->> 'jurisdiction', NULL) AS jurisdiction,
+           {_texts("financial_transaction", "receiver_id")},
+           if(table_name = 'financial_transaction', coalesce({decimal("(new ->> 'amount')")}, 0), NULL) AS amount,
+           {_texts("financial_transaction", "currency", "description")},
+           {_texts("complaint_record", "company", "issue_type", "response_status", "consumer_disputed")},
+           if(table_name = 'login_audit', coalesce({integer("(new ->> 'attempts')")}, 0), NULL) AS attempts
+    FROM ({_ROUTED})"""
+
+LOOKUP_STAYS = f"""
+    SELECT entity_id, min(at_ms) AS added_ms, last(entity_name ORDER BY at_ms, msg_id) AS entity_name,
+           last(source_name ORDER BY at_ms, msg_id) AS source_name, count(*) AS listing_count,
+           max(at_ms) + {90 * DAY} AS expires_ms,
+           if(expires_ms < (SELECT max(epoch_ms(ingest_time)) FROM entity_updates), 'REMOVED', 'ACTIVE')
+               AS lookup_status
+    FROM (SELECT *, count(*) FILTER (gap_ms > {90 * DAY}) OVER (PARTITION BY entity_id ORDER BY at_ms) AS stay
+          FROM (SELECT *, at_ms - lag(at_ms) OVER (PARTITION BY entity_id ORDER BY at_ms) AS gap_ms
+                FROM (SELECT *, epoch_ms(ingest_time) AS at_ms FROM ({SANCTIONED}))
+                WHERE entity_id IS NOT NULL AND entity_name IS NOT NULL))
+    GROUP BY entity_id, stay"""

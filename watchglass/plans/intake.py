@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchglass.jobs import bus, loaders, reconciliation
+from watchglass.operators import exports
 from watchglass.plans.inputs import replay, table
 from watchglass.scratch import scratch_folder
 
@@ -56,6 +57,11 @@ def delivery_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reconciliation.reconcile_deliveries(spark, *lines, scratch_folder(spark), instalments=2).rows
 
 
+def card_peak_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's card lines and its busiest minute, by which to size the topics and their consumers."""
+    return exports.peak_minutes(table(spark, data_dir, "card_lines"))
+
+
 def transaction_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the JSON transaction topic, as its typed record or marked as corrupt."""
     result = replay(bus.decode_transactions, spark, data_dir, "bus_messages")

@@ -128,3 +128,14 @@ def _accounts(feed: str, lines: str, records: str, record_id: str, amount: str)
 DELIVERY_ACCOUNTS = f"""
     {_accounts("CARD", "card_lines", CARD_PAYMENTS, "transaction_id", "amount")}
     UNION ALL {_accounts("COMPLAINT", "complaint_lines", COMPLAINT_FILE_RECORDS, "complaint_id", "NULL::DOUBLE")}"""
+
+PEAK_MINUTES = r"""
+    SELECT strftime(at_minute, '%Y%m%d') AS dt, sum(n)::BIGINT AS line_count, count(at_minute) AS active_minutes,
+           epoch_ms(first(at_minute ORDER BY n DESC, at_minute)) AS peak_minute_ms,
+           max(n) FILTER (at_minute IS NOT NULL) AS peak_line_count
+    FROM (SELECT try_strptime(regexp_extract(stated, '^(\d{4}-\d\d-\d\d \d\d:\d\d)(:|$)', 1), '%Y-%m-%d %H:%M')
+                     AS at_minute, count(*) AS n
+          FROM (SELECT split_part(line_text, '|', 3) AS stated FROM card_lines
+                QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name))
+          GROUP BY 1)
+    GROUP BY 1"""

@@ -24,6 +24,11 @@ def relation_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(dimensions.update_relations, spark, data_dir, "mentions").rows
 
 
+def live_network_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network that the mention stream accumulates day by day: relations, their strengths and the degrees."""
+    return replay(dimensions.update_network, spark, data_dir, "mentions").rows
+
+
 def entity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per mentioned entity: activity, network degree, sanctions status and complaints."""
     mentions, complaints = table(spark, data_dir, "mentions"), table(spark, data_dir, "complaints")

@@ -40,6 +40,13 @@ ENTITY_PROFILES = f"""
     LEFT JOIN (SELECT company AS entity, count(*) AS complaint_count, avg(coalesce(severity_score, 0)) AS severity
                FROM complaints GROUP BY 1) USING (entity)"""
 
+RELATIONS_WITH_DEGREES = f"""
+    WITH degrees AS (SELECT a AS entity, count(*) AS degree FROM ({_LINKS}) GROUP BY 1)
+    SELECT relations.* EXCLUDE (duration_ms),
+           coalesce(s.degree, 0) AS source_degree, coalesce(t.degree, 0) AS target_degree
+    FROM ({RELATION_STRENGTH}) relations
+    LEFT JOIN degrees s ON s.entity = source_entity LEFT JOIN degrees t ON t.entity = target_entity"""
+
 
 def _components(nodes: str, links: str) -> str:
     """``(node, is_listed, root)``, where the root is the least node that can be reached."""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchglass.jobs import alerting, backfill, profiles, reviews
+from watchglass.functions.times import DAY
+from watchglass.jobs import alerting, backfill, profiles, reviews, rules
 from watchglass.operators import frequency, risk
 from watchglass.plans.inputs import listed_names, replay, run, table
 from watchglass.scratch import scratch_folder
 from watchglass.sources.tables import table_path
+from watchglass.streaming.runner import REPLAY
 
 
 def entity_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +107,14 @@ def entity_risk_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts gathered into one case per party and day, ranked for review."""
     return run(reviews.build_alert_cases, spark, data_dir, "mentions", "payments", "entity_updates").rows
+
+
+def quiet_entity_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that the mention stream raises when an entity, after ten mentions or more, is quiet for a day."""
+    return replay(rules.watch_entities, spark, data_dir, "mentions").rows
+
+
+def recent_history_alerts(spark: SparkSession, data_dir: str, idle_days: int = 2) -> DataFrame:
+    """The alerts of the mention stream if an entity's history expires after some idle days, which bounds the state."""
+    settings = replace(REPLAY, forget_after_ms=idle_days * DAY)
+    return run(alerting.watch_risk, spark, data_dir, "mentions", "entity_updates", settings=settings).rows

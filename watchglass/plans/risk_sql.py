@@ -16,7 +16,12 @@ def _frequencies(mentions: str) -> str:
         GROUP BY entity, window_end_ms"""
 
 
-def _anomalies(mentions: str) -> str:
+def _anomalies(mentions: str, forget_after_ms: int = 2**62) -> str:
+    lives = f"""
+        SELECT *, count(*) FILTER (idle_ms > {forget_after_ms})
+                      OVER (PARTITION BY entity ORDER BY window_end_ms) AS life
+        FROM (SELECT *, window_end_ms - lag(window_end_ms) OVER (PARTITION BY entity ORDER BY window_end_ms) AS idle_ms
+              FROM ({_frequencies(mentions)}))"""
     return f"""
         SELECT entity, window_end_ms - 1 AS timestamp_ms,
                CASE WHEN round(z, 9) > 5 THEN 5 WHEN round(z, 9) > 3.75 THEN 4 ELSE 3 END AS severity,
@@ -28,8 +33,8 @@ def _anomalies(mentions: str) -> str:
                    || trunc(round(mean, 9))::BIGINT || ').' AS description
         FROM (SELECT *, row_number() OVER recent AS seen, avg(mention_count) OVER recent AS mean,
                      (mention_count - mean) / greatest(stddev_samp(mention_count) OVER recent, 1) AS z
-              FROM ({_frequencies(mentions)})
-              WINDOW recent AS (PARTITION BY entity ORDER BY window_end_ms ROWS 167 PRECEDING))
+              FROM ({lives})
+              WINDOW recent AS (PARTITION BY entity, life ORDER BY window_end_ms ROWS 167 PRECEDING))
         WHERE seen >= 24 AND round(z, 9) > 2.5"""
 
 
@@ -66,6 +71,17 @@ ENTITY_RISK_SCORES = _scores(DATED)
 
 RISK_ALERTS = _alerts(FREQUENCY_ANOMALIES, ENTITY_RISK_SCORES)
 
+ALERTS_FROM_RECENT_HISTORY = _alerts(_anomalies(DATED, 2 * DAY), ENTITY_RISK_SCORES)
+
+ENDED_SPELLS = f"""
+    SELECT entity, max(timestamp_ms) + {DAY} AS quiet_ms, 'ENTITY_QUIET' AS alert_type,
+           min(timestamp_ms) AS first_seen_ms, max(timestamp_ms) AS last_seen_ms, count(*) AS mention_count
+    FROM (SELECT *, count(*) FILTER (gap_ms >= {DAY}) OVER (PARTITION BY entity ORDER BY timestamp_ms) AS spell
+          FROM (SELECT *, timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY entity ORDER BY timestamp_ms) AS gap_ms
+                FROM ({DATED})))
+    GROUP BY entity, spell
+    HAVING mention_count >= 10 AND quiet_ms < (SELECT max(timestamp_ms) - {MINUTE} FROM ({DATED}))"""
+
 BACKFILLED_ALERTS = f"""
     WITH extracted AS MATERIALIZED ({EXTRACTED_MENTIONS})
     {_alerts(_anomalies("FROM extracted"), _scores("FROM extracted", "source_type LIKE 'COMPLAINT%'"))}"""

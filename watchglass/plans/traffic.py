@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchglass.jobs import backfill, traffic
+from watchglass.jobs import backfill, rules, traffic
 from watchglass.operators import companies, payments
 from watchglass.plans.inputs import replay, run, table
 
@@ -74,3 +74,20 @@ def heavy_hitter_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly log of rows read from the complaint and entity streams."""
     return replay(traffic.log_feed_progress, spark, data_dir, "complaints", "entity_updates").rows
+
+
+def complaint_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums in pounds, waiting times in minutes and case numbers that streamed complaints state."""
+    facts = replay(rules.extract_facts, spark, data_dir, "complaints").rows
+    return facts.select("msg_id", "start_pos", "complaint_id", "fact_type", "fact_text", "fact_value", "context")
+
+
+def payment_shortlist_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per streamed day, type and currency, the payments that no other beats in both amount and risk."""
+    shortlists = replay(rules.summarise_payment_days, spark, data_dir, "payments").rows
+    return shortlists.select("msg_id", *shortlists.drop("msg_id").columns)
+
+
+def pass_through_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed days on which a party sent on money that it had received that day, per currency."""
+    return replay(rules.review_account_days, spark, data_dir, "payments").rows

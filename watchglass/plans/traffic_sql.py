@@ -5,6 +5,8 @@ from watchglass.plans.inputs_sql import (
     DAY,
     EVENT_MS,
     HOUR,
+    MINUTE,
+    SPACE,
     decimal,
     integer,
     json_object,
@@ -95,7 +97,10 @@ UNIQUE_PAYMENTS = f"""
 
 DAILY_COUNTS = f"""
     SELECT entity, timestamp_ms // {DAY} * {DAY} AS window_start_ms, count(*) AS mention_count
-    FROM ({DATED}) GROUP BY ALL"""
+    FROM (FROM ({DATED})
+          QUALIFY max(timestamp_ms) OVER (ORDER BY ingest_time, msg_id)
+                  < (timestamp_ms // {DAY} + 1) * {DAY} + {MINUTE})
+    GROUP BY ALL"""
 
 FEED_HOURS = f"""
     SELECT feed, epoch_ms(ingest_time) // {HOUR} * {HOUR} AS hour_start_ms, count(*) AS row_count,
@@ -104,3 +109,64 @@ FEED_HOURS = f"""
     FROM (SELECT 'complaints' AS feed, msg_id, ingest_time, complaint_id AS record_id FROM complaints
           UNION ALL SELECT 'entity_updates', msg_id, ingest_time, entity_id FROM entity_updates)
     GROUP BY ALL"""
+
+_NUMBER = r"[0-9]+([.,][0-9]+)*"
+_NO_WORD = r"[^\pL\pN_]"
+
+
+def _in_any_case(word: str) -> str:
+    return "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else letter for letter in word)
+
+
+_CASE_NUMBER = f"(^|{_NO_WORD}){_in_any_case('case number (is )?').replace(' ', f'{SPACE}+')}$"
+_UNIT = f"^{SPACE}+{_in_any_case('(pound|minute|hour|day)s?')}($|{_NO_WORD})"
+
+STATED_FACTS = f"""
+    SELECT msg_id, start_pos, complaint_id, fact_type, piece AS fact_text,
+           if(fact_type = 'CASE_NUMBER', NULL, {decimal("replace(piece, ',', '')")})
+               * CASE unit WHEN 'hour' THEN 60 WHEN 'day' THEN 1440 ELSE 1 END AS fact_value,
+           right(head, 50) || piece || left(tail, 50) AS context
+    FROM (SELECT *, left(complaint_text, start_pos) AS head,
+                 substr(complaint_text, start_pos + length(piece) + 1) AS tail,
+                 lower(regexp_extract(tail, '{_UNIT}', 1)) AS unit,
+                 CASE WHEN regexp_matches(head, '{_CASE_NUMBER}') THEN 'CASE_NUMBER'
+                      WHEN unit = 'pound' THEN 'AMOUNT' WHEN unit <> '' THEN 'DURATION' END AS fact_type
+          FROM (SELECT *, (sum(length(piece)) OVER (PARTITION BY msg_id ORDER BY place) - length(piece))::INT
+                              AS start_pos
+                FROM (SELECT * EXCLUDE (pieces), unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place
+                      FROM (SELECT msg_id, complaint_id, complaint_text,
+                                   regexp_extract_all(complaint_text, '{_NUMBER}|[^0-9]+') AS pieces FROM complaints)))
+          WHERE regexp_full_match(piece, '{_NUMBER}'))
+    WHERE fact_type IS NOT NULL AND regexp_full_match(right(head, 1) || left(tail, 1), '{_NO_WORD}*')"""
+
+UNBEATEN_PAYMENTS = f"""
+    WITH used AS (
+        SELECT *, count(*) OVER (PARTITION BY day_start_ms, transaction_type, currency) AS group_count
+        FROM (SELECT msg_id, ({EVENT_MS}) // {DAY} * {DAY} AS day_start_ms,
+                     coalesce(transaction_type, '') AS transaction_type, upper(coalesce(currency, '')) AS currency,
+                     transaction_id, receiver_id, amount, coalesce(risk_score, 0) AS risk_score
+              FROM payments WHERE amount > 0))
+    FROM used a
+    WHERE NOT EXISTS (
+        FROM used b
+        WHERE b.day_start_ms = a.day_start_ms AND b.transaction_type = a.transaction_type AND b.currency = a.currency
+              AND b.amount >= a.amount AND b.risk_score >= a.risk_score
+              AND (b.amount > a.amount OR b.risk_score > a.risk_score))"""
+
+MONEY_PASSED_ON = f"""
+    SELECT party_id, currency, day_start_ms, payment_count, amount_received, amount_sent,
+           outcome[2] AS amount_passed, outcome[3] AS peak_balance
+    FROM (SELECT party_id, currency, at_ms // {DAY} * {DAY} AS day_start_ms, count(*) AS payment_count,
+                 sum(greatest(change, 0)) AS amount_received, sum(greatest(-change, 0)) AS amount_sent,
+                 list_reduce(
+                     list([change] ORDER BY at_ms, msg_id),
+                     lambda so_far, step: [
+                         greatest(so_far[1] + step[1], 0),
+                         so_far[2] + least(so_far[1], greatest(-step[1], 0)),
+                         greatest(so_far[3], so_far[1] + step[1])],
+                     [0, 0, 0]::DOUBLE[]) AS outcome
+          FROM (SELECT msg_id, unnest([receiver_id, sender_id]) AS party_id, unnest([amount, -amount]) AS change,
+                       upper(coalesce(currency, '')) AS currency, {EVENT_MS} AS at_ms
+                FROM payments WHERE amount > 0 AND sender_id <> receiver_id)
+          GROUP BY 1, 2, 3)
+    WHERE outcome[2] > 0"""
