@@ -57,8 +57,9 @@ def test_unlabelled_texts_like_the_target_score_lower_however_long(spark):
     assert max(result[100].difference, result[102].difference) < 0 < result[101].difference
 
 
-def test_many_blocks_and_shards_give_the_same_losses(spark, as_if_large):
-    settings = NgramSettings(prior=3.0, block_bytes=100, shard_entries=20)
+@pytest.mark.parametrize("shard_blocks", [1000, 3], ids=["one level", "two levels"])
+def test_many_blocks_and_shards_give_the_same_losses(spark, as_if_large, shard_blocks):
+    settings = NgramSettings(prior=3.0, block_bytes=100, shard_entries=20, shard_blocks=shard_blocks)
     rows = [(doc, prose(doc, 40, language), language) for doc, language in enumerate(["aa", "bb"] * 8)]
     result = by_id(cross_entropy_difference(table(spark, DOCUMENTS, rows), F.col("lang") == "aa", settings))
     for doc, _, _ in rows:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.llm.matrices import list_lengths, to_lists
-from watchglass.llm.shards import PARCELS, Shard, answers, parcels, with_replies
+from watchglass.llm.shards import PARCELS, Shard, answers, exchange, parcels, with_replies
 from watchglass.llm.texts import chunks, equal_runs, owners, places, whole_text, words_of
 from watchglass.scratch import materialize_with
 
@@ -41,7 +41,7 @@ class NgramSettings:
     ``min_share`` of the target's words may be asked for as well. Both models count all other words as
     one unknown word. ``prior`` is the number of pseudo-counts that a context draws from the next
     shorter one. ``block_bytes`` of text are handled at a time, and about ``shard_entries`` of the blocks'
-    counts are added up at a time; neither changes any result.
+    counts, from about ``shard_blocks`` blocks at most, are added up at a time; none changes any result.
     """
 
     order: int = 2
@@ -50,6 +50,7 @@ class NgramSettings:
     prior: float = 500.0
     block_bytes: int = 4 * 2**20
     shard_entries: int = 2**19
+    shard_blocks: int = 2**16
 
 
 def cross_entropy_difference(
@@ -69,13 +70,14 @@ def cross_entropy_difference(
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), flag)
     encoded = texts.mapInArrow(partial(_encode, block_bytes=settings.block_bytes), _BLOCKS)
-    totals = [F.sum(F.size("words")).cast("long"), *(F.sum(F.col("sizes")[place]) for place in range(4))]
+    totals = [F.count("*"), F.sum(F.size("words")).cast("long"), *(F.sum(F.col("sizes")[place]) for place in range(4))]
     blocks, sizes = materialize_with(encoded, F.array(*totals))
-    word_entries, *sizes = (size or 0 for size in sizes)
+    n_blocks, word_entries, *sizes = (size or 0 for size in sizes)
     tokens, documents = np.reshape(sizes, (2, 2, 1))
 
     min_count = max(settings.min_count, settings.min_share * (tokens[0] - documents[0]).item())
-    ids, n_words, base = _shared_vocabulary(blocks, min_count, word_entries // settings.shard_entries + 2)
+    ask = partial(exchange, n_blocks=n_blocks, group_rows=settings.shard_blocks)
+    ids, n_words, base = _shared_vocabulary(blocks, min_count, word_entries // settings.shard_entries + 2, ask)
     if settings.order < 1 or base**settings.order >= 2**62:
         raise ValueError(f"n-grams of order {settings.order} over {n_words} words do not fit into 64 bits")
     # Without a factor in common with the base, the n-grams around one frequent word go to all shards.
@@ -84,12 +86,12 @@ def cross_entropy_difference(
     models = _Models(settings, n_words, base, shards, tokens, documents)
 
     blocks = with_replies(blocks.select("block", "packed"), ids, "ids")
-    counts = blocks.mapInArrow(models.count, PARCELS).groupBy("shard").applyInArrow(_add_up, PARCELS)
+    counts = ask(blocks.mapInArrow(models.count, PARCELS), 2, _add_up, PARCELS)
     scores = with_replies(blocks, counts, "counts").mapInArrow(models.score, _SCORES)
     return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
 
-def _shared_vocabulary(blocks: DataFrame, min_count: float, shards: int) -> tuple[DataFrame, int, int]:
+def _shared_vocabulary(blocks: DataFrame, min_count: float, shards: int, ask: Callable) -> tuple[DataFrame, int, int]:
     """Stored replies with the id of each word of each block, the vocabulary's size, and a bound on the ids."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +107,7 @@ def _shared_vocabulary(blocks: DataFrame, min_count: float, shards: int) -> tupl
         return shard.reply(np.where(is_known, ids, UNKNOWN)).append_column("n_words", pa.array(n_words))
 
     sent = blocks.select("block", "words", "target_uses").mapInArrow(send, PARCELS)
-    replies = sent.groupBy("shard").applyInArrow(number_words, f"{PARCELS}, n_words long")
+    replies = ask(sent, 1, number_words, f"{PARCELS}, n_words long")
     ids, (n_words, most) = materialize_with(replies, F.array(F.sum("n_words"), F.max("n_words")))
     return ids, n_words or 0, FIRST_WORD + shards * (most or 0)
 

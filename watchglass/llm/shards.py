@@ -7,7 +7,7 @@ numbers with seven bits to a byte.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.llm.texts import byte_view
+from watchglass.operators.skew import lookup_join
+from watchglass.scratch import materialize
 
 PARCELS = "block long, shard long, data binary"
 _BYTE_LIMITS = 128 ** np.arange(1, 9)
@@ -36,13 +38,51 @@ class Shard:
         entries, self._bounds = _unpack(received["data"].combine_chunks(), 1 + n_counts)
         running = np.cumsum(np.append(0, entries[:, 0]))
         keys = running[1:] - np.repeat(running[self._bounds[:-1]], np.diff(self._bounds))
-        self._senders, self._key_at = received.drop_columns("data"), np.unique(keys, return_inverse=True)[1]
+        self._senders = received.select(["block", "shard"])
+        self._keys, self._key_at = np.unique(keys, return_inverse=True)
         self.totals = np.column_stack([np.bincount(self._key_at, counts) for counts in entries.T[1:]]).astype(np.int64)
 
     def reply(self, answers: np.ndarray) -> pa.Table:
         """Parcels that give each block the rows of ``answers``, one per distinct key, for the keys it sent."""
         return self._senders.append_column("data", _pack(answers[self._key_at], self._bounds))
 
+    def pooled(self, sender: int) -> pa.Table:
+        """One parcel with the totals, as if a block had sent it."""
+        data = _pack(np.column_stack([np.diff(self._keys, prepend=0), self.totals]), np.array([0, len(self._keys)]))
+        return pa.table({"block": [sender], "shard": self._senders["shard"][:1], "data": data})
+
+
+def exchange(
+    sent: DataFrame, n_counts: int, answer: Callable[[pa.Table], pa.Table], schema: str, n_blocks: int, group_rows: int
+) -> DataFrame:
+    """The replies that ``answer`` gives to each shard's parcels. Columns that it adds must be fit for summing.
+
+    The shard of a frequent key gets a parcel from every block. One with more than ``group_rows`` is added up
+    in two levels: groups of parcels are pooled, the shard answers the pools, and each pool answers its blocks.
+    """
+    if n_blocks <= group_rows:
+        return sent.groupBy("shard").applyInArrow(answer, schema)
+
+    def pool(group: tuple, received: pa.Table) -> pa.Table:
+        return Shard(received, n_counts).pooled(group[1].as_py())
+
+    def pass_on(received: pa.Table, reply: pa.Table) -> pa.Table:
+        shard = Shard(received, n_counts)
+        replies = shard.reply(_unpack(reply["data"].combine_chunks(), 1)[0].reshape(len(shard.totals), -1))
+        for name in reply.drop_columns(replies.column_names).column_names:
+            replies = replies.append_column(name, pa.array(np.pad(reply[name].to_numpy(), (0, len(replies) - 1))))
+        return replies
+
+    sent = materialize(sent)
+    crowded = sent.groupBy("shard").agg(F.ceil(F.count("*") / group_rows).alias("pools")).where("pools > 1")
+    # Pools have negative numbers, which no block has.
+    dealt = lookup_join(sent, crowded, ["shard"], "left").withColumn("pool", -1 - F.pmod(F.xxhash64("block"), "pools"))
+    groups = dealt.where("pool IS NOT NULL").groupBy("shard", "pool")
+    fewer = dealt.where("pool IS NULL").select(sent.columns).union(groups.applyInArrow(pool, PARCELS))
+    replies = materialize(fewer.groupBy("shard").applyInArrow(answer, schema))
+    passed_on = groups.cogroup(replies.where("block < 0").groupBy("shard", "block")).applyInArrow(pass_on, schema)
+    return replies.where("block >= 0").union(passed_on)
+
 
 def with_replies(blocks: DataFrame, replies: DataFrame, name: str) -> DataFrame:
     """Add to each block, under ``name``, what the shards have replied to it. Read it with :func:`answers`."""
