@@ -86,12 +86,15 @@ def test_final_scores_equal_those_of_a_dense_refit_without_each_row(spark):
     unseen = [design[row] @ weights(np.arange(60) != row) for row in range(60)]
     rounded = _SCORE_GRID[np.searchsorted(_SCORE_GRID[:-1], unseen)]
     steps = np.unique(rounded)
-    mean = {(low, high): labels[(low <= rounded) & (rounded <= high)].mean() for low in steps for high in steps[steps >= low]}
-    fitted = np.array([max(min(mean[low, high] for high in steps[steps >= at]) for low in steps[steps <= at]) for at in rounded])
+
+    def least_mean(low, at):
+        return min(labels[(low <= rounded) & (rounded <= high)].mean() for high in steps[steps >= at])
+
+    fitted = np.array([max(least_mean(low, at) for low in steps[steps <= at]) for at in rounded])
     levels = np.unique(fitted)
     expected = np.interp(design @ weights(slice(None)), [rounded[fitted == level].mean() for level in levels], levels)
-    assert len(levels) > 2
-    assert [row.score for row in sorted(score_quality(docs, marks, SMALL).collect())] == pytest.approx(expected, abs=1e-6)
+    scores = [row.score for row in sorted(score_quality(docs, marks, SMALL).collect())]
+    assert len(levels) > 2 and scores == pytest.approx(expected, abs=1e-6)
 
 
 def test_held_out_junk_is_told_from_prose_and_odd_rows_get_scores(spark):
