@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, by_id, documents, prose, table, with_clashing_columns, words
 from watchglass.llm.quality_rules import BASE_COUNTS, CHARACTER_CLASSES, QualityRules, judge_quality
@@ -63,6 +64,13 @@ def test_base_counts_equal_brute_force_also_on_odd_rows(spark):
     assert [verdicts[doc] for doc in range(150, 160)] == [True] * 4 + [False, True] * 3
 
 
+def test_repeats_are_exact_even_if_all_hashes_collide(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(-1).cast("long"))
+    texts = [" ".join(random.Random(seed).choices("abcd", k=40)) for seed in range(20)]
+    counts = [row.n_repeat_words for row in sorted(judge_quality(documents(spark, texts)).collect())]
+    assert counts == [base_counts(text)[-1] for text in texts]
+
+
 def test_distances_equal_a_direct_computation(spark, either_size):
     texts = {lang: [prose((lang, doc), 100 + 9 * doc, lang) for doc in range(12)] for lang in ("aa", "bb")}
     rows = [(text, language) for language, some in texts.items() for text in some + [some[0]] * 5]

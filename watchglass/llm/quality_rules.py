@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,11 +100,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 
 def common_words(texts: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each ``lang`` with its ``vocabulary``, the most widespread word first, and of equals the least."""
-    used = texts.where(F.col("lang") != "").select("lang", F.explode(F.array_distinct(_words())).alias("word"))
-    spread = used.where(F.length("word") <= rules.common_word_length).groupBy("lang", "word").count()
+    """Each ``lang`` with its ``vocabulary``, also ``listed`` as text: by spread, and then in order."""
+    short = F.regexp_extract_all("text", F.lit(rf"(?<!\S)\S{{1,{rules.common_word_length}}}+(?!\S)"), 0)
+    used = texts.where(F.col("lang") != "").select("lang", F.explode(F.array_distinct(short)).alias("word"))
+    spread = used.groupBy("lang", "word").count()
     ranked = top_per_key(spread, ["lang"], [F.desc("count"), "word"], rules.common_words)
-    return ranked.groupBy("lang").agg(_in_order("rank_no", "word").alias("vocabulary"))
+    vocabularies = ranked.groupBy("lang").agg(_in_order("rank_no", "word").alias("vocabulary"))
+    return vocabularies.withColumn("listed", F.array_join(F.transform("vocabulary", _list_entry), ","))
 
 
 def js_distance(counts: Column, shares: Column) -> Column:
@@ -127,20 +131,25 @@ def _profiles(texts: DataFrame, rules: QualityRules) -> DataFrame:
     classes = {name: more - fewer for name, more, fewer in zip(CHARACTER_CLASSES, left, left[1:])}
 
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    rows = rows.withColumns({"words": _words(), "lines": lines}).withColumn("windows", _window_hashes(F.col("words")))
+    rows = (
+        rows.withColumns({"words": _words(), "lines": lines})
+        .withColumn("place_bits", F.expr("coalesce(shiftleft(1L, length(bin(size(words)))) - 1, 0)"))
+        .withColumn("bins", _word_bins(F.col("words"), F.col("listed"), rules))
+        .withColumn("windows", _window_keys(F.col("words"), F.col("place_bits")))
+    )
     counts = [
         F.size("words"),
         left[0] - classes["space"],
         classes["symbol"],
         F.size("lines") - F.size(F.array_distinct("lines")),
-        _repeated_words(F.col("words"), F.col("windows")),
+        _repeated_words(F.col("words"), F.col("windows"), F.col("place_bits")),
     ]
     profiles = rows.select(
         "doc_id",
         "lang",
         *(count.cast("long").alias(name) for name, count in zip(BASE_COUNTS, counts)),
         F.array(*classes.values(), left[-1]).alias("classes"),
-        _word_histogram(F.col("words"), F.col("vocabulary"), rules).alias("common"),
+        _word_histogram(F.col("words"), F.col("bins"), F.col("vocabulary"), rules).alias("common"),
     )
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return profiles.withColumn("base_failed", (F.col("n_words") < rules.min_words) | is_repetitive)
@@ -166,42 +175,66 @@ def _words() -> Column:
     return F.regexp_extract_all("text", F.lit(r"\S++"), 0)
 
 
-def _window_hashes(words: Column) -> Column:
-    openers = F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.transform(openers, lambda word, at: F.xxhash64(word, *(words[at + k] for k in range(1, WINDOW_WORDS))))
+def _window_keys(words: Column, place_bits: Column) -> Column:
+    """One number per window, its hash above its place, in order. Plain numbers sort far faster than words."""
+
+    def key(word: Column, at: Column) -> Column:
+        content = F.xxhash64(word, *(words[at + step] for step in range(1, WINDOW_WORDS)))
+        return content.bitwiseAND(F.bitwise_not(place_bits)).bitwiseOR(at)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))), key))
+
+
+def _repeated_words(words: Column, keys: Column, place_bits: Column) -> Column:
+    """Windows of one hash stand together, and are then compared word by word, so no collision can count."""
+
+    def place(key: Column) -> Column:
+        return key.bitwiseAND(place_bits).cast("int")
 
+    def same_hash(key: Column, other: Column) -> Column:
+        return key.bitwiseXOR(other).bitwiseOR(place_bits) == place_bits
 
-def _repeated_words(words: Column, hashes: Column) -> Column:
-    """Sorting brings equal windows together. It is skipped for the many texts whose hashes all differ."""
-    count = F.size(hashes)
-    contents = F.arrays_zip(hashes, *(F.slice(words, first + 1, count) for first in range(WINDOW_WORDS)))
-    placed = F.transform(contents, lambda content, at: F.struct(content.alias("content"), at.alias("at")))
+    def same_words(key: Column, other: Column) -> Column:
+        pairs = (words[place(key) + step] == words[place(other) + step] for step in range(WINDOW_WORDS))
+        return reduce(and_, pairs, same_hash(key, other))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = (F.get(windows, place + step)["content"] for step in (-1, 1))
-            return (window["content"] == before) | (window["content"] == after)
+    def repeated_starts(suspects: Column) -> Column:
+        def has_twin(key: Column, at: Column) -> Column:
+            further_off = F.exists(suspects, lambda other: (other != key) & same_words(key, other))
+            return same_words(key, F.get(suspects, at - 1)) | same_words(key, F.get(suspects, at + 1)) | further_off
 
-        return F.sort_array(F.filter(windows, has_twin)["at"])
+        return F.sort_array(F.transform(F.filter(suspects, has_twin), lambda key: place(key)))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda at, place: F.least(at - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
         return _total(added)
 
-    may_repeat = F.size(F.array_distinct(hashes)) < count
-    return F.when(may_repeat, bind(bind(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+    later = F.slice(keys, 2, F.size(keys))
+    ties = F.array_remove(F.transform(later, lambda key, at: F.when(same_hash(key, keys[at]), at).otherwise(-1)), -1)
+    suspects = F.array_distinct(F.flatten(F.transform(ties, lambda at: F.array(keys[at], keys[at + 1]))))
+    return bind(bind(suspects, repeated_starts), covered)
 
 
-def _word_histogram(words: Column, vocabulary: Column, rules: QualityRules) -> Column:
-    """The count of each word of the vocabulary, and last that of all other words."""
-    short = F.filter(words, lambda word: F.length(word) <= rules.common_word_length)
-    bins = F.array_remove(F.transform(short, lambda word: F.array_position(vocabulary, word)), 0)
+def _word_bins(words: Column, listed: Column, rules: QualityRules) -> Column:
+    """The place, from 1, of each word that is in a list of :func:`_list_entry`."""
+
+    def place(word: Column) -> Column:
+        is_short = F.length(word) <= rules.common_word_length
+        return F.when(is_short, F.find_in_set(_list_entry(word), listed)).otherwise(0)
+
+    return F.array_remove(F.transform(words, place), 0)
 
-    def counted(bins: Column) -> Column:
-        each = F.transform(vocabulary, lambda _, place: F.size(bins) - F.size(F.array_remove(bins, place + 1)))
-        return F.array_append(each, F.size(words) - F.size(bins))
 
-    return F.when(vocabulary.isNotNull(), bind(bins, counted))
+def _list_entry(word: Column) -> Column:
+    """A word for a comma-separated list, which is searched much faster than an array. No word has a space."""
+    return F.replace(word, F.lit(","), F.lit(" "))
+
+
+def _word_histogram(words: Column, bins: Column, vocabulary: Column, rules: QualityRules) -> Column:
+    """The count of each word of the vocabulary, and last that of all other words."""
+    # Spelled out, because Spark compiles nothing that stands inside a lambda.
+    each = F.array(*(F.size(bins) - F.size(F.array_remove(bins, place + 1)) for place in range(rules.common_words)))
+    return F.array_append(F.slice(each, 1, F.array_size(vocabulary)), F.size(words) - F.size(bins))
 
 
 def _total(counts: Column) -> Column:
