@@ -35,10 +35,10 @@ def test_a_batch_touches_only_active_entities_and_history_is_bounded(spark, deli
     deliver("payments", paid("busy", 41 * DAY))
     extraction.score_merchants(spark, feed, dictionary, out, CATCH_UP)
 
-    history = state_of(spark, out, "merchant_risk", stateVarName="history")
-    remembered = dict(history.groupBy("key.entity").agg(F.sum("list_element.windows")).collect())
+    history = state_of(spark, out, "merchant_risk", stateVarName="windows")
+    remembered = dict(history.select("key.entity", F.size("value.history")).collect())
     assert remembered == {"busy": 30, **{f"idle{n}": 14 for n in range(50)}}
-    touched = state_of(spark, out, "merchant_risk", stateVarName="history", readChangeFeed=True, changeStartBatchId=2)
+    touched = state_of(spark, out, "merchant_risk", stateVarName="windows", readChangeFeed=True, changeStartBatchId=2)
     assert rows_of(touched.select("key.entity").distinct()) == [("busy",)]
 
 
@@ -49,8 +49,8 @@ def test_an_idle_history_expires_by_event_time(spark, deliver, out, in_one_batch
     feed = deliver("payments", paid("in time", 0), paid("too late", -1), paid("clock", 8 * DAY + 13 * HOUR))
     if not in_one_batch:
         extraction.score_merchants(spark, feed, dictionary, out, settings)
-        history = state_of(spark, out, "merchant_risk", stateVarName="history")
-        assert rows_of(history.select("key.entity").distinct()) == [("in time",)]
+        history = state_of(spark, out, "merchant_risk", stateVarName="windows")
+        assert_same_rows(history.select("key.entity", F.size("value.history")), [("in time", 14), ("clock", 0)])
     deliver("payments", *[paid("in time", 8 * DAY + 14 * HOUR), paid("too late", 8 * DAY + 14 * HOUR)] * 3)
     risky = extraction.score_merchants(spark, feed, dictionary, out, replace(settings, until="drained")).rows
     assert rows_of(risky.select("entity").distinct()) == [("in time",)]

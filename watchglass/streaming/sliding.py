@@ -12,6 +12,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -53,95 +54,106 @@ class SlidingHistory:
         folds = {**dict.fromkeys(self.counts, "sum"), **dict.fromkeys(self.earliest, "first")}
         spanned = rows.select("entity", *self.window.span(F.col("timestamp_ms")), *folds)
         slides = fold_in_tasks(spanned, ["entity", *_ENDS], folds, self.earliest)
-        tallies = slides.select(*folds).schema.toDDL()
-        spans = slides.groupBy("entity").transformWithState(
-            _Processor(self, slides.drop("entity").schema),
-            f"entity string, {LATE_ROWS} bigint, {tallies}, windows array<struct<window_end_ms bigint, {HISTORY}>>",
-            "append",
-            "eventTime",
-        )
+        span = f"{slides.select(*folds).schema.toDDL()}, windows array<struct<window_end_ms bigint, {HISTORY}>>"
+        columns = f"entity string, {LATE_ROWS} bigint, spans array<struct<{span}>>"
+        processor = _Processor(self, slides.drop("entity").schema)
+        closed = slides.groupBy("entity").transformWithState(processor, columns, "append", "eventTime")
+        spans = closed.select("entity", LATE_ROWS, F.inline_outer("spans"))
         return spans.select("entity", LATE_ROWS, *folds, F.inline_outer("windows"))
 
 
-class _RecentCounts:
-    """The last counts, with exact sums of them and of their squares."""
+class _History:
+    """The last counts and the end of the last window, with exact sums of the counts and of their squares."""
 
-    def __init__(self, length: int, runs: Iterable[tuple[int, int]] = ()) -> None:
-        self._counts = deque((count for count, windows in runs for _ in range(windows)), length)
-        self._total, self._squares = sum(self._counts), sum(count * count for count in self._counts)
+    def __init__(self, length: int, counts: Iterable[int] = (), end_ms: int = 0) -> None:
+        self.counts, self.end_ms = deque(counts, length), end_ms
+        self._total, self._squares = sum(self.counts), sum(count * count for count in self.counts)
 
-    def add(self, count: int) -> None:
-        oldest = self._counts[0] if len(self._counts) == self._counts.maxlen else 0
-        self._counts.append(count)
+    def add(self, count: int, end_ms: int) -> None:
+        oldest = self.counts[0] if len(self.counts) == self.counts.maxlen else 0
+        self.counts.append(count)
+        self.end_ms = end_ms
         self._total += count - oldest
         self._squares += count * count - oldest * oldest
 
     def statistics(self) -> tuple[int, float, float]:
-        size = len(self._counts)
+        size = len(self.counts)
         scatter = size * self._squares - self._total**2
-        return size, self._total / max(size, 1), math.sqrt(scatter / max(size * (size - 1), 1))
-
-    def runs(self) -> list[tuple[int, int]]:
-        return [(count, len(list(equal))) for count, equal in groupby(self._counts)]
+        return size, self._total / (size or 1), math.sqrt(scatter / (size * (size - 1) or 1))
 
 
 class _Processor(StatefulProcessor):
-    """A slide is the ends of its first and last open window, then its counts, then its earliest row."""
+    """A slide is the ends of its first and last open window, then its counts, then its earliest row.
+
+    An entity's state is one value of arrays. List state would cross from the JVM element by element, which
+    takes several times as long as all the work on it.
+    """
 
     def __init__(self, spec: SlidingHistory, slide: StructType) -> None:
-        self._spec, self._slide, self._step = spec, slide, spec.window.slide_ms
+        self._spec, self._step = spec, spec.window.slide_ms
+        slides = (f"open_{field.name} array<{field.dataType.simpleString()}>" for field in slide)
+        self._schema = ", ".join(["history array<bigint>", "history_end_ms bigint", *slides])
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._timers = handle
-        self._open = handle.getListState("open_slides", self._slide)
-        self._history = handle.getListState("history", "count bigint, windows int")
-        self._last_end = handle.getValueState("last_end", "window_end_ms bigint")
+        self._state = handle.getValueState("windows", self._schema)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        first_open, slides, late = self._first_open(timerValues), list(self._open.get()), 0
-        by_ends = {slide[:2]: slide for slide in slides}
+        first_open, (history, slides), new, late = self._first_open(timerValues), self._load(), [], 0
         for _, first_end, last_end, *tallies in rows:
             late += tallies[0] if first_end < first_open else 0
             if last_end >= first_open:
-                ends = max(first_end, first_open), last_end
-                parts = [(*ends, *tallies), *([by_ends[ends]] if ends in by_ends else [])]
-                by_ends[ends] = (*ends, *self._tally(parts))
-        if by_ends:
-            self._open.put(sorted(by_ends.values()))
-            if not slides or min(by_ends)[0] < slides[0][0]:
-                self._timers.registerTimer(min(by_ends)[0])
+                new.append((max(first_end, first_open), last_end, *tallies))
+        if new:
+            merged = self._merged(slides + new)
+            self._store(history, merged)
+            if not slides or merged[0][0] < slides[0][0]:
+                self._timers.registerTimer(merged[0][0])
         if late:
             yield Row(entity=key[0], **{LATE_ROWS: late})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        spec, first_open, slides = self._spec, self._first_open(timerValues), list(self._open.get())
-        recent = _RecentCounts(spec.length, self._history.get())
-        last_end = max(self._last_end.get() or [0]) if spec.forget_after_ms else 0
-        for ends, tallies in self._spans(slides, first_open):
-            if self._has_lapsed(last_end, ends.start):
-                recent = _RecentCounts(spec.length)
-            windows, last_end = tuple(self._go_through(ends, tallies[0], recent)), ends[-1]
-            if windows:
-                yield Row(entity=key[0], windows=windows, **dict(zip([*spec.counts, *spec.earliest], tallies)))
-
-        still_open = [(max(slide[0], first_open), *slide[1:]) for slide in slides if slide[1] >= first_open]
-        if still_open:
-            by_ends = groupby(sorted(still_open, key=_ends), _ends)
-            self._open.put([(*ends, *self._tally(list(parts))) for ends, parts in by_ends])
-            self._timers.registerTimer(still_open[0][0])
+        first_open, (history, slides), spans = self._first_open(timerValues), self._load(), []
+        for ends, tallies in self._closing(slides, first_open):
+            history = self._unless_lapsed(history, ends.start)
+            if windows := tuple(self._go_through(ends, tallies[0], history)):
+                spans.append((*tallies, windows))
+
+        history = self._unless_lapsed(history, first_open)
+        slides = self._merged((max(slide[0], first_open), *slide[1:]) for slide in slides if slide[1] >= first_open)
+        self._store(history, slides)
+        if slides:
+            self._timers.registerTimer(slides[0][0])
+        elif history.counts and self._spec.forget_after_ms:
+            self._timers.registerTimer(history.end_ms + self._spec.forget_after_ms)
+        if spans:
+            yield Row(entity=key[0], spans=tuple(spans))
+
+    def _load(self) -> tuple[_History, list[tuple]]:
+        counts, end_ms, *columns = self._state.get() or ((), 0)
+        return _History(self._spec.length, counts, end_ms), list(zip(*columns))
+
+    def _store(self, history: _History, slides: list[tuple]) -> None:
+        if history.counts or slides:
+            columns = zip(*slides) if slides else [()] * len([*_ENDS, *self._spec.counts, *self._spec.earliest])
+            self._state.update((list(history.counts), history.end_ms, *map(list, columns)))
         else:
-            self._open.clear()
-        self._remember(recent, last_end, first_open, is_idle=not still_open)
+            self._state.clear()
 
     def _first_open(self, timer_values) -> int:
         return (timer_values.getCurrentWatermarkInMs() // self._step + 1) * self._step
 
+    def _merged(self, slides: Iterable[tuple]) -> list[tuple]:
+        """In order, and with one slide for all that have the same open windows."""
+        ends = itemgetter(0, 1)
+        return [(*both, *self._tally(list(parts))) for both, parts in groupby(sorted(slides, key=ends), ends)]
+
     def _tally(self, slides: list[tuple]) -> tuple:
         earliest = 2 + len(self._spec.counts)
-        counts = (sum(slide[place] for slide in slides) for place in range(2, earliest))
-        return *counts, *min(slide[earliest:] for slide in slides)
+        counts = [sum(map(itemgetter(place), slides)) for place in range(2, earliest)]
+        return *counts, *min(map(itemgetter(slice(earliest, None)), slides))
 
-    def _spans(self, slides: list[tuple], first_open: int) -> Iterator[tuple[range, tuple]]:
+    def _closing(self, slides: list[tuple], first_open: int) -> Iterator[tuple[range, tuple]]:
         """The ends of the windows that close, in runs that hold the same slides, with their tallies."""
         changes = {min(end, first_open) for slide in slides for end in (slide[0], slide[1] + self._step)}
         waiting, inside = deque(slides), []
@@ -152,31 +164,16 @@ class _Processor(StatefulProcessor):
             if inside:
                 yield range(start, stop, self._step), self._tally(inside)
 
-    def _go_through(self, ends: range, count: int, recent: _RecentCounts) -> Iterator[tuple]:
+    def _go_through(self, ends: range, count: int, history: _History) -> Iterator[tuple]:
         include_current, is_reported = self._spec.include_current, count >= self._spec.report_from
         for end in ends:
             if include_current:
-                recent.add(count)
+                history.add(count, end)
             if is_reported:
-                yield end, *recent.statistics()
+                yield end, *history.statistics()
             if not include_current:
-                recent.add(count)
-
-    def _has_lapsed(self, last_end: int, next_end: int) -> bool:
-        return bool(self._spec.forget_after_ms and last_end) and next_end - last_end > self._spec.forget_after_ms
-
-    def _remember(self, recent: _RecentCounts, last_end: int, first_open: int, is_idle: bool) -> None:
-        runs = recent.runs()
-        if self._has_lapsed(last_end, first_open):
-            self._history.clear()
-            self._last_end.clear()
-        elif runs:
-            self._history.put(runs)
-            if self._spec.forget_after_ms:
-                self._last_end.update((last_end,))
-                if is_idle:
-                    self._timers.registerTimer(last_end + self._spec.forget_after_ms)
-
-
-def _ends(slide: tuple) -> tuple[int, int]:
-    return slide[:2]
+                history.add(count, end)
+
+    def _unless_lapsed(self, history: _History, next_end: int) -> _History:
+        has_lapsed = self._spec.forget_after_ms and next_end - history.end_ms > self._spec.forget_after_ms
+        return _History(self._spec.length) if has_lapsed else history
