@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watchglass.operators import graph, network
 from watchglass.operators.mentions import dated
 from watchglass.operators.ordering import top_per_key
-from watchglass.operators.skew import lookup_join, salt_count, salted_join
+from watchglass.operators.skew import lookup_join, salted_join, salts_by_size
 from watchglass.scratch import materialize, materialize_with, release
 
 # Weights are added up in whole multiples of one part in this many, so their sums do not depend on order.
@@ -79,16 +79,15 @@ def heavy_links(seats: DataFrame, share: float) -> DataFrame:
     ``1 / share`` nodes of a document can. So the candidates are linear in the size of a document. Each is
     then weighed over the documents of its lighter end, which is given as the node.
     """
-    ours = seats.select("group", F.struct("volume", "node").alias("one"))
-    prominent = seats.where(F.col("seats") / F.col("others") >= share)
-    theirs = prominent.select("group", F.struct("volume", "node").alias("other"))
+    end, document, node = F.struct("volume", "node"), ["group", "others"], ["volume", "node"]
+    prominent = seats.where(F.col("seats") / F.col("others") >= share).select(*document, end.alias("other"))
     candidates = (
-        salted_join(ours, theirs, ["group"], salt_count(seats, ["group"]))
+        salted_join(seats.select(*document, end.alias("one")), prominent, document, salts_by_size(seats, "others"))
         .where(F.col("one") < F.col("other"))
-        .select("one.node", F.col("other.node").alias("neighbour"))
+        .select("one.*", F.col("other.node").alias("neighbour"))
         .distinct()
     )
-    visits = salted_join(seats, candidates, ["node"], salt_count(seats, ["node"]))
+    visits = salted_join(seats, candidates, node, salts_by_size(seats, "volume"))
     shared = visits.join(seats.selectExpr("group", "node AS neighbour", "seats AS their_seats"), ["group", "neighbour"])
     return shared.groupBy("node", "neighbour").agg(_weight(F.col("seats") * F.col("their_seats")).alias("weight"))
 

@@ -56,8 +56,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fingerprint = F.xxhash64(*keys)
     counts = rows.groupBy(fingerprint.alias("fingerprint")).count()
     fair_share = counts.select(F.sum("count") / partition_count(spark)).scalar()
-    floor = F.lit(int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS))))
-    hot = counts.where(F.col("count") > F.greatest(fair_share / 2, floor)).collect()
+    hot = counts.where(F.col("count") > F.greatest(fair_share / 2, F.lit(_hot_key_rows(rows)))).collect()
     return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
 
 
@@ -69,6 +68,11 @@ def salt_count(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     return None if hot is None else F.when(hot, _piece_count(facts)).otherwise(1)
 
 
+def salts_by_size(facts: DataFrame, size: str) -> Column:
+    """As :func:`salt_count`, without a pass over the facts, where both sides know their key's ``size`` in facts."""
+    return F.least(F.ceil(F.col(size) / _hot_key_rows(facts)), F.lit(_piece_count(facts))).cast("int")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], salts: Column | None, how: str = "inner"
 ) -> DataFrame:
@@ -135,6 +139,10 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str)
     return joined.drop("_across", "_down")
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _piece_count(rows: DataFrame) -> int:
     # Pieces are hashed to partitions, so a handful of them would pile up unevenly.
     return max(partition_count(rows.sparkSession), 128)
