@@ -60,6 +60,12 @@ def test_reruns_agree_whatever_the_row_order_and_seeds_differ(spark):
     assert first == again != other and len(first) == len(other) == 30
 
 
+def test_ties_in_rank_go_to_the_smaller_ids(spark, monkeypatch):
+    monkeypatch.setattr(F, "shiftrightunsigned", lambda *arguments: F.lit(2**51))
+    sizes, weights = table(spark, SIZES, [(-doc, "a", 7) for doc in range(10)]), table(spark, WEIGHTS, [("a", 1.0)])
+    assert {row.doc_id for row in mix_sources(sizes, weights, 0.3).collect() if row.copies} == {-9, -8, -7}
+
+
 def test_odd_rows_and_the_mixed_corpus(spark):
     rows = [(0, None, None, "a"), (1, " \t", None, "b"), (2, "x\xa0y z", None, None), (2, "x\xa0y z", None, None)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, [*rows, (3, "w " * 500_000, None, "a")]))
