@@ -2,8 +2,11 @@
 
 import json
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, replace
+from functools import partial
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +20,7 @@ from watchglass.sinks.entity_tables import EntityTables
 from watchglass.sinks.keyed import KeyedTable
 from watchglass.sinks.network_tables import NetworkTables
 from watchglass.streaming.refresh import GrowingRegistry
+from watchglass.streaming.runner import StreamSettings
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -51,6 +55,25 @@ def test_the_network_counts_documents_and_partners_once_and_a_retry_adds_nothing
     assert sum(entry["late_rows"] for entry in logged) == 2
 
 
+def test_a_live_network_job_runs_both_its_steps_and_clears_what_lies_between(spark, deliver, out):
+    feed = deliver("mentions")
+    with ThreadPoolExecutor(1) as background:
+        settings = StreamSettings(trigger_seconds=0, retries=0)
+        running = background.submit(dimensions.update_network, spark, feed, out, settings)
+        while len(spark.streams.active) < 2 and not running.done():
+            sleep(0.1)
+        try:
+            for day in range(4):
+                deliver("mentions", *(mention(name, day * DAY + MINUTE, source_id="d") for name in "ab"))
+                for query in sorted(spark.streams.active, key=lambda query: query.name):
+                    query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result().rows) == [("a", "b", 3, 1, 1.0, T0, T0 + 3 * DAY, 1, 1)]
+    assert len(list(Path(out).glob("state/sightings/batch=*"))) == 2
+
+
 def envelope(database: str, table: str, day: int, *data: dict | int, **more) -> dict:
     """A change that is made up for the test."""
     body = {"database": database, "table": table, "type": "UPDATE", "ts": "7", "data": data, **more}
@@ -124,8 +147,24 @@ def test_records_of_earlier_runs_expire_and_each_removal_is_logged_once(spark, d
     assert EntityTables(spark, out).read_names().count() == 3
 
 
+def test_no_file_of_the_lookup_keeps_a_record_that_expired_in_the_same_run(spark, deliver, out):
+    for name, day in (("gone", 0), ("stays", 10), ("new", 91)):
+        feed = deliver("entity_updates", listing(name, day * DAY))
+    assert retention.retain_sanctioned(spark, feed, out, replace(CATCH_UP, batch_limit=1)).figures["removed"] == 1
+    on_disk = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/live_lookup")
+    assert_same_rows(on_disk.select("entity_id"), [("new",), ("stays",)])
+
+
 def test_the_batch_lookup_drops_what_has_expired_since_its_last_run(spark, deliver, out):
     feed = deliver("entity_updates", listing("old", 0), listing("new", 30 * DAY))
     for now in ("2025-04-01 00:00:00", "2025-06-01 00:00:00"):
         dimensions.update_sanctioned_lookup(spark, feed, out, now)
     assert rows_of(EntityTables(spark, out).lookup.read().select("entity_id")) == [("new",)]
+
+
+def test_the_entity_job_drops_expired_records_when_it_compacts(spark, deliver, out, monkeypatch):
+    monkeypatch.setattr("watchglass.sinks.entity_tables.KeyedTable", partial(KeyedTable, snapshot_every=2))
+    deliver("entity_updates", listing("old", 0), listing("just in time", 1))
+    feed = deliver("entity_updates", listing("new", 90 * DAY + 1))
+    dimensions.update_entities(spark, feed, out, replace(CATCH_UP, batch_limit=1))
+    assert_same_rows(EntityTables(spark, out).lookup.read().select("entity_id"), [("just in time",), ("new",)])

@@ -81,6 +81,7 @@ def test_compaction_rewrites_only_the_buckets_with_changes_or_expired_rows(spark
     later_run = opened()
     later_run.compact(3, F.col("key") == 9)
     assert later_run.superseded() == [f"{tmp_path}/table/snapshots/batch=00000001/{name}" for name in buckets(2)]
+    assert len(buckets(1)) == 2
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):

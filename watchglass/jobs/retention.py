@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def live_lookup(spark: SparkSession, out: str, lifetime_ms: int = entities.LOOKUP_LIFETIME_MS) -> KeyedTable:
     merge = partial(retention.merge_stays, lifetime_ms=lifetime_ms)
-    return KeyedTable(spark, f"{out}/live_lookup", retention.STAYS, ["entity_id"], merge)
+    return KeyedTable(spark, f"{out}/live_lookup", retention.STAYS, ["entity_id"], merge, keep_replaced=False)
 
 
 def retain_sanctioned(
@@ -55,7 +55,7 @@ def retain_sanctioned(
     needed = ("msg_id", "ingest_time", "entity_id", "entity_name", "entity_type", "source_name")
     job.each_batch("retention", job.feed(entity_updates, "entity_updates").select(*needed), update)
     figures = job.run()
-    for folder in lookup.superseded():
-        log.warning("%s is from an earlier run and no longer needed; it may hold expired records", folder)
+    if leftovers := lookup.superseded():
+        log.warning("earlier runs left folders that may hold expired records and can be deleted: %s", leftovers)
     active, removed = lookup.read().withColumn("lookup_status", F.lit("ACTIVE")), removals.read()
     return finished(active.union(removed.withColumn("lookup_status", F.lit("REMOVED"))).drop("msg_id"), figures)

@@ -26,6 +26,9 @@ class KeyedTable:
     snapshot with the changes since. When those have piled up they are compacted into a new snapshot, which
     rewrites only the buckets of keys that they touch and refers to older snapshots for the others. The
     first snapshot fixes the number of buckets, at one per shuffle partition.
+
+    With ``keep_replaced``, what a snapshot replaces stays until the next one, for readers that are under way
+    and for a retry that reads the table as it was before. Only what this very object wrote is ever removed.
     """
 
     def __init__(
@@ -36,6 +39,7 @@ class KeyedTable:
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         snapshot_every: int = SNAPSHOT_EVERY,
+        keep_replaced: bool = True,
     ) -> None:
         self.path = path
         self.changes = BatchOutput(spark, f"{path}/changes", schema)
@@ -44,7 +48,8 @@ class KeyedTable:
         self._keys = list(keys)
         self._merge = merge
         self._snapshot_every = snapshot_every
-        self._own_buckets: set[str] = set()
+        self._snapshots_kept = 2 if keep_replaced else 1
+        self._own_snapshots: set[int] = set()
 
     def upsert(self, rows: DataFrame, batch: int | None = None, expired: Column | None = None) -> int:
         """Apply rows, once per ``batch`` number, and return how many keys they touch.
@@ -91,22 +96,14 @@ class KeyedTable:
             return 0
         merged = self._merge(self._stored(index, due).union(changed)).select(changed.columns)
         removed = removals.write(merged.where(is_expired), batch) if removals else 0
-        # What the new snapshot replaces stays until the next one, for a retry and for readers that are under way.
-        self.changes.discard_own(min(changes, default=batch))
-        for folder in self._own_buckets - set(self._folders(index, range(len(index)))):
-            files.remove_folder(self._spark, folder)
-            self._own_buckets.remove(folder)
         self._write_snapshot(merged.where(~is_expired), index, due, batch)
+        self._discard_replaced()
         return removed
 
     def superseded(self) -> list[str]:
-        """The folders that no reader and no retry needs. Those of earlier runs are the owner's to delete."""
-        index, _ = self._sources(max(self.snapshots.numbers(), default=0))
-        needed, older = set(self._folders(index, range(len(index)))), self.snapshots.numbers()[:-1]
-        snapshots = [batch_path(self.snapshots.path, number) for number in older]
-        buckets = {f"{path}/{name}" for path in snapshots for name in self._bucket_names(path)}
-        absorbed = self.changes.numbers(max(older, default=-1) + 1)
-        return [*(batch_path(self.changes.path, number) for number in absorbed), *sorted(buckets - needed)]
+        """The folders that earlier runs wrote and the table no longer needs. They are the owner's to delete."""
+        first_needed, folders = self._replaced(self.snapshots.numbers())
+        return [*(batch_path(self.changes.path, number) for number in self.changes.numbers(first_needed)), *folders]
 
     def _write_snapshot(self, rows: DataFrame, index: list[int | None], due: set[int], batch: int) -> None:
         target = batch_path(self.snapshots.path, batch)
@@ -118,16 +115,34 @@ class KeyedTable:
             index = [batch if at in filled else None if at in due else held for at, held in enumerate(index)]
             files.write_text(self._spark, f"{staged}/{_INDEX}", json.dumps(index))
             files.commit(self._spark, staged, target)
-        self._own_buckets.update(self._folders(index, filled))
+        self._own_snapshots.add(batch)
+
+    def _replaced(self, snapshots: Iterable[int]) -> tuple[int, list[str]]:
+        """The first batch of changes that is still needed, and the folders of the given snapshots that are not."""
+        kept, folders = self.snapshots.numbers()[-self._snapshots_kept :], []
+        indexes = [self._index(number) for number in kept]
+        for number in sorted(set(snapshots) - set(kept)):
+            path = batch_path(self.snapshots.path, number)
+            needed = {f"bucket={at}" for index in indexes for at, held in enumerate(index) if held == number}
+            unneeded = [f"{path}/{name}" for name in self._bucket_names(path) if name not in needed]
+            folders += unneeded if needed else [path]
+        return kept[0] + 1 if len(kept) == self._snapshots_kept else 0, folders
+
+    def _discard_replaced(self) -> None:
+        first_needed, folders = self._replaced(self._own_snapshots)
+        self.changes.discard_own(first_needed)
+        for folder in folders:
+            files.remove_folder(self._spark, folder)
+        self._own_snapshots.intersection_update(self.snapshots.numbers())
 
     def _sources(self, before: int | None = None) -> tuple[list[int | None], list[int]]:
         """For each bucket the snapshot that holds it, if it has rows, and the batches of changes since."""
         snapshot = max(self.snapshots.numbers(before), default=-1)
         changes = [number for number in self.changes.numbers(before) if number > snapshot]
-        if snapshot < 0:
-            return [], changes
-        index = files.read_text(self._spark, f"{batch_path(self.snapshots.path, snapshot)}/{_INDEX}")
-        return json.loads(index), changes
+        return self._index(snapshot) if snapshot >= 0 else [], changes
+
+    def _index(self, snapshot: int) -> list[int | None]:
+        return json.loads(files.read_text(self._spark, f"{batch_path(self.snapshots.path, snapshot)}/{_INDEX}"))
 
     def _bucket(self, count: int) -> Column:
         typed = (F.col(key).cast(self.changes.schema[key].dataType) for key in self._keys)
@@ -139,11 +154,9 @@ class KeyedTable:
     def _bucket_names(self, snapshot: str) -> list[str]:
         return [name for name in files.child_names(self._spark, snapshot) if name.startswith("bucket=")]
 
-    def _folders(self, index: list[int | None], buckets: Iterable[int]) -> list[str]:
-        return [f"{batch_path(self.snapshots.path, index[at])}/bucket={at}" for at in buckets if index[at] is not None]
-
     def _stored(self, index: list[int | None], buckets: Iterable[int]) -> DataFrame:
-        folders = self._folders(index, buckets)
+        filled = [at for at in buckets if index[at] is not None]
+        folders = [f"{batch_path(self.snapshots.path, index[at])}/bucket={at}" for at in filled]
         return self._spark.read.schema(self.snapshots.schema).parquet(*folders) if folders else self.snapshots.read([])
 
 
