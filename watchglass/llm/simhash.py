@@ -21,14 +21,16 @@ from watchglass.llm.groups import with_component_ids
 from watchglass.llm.matrices import list_lengths
 from watchglass.llm.texts import places
 from watchglass.operators.graph import least_reachable
-from watchglass.operators.skew import stored_lookup_join
+from watchglass.operators.skew import estimated_bytes, stored_lookup_join
 from watchglass.scratch import materialize, materialize_with
+from watchglass.session import partition_count
 
 SEED = 42
 # There are 2^(radius + 1) - 1 tables, so a wider radius calls for another method.
 MAX_RADIUS = 6
 _SHINGLES_AT_ONCE = 2**16
 _BUCKETS_AT_ONCE = 256
+_ENTRY_BYTES_PER_TASK = 32 * 2**20
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bucket_rows: int = 128) -> DataFrame:
@@ -114,7 +116,11 @@ def _under_finer_masks(pending: DataFrame, masks: list[int], radius: int) -> Dat
     # The number of masks depends on the radius and the level alone, not on the data.
     finer = {mask: list(set(covering_masks(radius, mask))) for mask in masks}
     table = F.from_json(F.lit(json.dumps(finer)), "map<string, array<long>>")
-    entries = pending.withColumn("mask", F.explode(table[F.col("mask").cast("string")]))
+    # Spark would size the tasks by the stored fingerprints, which are far fewer than their entries.
+    expanded_bytes = estimated_bytes(pending) * max(map(len, finer.values()))
+    width = max(partition_count(pending.sparkSession), expanded_bytes // _ENTRY_BYTES_PER_TASK)
+    spread = pending.repartition(width, "fingerprint")
+    entries = spread.withColumn("mask", F.explode(table[F.col("mask").cast("string")]))
     if len(masks) > 1:
         entries = entries.distinct()
     return entries.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
