@@ -3,10 +3,14 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import components
+from tests.llm.test_embedding_dedup import brute_force
+from tests.llm.test_simhash import near_pairs, plain_fingerprint
 from tests.support import assert_same_rows, data_dir, duck
 from watchglass.llm import queries, queries_sql
 
@@ -82,3 +86,40 @@ def test_only_documents_with_loops_are_changed(spark):
     both = queries.document_loops(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
     outcomes = both.select(F.size("runs") > 0, F.col("collapsed") != F.col("text")).distinct()
     assert sorted(map(tuple, outcomes.collect())) == [(False, False), (True, True)]
+
+
+def test_every_turn_stands_in_its_formatted_chat(spark):
+    chats = {row.conv_id: row for row in queries.formatted_chats(spark, data_dir("sf0.01")).collect()}
+    turns = sample_rows("conversations")
+    assert {conv_id: chat.n_turns for conv_id, chat in chats.items()} == Counter(turn["conv_id"] for turn in turns)
+    assert all(turn["text"] in chats[turn["conv_id"]].text for turn in turns)
+    assert {chat.roles[-1] for chat in chats.values()} == {"assistant"}
+
+
+def test_the_target_language_is_the_most_like_the_target(spark):
+    language = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
+    scores = queries.target_likeness(spark, data_dir("sf0.01")).collect()
+    hits = [(row.difference < 0) == (language[row.doc_id] == "en") for row in scores if row.n_words >= 50]
+    assert len(scores) == len(language) and sum(hits) > 0.9 * len(hits)
+
+
+def test_token_counts_lie_between_pre_tokens_and_bytes(spark):
+    sizes = {row["doc_id"]: len(row["text"].encode()) for row in sample_rows("documents")}
+    counts = queries.document_tokens(spark, data_dir("sf0.01")).collect()
+    assert {row.doc_id: row.n_bytes for row in counts} == sizes
+    assert all(row.n_pre_tokens <= row.n_tokens <= row.n_bytes + 1 for row in counts)
+
+
+def test_embedding_duplicates_equal_brute_force(spark):
+    rows = sorted(sample_rows("embeddings"), key=lambda row: row["vec_id"])
+    n_links, leaders = brute_force(np.array([row["embedding"] for row in rows]))
+    expected = [(row["vec_id"], links, rows[leader]["vec_id"]) for row, links, leader in zip(rows, n_links, leaders)]
+    assert_same_rows(queries.embedding_duplicates(spark, data_dir("sf0.01")).drop("kept"), expected)
+
+
+def test_simhash_duplicates_equal_brute_force(spark):
+    rows = sorted(sample_rows("documents"), key=lambda row: row["doc_id"])
+    prints = [plain_fingerprint(row["text"]) for row in rows]
+    leaders = components(len(rows), near_pairs(prints))
+    expected = [(row["doc_id"], f"{value:016x}", rows[at]["doc_id"]) for row, value, at in zip(rows, prints, leaders)]
+    assert_same_rows(queries.simhash_duplicates(spark, data_dir("sf0.01")), expected)
