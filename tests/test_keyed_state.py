@@ -91,7 +91,7 @@ def test_an_interval_join_of_any_two_feeds_includes_both_ends(spark, deliver, ou
     for at in (-1, 0, HOUR + MINUTE, HOUR + MINUTE + 1):
         payments = deliver("payments", paid("a", at))
     job = StreamJob(spark, out, replace(DRAIN, batch_limit=2))
-    named = job.in_event_time(job.feed(mentions, "mentions").select("entity", "timestamp_ms"))
+    named = job.in_event_time(job.feed(mentions, "mentions").withColumn("tags", F.array("category")))
     received = job.feed(payments, "payments").selectExpr("receiver_id AS entity", "timestamp_ms AS paid_ms")
     joined = interval_join(named, job.in_event_time(received, "paid_ms"), ["entity"], HOUR, MINUTE, "left_outer")
     pairs = job.output("pairs", "entity string, paid_ms bigint")
@@ -111,3 +111,23 @@ def test_the_stream_join_forgets_over_runs_that_are_days_apart(spark, deliver, o
         held.append(cells.select(F.count("*"), F.min("value.last_ms") == T0 + day * DAY).first())
     assert held == [(4, True)] * 3
     assert rows_of(result.rows.orderBy("event_ms").select("payment_count")) == [(1,), (2,), (1,), (2,), (1,)]
+
+
+@pytest.mark.parametrize("first", [0, 1])
+@pytest.mark.parametrize(
+    ("job", "feeds", "column"),
+    [
+        (traffic.join_recent_payments, ["complaints", "payments"], "payment_count"),
+        (alerting.score_with_live_listings, ["mentions", "entity_updates"], "sanction_score"),
+    ],
+    ids=["join", "listings"],
+)
+def test_a_job_on_two_feeds_may_begin_with_either_alone(spark, deliver, tmp_path, out, job, feeds, column, first):
+    row = {**paid("a", 0), "company": "a", "entity": "a", "entity_name": "a", "entity_type": "SANCTIONED_ENTITY"}
+    folders = [tmp_path / f"{feed}.parquet" for feed in feeds]
+    for folder in folders:
+        folder.mkdir()
+    for feed, settings in ((feeds[first], CATCH_UP), (feeds[1 - first], DRAIN)):
+        deliver(feed, row)
+        result = job(spark, *map(str, folders), out, settings)
+    assert rows_of(result.rows.select(column)) == [(1,)]

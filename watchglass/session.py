@@ -20,6 +20,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+EXCLUDED_RULES = "spark.sql.optimizer.excludedRules"
 MIN_CLUSTER_PARTITIONS = 200
 
 _settings_lock = threading.RLock()
@@ -68,3 +69,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
         finally:
             for name in unset:
                 spark.conf.unset(name)
+
+
+@contextmanager
+def without_rule(spark: SparkSession, rule: str) -> Iterator[None]:
+    """Exclude, for the length of the block, one more optimizer rule than the user has."""
+    with default_settings(spark, {EXCLUDED_RULES: ""}):
+        excluded = spark.conf.get(EXCLUDED_RULES)
+        spark.conf.set(EXCLUDED_RULES, f"{excluded},{rule}")
+        try:
+            yield
+        finally:
+            spark.conf.set(EXCLUDED_RULES, excluded)

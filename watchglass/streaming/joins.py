@@ -72,7 +72,9 @@ class Lookback:
             .agg(*self._totals())
             .withColumns({"_cell_start": end - size, "_bucket": floor_to(end - size, bucket_ms)})
         )
-        waiting = probes.drop(EVENT_TIME).select("*", _closing_at(time + 1, probes))
+        # Derived from the watermarked column, so that no filter on it is pushed below the watermark.
+        just_after = _closing_at((F.unix_millis(EVENT_TIME) if probes.isStreaming else time) + 1, probes)
+        waiting = probes.select(*probes.drop(EVENT_TIME).columns, just_after)
         # A bucket that lies wholly within the period is met as one cell of the next size.
         outer_buckets = F.array_distinct(F.array(floor_to(first, bucket_ms), floor_to(time, bucket_ms)))
         edges = (

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from watchglass import files, scratch
 from watchglass.functions.times import MINUTE, epoch_ms, floor_to
@@ -22,7 +22,7 @@ from watchglass.operators.decoding import decode_json
 from watchglass.operators.skew import estimated_bytes
 from watchglass.operators.windows import EVENT_TIME
 from watchglass.schemas import ARRIVAL
-from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count
+from watchglass.session import SHUFFLE_PARTITIONS, default_settings, partition_count, without_rule
 from watchglass.sinks.batches import BatchOutput, next_batch
 from watchglass.sources.feeds import Feed, Start
 from watchglass.sources.tables import is_small, over_all_cores, tie_to_inputs
@@ -43,6 +43,9 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# This rule would plan a batch in which a feed is idle as if the end mark were its only row. Spark would then
+# take the mark's constant, non-null values for those of the rows in the state too.
+_PRUNE_EMPTY_INPUTS = "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
 
 
 @dataclass(frozen=True)
@@ -129,7 +132,7 @@ class StreamJob:
         sent = self.spark.readStream.text(self._marks)
         marks = (sent if drains else sent.where(F.col("value") == "")).select(
             F.lit(END_OF_TIME + self.settings.disorder_ms).alias(time_ms),
-            *(F.lit(0).cast(field.dataType).alias(field.name) for field in rows.schema if field.name != time_ms),
+            *(_filler(field.dataType).alias(field.name) for field in rows.schema if field.name != time_ms),
         )
         return (
             rows.unionByName(marks)
@@ -264,9 +267,10 @@ class StreamJob:
 
     def _run_once(self) -> None:
         queries: list[StreamingQuery] = []
+        defaults = {**STATE_STORE, SHUFFLE_PARTITIONS: partition_count(self.spark)}
         try:
             for stage in self._stages:
-                with default_settings(self.spark, {**STATE_STORE, SHUFFLE_PARTITIONS: partition_count(self.spark)}):
+                with default_settings(self.spark, defaults), without_rule(self.spark, _PRUNE_EMPTY_INPUTS):
                     for writer in stage.values():
                         queries.append(writer.start())
                 running = queries if self.settings.until != "stopped" or stage is self._stages[-1] else []
@@ -290,3 +294,11 @@ class StreamJob:
         if wanted not in (start, Start("committed")):
             raise ValueError(f"{self.out} was started from {start.time or start.mode}; resume it or use a new folder")
         return start, stored["after"]
+
+
+def _filler(kind: DataType) -> Column:
+    """A value for an end mark. A null would be filtered out ahead of a join, and change the schema of the state."""
+    if isinstance(kind, StructType):
+        return F.struct(*(_filler(field.dataType).alias(field.name) for field in kind))
+    empty = {"array": F.array(), "map": F.create_map(), "binary": F.lit(""), "date": F.lit("1970-01-01")}
+    return empty.get(kind.typeName(), F.lit(0)).cast(kind)
