@@ -5,6 +5,7 @@ import logging
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from time import sleep
 
@@ -107,6 +108,24 @@ def test_a_large_history_is_replayed_in_ordered_batches(spark, out, job, tables,
         job(spark, table_path(data_dir("sf0.001"), tables[0]), *inputs[1:], out, replace(DRAIN, history_file_bytes=1))
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (traffic.count_daily_mentions, "mentions"),
+        (dimensions.update_network, "mentions"),
+        (rules.watch_entities, "mentions"),
+        (rules.extract_facts, "complaints"),
+        (rules.summarise_payment_days, "payments"),
+        (rules.review_account_days, "payments"),
+        (retention.retain_sanctioned, "entity_updates"),
+        (partial(change_log.route_changes, registry=[]), "change_log"),
+    ],
+)
+def test_batches_without_a_usable_row_give_nothing(spark, deliver, out, job, table):
+    deliver(table)
+    assert job(spark, deliver(table, {}), out, settings=replace(CATCH_UP, batch_limit=1)).rows.count() == 0
+
+
 def test_overdue_mentions_are_the_same_for_every_batching(spark, tmp_path):
     folder, late = data_dir("sf0.01"), []
     feed = table_path(folder, "mentions")
@@ -125,8 +144,9 @@ def test_days_close_once_and_late_rows_are_counted(spark, deliver, out):
     deliver("mentions", mention("a", DAY - 1), mention("b", DAY + MINUTE))
     assert rows_of(traffic.count_daily_mentions(spark, feed, out, CATCH_UP).rows) == [("a", T0, 2)]
 
-    deliver("mentions", mention("a", 5), mention("a", 6), mention("c", 7), mention("b", DAY))
-    result = traffic.count_daily_mentions(spark, feed, out, DRAIN)
+    deliver("mentions", mention("a", 5), mention("a", 6))
+    deliver("mentions", mention("c", 7), mention("b", DAY))
+    result = traffic.count_daily_mentions(spark, feed, out, replace(DRAIN, batch_limit=1))
     assert_same_rows(result.rows, [("a", T0, 2), ("b", T0 + DAY, 3)])
     logged = [json.loads(path.read_text()) for path in Path(out).glob("progress/daily_counts/*.json")]
     assert result.figures["daily_counts.late_rows"] == sum(entry["late_rows"] for entry in logged) == 3

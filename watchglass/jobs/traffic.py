@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchglass.functions.times import HOUR, event_ms, floor_to, ingest_ms
@@ -38,15 +38,15 @@ def count_daily_mentions(spark: SparkSession, mentions: str, out: str, settings:
     counts = job.output("daily_counts", "entity string, window_start_ms bigint, mention_count bigint")
 
     def admit(batch: DataFrame, number: int) -> dict[str, int]:
-        rows, newest_ms = materialize_with(batch, F.max("timestamp_ms"), spark)
-        earlier, late = admitted.latest(number).first(), Observation()
+        rows, (arrived, newest_ms) = materialize_with(batch, F.array(F.count("*"), F.max("timestamp_ms")), spark)
+        earlier = admitted.latest(number).first()
         before_ms = earlier.newest_ms if earlier else 0
-        marked = mark_overdue(rows, settings.disorder_ms, before_ms)
-        in_time = marked.observe(late, F.count_if("is_overdue").alias(LATE_ROWS)).where("NOT is_overdue")
+        in_time = mark_overdue(rows, settings.disorder_ms, before_ms).where("NOT is_overdue")
         newest = F.lit(max(before_ms, newest_ms or 0)).cast("long").alias("newest_ms")
         tallies = F.max("timestamp_ms").alias("timestamp_ms"), F.count("*").alias("mention_count"), newest
-        admitted.write(tumbling(in_time, ["entity"], *tallies), number)
-        return late.get
+        days, counted = materialize_with(tumbling(in_time, ["entity"], *tallies), F.sum("mention_count"))
+        admitted.write(days, number)
+        return {LATE_ROWS: arrived - (counted or 0)}
 
     def add_up(tallies: DataFrame) -> DataFrame:
         return tumbling(job.in_event_time(tallies), ["entity"], F.sum("mention_count").alias("mention_count"))

@@ -178,7 +178,10 @@ class StreamJob:
         self.each_batch(name, windows.unionByName(times, allowMissingColumns=True), handle)
 
     def each_result(self, name: str, results: DataFrame, handler: Handler) -> None:
-        """Add a query on the results of keyed state, some rows of which only count ``late_rows``."""
+        """Add a query on the results of keyed state, some rows of which only count ``late_rows``.
+
+        The handler must write the others in one pass without a shuffle, during which the count is taken.
+        """
 
         def handle(batch: DataFrame, number: int) -> Mapping[str, int]:
             late = Observation()
