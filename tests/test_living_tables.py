@@ -115,6 +115,11 @@ def test_a_dated_registration_counts_from_that_arrival_on(spark, deliver, out):
     assert_same_rows(rows.select("msg_id", "total", "n"), [(2, 0.0, None), (3, 0.0, 1)])
 
 
+def test_routing_does_not_start_without_its_registry(spark, tmp_path, out):
+    with pytest.raises(FileNotFoundError, match="no registry"):
+        change_log.route_changes(spark, str(tmp_path), out, str(tmp_path / "absent.json"), DRAIN)
+
+
 @pytest.mark.parametrize("more", [{"columns": "Total int"}, {"columns": "op string"}, {"table": "../orders"}])
 def test_clashing_and_unsafe_names_are_refused(spark, more):
     with pytest.raises(ValueError):

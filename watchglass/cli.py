@@ -168,7 +168,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True, nargs="+", metavar=f"{label}PATH", help=help_text)
     elif parameter.name in _HOOKS:
         help_text = f"a {parameter.annotation} of your own"
-        command.add_argument(flag, default=default, type=pkgutil.resolve_name, metavar="MODULE:NAME", help=help_text)
+        command.add_argument(flag, default=default, type=_imported, metavar="MODULE:NAME", help=help_text)
     elif default is parameter.empty:
         command.add_argument(flag, required=True, help=_HELP.get(parameter.name))
     elif isinstance(default, bool):
@@ -186,6 +186,13 @@ def _add_stream_options(group) -> None:
         group.add_argument(_flag(name), type=kind, default=getattr(LIVE, name), help=f"{meaning} (%(default)s)")
 
 
+def _imported(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

@@ -84,6 +84,8 @@ class GrowingRegistry:
     """
 
     def __init__(self, job: StreamJob, source: str | Sequence[Registration]) -> None:
+        if isinstance(source, str) and not files.is_file(job.spark, source):
+            raise FileNotFoundError(f"no registry at {source}")
         self._spark, self._source, self._copies = job.spark, source, f"{job.out}/state/registry"
         stored = [batch_path(self._copies, number) for number in batch_numbers(job.spark, self._copies)]
         self.current = Registry.from_json(files.read_text(job.spark, stored[-1]) if stored else "[]")
