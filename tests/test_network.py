@@ -185,6 +185,24 @@ def test_no_ring_outgrows_the_reviewable_size(spark):
     assert sizes["hub"] == 8 and sum(name.startswith("crowd") for name in sizes) <= 3
 
 
+def test_a_hub_without_a_wish_of_its_own_takes_in_those_that_depend_on_it(spark, monkeypatch):
+    steps, heavy_links = itertools.count(1), communities.heavy_links
+
+    def counted(*arguments):
+        assert next(steps) <= 3, "the search does not settle"
+        return heavy_links(*arguments)
+
+    monkeypatch.setattr(communities, "heavy_links", counted)
+    spokes = {f"hub{number}": 4 + number % 3 for number in range(9)}
+    documents = [[hub, f"{hub}-{spoke}"] for hub, count in spokes.items() for spoke in range(count)]
+    documents += [list(pair) for pair in itertools.pairwise(spokes)]
+    rule = communities.RingRule(reviewable_size=5, min_affinity=0.9)
+    found = communities.rings(named_together(spark, documents), rule).select("entity", "community", "community_size")
+    expected = [(hub, hub, 5) for hub in spokes] + [(f"{hub}-{spoke}", hub, 5) for hub in spokes for spoke in range(4)]
+    left_over = [f"{hub}-{spoke}" for hub, count in spokes.items() for spoke in range(4, count)]
+    assert_same_rows(found, expected + [(name, name, 1) for name in left_over])
+
+
 def test_a_long_chain_is_followed_to_its_end_and_leaves_few_folders(spark, as_if_large, monkeypatch, tmp_path):
     # Other sessions may be writing to the configured folder.
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))

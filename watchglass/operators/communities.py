@@ -57,9 +57,9 @@ def rings(mentions: DataFrame, rule: RingRule = RingRule()) -> DataFrame:
     while True:
         links = materialize(heavy_links(seats, min(rule.min_affinity, rule.min_dependence)))
         partners, wishes = materialize_with(_partners(links, seats, rule), F.count("*"))
-        if not wishes:
+        merges, moves = _merges(partners, rule.reviewable_size) if wishes else (None, 0)
+        if not moves:
             return _describe(mentions, named, members)
-        merges = _merges(partners, rule.reviewable_size)
         moved = materialize(graph.relabel(members, "node", merges))
         still_open = materialize(_open_seats(graph.relabel(seats, "node", merges), moved, rule))
         release(links, partners, merges, members, seats)
@@ -124,21 +124,25 @@ def _partners(links: DataFrame, seats: DataFrame, rule: RingRule) -> DataFrame:
     )
 
 
-def _merges(partners: DataFrame, limit: int) -> DataFrame:
-    """Grant all wishes that together stay within ``limit``, as stored ``(node, root)``.
+def _merges(partners: DataFrame, limit: int) -> tuple[DataFrame, int]:
+    """Grant all wishes that together stay within ``limit``. Gives the moves as stored ``(node, root)``, and how many.
 
     Where they would exceed it, only the groups that nobody wishes to join move, the closest first
     and for as long as there is room. The others choose again in the next step.
     """
     trees = graph.edge_components(partners)
-    wishes = graph.relabel(partners.withColumn("root", F.col("a")), "root", trees)
+    chosen = partners.selectExpr("b AS a", "neighbour_size AS size").distinct()
+    # A chosen group may have no wish of its own. It still takes up room, and merges with those that chose it.
+    involved = partners.unionByName(chosen.join(partners.select("a"), "a", "left_anti"), allowMissingColumns=True)
+    wishes = graph.relabel(involved.withColumn("root", F.col("a")), "root", trees)
     wishes = lookup_join(wishes, wishes.groupBy("root").agg(F.sum("size").alias("total")), ["root"])
     crowded = wishes.where(F.col("total") > limit)
-    leaves = crowded.join(partners.select(F.col("b").alias("a")).distinct(), "a", "left_anti")
+    leaves = crowded.join(chosen.select("a"), "a", "left_anti")
     queued = top_per_key(leaves, ["b"], [F.desc("affinity"), "a"], limit)
     filled = F.col("neighbour_size") + F.sum("size").over(Window.partitionBy("b").orderBy("rank_no"))
     admitted = queued.withColumn("filled", filled).where(F.col("filled") <= limit).select("a", "b")
-    merges = materialize(wishes.where(F.col("total") <= limit).select("a", "root").union(admitted).toDF("node", "root"))
+    granted = wishes.where(F.col("total") <= limit).select("a", "root").union(admitted).toDF("node", "root")
+    merges = materialize_with(granted.where(F.col("node") != F.col("root")), F.count("*"))
     release(trees)
     return merges
 
