@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 from tests.support import assert_same_rows, data_dir, duck, frame, physical_plan, rows_of
-from watchglass.operators import heavy_hitters, screening
+from watchglass.operators import heavy_hitters, screening, similarity
 from watchglass.operators.payments import QUANTILES, amount_quantiles
 from watchglass.operators.similarity import LONG_NAME, close_names
 from watchglass.plans.traffic import heavy_hitter_entities
@@ -51,6 +51,33 @@ def test_no_two_edits_hide_a_name_around_the_length_where_segments_take_over(spa
     assert_same_rows(close_names(probes, "probe", targets, "target").drop("distance"), list(pairs))
 
 
+def test_no_two_edits_hide_a_name_whatever_its_number_of_segments(spark):
+    def edited(name: str) -> set[str]:
+        places = range(len(name) + 1)
+        return {name[:place] + new + name[place + gone :] for place in places for new in ("", "#") for gone in (0, 1)}
+
+    draw = random.Random(4)
+    listed = ["".join(draw.choices("abcdefghé", k=length)) for length in (13, 18, 21, 24, 27, 32, 33, 34)]
+    pairs = {(twice, name) for name in listed for once in edited(name) for twice in edited(once)}
+    probes = spark.createDataFrame([(probe,) for probe, _ in pairs], "probe string")
+    targets = spark.createDataFrame([(name,) for name in listed], "target string")
+    assert_same_rows(close_names(probes, "probe", targets, "target").drop("distance"), list(pairs))
+
+
+def test_a_probe_is_shuffled_under_few_signatures(spark, as_if_large, monkeypatch):
+    shuffled, join = Counter(), similarity.salted_join
+
+    def counted(signed, *arguments):
+        shuffled.update(rows_of(signed.select("probe")))
+        return join(signed, *arguments)
+
+    monkeypatch.setattr(similarity, "salted_join", counted)
+    names = ["".join(random.Random(length).choices("abcdefgh", k=length)) for length in (12, 22, 32, 90)]
+    probes = spark.createDataFrame([(name,) for name in names], "probe string")
+    assert_same_rows(close_names(probes, "probe", probes.toDF("target"), "target"), [(name, name, 0) for name in names])
+    assert len(shuffled) == len(names) and max(shuffled.values()) <= 45
+
+
 def test_names_with_one_opening_are_spread_over_tasks(spark, as_if_large, configure):
     names = [f"national bank of {letter * 4}" for letter in "abcdefghijklmnopqrst"]
     probes = spark.createDataFrame([(name,) for name in names], "probe string")

@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.functions.arrays import pinned
-from watchglass.operators.skew import fits_broadcast, salt_count, salted_join
+from watchglass.operators.skew import salt_count, salted_join
 from watchglass.scratch import materialize
 from watchglass.session import partition_count
 
 MAX_EDITS = 2
 # The number of deletion variants grows with the square of a name's length. Above this length segments
-# take over, which give a probe about as many signatures (585) however long it is, and a target 45.
-LONG_NAME = 32
-SEGMENTS = 10
-# Length of the openings by which probes are sieved before their whole names are compared.
-OPENING = 11
+# take over, which give a probe 15 to 45 signatures however long it is, and a target about eight times as many.
+LONG_NAME = 8
+# Segments are about this long, so that a name without two of them still tells itself from most others.
+SEGMENT_LENGTH = 3
+MIN_SEGMENTS = 6
+MAX_SEGMENTS = 10
 
 
 def close_names(probes: DataFrame, probe: str, targets: DataFrame, target: str) -> DataFrame:
@@ -24,34 +25,23 @@ def close_names(probes: DataFrame, probe: str, targets: DataFrame, target: str)
 
     Two such names become equal after deleting at most two characters from each. Also, all but two
     segments of one stand unchanged in the other, in order and at most two places off. Short
-    targets are found by the first property and long ones by the second, so no pair is missed.
+    probes are found by the first property and long ones by the second, so no pair is missed.
+    Probes get the fewer signatures, so they should be the larger table.
     """
     partitions = partition_count(probes.sparkSession)
-    probes = probes.where(F.col(probe) != "").repartition(partitions, probe)
-    targets = targets.where(F.col(target) != "").repartition(partitions, target)
-    sieve = _opening_variants(targets, target).select("signature").distinct()
-    plausible = _by_signature(_opening_variants(probes, probe), sieve).select(probes.columns).distinct()
-    signed = _signatures(plausible.repartition(partitions, probe), probe, slack=MAX_EDITS)
-    pairs = _by_signature(signed, _signatures(targets, target, slack=0)).distinct()
-    return pairs.withColumn("distance", pinned(F.levenshtein(probe, target, MAX_EDITS))).where(F.col("distance") >= 0)
-
-
-def _by_signature(signed: DataFrame, index: DataFrame) -> DataFrame:
-    index = materialize(index)
-    # Named outright, because Spark underestimates the exploded probes and might broadcast those.
-    if fits_broadcast(index):
-        return signed.join(F.broadcast(index), "signature").drop("signature")
+    probes, targets = materialize(probes.where(F.col(probe) != "")), targets.where(F.col(target) != "")
+    signed = _signatures(probes.repartition(partitions, probe), probe, slack=0)
+    index = _signatures(targets.repartition(partitions, target), target, slack=MAX_EDITS)
+    # The join is named outright, because Spark underestimates exploded rows and might broadcast them.
     # Names with a common opening share their signatures, so the hot ones are split.
-    return salted_join(signed.hint("merge"), index, ["signature"], salt_count(signed, ["signature"])).drop("signature")
-
-
-def _opening_variants(rows: DataFrame, name: str) -> DataFrame:
-    """Close names also have close openings: a cheap test that rules out most probes and no true pair."""
-    return _deletion_variants(rows.withColumn("opening", F.left(name, F.lit(OPENING))), "opening")
+    met = salted_join(signed.hint("merge"), index, ["signature"], salt_count(signed, ["signature"])).drop("signature")
+    # Names are compared where they meet, so that only true pairs are shuffled again.
+    compared = met.withColumn("distance", pinned(F.levenshtein(probe, target, MAX_EDITS)))
+    return compared.where(F.col("distance") >= 0).distinct()
 
 
 def _signatures(rows: DataFrame, name: str, slack: int) -> DataFrame:
-    """Signatures under which a name may meet a target whose length is within ``slack`` of its own."""
+    """Signatures under which a name may meet a probe whose length is within ``slack`` of its own."""
     length = F.length(name)
     short = _deletion_variants(rows.where(length <= LONG_NAME + slack), name)
     return short.unionByName(_segments(rows.where(length > LONG_NAME - slack), name, slack))
@@ -71,22 +61,27 @@ def _deletion_variants(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _segments(rows: DataFrame, name: str, slack: int) -> DataFrame:
-    """What is left of a name without two segments of a target: the text before, between and after them."""
-    offsets, target_length = F.explode(F.sequence(F.lit(-slack), F.lit(slack))), F.col("target_length")
+    """What is left of a name without two segments of a probe: the text before, between and after them."""
+    first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
+    probe_length, segments = F.col("probe_length"), F.col("segments")
 
     def start_of(segment: Column) -> Column:
-        return F.floor(segment * target_length / SEGMENTS).cast("int")
+        return F.floor(segment * probe_length / segments).cast("int")
 
-    first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
+    count = F.least(F.greatest(F.ceil(probe_length / SEGMENT_LENGTH), F.lit(MIN_SEGMENTS)), F.lit(MAX_SEGMENTS))
+    # Two edits in one segment go with it and a neighbour. So segments that lie apart need only allow one edit each.
+    each = min(slack, 1)
+    apart = F.sequence(F.greatest(growth - each, F.lit(-each)), F.least(growth + each, F.lit(each)))
     before = F.left(name, start_of(first))
     between = F.substring(name, start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
-    after = F.right(name, target_length - start_of(second + 1))
+    after = F.right(name, probe_length - start_of(second + 1))
     return (
-        rows.withColumn("growth", offsets)
-        .withColumn("shift", offsets)
-        .withColumn("target_length", F.length(name) - growth)
-        .where((target_length > LONG_NAME) & (F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 2))))
-        .withColumn("second", F.explode(F.sequence(first + 1, F.lit(SEGMENTS - 1))))
-        .select(*rows.columns, F.xxhash64(target_length, first, second, before, between, after).alias("signature"))
+        rows.withColumn("growth", F.explode(F.sequence(F.lit(-slack), F.lit(slack))))
+        .withColumn("probe_length", F.length(name) - growth)
+        .where(probe_length > LONG_NAME)
+        .withColumn("segments", count.cast("int"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), segments - 2)))
+        .withColumn("second", F.explode(F.sequence(first + 1, segments - 1)))
+        .withColumn("shift", F.explode(F.when(second > first + 1, apart).otherwise(F.array(F.lit(0)))))
+        .select(*rows.columns, F.xxhash64(probe_length, first, second, before, between, after).alias("signature"))
     )
