@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import T0, assert_same_rows, frame, rows_of
+from tests.support import T0, assert_same_rows, frame, physical_plan, rows_of
 from watchglass import files, scratch
 from watchglass.functions.times import DAY
 from watchglass.operators import communities, graph, network, relations
@@ -203,6 +203,20 @@ def test_a_hub_without_a_wish_of_its_own_takes_in_those_that_depend_on_it(spark,
     assert_same_rows(found, expected + [(name, name, 1) for name in left_over])
 
 
+def test_a_step_with_many_labels_broadcasts_nothing(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows, aggregate):
+        plans.append(physical_plan(rows))
+        return scratch.materialize_with(rows, aggregate)
+
+    monkeypatch.setattr(graph, "materialize_with", recorded)
+    edges = spark.range(40_000).selectExpr("id AS node", "id + 20000 AS neighbour")
+    labels = graph.least_labels(edges, spark.range(20_000).selectExpr("id AS node", "0 AS label"), F.col("label") + 1)
+    assert_same_rows(labels, [(node, node // 20_000) for node in range(60_000)])
+    assert len(plans) >= 4 and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_long_chain_is_followed_to_its_end_and_leaves_few_folders(spark, as_if_large, monkeypatch, tmp_path):
     # Other sessions may be writing to the configured folder.
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))

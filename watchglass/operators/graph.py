@@ -20,6 +20,8 @@ from watchglass.scratch import materialize, materialize_with, release
 
 # The labels of this many steps are merged, so that a long search reads few folders.
 STEPS_PER_MERGE = 8
+# A step broadcasts at most this many labels. A broadcast passes through the driver, and a loop repeats it.
+BROADCAST_LABELS = 10_000
 
 
 def components(members: DataFrame) -> DataFrame:
@@ -103,7 +105,8 @@ def least_labels(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame
 
     ``seeds`` are the starting labels. Along an edge ``(node, neighbour, ...)`` a node passes on
     ``offer``, an expression of its ``label`` and the edge's columns; null passes nothing. Only nodes
-    whose label has just improved make offers, and a step stores only those.
+    whose label has just improved make offers, and a step stores only those. They are broadcast if they are
+    few; the edges and the labels of earlier steps never are.
     """
     edges = materialize(edges)
     salts = salt_count(edges, ["node"])
@@ -114,7 +117,11 @@ def least_labels(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame
     newest, improved = materialize_with(seeds.select("node", "label"), F.count("*"))
     steps = [newest]
     while improved:
-        offers = least(salted_join(edges, newest, ["node"], salts).select("neighbour", offer))
+        if _are_few(newest, improved):
+            leaving = edges.join(F.broadcast(newest), "node")
+        else:
+            leaving = salted_join(edges, newest.hint("merge"), ["node"], salts)
+        offers = least(leaving.select("neighbour", offer))
         newest, improved = _improvements(offers, reduce(DataFrame.union, steps))
         if len(steps) == STEPS_PER_MERGE:
             merged = materialize(least(reduce(DataFrame.union, steps)))
@@ -125,15 +132,22 @@ def least_labels(edges: DataFrame, seeds: DataFrame, offer: Column) -> DataFrame
     return least(reduce(DataFrame.union, steps))
 
 
+def _are_few(labels: DataFrame, count: int) -> bool:
+    return count <= BROADCAST_LABELS and fits_broadcast(labels)
+
+
 def _improvements(offers: DataFrame, known: DataFrame) -> tuple[DataFrame, int]:
     """Store and count the offers that beat every known label of their node."""
     temporary = []
     if not fits_broadcast(known):
         # Stored offers show their size. If they are few, the known labels are scanned but not shuffled.
-        offers = materialize(offers)
-        known, temporary = known.join(offers.select("node"), "node", "left_semi"), [offers]
+        offers, count = materialize_with(offers, F.count("*"))
+        temporary = [offers]
+        if _are_few(offers, count):
+            known = known.join(F.broadcast(offers.select("node")), "node", "left_semi")
+    rivals = known.toDF("known_node", "known_label").hint("merge")
     is_no_worse = (F.col("node") == F.col("known_node")) & (F.col("known_label") <= F.col("label"))
-    stored = materialize_with(offers.join(known.toDF("known_node", "known_label"), is_no_worse, "anti"), F.count("*"))
+    stored = materialize_with(offers.join(rivals, is_no_worse, "anti"), F.count("*"))
     release(*temporary)
     return stored
 
