@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, table, with_clashing_columns, words
 from watchglass.llm.alignment import best_chain, common_subsequence, densest_stretch, longest_common_run
-from watchglass.llm.decontamination import Retrieval, find_leaks
+from watchglass.llm.decontamination import Evidence, Retrieval, find_leaks
 from watchglass.llm.latent import FEATURES, HALF, Passages, fit_latent_space, inverse_frequencies
 from watchglass.llm.texts import words_of
 
@@ -79,6 +79,22 @@ def test_randomised_svd_finds_the_singular_values_of_the_whole_matrix(spark):
     assert np.linalg.norm(latent, axis=0) == pytest.approx(exact[:4], rel=1e-3)
 
 
+def test_cosines_are_those_of_the_space_of_all_documents(spark):
+    draw, vocabulary = random.Random(2), [f"word{number}" for number in range(16)]
+    texts = [vocabulary, *(draw.sample(vocabulary[: draw.randrange(4, 17)], 3) for _ in range(2000))]
+    present = np.array([[word in text for word in vocabulary] for text in texts])
+    matrix = present * np.log((len(texts) + 2) / (present.sum(axis=0) + 1))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    item, *_ = texts = [" ".join(text) for text in texts]
+    weight = math.sqrt(len(item) / sum(map(len, texts)))
+    latent = matrix @ np.linalg.svd(np.vstack([weight * matrix, matrix[0]]), full_matrices=False).Vh[:3].T
+    exact = np.minimum(latent @ latent[0] / (latent[0] @ latent[0]), 1)
+
+    docs, benchmark = documents(spark, texts), table(spark, BENCHMARK, [(0, item)])
+    leaks = find_leaks(docs, benchmark, Retrieval(rank=3), Evidence(excerpt_words=1, min_words=1))
+    assert [row.cosine for row in sorted(leaks.collect())] == pytest.approx(exact, abs=1e-4)
+
+
 def test_kinds_of_leak_and_odd_rows(spark):
     item, long_item = words("item", 30), words("long", 200)
     texts = [

@@ -36,6 +36,7 @@ from watchglass.llm.latent import (
     inverse_frequencies,
 )
 from watchglass.llm.texts import Runs, chunks, whole_text, words_of
+from watchglass.operators.skew import INPUT_BYTES_PER_PARTITION
 from watchglass.scratch import materialize, materialize_with
 
 _LEAKS = (
@@ -50,19 +51,18 @@ _COSINES_AT_ONCE = 2**19
 class Retrieval:
     """How candidates are found.
 
-    The latent space is fitted on the benchmark and, with the same total weight, on a sample of about
-    ``sample_documents`` whole documents; word frequencies come from all of them. A candidate reaches
+    The latent space is fitted on the benchmark and, with the same total weight, on every whole
+    document; word frequencies also come from all of them. A candidate reaches
     ``min_cosine`` times the cosine that a verbatim copy of the benchmark passage would. An excerpt
     of common words is too small a part of two passages for that. So candidates from ``excerpt_cosine`` on
     are checked as well, where a checksum of the words leaves an excerpt possible. A space tells only so many
-    passages apart, so each ``block_bytes`` of the benchmark get their own. One scan of the corpus searches
-    all of them, unless their indexes exceed the ``scan_bytes`` that a task may hold.
+    passages apart, so each ``block_bytes`` of the benchmark get their own, fitted in one scan of the
+    corpus. One more scan searches all of them, unless their indexes exceed the ``scan_bytes`` that a task may hold.
     """
 
     rank: int = 128
     min_cosine: float = 0.3
     excerpt_cosine: float = 0.1
-    sample_documents: int = 256
     block_bytes: int = 2**18
     scan_bytes: int = 256 * 2**20
 
@@ -105,16 +105,17 @@ def find_leaks(
         benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct(),
         total_bytes + F.sum(F.octet_length("answer")),
     )
-    n_docs, schema = docs.count(), StructType.fromDDL(_LEAKS)
+    corpus_bytes, schema = texts.select(total_bytes).first()[0], StructType.fromDDL(_LEAKS)
     leaks = [docs.sparkSession.createDataFrame(to_arrow_schema(schema).empty_table(), schema)]
-    if not item_bytes or not n_docs:
+    if not item_bytes or not corpus_bytes:
         return leaks[0]
 
     idf = inverse_frequencies(texts)
-    is_sampled = F.pmod(F.xxhash64("doc_id"), F.lit(n_docs)) < retrieval.sample_documents
-    sample, sample_bytes = materialize_with(texts.where(is_sampled).select("text").distinct(), total_bytes)
     n_blocks = math.ceil(item_bytes / retrieval.block_bytes)
-    weighted = sample.withColumn("weight", F.lit(min(1.0, math.sqrt(item_bytes / n_blocks / (sample_bytes or 1)))))
+    # Every task of a fit gives a matrix of the same size however little it reads, so small ones are joined.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, corpus_bytes // INPUT_BYTES_PER_PARTITION)
+    weight = min(1.0, math.sqrt(item_bytes / n_blocks / corpus_bytes))
+    weighted = texts.select("text", F.lit(weight).alias("weight")).coalesce(tasks)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     indexes = (_index_block(items.where(block == number), weighted, idf, retrieval.rank) for number in range(n_blocks))
     for together in _per_scan(filter(None, indexes), retrieval.scan_bytes):
@@ -158,14 +159,15 @@ class _Hit(NamedTuple):
     may_quote: bool
 
 
-def _index_block(block: DataFrame, sample: DataFrame, idf: np.ndarray, rank: int) -> _Index | None:
+def _index_block(block: DataFrame, corpus: DataFrame, idf: np.ndarray, rank: int) -> _Index | None:
     table = block.toArrow()
     words, answers = (words_of(table[name].combine_chunks()) for name in ("text", "answer"))
     passages = Passages.of(words)
     features = np.setdiff1d(passages.halves, [PADDING])
     if not len(features):
         return None
-    space = fit_latent_space(sample.union(block.select("text", F.lit(1.0))), idf, features, rank)
+    items = block.select("text", F.lit(1.0).alias("weight"))
+    space = fit_latent_space(corpus.union(items), idf, features, rank, guide=items)
     latent = space.project(passages)
     # The cosine of a unit vector p with the latent image of q is p·q / |q|, and q's own is |q|.
     probes = latent / np.maximum((latent**2).sum(axis=1, keepdims=True), 1e-12)

@@ -24,8 +24,9 @@ PASSAGE_WORDS = 2 * HALF
 FEATURES = 2**18
 # Fills the unused places of a half window. It is the feature after all others, and has no weight.
 PADDING = FEATURES
-_DENSE_CELLS = 2**21
-_HALVES_AT_ONCE = 64
+_ROWS_AT_ONCE = 1024
+_FAN_IN = 8
+_ROUNDING_NOISE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -83,52 +84,89 @@ class LatentSpace:
 
     def project(self, passages: Passages) -> np.ndarray:
         """The latent coordinates of the passages' unit TF-IDF vectors."""
-        rows = self.row_of[passages.halves]
-        halves = np.empty((len(rows), self.terms.shape[1]), np.float32)
-        for start in range(0, len(rows), _HALVES_AT_ONCE):
-            some = slice(start, start + _HALVES_AT_ONCE)
-            self.terms.take(rows[some].T, axis=0).sum(axis=0, out=halves[some])
-        return (halves[passages.first] + halves[passages.first + 1]) / passages.lengths(self.idf)[:, None]
+        return self.sums(passages) / passages.lengths(self.idf)[:, None]
+
+    def sums(self, passages: Passages) -> np.ndarray:
+        """The latent coordinates of the passages' TF-IDF vectors, whatever their lengths."""
+        halves = _row_sums(self.terms, self.row_of[passages.halves])
+        return (halves[:-1] + halves[1:]).take(passages.first, axis=0)
 
 
 def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, features: np.ndarray, rank: int, iterations: int = 2, spare: int = 16
+    texts: DataFrame,
+    idf: np.ndarray,
+    features: np.ndarray,
+    rank: int,
+    iterations: int = 2,
+    spare: int = 16,
+    guide: DataFrame | None = None,
 ) -> LatentSpace:
     """The top ``rank`` right singular vectors of the passages of ``(text, weight)``, over ``features``.
 
     The passage matrix A stays in its partitions. Subspace iteration from ``rank + spare`` random
-    directions Q needs only the sums AᵀAQ (Halko, Martinsson and Tropp, 2011).
+    directions Q needs only the sums AᵀAQ (Halko, Martinsson and Tropp, 2011). The vectors are those of
+    the Nyström approximation from the last such sum, which is always over all texts. If a small ``guide``
+    among them has much of the weight, the iterations before it can use that, and the texts are scanned once.
     """
     # All other features share one last row, which stays zero.
     row_of = np.full(FEATURES + 1, len(features), np.int32)
     row_of[features] = np.arange(len(features))
-    product = np.random.default_rng(0).standard_normal((len(features), min(rank + spare, len(features))))
-    for _ in range(iterations + 1):
-        basis = np.linalg.qr(product).Q
-        term = partial(_gram_product, idf=idf, row_of=row_of, basis=basis.astype(np.float32))
-        product = summed(texts.select("text", "weight"), term, basis.shape)
-    strongest = basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-    terms = np.vstack([strongest * idf[features, None], np.zeros(strongest.shape[1])])
-    return LatentSpace(idf, row_of, terms.astype(np.float32))
 
+    def space(directions: np.ndarray) -> LatentSpace:
+        terms = np.vstack([directions * idf[features, None], np.zeros(directions.shape[1])])
+        return LatentSpace(idf, row_of, np.ascontiguousarray(terms, np.float32))
 
-def _gram_product(batch: pa.RecordBatch, idf: np.ndarray, row_of: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    product = np.zeros(basis.shape)
-    for block in _dense_blocks(batch, idf, row_of, len(basis)):
-        product += block.T @ (block @ basis)
-    return product
+    product = np.random.default_rng(0).standard_normal((len(features), min(rank + spare, len(features))))
+    for rows in [texts if guide is None else guide] * iterations + [texts]:
+        basis = np.linalg.qr(product).Q
+        term = partial(_gram_product, space=space(basis))
+        product = summed(rows.select("text", "weight"), term, basis.shape) * idf[features, None]
+    values, vectors = np.linalg.eigh(basis.T @ product)
+    real = values > _ROUNDING_NOISE * values.max()
+    return space(np.linalg.svd(product @ vectors[:, real] / np.sqrt(values[real]), full_matrices=False).U[:, :rank])
 
 
-def _dense_blocks(batch: pa.RecordBatch, idf: np.ndarray, row_of: np.ndarray, width: int) -> Iterator[np.ndarray]:
+def _gram_product(batch: pa.RecordBatch, space: LatentSpace) -> np.ndarray:
+    """A batch's part of AᵀAQ, but for each row's IDF. A is never formed, so the work follows the number of words."""
+    product = np.zeros(space.terms.shape, np.float32)
     for rows in chunks(batch["text"]):
         passages = Passages.of(words_of(batch["text"][rows]))
-        features = passages.features()
-        values = idf[features] * (batch["weight"][rows].to_numpy()[passages.text] / passages.lengths(idf))[:, None]
-        for start in range(0, len(features), _DENSE_CELLS // width):
-            columns = row_of[features[start : start + _DENSE_CELLS // width]]
-            block = np.zeros((len(columns), width + 1), np.float32)
-            np.add.at(block, (np.arange(len(columns))[:, None], columns), values[start : start + len(columns)])
-            yield block[:, :width]
+        scale = batch["weight"][rows].to_numpy()[passages.text] / passages.lengths(space.idf)
+        latent = space.sums(passages)
+        latent *= np.square(scale, dtype=np.float32)[:, None]
+        # A half lies in the passage that begins with it and in the one before.
+        begun = np.zeros((len(passages.halves) + 2, latent.shape[1]), np.float32)
+        begun[passages.first + 1] = latent
+        targets = space.row_of[passages.halves].ravel()
+        known = np.flatnonzero(targets < len(product) - 1)
+        _add_rows(product, targets[known], begun[:-1] + begun[1:], known // HALF)
+    return product[:-1]
+
+
+def _row_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """``matrix[rows].sum(axis=1)``, in pieces that stay in the processor's cache."""
+    sums, step = np.empty((len(rows), matrix.shape[1]), np.float32), _ROWS_AT_ONCE // rows.shape[1]
+    for start in range(0, len(rows), step):
+        matrix.take(rows[start : start + step].T, axis=0).sum(axis=0, out=sums[start : start + step])
+    return sums
+
+
+def _add_rows(total: np.ndarray, targets: np.ndarray, matrix: np.ndarray, sources: np.ndarray) -> None:
+    """A quicker ``np.add.at(total, targets, matrix[sources])``, for a matrix whose last row is zero.
+
+    Each target's rows are added up a few at a time, filled up with that last row, until one is left.
+    """
+    pairs = np.sort(targets.astype(np.int64) << 32 | sources)
+    counts, sources = np.bincount(targets), pairs & (2**32 - 1)
+    targets, counts = np.flatnonzero(counts), counts[counts > 0]
+    while len(targets):
+        groups = -(-counts // _FAN_IN)
+        starts, is_done = np.cumsum(groups) - groups, groups == 1
+        rows = np.full((groups.sum() + 1, _FAN_IN), len(matrix) - 1)
+        rows.ravel()[np.repeat(starts * _FAN_IN, counts) + places(counts)] = sources
+        matrix = _row_sums(matrix, rows)
+        total[targets[is_done]] += matrix[starts[is_done]]
+        targets, counts, sources = targets[~is_done], groups[~is_done], np.flatnonzero(np.repeat(~is_done, groups))
 
 
 def _is_new(features: np.ndarray) -> np.ndarray:
