@@ -1,6 +1,7 @@
 """What Spark's state holds of the jobs that remember: window histories, and the sides of a stream join."""
 
 import random
+import sys
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import CATCH_UP, DRAIN, T0, assert_same_rows, mention, rows_of, state_of
 from watchglass.functions.times import DAY, HOUR, MINUTE
 from watchglass.jobs import alerting, dimensions, extraction, traffic
+from watchglass.streaming import sliding
 from watchglass.streaming.joins import Lookback, interval_join
 from watchglass.streaming.partials import fold_in_tasks
 from watchglass.streaming.runner import StreamJob
@@ -42,6 +44,25 @@ def test_a_batch_touches_only_active_entities_and_history_is_bounded(spark, deli
     assert rows_of(touched.select("key.entity").distinct()) == [("busy",)]
 
 
+def test_closed_windows_do_not_pile_up_in_a_task(spark, deliver, out, monkeypatch):
+    class Watched(sliding._Processor):
+        timers = objects = 0
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            self.timers += 1
+            if self.timers <= 10:
+                self.objects = sys.getallocatedblocks()
+            if sys.getallocatedblocks() - self.objects > 25_000:
+                raise MemoryError("the windows of earlier entities are still held")
+            return super().handleExpiredTimer(key, timerValues, expiredTimerInfo)
+
+    monkeypatch.setattr(sliding, "_Processor", Watched)
+    dictionary = deliver("watch_terms", {"term": "unused", "entity_type": "GENERIC"})
+    feed = deliver("payments", *(paid(f"shop{n}", 7 * week * DAY) for n in range(200) for week in [*range(20), 19]))
+    risky = extraction.score_merchants(spark, feed, dictionary, out, DRAIN).rows
+    assert_same_rows(risky.groupBy("entity").count(), [(f"shop{n}", 14) for n in range(200)])
+
+
 @pytest.mark.parametrize("in_one_batch", [False, True])
 def test_an_idle_history_expires_by_event_time(spark, deliver, out, in_one_batch):
     dictionary = deliver("watch_terms", {"term": "unused", "entity_type": "GENERIC"})

@@ -8,6 +8,7 @@ leaves a hot key with one row per task and group.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,17 +25,20 @@ def fold_in_tasks(
     ``folds`` says for each column to keep whether to take its ``sum``, ``min``, ``max`` or its ``first``
     value by ``order``. Other columns are left out.
     """
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        options = {"first": pc.ScalarAggregateOptions(skip_nulls=False)}
-        aggregates = [(name, how, options.get(how)) for name, how in folds.items()]
-        for table in gathered(batches):
-            in_order = table.sort_by([(name, "ascending") for name in order]) if order else table
-            folded = in_order.group_by(list(keys), use_threads=False).aggregate(aggregates)
-            yield from folded.rename_columns([*keys, *folds]).to_batches()
-
     needed = rows.select(*keys, *folds)
-    return needed.mapInArrow(fold, needed.schema.toNullable())
+    return needed.mapInArrow(partial(fold_batches, keys=keys, folds=folds, order=order), needed.schema.toNullable())
+
+
+def fold_batches(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], folds: Mapping[str, str], order: Sequence[str] = ()
+) -> Iterator[pa.RecordBatch]:
+    """One task's part of :func:`fold_in_tasks`."""
+    options = {"first": pc.ScalarAggregateOptions(skip_nulls=False)}
+    aggregates = [(name, how, options.get(how)) for name, how in folds.items()]
+    for table in gathered(batches):
+        in_order = table.sort_by([(name, "ascending") for name in order]) if order else table
+        folded = in_order.group_by(list(keys), use_threads=False).aggregate(aggregates)
+        yield from folded.rename_columns([*keys, *folds]).to_batches()
 
 
 def gathered(batches: Iterable[pa.RecordBatch], size: int = FOLD_BYTES) -> Iterator[pa.Table]:

@@ -3,27 +3,36 @@
 Spark's keyed state holds, per entity, the slides whose windows are still open and the counts of its last
 windows. An event-time timer closes the windows, so a batch touches only the entities that it mentions or
 that have a window to close, however many others are idle.
+
+The state is reached through Spark's pandas interface, which sends on each timer's windows at once. Its row
+interface would hold those of all timers of a partition in Python until the last one has fired.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from watchglass.operators.windows import HISTORY, Sliding
-from watchglass.streaming.partials import fold_in_tasks
+from watchglass.streaming.partials import fold_batches
 from watchglass.streaming.progress import LATE_ROWS
 
 _ENDS = ["first_end_ms", "last_end_ms"]
+_ENTITIES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -53,15 +62,37 @@ class SlidingHistory:
         """
         folds = {**dict.fromkeys(self.counts, "sum"), **dict.fromkeys(self.earliest, "first")}
         spanned = rows.select("entity", *self.window.span(F.col("timestamp_ms")), *folds)
-        slides = fold_in_tasks(spanned, ["entity", *_ENDS], folds, self.earliest)
-        span = f"{slides.select(*folds).schema.toDDL()}, windows array<struct<window_end_ms bigint, {HISTORY}>>"
-        columns = f"entity string, {LATE_ROWS} bigint, spans array<struct<{span}>>"
-        processor = _Processor(self, slides.drop("entity").schema)
-        closed = slides.groupBy("entity").transformWithState(processor, columns, "append", "eventTime")
-        spans = closed.select("entity", LATE_ROWS, F.inline_outer("spans"))
+        pack = partial(_packed_slides, folds=folds, order=self.earliest)
+        slides = spanned.mapInArrow(pack, "entity string, slide binary")
+        processor = _Processor(self, spanned.drop("entity").schema)
+        closed = slides.groupBy("entity").transformWithStateInPandas(processor, "spans binary", "append", "eventTime")
+        span = f"{spanned.select(*folds).schema.toDDL()}, windows array<struct<window_end_ms bigint, {HISTORY}>>"
+        schema = StructType.fromDDL(f"entity string, {LATE_ROWS} bigint, {span}").toNullable()
+        spans = closed.mapInArrow(partial(_unpacked_spans, kind=to_arrow_type(schema)), schema)
         return spans.select("entity", LATE_ROWS, *folds, F.inline_outer("windows"))
 
 
+def _packed_slides(
+    batches: Iterable[pa.RecordBatch], folds: Mapping[str, str], order: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """A task's slides, each as one value. As columns, pandas would turn whole numbers beside a null into floats."""
+    for batch in fold_batches(batches, ["entity", *_ENDS], folds, order):
+        slides = zip(*(column.to_pylist() for column in batch.columns[1:]))
+        yield pa.record_batch({"entity": batch["entity"], "slide": pa.array(map(pickle.dumps, slides), pa.binary())})
+
+
+def _packed_spans(spans: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame({"spans": [pickle.dumps(spans)]})
+
+
+def _unpacked_spans(batches: Iterable[pa.RecordBatch], kind: pa.StructType) -> Iterator[pa.RecordBatch]:
+    """Spans as rows. Converting those of many entities together takes a fraction of the time."""
+    for batch in batches:
+        for some in batched(batch["spans"], _ENTITIES_AT_ONCE):
+            spans = [span for packed in some for span in pickle.loads(packed.as_py())]
+            yield pa.RecordBatch.from_struct_array(pa.array(spans, kind))
+
+
 class _History:
     """The last counts and the end of the last window, with exact sums of the counts and of their squares."""
 
@@ -98,9 +129,9 @@ class _Processor(StatefulProcessor):
         self._timers = handle
         self._state = handle.getValueState("windows", self._schema)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         first_open, (history, slides), new, late = self._first_open(timerValues), self._load(), [], 0
-        for _, first_end, last_end, *tallies in rows:
+        for first_end, last_end, *tallies in (pickle.loads(slide) for some in rows for _, slide in some.to_numpy()):
             late += tallies[0] if first_end < first_open else 0
             if last_end >= first_open:
                 new.append((max(first_end, first_open), last_end, *tallies))
@@ -110,14 +141,15 @@ class _Processor(StatefulProcessor):
             if not slides or merged[0][0] < slides[0][0]:
                 self._timers.registerTimer(merged[0][0])
         if late:
-            yield Row(entity=key[0], **{LATE_ROWS: late})
+            no_tallies = [None] * len([*self._spec.counts, *self._spec.earliest])
+            yield _packed_spans([(key[0], late, *no_tallies, ())])
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         first_open, (history, slides), spans = self._first_open(timerValues), self._load(), []
         for ends, tallies in self._closing(slides, first_open):
             history = self._unless_lapsed(history, ends.start)
             if windows := tuple(self._go_through(ends, tallies[0], history)):
-                spans.append((*tallies, windows))
+                spans.append((key[0], None, *tallies, windows))
 
         history = self._unless_lapsed(history, first_open)
         slides = self._merged((max(slide[0], first_open), *slide[1:]) for slide in slides if slide[1] >= first_open)
@@ -127,7 +159,7 @@ class _Processor(StatefulProcessor):
         elif history.counts and self._spec.forget_after_ms:
             self._timers.registerTimer(history.end_ms + self._spec.forget_after_ms)
         if spans:
-            yield Row(entity=key[0], spans=tuple(spans))
+            yield _packed_spans(spans)
 
     def _load(self) -> tuple[_History, list[tuple]]:
         counts, end_ms, *columns = self._state.get() or ((), 0)
