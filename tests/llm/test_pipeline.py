@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import data_dir
+from watchglass.llm import decontamination
 from watchglass.llm.tables import read_documents
 
 ITEM = prose("item", 25)
@@ -68,6 +69,20 @@ def test_null_and_empty_texts_share_one_verdict_on_their_quality(spark, folder):
     assert {row.doc_id for row in kept.collect()} - {row[0] for row in CLEAN} in (set(), {200, 201})
 
 
+def test_the_leak_stage_learns_from_every_document(spark, folder, monkeypatch):
+    learned, fit = Counter(), decontamination.fit_latent_space
+
+    def recorded(texts, *arguments, **options):
+        learned.update(row.text for row in texts.collect())
+        return fit(texts, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", recorded)
+    clean = [(doc, prose(doc, 20)) for doc in range(1000, 2000)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, table(spark, DOCUMENTS, clean + LEAK), folder)
+    assert sorted(row[:2] for row in kept.collect()) == clean
+    assert learned == Counter([ITEM, *(row[1] for row in clean + LEAK)])
+
+
 def test_the_mix_takes_whole_rows_up_to_three_times_and_no_wordless_ones(spark, folder):
     rows = CLEAN + NAMELESS + LONG + UNREADABLE[:2]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows + CLEAN[:1]))
