@@ -38,14 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the texts that are null, have no letter, or are in no language that ``docs`` has labels for.
 
     A text is in none of them if its best language codes it in far more bits than that language's own texts.
+    The model learns from every labelled document that is not held out, and all the others set those limits.
     A document's own ``lang`` may be null. If all are, only the texts without a letter go. Equal texts
     and repeated rows stay or go together.
     """
     prefer_small_batches(spark)
-    model = fit_languages(docs.where(~is_held_out()))
+    is_learned = is_held_out().eqNullSafe(False)
+    learned, others = docs.where(is_learned), docs.where(~is_learned)
+    model = fit_languages(learned)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(is_known_language("text", model, rate_limits(docs, model)))
+    return docs.where(is_known_language("text", model, rate_limits(others, model, learned)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, by_id, documents, prose, table, with_clashing_columns
-from watchglass.llm.language import fit_languages, identify_languages
+from watchglass.llm.language import fit_languages, identify_languages, rate_limits
 
 ORDER = 3
 TRAINING = {language: [prose((language, seed), 60, language) for seed in range(5)] for language in SYLLABLES}
@@ -82,8 +82,29 @@ def test_languages_that_tie_go_to_the_first_name(spark):
 
 
 def test_the_sample_stops_at_its_bound(spark):
+    """Only the table itself bounds the texts that are learned."""
     docs = table(spark, DOCUMENTS, [(0, letter * 10, "xx") for letter in "abcdef"])
-    assert len(fit_languages(docs, sample_bytes=25).trees[0].levels[0].grams) == 3
+    assert len(fit_languages(docs).trees[0].levels[0].grams) == 6
+
+
+def test_each_of_thousands_of_texts_is_counted_exactly_once(spark, either_size):
+    many = [prose(seed, 8) for seed in range(2500)]
+    training = {"aa": set(many), "bb": {many[0], *TRAINING["bb"]}}
+    rows = [(0, text, language) for language, texts in training.items() for text in texts]
+    copies = [(None, text, "aa") for text in many[:300] + many[:1] * 200]
+    model = fit_languages(table(spark, DOCUMENTS, rows + copies), ORDER)
+    texts = [many[0], prose("new", 200), prose("new", 30, "bb")]
+    expected = [[textbook_bits(learned, text) for learned in training.values()] for text in texts]
+    assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected), rel=1e-9)
+
+
+def test_limits_come_from_every_text_that_was_not_learned(spark, model, either_size):
+    learned = [(0, text, language) for language, texts in TRAINING.items() for text in texts]
+    new = [prose(("new", seed), 40) for seed in range(5)]
+    rows = [(None, text, "aa") for text in new + new[:1] * 9] + [(1, "123", "bb"), (2, None, "cc"), (3, "other", "zz")]
+    median = np.median([round(textbook_bits(TRAINING["aa"], text) / len(text), 2) for text in new])
+    limits = rate_limits(table(spark, DOCUMENTS, rows + learned), model, table(spark, DOCUMENTS, learned))
+    assert limits == pytest.approx({"aa": 1.75 * median, "bb": 8, "cc": 8})
 
 
 def test_empty_table(spark, model):

@@ -1,6 +1,8 @@
 """The corpus, with its junk, copies and leaks, is made up for the tests."""
 
 from collections import Counter
+from string import ascii_uppercase
+from zlib import crc32
 
 import pytest
 
@@ -8,7 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, prose, table, with_clashing_columns
 from tests.support import data_dir
 from watchglass.llm import decontamination
-from watchglass.llm.tables import read_documents
+from watchglass.llm.tables import FOLDS, read_documents
 
 ITEM = prose("item", 25)
 CLEAN = [(doc, prose(doc, 150 + doc), "aa", "big" if doc % 8 else None) for doc in range(40)]
@@ -64,6 +66,16 @@ def test_unknown_languages_in_latin_script_go_and_the_known_ones_stay(spark, fol
     assert min(kept) >= 0 and len(kept) >= 0.99 * known.count()
 
 
+def test_the_language_stage_learns_from_every_document_that_is_not_held_out(spark, folder):
+    common = [(doc, prose(doc, 20), "aa") for doc in range(5000)]
+    # Each of these is made of a letter that no other text has, so it stays only if it was learned itself.
+    rare = [(doc, letter * 200, "aa") for doc, letter in enumerate(ascii_uppercase, 5000)]
+    learned = [row for row in rare if crc32(str(row[0]).encode()) % FOLDS]
+    kept = corpus_pipeline.keep_known_languages(spark, table(spark, DOCUMENTS, common + rare), folder)
+    assert 0 < len(learned) < len(rare)
+    assert sorted(row[:3] for row in kept.collect()) == common + learned
+
+
 def test_null_and_empty_texts_share_one_verdict_on_their_quality(spark, folder):
     kept = corpus_pipeline.keep_good_quality(spark, table(spark, DOCUMENTS, CLEAN + JUNK + UNREADABLE[:2]), folder)
     assert {row.doc_id for row in kept.collect()} - {row[0] for row in CLEAN} in (set(), {200, 201})

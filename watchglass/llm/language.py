@@ -8,18 +8,18 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchglass.llm.texts import byte_view, chunks, whole_text
-from watchglass.operators.skew import stored_lookup_join
-from watchglass.scratch import materialize
+from watchglass.operators.skew import without_copies
+from watchglass.scratch import materialize, release
 
 UNDETERMINED = "und"
 # A context and its next byte are packed into one signed 64-bit number.
@@ -72,16 +72,12 @@ class ContextTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One tree per language, and the bits that naming the language costs, by its share of the labels.
-
-    ``learned`` has the hashes of the texts that the trees were counted from.
-    """
+    """One tree per language, and the bits that naming the language costs, by its share of the labels."""
 
     order: int
     languages: list[str]
     trees: list[ContextTree]
     name_bits: np.ndarray
-    learned: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
 
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang_pred``, its posterior probability ``score`` and the text's ``bits_per_byte``.
@@ -123,35 +119,28 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "bits_per_byte"])
 
 
-def fit_languages(
-    labelled: DataFrame, order: int = 3, rows_per_language: int = 1000, sample_bytes: int = 16 * 2**20
-) -> LanguageModel:
-    """Learn from ``(text, lang)``. Rows without either are ignored, and copies of a text count once.
+def fit_languages(labelled: DataFrame, order: int = 3) -> LanguageModel:
+    """Learn from every whole ``(text, lang)``. Rows without either are ignored, and copies of a text count once.
 
-    Each language learns from a sample of whole texts: about ``rows_per_language``, drawn by hash and
-    taken until they fill an even share of ``sample_bytes``. A byte adds at most one edge per depth to a
-    tree, so the sample also bounds the model that every task receives.
+    Texts are counted where they lie, and only those that may be copies are shuffled. The model, which every
+    task receives, grows with the number of different stretches of ``order + 1`` bytes in each language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must lie between 0 and {MAX_ORDER}")
-    texts = labelled.select("lang", whole_text()).where("lang IS NOT NULL AND text != ''")
-    texts = texts.withColumn("draw", F.xxhash64("text"))
-    sizes = materialize(texts.select("lang", "draw", F.octet_length("text").alias("bytes")).distinct())
-    shares = dict(sorted(sizes.groupBy("lang").count().collect()))
+    texts = _labelled_texts(labelled)
+    copies = materialize(texts.groupBy("lang", "text_hash").agg(F.count("*").alias("copies")))
+    shares = dict(sorted(copies.groupBy("lang").count().collect()))
+    distinct = without_copies(texts, copies.where("copies > 1"), "text_hash").select("lang", "text")
+    release(copies)
     if not shares:
         return LanguageModel(order, [], [], np.zeros(0))
-    earlier = F.sum("bytes").over(Window.partitionBy("lang").orderBy("draw")) - F.col("bytes")
-    population = F.create_map(*(F.lit(value) for pair in shares.items() for value in pair))[F.col("lang")]
-    drawn = sizes.where(F.pmod("draw", population) < rows_per_language).withColumn("earlier", earlier)
-    chosen = materialize(drawn.where(F.col("earlier") * len(shares) < sample_bytes).select("lang", "draw"))
-    sample = stored_lookup_join(texts, chosen, ["lang", "draw"], "semi").select("lang", "text").distinct()
 
-    counted = sample.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
+    counted = distinct.mapInArrow(partial(_count_grams, order=order), "lang string, gram long, count long")
     counts = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count")).toArrow()
     tables = [counts.filter(pc.field("lang") == language) for language in shares]
     trees = [ContextTree(table["gram"].to_numpy(), table["count"].to_numpy(), order) for table in tables]
     name_bits = np.array([math.log2(sum(shares.values()) / share) for share in shares.values()])
-    return LanguageModel(order, list(shares), trees, name_bits, chosen.toArrow()["draw"].to_numpy())
+    return LanguageModel(order, list(shares), trees, name_bits)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -162,19 +151,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", model.identify("text").alias("guess")).select("doc_id", "guess.*")
 
 
-def rate_limits(labelled: DataFrame, model: LanguageModel, tolerance: float = 1.75) -> dict[str, float]:
+def rate_limits(
+    labelled: DataFrame, model: LanguageModel, learned: DataFrame, tolerance: float = 1.75
+) -> dict[str, float]:
     """For each learned language, the most bits a byte in which a text of that language is coded.
 
-    That is ``tolerance`` times the median over all of the language's ``(text, lang)`` that the model has not
-    learned from, copies counting once. It is at most 8, and exactly that if there are no such texts.
+    That is ``tolerance`` times the median over all of the language's ``(text, lang)``, copies counting once.
+    Texts that stand in ``learned``, the rows that the model was fitted on, are left out, since it codes them
+    too well. The limit is at most 8, and exactly that if no text is left.
     """
-    texts = labelled.where(F.col("lang").isin(model.languages)).select("lang", whole_text())
-    # The training sample is bounded, and so are its hashes.
-    learned = F.broadcast(labelled.sparkSession.createDataFrame(pa.table({"draw": model.learned})))
-    unseen = texts.withColumn("draw", F.xxhash64("text")).join(learned, "draw", "anti")
+    texts = _labelled_texts(labelled).where(F.col("lang").isin(model.languages))
     # Rounded rates are few, so the exact median is taken from small partial counts.
-    rates = unseen.select("lang", "draw", F.round(model.identify("text")["bits_per_byte"], 2).alias("rate"))
-    medians = dict(rates.dropna().distinct().groupBy("lang").agg(F.median("rate")).collect())
+    rates = texts.select("lang", "text_hash", F.round(model.identify("text")["bits_per_byte"], 2).alias("rate"))
+    unseen = rates.distinct().join(_labelled_texts(learned).select("text_hash").distinct(), "text_hash", "anti")
+    medians = dict(unseen.groupBy("lang").agg(F.median("rate")).dropna().collect())
     return {language: min(tolerance * medians.get(language, math.inf), 8.0) for language in model.languages}
 
 
@@ -185,6 +175,11 @@ def is_known_language(text: Column | str, model: LanguageModel, limits: Mapping[
     return ((guess["bits_per_byte"] - limit) * F.sqrt(size) <= CHANCE_BITS).eqNullSafe(True)
 
 
+def _labelled_texts(rows: DataFrame) -> DataFrame:
+    texts = rows.select("lang", whole_text()).where("lang IS NOT NULL AND text != ''")
+    return texts.withColumn("text_hash", F.xxhash64("text"))
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
